@@ -64,7 +64,8 @@ class Replay:
                     held.move_to(self._folder / "released" / name / f"{number:06d}")
             yield EPOCH + timedelta(microseconds=self._first + (number + 1) * self._length)
 
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """After each slice, restart the job from its checkpoint and let it work off what has arrived."""
+    def run(self, start: Callable[[Mapping[str, DataFrame]], StreamingQuery]) -> None:
+        """After each slice, ``start`` the job on the tables' streams and let it work off what has arrived."""
+        streams = {name: self.stream(name) for name in self._tables}
         for _ in self:
-            start().awaitTermination()
+            start(streams).awaitTermination()

@@ -12,7 +12,10 @@ from viewlake.session import cached, settings
 from viewlake.sources.files import Location
 from viewlake.sources.store import Store, Transaction
 
+LIVE_INTERVAL = timedelta(minutes=1)
+
 _STREAM_SETTINGS = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
     # State lives on disk rather than the heap, and only its changes are uploaded with each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +27,11 @@ _STREAM_SETTINGS = {
 
 
 def start_stream(
-    rows: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, str], None], interval: timedelta | None
+    rows: DataFrame,
+    checkpoint: Location,
+    handle: Callable[[DataFrame, str], None],
+    interval: timedelta | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_name)`` for each batch. A batch that is replayed keeps its name."""
 
@@ -34,11 +41,17 @@ def start_stream(
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
     with settings(rows.sparkSession, _STREAM_SETTINGS):
-        return rows.writeStream.foreachBatch(handle_named).trigger(**trigger).start(checkpointLocation=str(checkpoint))
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_named).trigger(**trigger)
+        return writer.start(checkpointLocation=str(checkpoint))
 
 
 def start_into_store(
-    rows: DataFrame, store: Store, job: str, apply: Callable[[Transaction, DataFrame], None], interval: timedelta | None
+    rows: DataFrame,
+    store: Store,
+    job: str,
+    apply: Callable[[Transaction, DataFrame], object],
+    interval: timedelta | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply each batch to a store in one transaction.
 
@@ -56,7 +69,7 @@ def start_into_store(
                     change.marks[job] = batch_name
                     apply(change, batch)
 
-    return start_stream(rows, checkpoint_of(store, job), apply_once, interval)
+    return start_stream(rows, checkpoint_of(store, job), apply_once, interval, output_mode)
 
 
 def checkpoint_of(store: Store, job: str) -> Location:
