@@ -2,9 +2,9 @@
 
 An event is in reach of the rows in one stretch of time, and all such stretches are equally long.
 Cut time into buckets of that length, and each stretch becomes two halves: from some instant to the
-end of one bucket, and from the start of the next bucket to some instant. With time mirrored in the
-second half, both read "the event's position is at or before the row's position". Existence is then
-a minimum per bucket, and a count is a running sum per bucket.
+end of one bucket, and from the start of the next bucket to some instant. Whether any event is in
+reach then follows from a bucket's earliest opening and latest closing, and how many from a running
+sum within the bucket.
 
 Both inputs carry their time in ``occurred_at``. Bounds are inclusive, and a null key or time never
 matches.
@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import micros
 from viewlake.operators.frames import stack
 from viewlake.operators.joins import broadcast_if_few, lookup
+from viewlake.session import materialize
 
 # Keys with at most this many events are joined directly; the others are counted by running sums.
 DIRECT_JOIN_EVENTS = 16
@@ -43,9 +44,6 @@ class Reach:
         """The number of microsecond instants in reach."""
         return micros(self.before + self.after) + 1
 
-    def bucket(self, position: Column) -> Column:
-        return position - F.pmod(position, self.width)
-
 
 def flag_events_in_reach(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: Reach, name: str, as_of: str | None = None
@@ -56,20 +54,24 @@ def flag_events_in_reach(
     ``as_of`` names a coarse clock in both frames, such as the number of the load run; an event
     then counts only for rows whose clock is at least its own.
     """
-    cell = [*keys, "_bucket"]
-    halves = _halves(events.dropna(subset=[*keys, "occurred_at"]), reach)
-    firsts = F.expr("min(if(_mirrored, null, _position)) _opens"), F.expr("min(if(_mirrored, _position, null)) _closes")
-    if as_of is None:
-        summaries = halves.groupBy(*cell).agg(*firsts)
-        found = F.expr("_opens <= _at or _closes <= -_at")
+    cell, width = [*keys, "_bucket"], reach.width
+    clock = [f"{as_of} as _tick"] if as_of else []
+    halves = _with_position(events.dropna(subset=[*keys, "occurred_at"]), reach, reach.after).selectExpr(
+        *keys,
+        *clock,
+        f"stack(2, _bucket, _at, null, _bucket + {width}, null, _at + {width}) as (_bucket, _opens, _closes)",
+    )
+    widest = F.min("_opens").alias("_opens"), F.max("_closes").alias("_closes")
+    if as_of:
+        per_tick = halves.groupBy(*cell, "_tick").agg(*widest)
+        summaries = per_tick.groupBy(*cell).agg(F.expr("collect_list(struct(_tick, _opens, _closes)) as _ticks"))
+        found = f"exists(_ticks, t -> t._tick <= {as_of} and (t._opens <= _at or _at < t._closes))"
     else:
-        per_tick = halves.groupBy(*cell, F.col(as_of).alias("_tick")).agg(*firsts)
-        summaries = per_tick.groupBy(*cell).agg(F.expr("collect_list(struct(_tick, _opens, _closes)) _ticks"))
-        found = F.expr(f"exists(_ticks, t -> t._tick <= {as_of} and (t._opens <= _at or t._closes <= -_at))")
+        summaries = halves.groupBy(*cell).agg(*widest)
+        found = "_opens <= _at or _at < _closes"
 
-    at = F.unix_micros("occurred_at")
-    joined = lookup(rows.withColumns({"_at": at, "_bucket": reach.bucket(at)}), summaries, cell)
-    return joined.withColumn(name, found.eqNullSafe(True)).drop("_at", "_bucket", "_opens", "_closes", "_ticks")
+    flagged = lookup(_with_position(rows, reach), summaries, cell).withColumn(name, F.expr(f"({found}) is true"))
+    return flagged.drop("_at", "_bucket", "_opens", "_closes", "_ticks")
 
 
 def join_events_in_reach(
@@ -102,18 +104,15 @@ def join_events_in_reach(
         return frame.join(broadcast_if_few(busy, busy_keys), key_hash == F.col("_busy"), how)
 
     quiet = _join_directly(side(rows, "left_anti"), side(events, "left_anti"), keys, reach)
-    swept = _join_by_running_sums(side(rows, "left_semi"), side(events, "left_semi"), keys, reach, by, [*sums, count])
-    return quiet.unionByName(swept)
+    busy_rows = side(rows, "left_semi")
+    in_reach = materialize(_running_totals(busy_rows, side(events, "left_semi"), keys, reach, by, [*sums, count]))
+    return quiet.unionByName(lookup(busy_rows, in_reach, [*keys, "occurred_at"]))
 
 
-def _halves(events: DataFrame, reach: Reach) -> DataFrame:
-    """Two rows per event: where its stretch opens in one bucket, and where it closes in the next."""
-    opens = F.unix_micros("occurred_at") - micros(reach.after)
-    return events.withColumns({"_from": opens, "_first_bucket": reach.bucket(opens)}).selectExpr(
-        "*",
-        f"""stack(2, _first_bucket, false, _from, _first_bucket + {reach.width}, true, -(_from + {reach.width - 1}))
-            as (_bucket, _mirrored, _position)""",
-    )
+def _with_position(rows: DataFrame, reach: Reach, shift: timedelta = timedelta()) -> DataFrame:
+    """Add ``_at``, the time in microseconds less ``shift``, and ``_bucket``, the start of its bucket."""
+    at = f"(unix_micros(occurred_at) - {micros(shift)})"
+    return rows.selectExpr("*", f"{at} as _at", f"{at} - pmod({at}, {reach.width}) as _bucket")
 
 
 def _join_directly(rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
@@ -124,22 +123,26 @@ def _join_directly(rows: DataFrame, events: DataFrame, keys: Sequence[str], reac
     return rows.join(events.withColumnsRenamed(renamed), in_reach, "left").drop(*renamed.values())
 
 
-def _join_by_running_sums(
+def _running_totals(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: Reach, by: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
-    """Only distinct instants enter the window, so copies of one moment cannot crowd a task either."""
-    cell = [*keys, "_bucket"]
-    lane = [*cell, *by, "_mirrored"]
-    summed = [F.sum(column).alias(column) for column in sums]
-    steps = _halves(events, reach).groupBy(*lane, "_position").agg(*summed)
-
-    at = F.unix_micros("occurred_at")
-    instants = rows.select(*keys, "occurred_at").distinct().withColumns({"_at": at, "_bucket": reach.bucket(at)})
-    probes = lookup(instants, steps.select(*cell, *by).distinct(), cell, "inner").selectExpr(
-        "*", "stack(2, false, _at, true, -_at) as (_mirrored, _position)"
+    """The totals in reach of each distinct key and time of ``rows``; the last of ``sums`` counts the events.
+
+    An event is added where its stretch opens, carried into the next bucket, and subtracted where it
+    closes. Only distinct instants enter the window, so copies of one moment cannot crowd a task.
+    """
+    cell, width = [*keys, "_bucket"], reach.width
+    edges = _with_position(events, reach, reach.after).selectExpr(
+        *keys,
+        *by,
+        *sums,
+        f"""stack(3, _bucket, _at, 1, _bucket + {width}, _bucket + {width}, 1, _bucket + {width}, _at + {width}, -1)
+            as (_bucket, _at, _sign)""",
     )
+    steps = edges.groupBy(*cell, *by, "_at").agg(*(F.expr(f"sum(_sign * {name}) as {name}") for name in sums))
+    instants = _with_position(rows.select(*keys, "occurred_at").distinct(), reach)
+    probes = lookup(instants, edges.select(*cell, *by).distinct(), cell, "inner")
 
-    so_far = Window.partitionBy(*lane).orderBy("_position")
-    readings = stack([steps, probes]).withColumns({column: F.sum(column).over(so_far) for column in sums})
-    reached = readings.where(F.col("occurred_at").isNotNull()).dropna("all", subset=list(sums))
-    return lookup(rows, reached.groupBy(*keys, "occurred_at", *by).agg(*summed), [*keys, "occurred_at"])
+    so_far = Window.partitionBy(*cell, *by).orderBy("_at")
+    readings = stack([steps, probes]).withColumns({name: F.sum(name).over(so_far) for name in sums})
+    return readings.where(f"occurred_at is not null and {sums[-1]} > 0").drop("_at", "_bucket")

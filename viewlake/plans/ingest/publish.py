@@ -37,7 +37,9 @@ def publish_folders(
         messages = with_send_order(lines).select(
             "src_topic", "send_order", "file_path", key.alias("msg_key"), F.col("text").alias("msg_value")
         )
-        sent = broker.send(messages, max_per_second)
+        sent = lines.count()
+        if sent:
+            broker.send(messages, max_per_second)
     log.info("Sent %d records from %s", sent, root)
     return sent
 

@@ -46,8 +46,8 @@ def fit_weights(sessions: DataFrame) -> DataFrame:
     terms, target = ["intercept", *FRICTION_WEIGHTS], "duration_sec"
     complete = sessions.dropna(subset=[*FRICTION_WEIGHTS, target]).withColumn("intercept", F.lit(1))
     pairs = list(combinations_with_replacement([*terms, target], 2))[:-1]
-    sums = complete.selectExpr(*(f"sum(cast({a} as decimal(19, 0)) * cast({b} as decimal(19, 0)))" for a, b in pairs))
-    moments = {frozenset(pair): Fraction(value or 0) for pair, value in zip(pairs, sums.first())}
+    sums = complete.agg(*(_sum_of_products(*pair) for pair in pairs)).first()
+    moments = {frozenset(pair): Fraction(value) for pair, value in zip(pairs, sums)}
 
     solution = _solve([[moments[frozenset((row, column))] for column in [*terms, target]] for row in terms])
     used = int(moments[frozenset(["intercept"])])
@@ -55,6 +55,12 @@ def fit_weights(sessions: DataFrame) -> DataFrame:
     return literal_frame(sessions.sparkSession, rows, "term string, coefficient double, sessions bigint")
 
 
+def _sum_of_products(a: str, b: str) -> Column:
+    """The sum as text: exact up to 38 digits, and approximate beyond rather than an error."""
+    exact = f"try_sum(cast({a} as decimal(19, 0)) * cast({b} as decimal(19, 0)))"
+    return F.expr(f"coalesce(string({exact}), string(sum(double({a}) * {b})), '0')")
+
+
 def _solve(system: list[list[Fraction]]) -> list[Fraction] | None:
     """Gauss-Jordan elimination of augmented normal equations, in which a zero pivot means no unique solution."""
     for index in range(len(system)):

@@ -71,10 +71,10 @@ from (
 
 FRICTION_LEAD_CORRELATION = f"""
 with frictions as (
-    select epoch_ms(occurred_at) // 3600000 as friction_hour, avg(friction) as friction
+    select epoch_us(occurred_at) // 3600000000 as friction_hour, avg(friction) as friction
     from (select *, {friction()} as friction from stream_session) where friction is not null group by all),
 rates as (
-    select epoch_ms(occurred_at) // 3600000 as rate_hour, {FUNNEL_COUNTS}, conversions / clicks as cvr
+    select epoch_us(occurred_at) // 3600000000 as rate_hour, {FUNNEL_COUNTS}, conversions / clicks as cvr
     from tile_impression group by 1 having clicks > 0)
 select lag_hours::int as lag_hours, count(cvr) as hour_pairs,
     if(count(distinct friction) > 1 and count(distinct cvr) > 1, corr(friction, cvr), null) as correlation

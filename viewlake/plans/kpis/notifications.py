@@ -71,7 +71,7 @@ def _inner_minutes(sent: DataFrame, plays: DataFrame) -> DataFrame:
     tasks = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         notified.repartition(tasks, "user_id", "day")
-        .join(played, ["user_id", "day"])
+        .join(played.repartition(tasks, "user_id", "day").hint("merge"), ["user_id", "day"])
         .withColumn("minutes_apart", F.expr("play_minute - minute"))
         .where(F.col("minutes_apart").between(1, _LAST_MINUTE - 1))
     )

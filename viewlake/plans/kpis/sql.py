@@ -54,7 +54,7 @@ select *, {rate("notif_opened", "notif_sent")} as open_rate, {rate("notif_cta_cl
 from (
     select n.occurred_at::date as sent_date, count(*) as notif_sent, count(opened_ts) as notif_opened,
         {count_where("cta_clicked")} as notif_cta_clicked, count(e.event_id) as plays_within_24h,
-        median(epoch_ms(e.occurred_at) // 60000 - epoch_ms(n.occurred_at) // 60000) as median_minutes_to_play
+        median(epoch_us(e.occurred_at) // 60000000 - epoch_us(n.occurred_at) // 60000000) as median_minutes_to_play
     from notification_event n left join (from engagement_event where action = 'play') e
         on e.user_id = n.user_id and epoch_us(e.occurred_at) - epoch_us(n.occurred_at) between 0 and 86400000000
     group by all)"""
@@ -85,12 +85,12 @@ group by all"""
 
 TIME_TO_VALUE = f"""
 with first_touches as (
-    select user_id, occurred_at::date as day_date, min(epoch_ms(occurred_at)) // 60000 as touch_minute
+    select user_id, occurred_at::date as day_date, min(epoch_us(occurred_at)) // 60000000 as touch_minute
     from (from browse_event union all by name from search_event
         union all by name from tile_impression union all by name from notification_event)
     group by all),
 first_plays as (
-    select user_id, occurred_at::date as day_date, min(epoch_ms(occurred_at)) // 60000 as play_minute
+    select user_id, occurred_at::date as day_date, min(epoch_us(occurred_at)) // 60000000 as play_minute
     from engagement_event where {IS_PLAY} group by all)
 select day_date, count(*) as touched_users, count(play_minute) as users_with_play,
     {rate("sum(play_minute - touch_minute)", "count(play_minute)", 2)} as avg_minutes_to_value,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,12 +10,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.plans.models.registry import model_path, report_metrics, save_model
+from viewlake.session import cached
 from viewlake.sources.store import Store
 
+SCORES = "scores"
 HASHED_FEATURES = 4096
 
 
@@ -34,30 +36,45 @@ class Classifier:
     max_iterations: int = 25
 
     def train(self, examples: DataFrame, store: Store) -> None:
-        """Fit on the rows with a label and save the model; without any such row, nothing is saved."""
-        labelled = examples.where(F.col(self.label).isNotNull())
-        if labelled.isEmpty():
-            return
-        hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(self.features), outputCol="features")
-        regression = LogisticRegression(family="binomial", regParam=self.penalty, maxIter=self.max_iterations, tol=1e-5)
-        training = self._with_features(labelled).withColumn("label", F.col(self.label).cast("double"))
-        with store.transaction() as change:
-            save_model(store, change, Pipeline(stages=[hasher, regression]).fit(training))
+        """Fit on the rows with a label and save the model; without any such row, nothing is saved.
+
+        Equal examples become one weighted row, which gives the same fit from a single pass over the table.
+        """
+        labelled = self._with_features(examples.where(F.col(self.label).isNotNull()))
+        with cached(labelled.groupBy(*self.features, self._outcome()).count()) as training:
+            if not training.count():
+                return
+            hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(self.features), outputCol="features")
+            regression = LogisticRegression(
+                family="binomial", weightCol="count", regParam=self.penalty, maxIter=self.max_iterations, tol=1e-5
+            )
+            with store.transaction() as change:
+                save_model(store, change, Pipeline(stages=[hasher, regression]).fit(training))
 
-    def score(self, rows: DataFrame, store: Store) -> DataFrame:
-        """Add the probability by the saved model, or even odds if there is none."""
+    def score(self, rows: DataFrame, store: Store, keep: Sequence[str]) -> DataFrame:
+        """Store as `SCORES` the ``keep`` columns with the saved model's probability, or even odds without a model."""
         path = model_path(store)
         if path is None:
-            return rows.withColumn(self.output, F.lit(0.5))
-        scored = PipelineModel.load(path).transform(self._with_features(rows))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(self.output))
+            scored = rows.select(*keep, F.lit(0.5).alias(self.output))
+        else:
+            predicted = PipelineModel.load(path).transform(self._with_features(rows))
+            scored = predicted.select(*keep, vector_to_array(F.col("probability"))[1].alias(self.output))
+        with store.transaction() as change:
+            change.overwrite(SCORES, scored)
+        return store.read(SCORES)
 
     def evaluate(self, held_out: DataFrame, store: Store) -> None:
         """Report the area under the ROC curve of scored rows; it is undefined unless both outcomes occur."""
-        outcomes = held_out.select(F.col(self.label).cast("double").alias("label"), self.output).dropna()
-        rows, positives = outcomes.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        area = BinaryClassificationEvaluator(rawPredictionCol=self.output).evaluate(outcomes) if 0 < positives < rows else None
+        outcomes = held_out.where(F.col(self.label).isNotNull())
+        rows, positives = outcomes.agg(F.count("*"), F.count_if(self.label)).first()
+        area = None
+        if 0 < positives < rows:
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol=self.output, weightCol="count")
+            area = evaluator.evaluate(outcomes.groupBy(self.output, self._outcome()).count())
         report_metrics(store, held_out_rows=rows, area_under_roc=area)
 
+    def _outcome(self) -> Column:
+        return F.col(self.label).cast("double").alias("label")
+
     def _with_features(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(expression) for name, expression in self.features.items()})

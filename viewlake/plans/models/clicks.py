@@ -11,16 +11,17 @@ from viewlake.functions.times import instant
 from viewlake.plans.models.classifier import Classifier
 from viewlake.sources.store import Store
 
-# Times enter as the logarithm of their seconds, which tames outliers. A zero means "not measured".
+# Times enter as the logarithm of their seconds, which tames outliers, in steps of a quarter, which keeps
+# the distinct examples few however large the table is. A zero means "not measured".
 CLICK_MODEL = Classifier(
     features={
         "in_row": "row_id",
         "at_position": "string(position)",
         "in_slot": "row_id || '/' || position",
         "has_dwell": "double(dwell_ms > 0)",
-        "log_dwell": "ln(dwell_ms / 1000)",
+        "log_dwell": "rint(4 * ln(dwell_ms / 1000)) / 4",
         "has_preview": "double(preview_watch_ms > 0)",
-        "log_preview": "ln(preview_watch_ms / 1000)",
+        "log_preview": "rint(4 * ln(preview_watch_ms / 1000)) / 4",
     },
     label="clicked",
     output="click_probability",
@@ -32,6 +33,6 @@ def train_and_score_clicks(tiles: DataFrame, store: Store, split: date | datetim
     """Train on the impressions before ``split``, then score and evaluate the later ones with the saved model."""
     is_past = F.col("occurred_at") < instant(split)
     CLICK_MODEL.train(tiles.where(is_past), store)
-    scored = CLICK_MODEL.score(tiles.where(~is_past), store).select("event_id", "clicked", "click_probability")
+    scored = CLICK_MODEL.score(tiles.where(~is_past), store, keep=["event_id", "clicked"])
     CLICK_MODEL.evaluate(scored, store)
     return scored

@@ -46,7 +46,7 @@ def train_and_score_renewals(commerce: DataFrame, store: Store, split: date | da
     """
     subscribers, is_past = materialize(sign_ups(commerce)), F.col("occurred_at") < instant(split)
     RENEWAL_MODEL.train(subscribers.where(is_past), store)
-    scored = RENEWAL_MODEL.score(subscribers.where(~is_past), store)
+    scored = RENEWAL_MODEL.score(subscribers.where(~is_past), store, keep=["user_id", "occurred_at", "renewed"])
 
     at = F.unix_micros("occurred_at")
     data_end = commerce.agg(F.max(at)).first()[0]

@@ -64,7 +64,7 @@ select event_id, first_source, final_source as play_source, first_source != fina
 from (
     select event_id, early.play_source as first_source,
         if(early.play_source = 'unknown', complete.play_source, early.play_source) as final_source
-    from (from {attributed(visible="epoch_ms(x.received_at) // 300000 <= epoch_ms(e.received_at) // 300000")}) early
+    from (from {attributed(visible="epoch_us(x.received_at) // 300000000 <= epoch_us(e.received_at) // 300000000")}) early
     join (from {attributed()}) complete using (event_id))"""
 
 LATE_ROWS_DROPPED = f"""

@@ -26,8 +26,8 @@ BULK_SEGMENT_ROWS = 1_000_000
 
 
 class Broker(Protocol):
-    def send(self, messages: DataFrame, max_per_second: float | None = None) -> int:
-        """Send rows of ``src_topic, send_order, file_path, msg_key, msg_value``; return their number."""
+    def send(self, messages: DataFrame, max_per_second: float | None = None) -> None:
+        """Send rows of ``src_topic, send_order, file_path, msg_key, msg_value``."""
 
     def sent_files(self) -> DataFrame:
         """The ``file_path`` of the files known to have been sent already."""
@@ -67,7 +67,7 @@ class FolderBroker:
             reader = reader.option("maxFilesPerTrigger", max(1, batch_rows // self.segment_rows))
         return reader.parquet(str(self.folder))
 
-    def send(self, messages: DataFrame, max_per_second: float | None = None) -> int:
+    def send(self, messages: DataFrame, max_per_second: float | None = None) -> None:
         ends = dict(self.read().groupBy("src_topic").agg(F.max("src_offset") + 1).collect())
         first_offset = F.coalesce(translate(F.col("src_topic"), ends), F.lit(0))
         outgoing = _in_lanes(messages, max_per_second) if max_per_second else messages
@@ -81,21 +81,17 @@ class FolderBroker:
             "file_path",
             F.col("src_topic").alias("topic"),
         )
-        return self._append(records, partition_by=["topic"])
+        self._append(records, partition_by=["topic"])
 
-    def restore(self, log: DataFrame) -> int:
+    def restore(self, log: DataFrame) -> None:
         """Add an exported message log with its positions unchanged."""
-        return self._append(log, partition_by=[])
+        self._append(log, partition_by=[])
 
-    def _append(self, records: DataFrame, partition_by: list[str]) -> int:
+    def _append(self, records: DataFrame, partition_by: list[str]) -> None:
         """All of the records become visible at once, or none."""
         with self.folder.draft() as draft:
-            segments = draft / uuid.uuid4().hex
-            records.write.option("maxRecordsPerFile", self.segment_rows).parquet(str(segments), partitionBy=partition_by)
-            written = self.spark.read.schema(MESSAGE_SCHEMA).parquet(str(segments)).count()
-            if written:
-                segments.move_to(self.folder / segments.name)
-        return written
+            records.write.option("maxRecordsPerFile", self.segment_rows).parquet(str(draft), partitionBy=partition_by)
+            draft.move_to(self.folder / uuid.uuid4().hex)
 
 
 class KafkaBroker:
@@ -118,10 +114,9 @@ class KafkaBroker:
             options["maxOffsetsPerTrigger"] = str(batch_rows)
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def send(self, messages: DataFrame, max_per_second: float | None = None) -> int:
+    def send(self, messages: DataFrame, max_per_second: float | None = None) -> None:
         options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.options}
         to_kafka_records(messages, max_per_second).write.format("kafka").options(**options).save()
-        return messages.count()
 
 
 def to_kafka_records(messages: DataFrame, max_per_second: float | None = None) -> DataFrame:

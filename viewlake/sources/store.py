@@ -12,7 +12,7 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -54,6 +54,16 @@ class _Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {type_}" for name, type_ in self.columns.items())
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, clustered by day so that time filters can skip files."""
+        rows = rows.selectExpr(*(f"cast(`{name}` as {type_})" for name, type_ in self.columns.items()))
+        if not self.time_column:
+            return rows
+        time = F.col(self.time_column)
+        day = time if self.columns[self.time_column] == "date" else utc_date(time)
+        # Rebalancing merges quiet days and splits busy ones into files of similar size.
+        return rows.withColumn("_day", day).hint("rebalance", "_day").sortWithinPartitions(time).drop("_day")
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of a store at one version, by name. Later writes never change what it reads."""
@@ -137,18 +147,7 @@ class Transaction(Snapshot):
         self._tables[name].folders = {}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        table = self._tables[name]
-        rows = rows.selectExpr(*(f"cast(`{column}` as {type_})" for column, type_ in table.columns.items()))
-        if table.time_column:
-            time = F.col(table.time_column)
-            day = time if table.columns[table.time_column] == "date" else utc_date(time)
-            # Rebalancing merges quiet days and splits busy ones into files of similar size.
-            rows = rows.withColumn("_day", day).hint("rebalance", "_day").sortWithinPartitions(time).drop("_day")
-        if table.key:
-            rows = rows.withColumn("_key", F.xxhash64(*table.key))
-        folder = uuid.uuid4().hex
-        rows.write.parquet(str(self._root / name / folder))
-        table.folders[folder] = []
+        self._write(name, self._tables[name].arrange(rows))
 
     def upsert(self, name: str, rows: DataFrame, combine: Combine | None = None) -> Upserted:
         """Replace the stored rows that share a key with ``rows`` and add the others.
@@ -171,14 +170,15 @@ class Transaction(Snapshot):
             replaced = lookup(current, keys, table.key, "left_semi", match_nulls=True)
             untouched = lookup(current, keys, table.key, "left_anti", match_nulls=True)
             renewed = combine(replaced, incoming) if combine else incoming
-            self._swap(name, files, untouched.unionByName(renewed.selectExpr(*untouched.columns)))
+            self._write(name, untouched.unionByName(table.arrange(renewed)), replacing=files)
         return Upserted(count, replaced)
 
     def delete(self, name: str, condition: Column) -> int:
         """Delete the rows that meet a condition and return their number."""
         hits = dict(self._scan(name).where(condition).groupBy("_file").count().collect())
         if hits:
-            self._swap(name, list(hits), self._read_files(name, list(hits)).where(~condition.eqNullSafe(True)))
+            files = list(hits)
+            self._write(name, self._read_files(name, files).where(~condition.eqNullSafe(True)), replacing=files)
         return sum(hits.values())
 
     def compact(self, name: str, min_files: int = 32) -> None:
@@ -187,15 +187,19 @@ class Transaction(Snapshot):
             return
         files = _files_of(self._scan(name).where(F.col("_file_bytes") < SMALL_FILE_BYTES))
         if len(files) >= min_files:
-            self._swap(name, files, self._read_files(name, files))
-
-    def _swap(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
-        self.append(name, rows)
-        folders = self._tables[name].folders
-        for file in files:
+            self._write(name, self._tables[name].arrange(self._read_files(name, files)), replacing=files)
+
+    def _write(self, name: str, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
+        """Write rows to a new folder, which supersedes the files ``replacing``."""
+        table, written = self._tables[name], uuid.uuid4().hex
+        keyed = rows.withColumn("_key", F.xxhash64(*table.key)) if table.key else rows
+        keyed.write.parquet(str(self._root / name / written))
+        folders = table.folders
+        folders[written] = []
+        for file in replacing:
             folder, file_name = file.split("/")
             folders[folder].append(file_name)
-        for folder in {file.split("/")[0] for file in files}:
+        for folder in {file.split("/")[0] for file in replacing}:
             if len(folders[folder]) == self._file_count(name, folder):
                 del folders[folder]
 
@@ -239,7 +243,7 @@ class Store:
         target = self._versions / f"{change.version:012d}"
         with self._versions.draft() as draft:
             (draft / "tables.json").write_text(state)
-            if not target.exists():
+            with suppress(FileExistsError):
                 draft.move_to(target)
         # Moving a folder never replaces an existing one, so the first of two racing writers stays.
         if (target / "tables.json").read_text() != state:

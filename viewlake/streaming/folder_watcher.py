@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.functions.measures import translate
+from viewlake.functions.measures import totals, translate
 from viewlake.plans.ingest.publish import well_formed, with_send_order
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.folders import watch_lines
@@ -51,7 +51,8 @@ def start_folder_watcher(
 
 def landed_files(bronze: Bronze) -> DataFrame:
     """One row per file landed so far, with its blank, landed and malformed lines counted."""
-    return _ledger(bronze).read(_LEDGER)
+    accounts = _ledger(bronze).read(_LEDGER)
+    return accounts.groupBy("file_path", "src_topic").agg(*totals(*accounts.columns[2:]))
 
 
 def _ledger(bronze: Bronze) -> Store:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -24,6 +25,8 @@ _STREAM_SETTINGS = {
     # No job waits for the watermark to emit rows, so batches without input have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# A stream copies the session's settings as it starts, so they are borrowed for that moment only.
+_STARTING = threading.Lock()
 
 
 def start_stream(
@@ -40,7 +43,10 @@ def start_stream(
         handle(batch, f"{stream_id}-{number:010d}")
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
-    with settings(rows.sparkSession, _STREAM_SETTINGS):
+    spark = rows.sparkSession
+    # By default the files of a batch are looked up with one task each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _STARTING, settings(spark, _STREAM_SETTINGS | listing):
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_named).trigger(**trigger)
         return writer.start(checkpointLocation=str(checkpoint))
 
