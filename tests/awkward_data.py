@@ -64,14 +64,16 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     tables = {
-        kind.table: [_event(chance, kind, f"e{number}") for number in range(900 if kind is TILE else 300)] for kind in KINDS
+        kind.table: [_event(chance, kind, f"e{number}") for number in range(900 if kind is TILE else 300)]
+        for kind in KINDS
     }
     policies = [(90, True), (0, True), (90, False), (None, True), (60, True), (365, True), (90, None)]
     tables["retention_config"] = [
         {"table_name": name, "retention_days": days, "enabled": enabled, "last_cleanup_ts": _value(chance, "", TIME)}
         for name, (days, enabled) in zip(["search_event", *(kind.label for kind in KINDS[1:])], policies)
     ]
-    return tables | {"bronze_events": _bronze(chance), "topic_messages": _messages(chance), "event_file_lines": _lines(chance)}
+    raw = {"bronze_events": _bronze(chance), "topic_messages": _messages(chance), "event_file_lines": _lines(chance)}
+    return tables | raw
 
 
 def _time(chance: random.Random) -> datetime:

@@ -19,7 +19,8 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.sql(f"create view {name} as from read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"create view {name} as from read_parquet('{files}')")
     return connection
 
 

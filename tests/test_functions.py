@@ -86,8 +86,8 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
         return True
 
     # Made-up fragments, glued at random into mostly broken JSON.
-    pieces = ["{", "}", "[", "]", ",", ":", '"a"', '"end":1', "1", "-", "01", ".5", "null", "NaN", " ", "'b'", '{"a":1}']
-    pieces += ['"\t"', '"\\x"', "[]", "true", "//", '"', "\\", "e3", "+1"]
+    pieces = ["{", "}", "[", "]", ",", ":", '"a"', '"end":1', "1", "-", "01", ".5", "null", "NaN", " "]
+    pieces += ["'b'", '{"a":1}', '"\t"', '"\\x"', "[]", "true", "//", '"', "\\", "e3", "+1"]
     chance = random.Random(3)
     texts = {"".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(6000)}
     assert evaluate(spark, "string", texts, json_text.is_json) == {text: parses(text) for text in texts}
@@ -95,7 +95,8 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
 
 def test_invalid_bytes_are_removed_and_real_replacement_characters_stay(spark):
     # Made-up byte strings: whole characters, cut ones, an overlong form and a surrogate.
-    pieces = [text.encode() for text in "a$é€😀�"] + [b"\xff", b"\x80", b"\xe2\x82", b"\xf0\x9f", b"\xc0\xaf", b"\xed\xa0\x80"]
+    pieces = [text.encode() for text in "a$é€😀�"]
+    pieces += [b"\xff", b"\x80", b"\xe2\x82", b"\xf0\x9f", b"\xc0\xaf", b"\xed\xa0\x80"]
     chance = random.Random(4)
     values = {b"".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(2000)}
     expected = {value: value.decode(errors="ignore") for value in values}
@@ -135,7 +136,8 @@ def test_minutes_are_boundaries_crossed(spark):
 
 
 def test_prior_period_is_equally_long():
-    assert times.Period(date(2025, 5, 20), date(2025, 6, 19)).prior() == times.Period(date(2025, 4, 19), date(2025, 5, 19))
+    period = times.Period(date(2025, 5, 20), date(2025, 6, 19))
+    assert period.prior() == times.Period(date(2025, 4, 19), date(2025, 5, 19))
     with pytest.raises(ValueError, match="before its start"):
         times.Period(date(2025, 5, 20), date(2025, 5, 19))
 

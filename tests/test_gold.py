@@ -87,7 +87,7 @@ def test_the_slot_funnel_recomputes_only_the_days_that_changed(spark, store, tmp
 
 def test_stored_panels_equal_their_queries_and_countries_narrow_only_the_headline(spark, sample_dir, store):
     database = duckdb_over(sample_dir)
-    chosen = database.sql(f"from ({dashboard_sql.DASHBOARD_COUNTRY_HEADLINE}) order by sessions desc limit 1").to_arrow_table()
+    chosen = database.sql(dashboard_sql.DASHBOARD_COUNTRY_HEADLINE).order("sessions desc").limit(1).to_arrow_table()
     refresh_dashboard(spark, sample_dir, str(store.root), "last_30_days", chosen["country"].to_pylist())
 
     for panel, sql in dashboard_sql.PANELS.items():
@@ -119,4 +119,5 @@ def test_the_command_line_runs_the_layers_one_by_one(spark, event_root, tmp_path
     ):
         cli.main(command, spark)
     assert "4 records sent" in capsys.readouterr().out
-    assert mapping(Store(spark, gold).read("fact_engagement"), "event_id", "play_source") == {"a": "search", "b": "unknown"}
+    engagements = Store(spark, gold).read("fact_engagement")
+    assert mapping(engagements, "event_id", "play_source") == {"a": "search", "b": "unknown"}

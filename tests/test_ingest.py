@@ -40,7 +40,9 @@ def offsets(bronze) -> list[int]:
     return [offset for (offset,) in tuples(bronze.read(), "src_offset")]
 
 
-@pytest.mark.parametrize(("field", "keys"), [("session_id", [" s ", None]), ("user_id", ["7", None]), ("none", [None, None])])
+@pytest.mark.parametrize(
+    ("field", "keys"), [("session_id", [" s ", None]), ("user_id", ["7", None]), ("none", [None, None])]
+)
 def test_publish_skips_what_is_not_an_event_and_keys_the_rest(spark, tmp_path, broker, field, keys):
     event = '{"session_id": " s ", "user_id": 7}'
     files = {f"d/02/{SEARCH.file_name}": [f"\t{event}\r", "", "{cut", "5"], f"d/02/{SEARCH.file_name}.tmp": ["1"]}
@@ -89,7 +91,8 @@ def test_kafka_records_keep_each_keys_order(spark):
 
 
 def test_kafka_source_rows_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema += ", timestampType int"
     records = from_kafka_records(frame(spark, schema, [(None, b"{}", SEARCH.topic, 0, 4, NOON, 0)]))
     assert (records.dtypes, tuples(records)) == (messages(spark, [4]).dtypes, tuples(messages(spark, [4])))
 
@@ -157,7 +160,8 @@ def test_resuming_fills_gaps_once(spark, bronze):
 def test_rejects_keep_their_bytes_and_are_stored_once(spark, store):
     for _ in range(2):
         landing.quarantine_rejects(messages(spark, [0], value=b"\xff{").union(messages(spark, [1])), store)
-    assert tuples(store.read(landing.REJECTED_TABLE), "src_offset", "msg_value", "reason") == [(0, b"\xff{", "malformed")]
+    rejected = store.read(landing.REJECTED_TABLE)
+    assert tuples(rejected, "src_offset", "msg_value", "reason") == [(0, b"\xff{", "malformed")]
 
 
 def test_the_watcher_lands_each_file_once(tmp_path, bronze):

@@ -51,8 +51,10 @@ def test_time_to_play_quantiles_hold_their_rank(spark, folder):
     result = tuples(queries.approx_time_to_play_quantiles(spark, folder))
     assert {row[:3]: row[3] for row in result} == {slot: len(values) for slot, values in exact.items()}
     for row in result:
+        values = exact[row[:3]]
         for q, estimate in zip((0.5, 0.9, 0.99), row[4:]):
-            assert estimate in exact[row[:3]][max(0, math.floor((q - 0.01) * row[3]) - 1) : math.ceil((q + 0.01) * row[3])]
+            lowest, highest = math.floor((q - 0.01) * len(values)), math.ceil((q + 0.01) * len(values))
+            assert estimate in values[max(0, lowest - 1) : highest]
 
 
 def test_every_heavy_key_is_found_and_no_light_one(spark, folder):
@@ -111,5 +113,7 @@ def test_friction_weights_equal_least_squares(spark, request, dataset):
 
 @pytest.mark.parametrize("count", [0, 3, 30])
 def test_friction_weights_are_null_if_one_measure_follows_another(spark, count):
-    rows = [{"duration_sec": n, "join_time_ms": n * n, "rebuffer_sec": 3 * n + 1, "rebuffer_count": n} for n in range(count)]
+    rows = [
+        {"duration_sec": n, "join_time_ms": n * n, "rebuffer_sec": 3 * n + 1, "rebuffer_count": n} for n in range(count)
+    ]
     assert tuples(fit_weights(events(spark, SESSION, *rows)), "coefficient", "sessions") == [(None, count)] * 4

@@ -55,7 +55,8 @@ def test_missing_friction_is_skipped_by_the_heatmap_but_zero_for_conversions(spa
 
 def test_unscored_slots_rank_first_and_ties_share_a_rank(spark):
     converted = {"clicked": True, "conversion_flag": True}
-    tiles = [{"position": 1}, {"position": 2, **converted}, {"position": 3, **converted}, {"position": 4, "clicked": True}]
+    outcomes = [{}, converted, converted, {"clicked": True}]
+    tiles = [{"position": position, **outcome} for position, outcome in enumerate(outcomes, 1)]
     quality = Kpis(history(spark, {TILE: tiles})).slot_quality()
     expected = [(1, None, 1), (2, 0.8, 2), (3, 0.8, 2), (4, 0.4, 3)]
     assert tuples(quality, "position", "slot_quality_score", "quality_rank") == expected
@@ -63,7 +64,8 @@ def test_unscored_slots_rank_first_and_ties_share_a_rank(spark):
 
 def test_time_to_value_may_be_negative_and_the_null_user_never_plays(spark):
     plays = [{"action": "play", "occurred_at": at(-61), "user_id": user} for user in ("u", None, "untouched")]
-    daily = Kpis(history(spark, {SEARCH: [{}, {"user_id": None}, {"user_id": None}], ENGAGEMENT: plays})).time_to_value()
+    searches = [{"user_id": user} for user in ("u", None, None)]
+    daily = Kpis(history(spark, {SEARCH: searches, ENGAGEMENT: plays})).time_to_value()
     assert tuples(daily) == [(NOON.date(), 2, 1, -2.0, 0.5)]
 
 
@@ -71,4 +73,5 @@ def test_a_cohort_starts_with_the_first_sign_up(spark):
     steps = [(-40, "view_pricing", None), (0, "trial_start", None), (30, "subscribe", True), (31, "success", True)]
     commerce = [{"occurred_at": at(days=day), "flow_step": step, "renewal_flag": flag} for day, step, flag in steps]
     june = NOON.date().replace(day=1)
-    assert tuples(Kpis(history(spark, {COMMERCE: commerce})).renewal_cohort()) == [(june, 0, 1, 0, 0.0), (june, 1, 1, 1, 1.0)]
+    cohorts = Kpis(history(spark, {COMMERCE: commerce})).renewal_cohort()
+    assert tuples(cohorts) == [(june, 0, 1, 0, 0.0), (june, 1, 1, 1, 1.0)]

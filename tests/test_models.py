@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import mapping, tuples
+from tests.builders import tuples
 from tests.comparison import duckdb_over
 from viewlake.events import COMMERCE, ENGAGEMENT, TILE
 from viewlake.functions.sql import IS_PLAY
@@ -78,7 +78,7 @@ def test_clicks_are_ranked_and_calibrated_without_seeing_the_outcome(large, stor
 
     hidden = dict.fromkeys(["clicked", "conversion_flag", "conversion_latency_sec"], F.lit(None))
     blind = CLICK_MODEL.score(large[TILE.table].withColumns(hidden), store, keep=["event_id"])
-    assert mapping(scored, "event_id", "click_probability").items() <= mapping(blind, "event_id", "click_probability").items()
+    assert set(tuples(scored.drop("clicked"))) <= set(tuples(blind))
 
 
 def test_renewals_are_ranked_well_above_chance(large, store):
@@ -97,7 +97,8 @@ def test_recommendations_beat_the_most_viewed_titles(large, store):
     def most_viewed(user: str) -> set:
         return set([title for title, _ in viewers.most_common() if title not in past[user]][:10])
 
-    hit_rate, baseline = (np.mean([bool(new & of(user)) for user, new in wanted.items()]) for of in (lists.get, most_viewed))
+    hit_rate = np.mean([bool(new & lists[user]) for user, new in wanted.items()])
+    baseline = np.mean([bool(new & most_viewed(user)) for user, new in wanted.items()])
     assert hit_rate > baseline
     expected = {"held_out_users": len(wanted), "hit_rate": hit_rate, "most_viewed_hit_rate": baseline}
     assert metrics(store) == pytest.approx(expected, abs=0.01)
@@ -125,8 +126,8 @@ def test_sharded_scoring_finds_the_exact_best_unplayed_items(spark, shard_titles
 
 def test_every_later_impression_gets_a_probability(spark, odd_folder):
     scored = tuples(queries.tile_click_model(spark, odd_folder))
-    later = duckdb_over(odd_folder).sql("select event_id, clicked from tile_impression where occurred_at >= '2025-06-12'")
-    assert [row[:2] for row in scored] == sorted(later.fetchall())
+    later = "select event_id, clicked from tile_impression where occurred_at >= '2025-06-12'"
+    assert [row[:2] for row in scored] == sorted(duckdb_over(odd_folder).sql(later).fetchall())
     assert all(0 <= row[2] <= 1 for row in scored)
 
 

@@ -22,7 +22,8 @@ from viewlake.operators.quantiles import aggregate_with_median, approximate_quan
 
 SCHEMA = "event_id string, key string, occurred_at timestamp, label string, amount bigint"
 MINUTE = timedelta(minutes=1)
-REACHES = [Reach(before=MINUTE), Reach(after=MINUTE), Reach.around(2 * MINUTE), Reach(-timedelta(microseconds=1), MINUTE)]
+STRICTLY_AFTER = Reach(-timedelta(microseconds=1), MINUTE)
+REACHES = [Reach(before=MINUTE), Reach(after=MINUTE), Reach.around(2 * MINUTE), STRICTLY_AFTER]
 
 
 def random_events(seed: int, count: int = 250) -> list[dict]:
@@ -54,7 +55,8 @@ def partners(row: dict, events: list[dict], reach: Reach) -> list[dict]:
 @pytest.mark.parametrize("as_of", [None, "amount"])
 def test_flag_events_in_reach(spark, reach, as_of):
     rows, events = random_events(1), random_events(2, 120)
-    flagged = flag_events_in_reach(frame(spark, SCHEMA, rows), frame(spark, SCHEMA, events), ["key"], reach, "found", as_of)
+    sides = frame(spark, SCHEMA, rows), frame(spark, SCHEMA, events)
+    flagged = flag_events_in_reach(*sides, ["key"], reach, "found", as_of)
     assert mapping(flagged, "event_id", "found") == {
         row["event_id"]: any(not as_of or event[as_of] <= row[as_of] for event in partners(row, events, reach))
         for row in rows
@@ -62,8 +64,8 @@ def test_flag_events_in_reach(spark, reach, as_of):
 
 
 @pytest.mark.parametrize("reach", REACHES[1:3])
-@pytest.mark.parametrize("direct_limit", [0, 20, 1000], ids=["all summed", "mixed", "all direct"])
-def test_join_events_in_reach_counts_every_pair(spark, reach, direct_limit):
+@pytest.mark.parametrize("quiet_limit", [0, 20, 1000], ids=["all summed", "mixed", "all direct"])
+def test_join_events_in_reach_counts_every_pair(spark, reach, quiet_limit):
     rows, events = random_events(3), random_events(4)
     joined = join_events_in_reach(
         frame(spark, SCHEMA, rows).drop("label", "amount"),
@@ -73,7 +75,7 @@ def test_join_events_in_reach_counts_every_pair(spark, reach, direct_limit):
         "pairs",
         by=["label"],
         sums=["amount"],
-        direct_limit=direct_limit,
+        quiet_limit=quiet_limit,
     )
     expected = set()
     for row in rows:
@@ -86,7 +88,8 @@ def test_join_events_in_reach_counts_every_pair(spark, reach, direct_limit):
     assert joined.where("pairs is null").count() == sum(pairs is None for _, _, pairs, _ in expected)
 
 
-def test_nearest_event_prefers_the_earlier_then_the_least_id(spark):
+@pytest.mark.parametrize("quiet_limit", [0, 20, 1000], ids=["all busy", "mixed", "all quiet"])
+def test_nearest_event_prefers_the_earlier_then_the_least_id(spark, quiet_limit):
     rows, events = random_events(5), random_events(6)
 
     def nearest(row):
@@ -96,7 +99,7 @@ def test_nearest_event_prefers_the_earlier_then_the_least_id(spark):
         return min(partners(row, events, Reach.around(MINUTE)), key=distance, default={}).get("event_id")
 
     named = frame(spark, SCHEMA, events).withColumn("partner", F.col("event_id"))
-    joined = with_nearest_event(frame(spark, SCHEMA, rows), named, ["key"], MINUTE, "partner")
+    joined = with_nearest_event(frame(spark, SCHEMA, rows), named, ["key"], MINUTE, "partner", quiet_limit)
     assert mapping(joined, "event_id", "partner") == {row["event_id"]: nearest(row) for row in rows}
 
 
@@ -115,7 +118,8 @@ def test_number_rows_equals_a_plain_window(spark, keys, hot_rows):
 def test_latest_keeps_the_whole_winner_and_carries_chosen_columns(spark):
     rows = [("a", 1, "old", "note"), ("a", 2, None, None), (None, 1, "x", None)]
     versions = frame(spark, "key string, version int, value string, note string", rows)
-    assert tuples(latest(versions, ["key"], ["version"], carry=["note"])) == [("a", 2, None, "note"), (None, 1, "x", None)]
+    winners = latest(versions, ["key"], ["version"], carry=["note"])
+    assert tuples(winners) == [("a", 2, None, "note"), (None, 1, "x", None)]
 
 
 def weighted_values(seed: int, count: int, heaviest: int) -> tuple[list[tuple], dict]:
@@ -134,7 +138,8 @@ def test_weighted_median_is_exact(spark):
     rows, expanded = weighted_values(8, 500, heaviest=4)
     table = frame(spark, "key int, value bigint, weight bigint", rows)
     medians = aggregate_with_median(table, ["key"], F.col("value"), "median", {"rows": F.count("*")}, "weight")
-    assert mapping(medians, "key", "median") == {key: statistics.median(own) if own else None for key, own in expanded.items()}
+    expected = {key: statistics.median(own) if own else None for key, own in expanded.items()}
+    assert mapping(medians, "key", "median") == expected
     assert mapping(medians, "key", "rows") == Counter(key for key, _, _ in rows)
 
 

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import tuples
+from viewlake.operators.intervals import flag_events_in_reach
 from viewlake.plans.dashboard import queries as dashboard
 from viewlake.plans.insights import queries as insights
 from viewlake.plans.kpis import queries as kpis
 from viewlake.plans.kpis.discovery import SURFACE_REACH, tiles_with_surface
-from viewlake.operators.intervals import flag_events_in_reach
 from viewlake.session import settings
 
 
@@ -68,6 +68,6 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, final_plan):
 
 
 def test_a_visit_with_billions_of_pairs_is_counted_without_forming_them(spark):
-    visit = spark.range(100_000).selectExpr("'s' as session_id", "'u' as user_id", "timestamp_millis(id) as occurred_at")
+    visit = spark.range(100_000).selectExpr("'s' session_id", "'u' user_id", "timestamp_millis(id) occurred_at")
     paired = tiles_with_surface(visit, visit.withColumn("surface", F.lit("home")))
     assert tuples(paired.agg(F.count("*"), F.sum("pairs"))) == [(100_000, 10_000_000_000)]

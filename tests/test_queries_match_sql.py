@@ -9,7 +9,8 @@ import pytest
 
 from tests.comparison import assert_same_table, duckdb_over
 
-PACKAGES = ["plans.ingest", "plans.silver", "plans.gold", "plans.kpis", "plans.dashboard", "plans.insights", "streaming"]
+LAYERS = ["ingest", "silver", "gold", "kpis", "dashboard", "insights"]
+PACKAGES = [*(f"plans.{layer}" for layer in LAYERS), "streaming"]
 
 # A query's SQL has the query's name in upper case, in the ``sql`` module beside it.
 RESTATED = {

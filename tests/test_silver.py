@@ -51,7 +51,7 @@ def test_attribution_bounds_and_precedence(spark):
         ("home_row", '{"source": "x", "source": "tile_click"}', [search(0)]),
         ("search", '{"inner": {"source": "tile_click"}}', [search(-60), search(-60), notification(0), tile(0)]),
         ("notification", '[{"source": "tile_click"}]', [search(-60 - TICK), notification(-SIX_HOURS), tile(0)]),
-        ("browse_row", '{"source": "tile_click"} and more', [search(0, "other"), notification(-SIX_HOURS - TICK), tile(-60)]),
+        ("browse_row", '{"source": "tile_click"} x', [search(0, "other"), notification(-SIX_HOURS - TICK), tile(-60)]),
         ("unknown", None, [search(TICK), notification(0, None), tile(-60 - TICK), tile(TICK)]),
     ]
     rows = {kind: [{"event_id": "nobody", "user_id": None, "clicked": True}] for kind in (ENGAGEMENT, TILE)}
@@ -65,7 +65,8 @@ def test_attribution_bounds_and_precedence(spark):
 
 def test_the_latest_version_wins_in_any_batch_order(spark, store):
     import_history(history(spark, {SEARCH: [{"event_id": "old", "received_at": at(days=9)}, {}]}), store, [SEARCH])
-    merge(spark, store, landed(SEARCH, 1, at(5), event_id="a", query="newest"), landed(SEARCH, 2, event_id="old", query="fixed"))
+    correction = landed(SEARCH, 2, event_id="old", query="fixed")
+    merge(spark, store, landed(SEARCH, 1, at(5), event_id="a", query="newest"), correction)
     merge(spark, store, landed(SEARCH, 9, at(4), event_id=" a ", query="older"), landed(SEARCH, 0, at(5), event_id="a"))
     assert searches(store) == {"a": "newest", "old": "fixed", "e1": None}
     changes = mapping(store.read(SEARCH.table).withColumn("change", change_since_import()), "event_id", "change")
@@ -97,7 +98,8 @@ def test_a_known_source_is_kept_until_a_backfill(spark, store, bronze):
     first = [engagement(0, "known"), engagement(1, "resent"), engagement(2, "waiting")]
     first.append(landed(TILE, 0, event_id="t", user_id="known", clicked=True))
     second = [engagement(3, "known"), engagement(4, "resent"), engagement(2, "waiting")]
-    second += [landed(SEARCH, 0, event_id=user, user_id=user, clicked_content_id="c") for user in ("known", "resent", "waiting")]
+    for user in ("known", "resent", "waiting"):
+        second.append(landed(SEARCH, 0, event_id=user, user_id=user, clicked_content_id="c"))
 
     merge(spark, store, *first, kinds=ATTRIBUTION_KINDS)
     assert sources(store) == {"known": "browse_row", "resent": "unknown", "waiting": "unknown"}
@@ -114,20 +116,23 @@ def test_a_known_source_is_kept_until_a_backfill(spark, store, bronze):
 
 def test_the_merge_starts_where_the_first_backfill_ended(spark, store, bronze):
     locations = str(bronze.folder), str(store.root)
-    bronze.append(bronze_rows(spark, landed(SEARCH, 0, at(days=3), event_id="late", query="backfilled"), landed(SEARCH, 1)))
+    late = landed(SEARCH, 0, at(days=3), event_id="late", query="backfilled")
+    bronze.append(bronze_rows(spark, late, landed(SEARCH, 1)))
     first = create_silver(spark, *locations)
     assert mapping(first[RETENTION_TABLE], "table_name", "retention_days")[COMMERCE.label] == 365
 
     retention.set_policy(store, frame(spark, RETENTION_SCHEMA, [(SEARCH.label, 5, None, True)]))
-    bronze.append(bronze_rows(spark, landed(SEARCH, 2, event_id="new", query="both")))
+    new = landed(SEARCH, 2, event_id="new", query="both")
+    bronze.append(bronze_rows(spark, new, landed(SEARCH, 3), landed(SEARCH, 4)))
     second = create_silver(spark, *locations)
-    assert (second[RETENTION_TABLE].count(), second[QUARANTINE].count()) == (1, 1)
-    assert tuples(second.changes_since(first, SEARCH.table), "event_id") == [("new",)]
+    assert (second[RETENTION_TABLE].count(), second[QUARANTINE].count()) == (1, 3)
+    assert tuples(second[SEARCH.table].exceptAll(first[SEARCH.table]), "event_id") == [("new",)]
 
+    # The merge sees the second load, with its two unusable rows, but not the first.
     run_merge(bronze, store, NOON)
     logged = store.read(TASK_LOG).where(f"table_name = '{SEARCH.label}'")
-    assert tuples(logged, "dropped_rows", "updated_rows", "inserted_rows") == [(0, 1, 0)]
-    assert searches(store) == {"late": "backfilled", "new": "both"}
+    assert tuples(logged, "dropped_rows", "updated_rows", "inserted_rows") == [(2, 0, 0)]
+    assert (searches(store), store.read(QUARANTINE).count()) == ({"late": "backfilled", "new": "both"}, 3)
 
 
 def test_the_merge_stream_gives_the_same_tables_in_small_batches(spark, store, bronze):
@@ -178,7 +183,8 @@ def test_tasks_fall_due_by_the_clock_of_their_zone(store, bronze):
         9000: [MERGE, REFRESH, CLEANUP],
     }
     sydney = ZoneInfo("Australia/Sydney")
-    assert {minute: maintenance.run_due_tasks(bronze, store, at(minutes=minute), sydney) for minute in expected} == expected
+    for minute, tasks in expected.items():
+        assert maintenance.run_due_tasks(bronze, store, at(minutes=minute), sydney) == tasks
 
 
 def test_the_service_runs_until_it_is_stopped(store, bronze, monkeypatch):

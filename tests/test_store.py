@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,12 @@ from viewlake.sources.store import ConcurrentUpdateError
 SCHEMA = "id string, occurred_at timestamp, value int"
 
 
+@pytest.fixture(params=[100, 1, 0], ids=["listed", "list fills up", "rewritten"])
+def outdated_limit(request, monkeypatch) -> int:
+    monkeypatch.setattr("viewlake.sources.store.MAX_OUTDATED_ROWS", request.param)
+    return request.param
+
+
 @pytest.fixture
 def filled(spark, store):
     """A table in two files: ``a`` and the null key in one, ``b`` and ``c`` in the other."""
@@ -29,17 +36,33 @@ def values(store) -> dict:
     return mapping(store.read("t"), "id", "value")
 
 
-def files(store) -> dict:
-    return mapping(store.read("t").withColumn("file", F.input_file_name()), "id", "file")
+def files(store) -> set[str]:
+    return set(store.read("t").inputFiles())
 
 
-def test_upsert_rewrites_only_the_files_with_matching_keys(spark, filled):
+def upsert(store, *rows) -> None:
+    with store.transaction() as change:
+        assert change.upsert("t", frame(store.spark, SCHEMA, list(rows))) == len(rows)
+
+
+def test_upsert_rewrites_at_most_the_files_with_matching_keys(filled, outdated_limit):
     before = files(filled)
-    with filled.transaction() as change:
-        outcome = change.upsert("t", frame(spark, SCHEMA, [("b", at(days=-9), 20), ("d", None, 4)]))
+    upsert(filled, ("b", at(days=-9), 20), ("d", None, 4))
     assert values(filled) == {"a": 1, "b": 20, "c": 3, "d": 4, None: 0}
-    assert (outcome.incoming, tuples(outcome.replaced)) == (2, [("b", at(days=1), 2)])
-    assert files(filled)["a"] == before["a"]
+    assert len(before - files(filled)) == (0 if outdated_limit else 1)
+
+
+def test_any_run_of_changes_equals_the_same_changes_to_a_dict(filled, outdated_limit):
+    chance, expected = random.Random(outdated_limit), values(filled)
+    for step in range(10, 22):
+        keys = chance.sample(["a", "b", "c", "d", None], chance.randint(1, 2))
+        upsert(filled, *((key, at(days=chance.randrange(3)), step) for key in keys))
+        expected |= dict.fromkeys(keys, step)
+        with filled.transaction() as change:
+            change.delete("t", F.col("value") == step - 4)
+            change.compact(min_folders=5)
+        expected = {key: value for key, value in expected.items() if value != step - 4}
+        assert values(filled) == expected
 
 
 def test_a_null_key_is_replaced_like_any_other(spark, filled):
@@ -80,31 +103,40 @@ def test_earlier_versions_stay_readable_and_unused_folders_are_only_listed(spark
     assert [Path(folder).is_dir() for folder in filled.unused_folders()] == [True, True]
 
 
-def test_changes_are_the_rows_that_differ_not_the_rows_that_moved(spark, filled):
+def test_changes_hold_the_old_and_new_version_of_every_changed_row(filled, outdated_limit):
     earlier = filled.snapshot()
     for row in [("b", at(days=1), 7), ("b", at(days=2), 20), ("d", None, 4)]:
-        with filled.transaction() as change:
-            change.upsert("t", frame(spark, SCHEMA, [row]))
-    assert tuples(filled.snapshot().changes_since(earlier, "t"), "id", "value") == [("b", 2), ("b", 20), ("d", 4)]
+        upsert(filled, row)
+    rewritten = [] if outdated_limit > 1 else [("c", 3), ("c", 3)]
+    changes = tuples(filled.snapshot().changes_since(earlier, "t"), "id", "value")
+    assert changes == [("b", 2), ("b", 20), *rewritten, ("d", 4)]
 
 
-def test_a_folder_can_be_partly_superseded(spark, store):
+def test_one_file_of_a_folder_can_change_alone(spark, store, outdated_limit):
     with store.transaction() as change:
         change.overwrite("t", spark.range(0, 40, numPartitions=4).selectExpr("id", "0 as value"), key=["id"])
     earlier = store.snapshot()
     with store.transaction() as change:
         change.upsert("t", spark.range(1).selectExpr("id", "1 as value"))
     assert values(store) == {number: int(number == 0) for number in range(40)}
-    assert tuples(store.snapshot().changes_since(earlier, "t")) == [(0, 0), (0, 1)]
+    assert store.snapshot().changes_since(earlier, "t").count() == (2 if outdated_limit else 20)
     assert store.unused_folders() == []
 
 
+def test_addresses_hold_when_a_file_is_split_and_row_groups_are_skipped(spark, store):
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr("id", "timestamp_seconds(id) as time", "0 as value")
+    with settings(spark, {"parquet.block.size": "10000", "spark.sql.files.maxPartitionBytes": "30000"}):
+        with store.transaction() as change:
+            change.overwrite("t", rows, key=["id", "time"], time_column="time")
+            change.upsert("t", rows.where("id in (15000, 15007)").withColumn("value", F.lit(1)))
+    assert values(store) == {number: int(number in (15_000, 15_007)) for number in range(20_000)}
+
+
 def test_compaction_merges_files_and_changes_no_row(filled):
-    earlier = filled.snapshot()
+    before = tuples(filled.read("t"))
     with filled.transaction() as change:
-        change.compact("t", min_files=2)
-    assert len(set(files(filled).values())) == 1
-    assert filled.snapshot().changes_since(earlier, "t").isEmpty()
+        change.compact(min_folders=2)
+    assert (len(files(filled)), tuples(filled.read("t"))) == (1, before)
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):

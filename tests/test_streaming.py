@@ -16,7 +16,7 @@ from viewlake.streaming.hourly_engagement import HOURLY_COUNTS, start_hourly_eng
 from viewlake.streaming.play_attribution import ATTRIBUTED, RECENT_EVIDENCE, start_play_attribution
 from viewlake.streaming.replay import Replay
 from viewlake.streaming.slot_counts import SLOT_COUNTS, start_slot_counts
-from viewlake.streaming.tile_surface import TILE_SURFACES, start_tile_surface
+from viewlake.streaming.tile_surface import RECENT_EVENTS, TILE_SURFACES, start_tile_surface
 
 # Each job's input tables, how to start it on their streams, how to read its result, and what that must be.
 JOBS = {
@@ -104,12 +104,12 @@ def test_a_lone_tile_is_withdrawn_when_its_partner_arrives(spark, store):
 
 def test_the_tile_join_forgets_what_can_no_longer_match(spark, store):
     days = [{"occurred_at": at(900, days=day), "received_at": at(900, days=day)} for day in range(4)]
-    replay = Replay(spark, {"tiles": events(spark, TILE, *days), "browses": events(spark, BROWSE, *days)}, "received_at", 4)
-    for _ in replay:
-        query = start_tile_surface(replay.stream("tiles"), replay.stream("browses"), store, None, salts=1)
-        query.awaitTermination()
-    assert mapping(store.read(TILE_SURFACES), "tile_event_id", "browse_event_id") == {f"e{n}": f"e{n}" for n in range(4)}
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    tables = {"tiles": events(spark, TILE, *days), "browses": events(spark, BROWSE, *days)}
+    replay = Replay(spark, tables, "received_at", slices=4)
+    replay.run(lambda streams: start_tile_surface(*streams.values(), store, None))
+    partners = mapping(store.read(TILE_SURFACES), "tile_event_id", "browse_event_id")
+    assert partners == {f"e{day}": f"e{day}" for day in range(4)}
+    assert tuples(store.read(RECENT_EVENTS), "event_id") == [("e3",), ("e3",)]
 
 
 def test_better_evidence_revises_an_attribution_and_old_evidence_expires(spark, store):

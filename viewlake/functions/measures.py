@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,11 +36,19 @@ def round_score(score: Column, digits: int) -> Column:
     return F.round(F.round(score, 12), digits)
 
 
-def min_max_scaled(value: Column, low: float | None, high: float | None) -> Column:
-    """Map ``low`` to 0 and ``high`` to 1; everything is 0, even null, unless ``high`` exceeds ``low``."""
-    if low is None or high is None or high <= low:
-        return F.lit(0.0)
-    return (value - float(low)) / float(high - low)
+def scaled_score(
+    weights: Mapping[str, float], ranges: Mapping[str, tuple], measure: Callable[[str], Column] = F.col
+) -> Column:
+    """The weighted sum of measures, each scaled so that its range runs from 0 to 1.
+
+    A measure whose range is flat or unknown adds nothing. Any other null measure makes the score null.
+    """
+    score = F.lit(0.0)
+    for name, weight in weights.items():
+        low, high = ranges[name]
+        if low is not None and high > low:
+            score += weight * ((measure(name) - float(low)) / float(high - low))
+    return score
 
 
 def total(value: Column | str, where: Column | str | None = None) -> Column:

@@ -21,12 +21,9 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.times import micros
 from viewlake.operators.frames import stack
-from viewlake.operators.joins import broadcast_if_few, lookup
+from viewlake.operators.joins import QUIET_KEY_EVENTS, join_by_key_size, lookup
 from viewlake.session import materialize
 
-# Keys with at most this many events are joined directly; the others are counted by running sums.
-DIRECT_JOIN_EVENTS = 16
-
 
 @dataclass(frozen=True)
 class Reach:
@@ -83,7 +80,7 @@ def join_events_in_reach(
     *,
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
-    direct_limit: int = DIRECT_JOIN_EVENTS,
+    quiet_limit: int = QUIET_KEY_EVENTS,
 ) -> DataFrame:
     """A left interval join in weighted form, for results that aggregate the pairs.
 
@@ -94,19 +91,25 @@ def join_events_in_reach(
     """
     events = events.select(*keys, "occurred_at", *by, *sums).dropna(subset=[*keys, "occurred_at"])
     events = events.withColumn(count, F.lit(1).cast("long"))
-    key_hash = F.xxhash64(*keys)
-    busy = events.groupBy(key_hash.alias("_busy")).count().where(F.col("count") > direct_limit).select("_busy")
-    busy_keys = busy.count()
-    if not busy_keys:
-        return _join_directly(rows, events, keys, reach)
 
-    def side(frame: DataFrame, how: str) -> DataFrame:
-        return frame.join(broadcast_if_few(busy, busy_keys), key_hash == F.col("_busy"), how)
+    def directly(quiet_rows: DataFrame, quiet_events: DataFrame) -> DataFrame:
+        return _join_directly(quiet_rows, quiet_events, keys, reach, "left")
+
+    def by_running_sums(busy_rows: DataFrame, busy_events: DataFrame) -> DataFrame:
+        in_reach = materialize(_running_totals(busy_rows, busy_events, keys, reach, by, [*sums, count]))
+        return lookup(busy_rows, in_reach, [*keys, "occurred_at"])
+
+    return join_by_key_size(rows, events, keys, directly, by_running_sums, quiet_limit)
 
-    quiet = _join_directly(side(rows, "left_anti"), side(events, "left_anti"), keys, reach)
-    busy_rows = side(rows, "left_semi")
-    in_reach = materialize(_running_totals(busy_rows, side(events, "left_semi"), keys, reach, by, [*sums, count]))
-    return quiet.unionByName(lookup(busy_rows, in_reach, [*keys, "occurred_at"]))
+
+def pair_with_events_in_reach(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: Reach, how: str = "left"
+) -> DataFrame:
+    """The interval join itself, for results that list the pairs. A row meets only the events of its own bucket."""
+    opened = _with_position(events.dropna(subset=[*keys, "occurred_at"]), reach, reach.after).drop("_at")
+    spread = opened.withColumn("_bucket", F.expr(f"explode(array(_bucket, _bucket + {reach.width}))"))
+    bucketed = _with_position(rows, reach).drop("_at")
+    return _join_directly(bucketed, spread, [*keys, "_bucket"], reach, how).drop("_bucket")
 
 
 def _with_position(rows: DataFrame, reach: Reach, shift: timedelta = timedelta()) -> DataFrame:
@@ -115,12 +118,12 @@ def _with_position(rows: DataFrame, reach: Reach, shift: timedelta = timedelta()
     return rows.selectExpr("*", f"{at} as _at", f"{at} - pmod({at}, {reach.width}) as _bucket")
 
 
-def _join_directly(rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
+def _join_directly(rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: Reach, how: str) -> DataFrame:
     renamed = {column: f"_event_{column}" for column in [*keys, "occurred_at"]}
     same_keys = " and ".join(f"{key} = {renamed[key]}" for key in keys)
     gap = F.unix_micros(renamed["occurred_at"]) - F.unix_micros("occurred_at")
     in_reach = F.expr(same_keys) & gap.between(-micros(reach.before), micros(reach.after))
-    return rows.join(events.withColumnsRenamed(renamed), in_reach, "left").drop(*renamed.values())
+    return rows.join(events.withColumnsRenamed(renamed), in_reach, how).drop(*renamed.values())
 
 
 def _running_totals(

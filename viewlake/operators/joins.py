@@ -1,14 +1,17 @@
-"""Equi-joins for a left side that may be dominated by one key."""
+"""Joins in which one key may dominate either side."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most 64-bit hashes that are sent to every executor; larger sets are shuffled.
 BROADCAST_HASH_LIMIT = 20_000_000
+QUIET_KEY_EVENTS = 16
+
+Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def lookup(
@@ -29,6 +32,23 @@ def lookup(
     return left.join(right, F.expr(condition), how).drop("_hash", *renamed.values())
 
 
-def broadcast_if_few(hashes: DataFrame, count: int) -> DataFrame:
-    """Broadcast a counted, single-column set of hashes if it is small enough."""
-    return F.broadcast(hashes) if count <= BROADCAST_HASH_LIMIT else hashes
+def join_by_key_size(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], quiet: Join, busy: Join, limit: int = QUIET_KEY_EVENTS
+) -> DataFrame:
+    """Join the keys with at most ``limit`` events by ``quiet``, and all others by ``busy``.
+
+    One counting pass over the events' keys tells them apart. Both ways must give the same result, so
+    a quiet key whose hash collides with a busy one merely takes the slower way.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = events.groupBy(key_hash.alias("_busy")).count().where(F.col("count") > limit).select("_busy")
+    busy_keys = hashes.count()
+    if not busy_keys:
+        return quiet(rows, events)
+    if busy_keys <= BROADCAST_HASH_LIMIT:
+        hashes = F.broadcast(hashes)
+
+    def sides(how: str) -> list[DataFrame]:
+        return [side.join(hashes, key_hash == F.col("_busy"), how) for side in (rows, events)]
+
+    return quiet(*sides("left_anti")).unionByName(busy(*sides("left_semi")))

@@ -4,55 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import micros
 from viewlake.operators.frames import stack
-from viewlake.operators.joins import lookup
+from viewlake.operators.joins import QUIET_KEY_EVENTS, join_by_key_size, lookup
 
 # A bucket is this many times the tolerance, so about a quarter of the events is needed in two buckets.
 _BUCKET_FACTOR = 8
 
+_AT = "unix_micros(occurred_at)"
 
-def with_nearest_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], within: timedelta, column: str) -> DataFrame:
-    """Add ``column`` of the event with the row's keys whose ``occurred_at`` is nearest, if one is ``within`` reach.
 
-    Ties go to the earlier event, then to the least ``event_id``. The distinct instants of both sides
-    are sorted per key and time bucket, where each looks at the events on either side of it.
+def with_nearest_event(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    within: timedelta,
+    column: str,
+    quiet_limit: int = QUIET_KEY_EVENTS,
+) -> DataFrame:
+    """Add ``column`` of the event with the row's keys that is nearest in ``occurred_at``, if one is near enough.
+
+    Ties go to the earlier event, then to the least ``event_id``. Each row chooses among a few
+    candidates: all events of a quiet key, or the two on either side of it for a busy key.
     """
     tolerance = micros(within)
-    width = _BUCKET_FACTOR * tolerance
-    at = "unix_micros(occurred_at)"
-
-    def bucket(position: str) -> str:
-        return f"{position} - pmod({position}, {width})"
-
-    asked = rows.selectExpr(*keys, "occurred_at", f"{bucket(at)} as _bucket", "true as _asked")
-    offered = events.selectExpr(
-        *keys,
-        "occurred_at",
-        f"explode(array_distinct(array({bucket(f'{at} - {tolerance}')}, {bucket(f'{at} + {tolerance}')}))) as _bucket",
-        f"struct({at} as at, event_id, {column} as value) as _event",
+    offered = events.dropna(subset=[*keys, "occurred_at"]).selectExpr(
+        *keys, "occurred_at", f"struct({_AT} as at, event_id, {column} as value) as _event"
     )
+    quiet, busy = partial(_with_all_events, keys=keys), partial(_with_neighbours, keys=keys, tolerance=tolerance)
+    nearest = f"""array_min(transform(
+        filter(_candidates, event -> abs(event.at - {_AT}) <= {tolerance}),
+        event -> struct(abs(event.at - {_AT}) as gap, event as event)
+    )).event.value"""
+    joined = join_by_key_size(rows, offered, keys, quiet, busy, quiet_limit)
+    return joined.withColumn(column, F.expr(nearest)).drop("_candidates")
+
+
+def _with_all_events(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only for quiet keys, whose events have been counted and are few."""
+    return lookup(rows, events.groupBy(*keys).agg(F.collect_list("_event").alias("_candidates")), keys)
+
+
+def _with_neighbours(rows: DataFrame, events: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
+    """Sort the distinct instants of both sides per key and time bucket, and look both ways from each."""
+
+    def bucket(shift: int) -> str:
+        return f"floor(({_AT} + {shift}) / {_BUCKET_FACTOR * tolerance})"
+
+    asked = rows.selectExpr(*keys, "occurred_at", f"{bucket(0)} as _bucket", "true as _asked")
+    offered = events.selectExpr("*", f"explode(sequence({bucket(-tolerance)}, {bucket(tolerance)})) as _bucket")
     instants = (
-        stack([asked, offered])
-        .dropna(subset=[*keys, "occurred_at"])
+        stack([asked.dropna(), offered])
         .groupBy(*keys, "_bucket", "occurred_at")
         .agg(F.max("_asked").alias("_asked"), F.min("_event").alias("_event"))
     )
 
-    lane = Window.partitionBy(*keys, "_bucket")
-    latest_so_far = F.last("_event", ignorenulls=True)
-    neighbours = instants.withColumns(
-        {
-            "_before": latest_so_far.over(lane.orderBy("occurred_at")),
-            "_after": latest_so_far.over(lane.orderBy(F.desc("occurred_at"))),
-        }
-    )
-    nearest = f"if(_before is null or _after.at - {at} < {at} - _before.at, _after, _before)"
-    answers = neighbours.where("_asked").selectExpr(
-        *keys, "occurred_at", f"if(abs({nearest}.at - {at}) <= {tolerance}, {nearest}.value, null) as {column}"
-    )
-    return lookup(rows, answers, [*keys, "occurred_at"])
+    lane, last_event = Window.partitionBy(*keys, "_bucket"), F.last("_event", ignorenulls=True)
+    both_ways = F.array(*(last_event.over(lane.orderBy(way("occurred_at"))) for way in (F.asc, F.desc)))
+    answers = instants.withColumn("_candidates", both_ways).where("_asked")
+    return lookup(rows, answers.select(*keys, "occurred_at", "_candidates"), [*keys, "occurred_at"])

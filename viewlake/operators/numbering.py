@@ -25,7 +25,8 @@ def number_in_chunks(
     """
     cell = [*keys, *chunk]
     earlier = Window.partitionBy(*keys).orderBy(*chunk)
-    offsets = rows.groupBy(*cell).count().select(*cell, (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
+    sizes = rows.groupBy(*cell).count()
+    offsets = sizes.select(*cell, (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
     placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
     numbered = lookup(placed, offsets, cell, "inner", match_nulls=True)
     return numbered.withColumn(name, F.col("_offset") + F.col(name)).drop("_offset")

@@ -42,7 +42,8 @@ def approximate_quantiles(
     Spark's sketch takes no weights, so a weight is split into powers of two, with one sketch for
     each power. Evenly spaced points of all sketches are then ranked together.
     """
-    powers = f"filter(transform(sequence(0, length(bin({weight})) - 1), bit -> shiftleft(1L, bit)), p -> {weight} & p > 0)"
+    candidates = f"transform(sequence(0, length(bin({weight})) - 1), bit -> shiftleft(1L, bit))"
+    powers = f"filter({candidates}, power -> {weight} & power > 0)"
     grid = ", ".join(f"{step / SUMMARY_POINTS}D" for step in range(1, SUMMARY_POINTS + 1))
     sketches = (
         rows.where(F.col(value).isNotNull())

@@ -32,7 +32,8 @@ _COMPARISONS = ", ".join(
 )
 
 DASHBOARD_HEADLINE = f"""
-select {_COMPARISONS}, (select avg(slot_quality_score) from ({kpis.SLOT_QUALITY})) as avg_slot_quality from {_ACTIVITY}"""
+select {_COMPARISONS}, (select avg(slot_quality_score) from ({kpis.SLOT_QUALITY})) as avg_slot_quality
+from {_ACTIVITY}"""
 
 DASHBOARD_COUNTRY_HEADLINE = f"""
 with users as (from ({DIM_USER}) where user_id is not null)

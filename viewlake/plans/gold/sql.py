@@ -18,7 +18,8 @@ select distinct md5(content_id) as content_sk, content_id
 from (from stream_session union all by name from tile_impression
     union all by name select clicked_content_id as content_id from search_event where content_id is not null)"""
 
-DIM_DEVICE = "select distinct md5(device_model) as device_sk, device_model from stream_session where device_sk is not null"
+DIM_DEVICE = """
+select distinct md5(device_model) as device_sk, device_model from stream_session where device_sk is not null"""
 
 DIM_LOCATION = """
 select md5(location_id) as location_sk, location_id, min(country) as country
@@ -43,7 +44,9 @@ FACT_SESSION = _slim_fact(
     """md5(content_id) as content_sk, md5(device_model) as device_sk, md5(location_id) as location_sk, duration_sec,
     playhead_sec, avg_bitrate_kbps, rebuffer_count, rebuffer_sec, join_time_ms, device_model, location_id""",
 )
-FACT_ENGAGEMENT = _slim_fact(attributed(), "md5(content_id) as content_sk, action, funnel_stage, playhead_sec, play_source")
+FACT_ENGAGEMENT = _slim_fact(
+    attributed(), "md5(content_id) as content_sk, action, funnel_stage, playhead_sec, play_source"
+)
 FACT_TILE_IMPRESSION = _slim_fact(
     "tile_impression",
     """md5(content_id) as content_sk, row_id, position, dwell_ms, preview_watch_ms, clicked, conversion_flag,

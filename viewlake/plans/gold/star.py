@@ -21,7 +21,12 @@ from viewlake.sources.dataset import Tables
 from viewlake.sources.store import Store
 
 # Each surrogate key with the column that it is made from.
-NATURAL_KEYS = {"user_sk": "user_id", "content_sk": "content_id", "device_sk": "device_model", "location_sk": "location_id"}
+NATURAL_KEYS = {
+    "user_sk": "user_id",
+    "content_sk": "content_id",
+    "device_sk": "device_model",
+    "location_sk": "location_id",
+}
 
 _WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -119,7 +124,12 @@ def dim_time(times: DataFrame) -> DataFrame:
     )
 
 
-_ENTITY_DIMENSIONS = {"dim_user": dim_user, "dim_content": dim_content, "dim_device": dim_device, "dim_location": dim_location}
+_ENTITY_DIMENSIONS = {
+    "dim_user": dim_user,
+    "dim_content": dim_content,
+    "dim_device": dim_device,
+    "dim_location": dim_location,
+}
 STAR_TABLES = (*_ENTITY_DIMENSIONS, "dim_time", *FACTS)
 
 
@@ -133,22 +143,22 @@ def build_star(spark: SparkSession, silver_location: str, gold_location: str) ->
 
 
 def write_star(silver: Tables, gold: Store, names: Sequence[str] = STAR_TABLES) -> None:
-    """Replace some or all star tables in one transaction; after a failure the earlier ones remain.
-
-    The hour dimension covers the facts that the store then holds, or all six if it holds none.
-    """
+    """Replace some or all star tables in one transaction; after a failure the earlier ones remain."""
     with gold.transaction() as change:
-        held = [name for name in FACTS if name in names or name in change] or list(FACTS)
-        kept = [name for name in held if name in change and name not in names]
+        kept_facts = {name: change[name] for name in FACTS if name in change and name not in names}
+        builders = {
+            **_ENTITY_DIMENSIONS,
+            "dim_time": lambda tables: dim_time(_fact_times(tables, kept_facts, names)),
+            **{name: fact.build for name, fact in FACTS.items()},
+        }
+        run_concurrently(gold.spark, lambda name: change.overwrite(name, builders[name](silver)), names)
 
-        def write(name: str) -> None:
-            if name == "dim_time":
-                dated = (change[fact] if fact in kept else silver[FACTS[fact].kind.table] for fact in held)
-                change.overwrite(name, dim_time(stack(rows.select("occurred_at") for rows in dated)))
-            else:
-                change.overwrite(name, FACTS[name].build(silver) if name in FACTS else _ENTITY_DIMENSIONS[name](silver))
 
-        run_concurrently(gold.spark, write, names)
+def _fact_times(silver: Tables, kept_facts: Tables, rebuilt: Sequence[str]) -> DataFrame:
+    """The event times of the facts that gold holds after a rebuild, or of all six if it holds none."""
+    sources = [silver[FACTS[name].kind.table] for name in rebuilt if name in FACTS] + list(kept_facts.values())
+    sources = sources or [silver[fact.kind.table] for fact in FACTS.values()]
+    return stack(rows.select("occurred_at") for rows in sources)
 
 
 def slim_view(gold: Tables, name: str) -> DataFrame:
@@ -174,7 +184,8 @@ def star_report(gold: Tables) -> DataFrame:
     """Each table's size and, for facts, how many rows name a user or title that the dimension lacks."""
     parts = [gold[name].selectExpr(f"'{name}' as table_name", "1 as row_count") for name in STAR_TABLES]
     columns = [total("row_count").alias("row_count")]
-    for column, key, dimension in (("orphan_users", "user_sk", "dim_user"), ("orphan_contents", "content_sk", "dim_content")):
+    checks = {"orphan_users": ("user_sk", "dim_user"), "orphan_contents": ("content_sk", "dim_content")}
+    for column, (key, dimension) in checks.items():
         facts = [name for name, fact in FACTS.items() if key in fact.keys]
         uses = stack(gold[name].selectExpr(f"'{name}' as table_name", key) for name in facts).dropna()
         counted = uses.groupBy("table_name", key).agg(F.count("*").alias(column))

@@ -98,7 +98,8 @@ def field_quality(bronze_rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("total_rows"), F.array(*tallies).alias("tallies"))
         .select("src_topic", "total_rows", F.inline("tallies"))
         .where(F.concat_ws("/", "src_topic", "field").isin(own_fields))
-        .selectExpr("src_topic", "field", "total_rows", "missing", "total_rows - missing - readable unreadable", "readable")
+        .withColumn("unreadable", F.expr("total_rows - missing - readable"))
+        .select("src_topic", "field", "total_rows", "missing", "unreadable", "readable")
     )
 
 

@@ -3,7 +3,8 @@
 from viewlake.events import FLAG, KINDS, NUMBER, TEXT, TIME
 from viewlake.functions.sql import KIND_NAMES, count_where, field_text, is_strict_json, stripped, typed_value
 
-EVENT_LINES = f"""(select file_path, line_no, src_topic, {stripped("line")} as data, {is_strict_json("data")} as is_valid
+EVENT_LINES = f"""(select file_path, line_no, src_topic, {stripped("line")} as data,
+        {is_strict_json("data")} as is_valid
     from event_file_lines join {KIND_NAMES} on string_split(file_path, '/')[-1] = file_name)"""
 
 _MESSAGES = f"""(select *, {stripped("decode(msg_value, 'ignore')")} as data,
@@ -16,7 +17,8 @@ select src_topic, row_number() over (partition by src_topic order by file_path,
     file_path, {field_text("session_id")} as msg_key, data as msg_value
 from {EVENT_LINES} where is_valid"""
 
-LANDABLE_MESSAGES = f"select src_topic, src_partition, src_offset, bronze_table, data from {_MESSAGES} where reason is null"
+LANDABLE_MESSAGES = f"""
+select src_topic, src_partition, src_offset, bronze_table, data from {_MESSAGES} where reason is null"""
 
 BRONZE_LAND_FOLDERS_STREAM = f"""
 select file_path, src_topic, count(*) as total_lines, {count_where("data = ''")} as blank_lines,
@@ -77,6 +79,7 @@ BRONZE_FIELD_QUALITY = " union all ".join(
 BRONZE_SCHEMA_DRIFT = """
 select src_topic, member.key as field,
     case when member.type = 'VARCHAR' then 'string'
-        when member.type in ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') then lower(member.type) else 'number' end as json_type,
+        when member.type in ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') then lower(member.type)
+        else 'number' end as json_type,
     count(*) as row_count, min(ingested_at) as first_seen, max(ingested_at) as last_seen
 from (from bronze_events where json_type(data) = 'OBJECT'), json_each(data) member group by all"""

@@ -20,7 +20,11 @@ def experiment_readout(sessions: DataFrame, tiles: DataFrame) -> DataFrame:
     """
     visits = sessions.select(*_ARM, *VISIT).dropna().distinct()
     shown = tiles.groupBy(*VISIT).agg(*named(funnel_counts(F.lit(1))))
-    users = lookup(visits, shown, VISIT).groupBy(*_ARM, "user_id").agg(F.count("*").alias("visits"), *totals(*FUNNEL_COUNTS))
+    users = (
+        lookup(visits, shown, VISIT)
+        .groupBy(*_ARM, "user_id")
+        .agg(F.count("*").alias("visits"), *totals(*FUNNEL_COUNTS))
+    )
     user_ctr = F.try_divide("clicks", "impressions")
     return users.groupBy(*_ARM).agg(
         *totals("visits"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.times import HOUR, ticks
 from viewlake.operators.frames import labels, literal_frame, stack
-from viewlake.plans.kpis.friction import FRICTION_WEIGHTS, FrictionScale
+from viewlake.plans.kpis.friction import FRICTION_WEIGHTS, friction_score
 
 LAG_HOURS = range(7)
 
@@ -21,19 +21,24 @@ _FLOAT_NOISE = 1e-12
 def lead_correlation(sessions: DataFrame, tiles: DataFrame) -> DataFrame:
     """For each of `LAG_HOURS`, the correlation of an hour's mean friction with the conversion rate that much later."""
     hour = ticks("occurred_at", HOUR).alias("hour")
-    friction = sessions.groupBy(hour).agg(F.avg(FrictionScale(sessions).score()).alias("friction"))
-    conversion = tiles.groupBy(hour).agg(F.try_divide(F.count_if("conversion_flag"), F.count_if("clicked")).alias("cvr"))
-    lagged = friction.withColumn("lag_hours", F.explode(F.lit(list(LAG_HOURS)))).withColumn("hour", F.expr("hour + lag_hours"))
-    pairs = lagged.join(conversion, "hour").dropna()
+    friction = sessions.groupBy(hour).agg(F.avg(friction_score(sessions)).alias("friction"))
+    cvr = F.try_divide(F.count_if("conversion_flag"), F.count_if("clicked"))
+    pairs = (
+        friction.withColumn("lag_hours", F.explode(F.lit(list(LAG_HOURS))))
+        .withColumn("hour", F.expr("hour + lag_hours"))
+        .join(tiles.groupBy(hour).agg(cvr.alias("cvr")), "hour")
+        .dropna()
+    )
 
     def varies(column: str) -> Column:
         return F.max(column) - F.min(column) > _FLOAT_NOISE * F.max(F.abs(column))
 
     pearson = F.try_divide(F.covar_pop("friction", "cvr"), F.stddev_pop("friction") * F.stddev_pop("cvr"))
+    correlation = F.when(varies("friction") & varies("cvr"), pearson)
     return (
         stack([pairs, labels(sessions.sparkSession, "lag_hours", LAG_HOURS)])
         .groupBy("lag_hours")
-        .agg(F.count("hour").alias("hour_pairs"), F.when(varies("friction") & varies("cvr"), pearson).alias("correlation"))
+        .agg(F.count("hour").alias("hour_pairs"), correlation.alias("correlation"))
     )
 
 

@@ -17,8 +17,8 @@ def identity_groups(sessions: DataFrame) -> DataFrame:
     """
     known = sessions.where(F.col("user_id").isNotNull())
     shared = ["link_kind", "link_id"]
-    uses = known.selectExpr("user_id", "stack(2, 'device', device_id, 'household', household_id) as (link_kind, link_id)")
-    uses = uses.where(F.col("link_id") != "").distinct()
+    both_links = "stack(2, 'device', device_id, 'household', household_id) as (link_kind, link_id)"
+    uses = known.selectExpr("user_id", both_links).where(F.col("link_id") != "").distinct()
     anchors = uses.groupBy(*shared).agg(F.min("user_id").alias("anchor"))
     roots = connected_components(lookup(uses, anchors, shared, "inner").select("user_id", "anchor"))
 

@@ -31,7 +31,11 @@ def journey_steps(tables: Tables) -> DataFrame:
     A null origin is a journey's start and a null target its end, where ``converts`` tells the outcome.
     Touches are numbered and then paired by their numbers, so no task needs a whole journey.
     """
-    channels = {NOTIFICATION: F.lit("notification"), SEARCH: F.lit("search"), BROWSE: F.concat(F.lit("browse:"), or_unknown("surface"))}
+    channels = {
+        NOTIFICATION: F.lit("notification"),
+        SEARCH: F.lit("search"),
+        BROWSE: F.concat(F.lit("browse:"), or_unknown("surface")),
+    }
     touches = stack(
         tables[kind.table].select("user_id", day_date(), "occurred_at", channel.alias("channel"), "event_id")
         for kind, channel in channels.items()
@@ -44,9 +48,12 @@ def journey_steps(tables: Tables) -> DataFrame:
     ends = kept.selectExpr(
         *_JOURNEY, "first_play", "stack(2, place, channel, null, place - 1, null, channel) as (step, origin, target)"
     )
-    steps = ends.groupBy(*_JOURNEY, "step", "first_play").agg(F.max("origin").alias("origin"), F.max("target").alias("target"))
-    converts = F.expr("target is null and first_play is not null as converts")
-    return steps.groupBy("origin", "target", converts).agg(F.count("*").alias("steps"))
+    return (
+        ends.groupBy(*_JOURNEY, "step", "first_play")
+        .agg(F.max("origin").alias("origin"), F.max("target").alias("target"))
+        .groupBy("origin", "target", F.expr("target is null and first_play is not null as converts"))
+        .agg(F.count("*").alias("steps"))
+    )
 
 
 def removal_effects(steps: DataFrame) -> DataFrame:
@@ -58,7 +65,8 @@ def removal_effects(steps: DataFrame) -> DataFrame:
 
     # State 0 is the start.
     state = {None: 0} | {name: index for index, name in enumerate(channels, 1)}
-    moves, conversions, leaving = np.zeros((len(state), len(state))), np.zeros(len(state)), np.zeros(len(state), "int64")
+    moves = np.zeros((len(state), len(state)))
+    conversions, leaving = np.zeros(len(state)), np.zeros(len(state), "int64")
     for origin, target, converts, count in steps.collect():
         leaving[state[origin]] += count
         if target is not None:

@@ -12,7 +12,7 @@ from viewlake.operators.frames import stack
 from viewlake.operators.intervals import Reach, flag_events_in_reach
 from viewlake.operators.joins import lookup
 from viewlake.operators.quantiles import aggregate_with_median
-from viewlake.plans.kpis.discovery import FUNNEL_COUNTS, funnel_counts
+from viewlake.plans.kpis.discovery import funnel_counts
 from viewlake.plans.kpis.notifications import PLAY_REACH, play_actions
 
 _USER_AND_TITLE = ["user_id", "content_id"]
@@ -20,8 +20,9 @@ _USER_AND_TITLE = ["user_id", "content_id"]
 
 def search_to_play(searches: DataFrame, engagements: DataFrame) -> DataFrame:
     """Per search text, ignoring case and outer spaces: no results, clicks, and plays of the click within a minute."""
-    searches = searches.withColumns({"search_text": F.lower(F.trim("query")), "content_id": F.col("clicked_content_id")})
-    flagged = flag_events_in_reach(searches, engagements.where(is_play()), _USER_AND_TITLE, Reach(after=MINUTE), "played")
+    searches = searches.selectExpr("*", "lower(trim(query)) as search_text", "clicked_content_id as content_id")
+    plays = engagements.where(is_play())
+    flagged = flag_events_in_reach(searches, plays, _USER_AND_TITLE, Reach(after=MINUTE), "played")
     counts = {
         "searches": F.count("*"),
         "zero_results": F.count_if(F.col("results_returned") == 0),
@@ -72,17 +73,20 @@ def checkout_revenue(commerce: DataFrame) -> DataFrame:
 
 def title_performance(tiles: DataFrame, searches: DataFrame, engagements: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per title, from shown and found to played and watched. Each table is aggregated on its own."""
+    reach, watched = F.count_distinct("user_id").alias("users_reached"), F.sum("duration_sec").alias("watch_seconds")
     parts = [
-        tiles.groupBy("content_id").agg(*named(funnel_counts(F.lit(1))), F.count_distinct("user_id").alias("users_reached")),
+        tiles.groupBy("content_id").agg(*named(funnel_counts(F.lit(1))), reach),
         searches.groupBy(F.col("clicked_content_id").alias("content_id")).agg(F.count("*").alias("search_clicks")),
         engagements.groupBy("content_id").agg(F.count_if(is_play()).alias("plays")),
-        sessions.groupBy("content_id").agg(F.count("*").alias("sessions"), F.sum("duration_sec").alias("watch_seconds")),
+        sessions.groupBy("content_id").agg(F.count("*").alias("sessions"), watched),
     ]
-    shown, *taken_up = FUNNEL_COUNTS
     return (
         stack(parts)
         .where(F.col("content_id").isNotNull())
         .groupBy("content_id")
-        .agg(*totals(shown, "users_reached", *taken_up, "search_clicks", "plays", "sessions", "watch_seconds"))
+        .agg(
+            *totals("impressions", "users_reached", "clicks", "conversions"),
+            *totals("search_clicks", "plays", "sessions", "watch_seconds"),
+        )
         .withColumn("ctr", rate("clicks", "impressions"))
     )

@@ -34,10 +34,11 @@ def position_bias(tiles: DataFrame, iterations: int = BIAS_ITERATIONS) -> DataFr
 
     title = Window.partitionBy("content_id")
     appeal = _or_zero(F.sum("clicks").over(title), F.expr("sum(impressions * bias)").over(title))
-    fitted = *totals("impressions", "clicks"), _or_zero(F.sum("clicks"), F.expr("sum(impressions * appeal)")).alias("bias")
+    bias = _or_zero(F.sum("clicks"), F.expr("sum(impressions * appeal)"))
 
     def refit(biased: DataFrame) -> DataFrame:
-        return materialize(biased.withColumn("appeal", appeal).groupBy(*SLOT).agg(*fitted))
+        by_slot = biased.withColumn("appeal", appeal).groupBy(*SLOT)
+        return materialize(by_slot.agg(*totals("impressions", "clicks"), bias.alias("bias")))
 
     slots = refit(cells.withColumn("bias", F.lit(1.0)))
     for _ in range(iterations - 1):

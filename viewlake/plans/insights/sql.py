@@ -26,7 +26,8 @@ select experiment_id, variant, sum(visits)::bigint as visits, count(*) as users,
 from (
     select experiment_id, variant, user_id, count(distinct session_id) as visits, count(event_id) as shown,
         {count_where("clicked")} as taken, {count_where("conversion_flag")} as converted
-    from (from (select distinct experiment_id, variant, user_id, session_id from stream_session) where columns(*) is not null)
+    from (from (select distinct experiment_id, variant, user_id, session_id from stream_session)
+        where columns(*) is not null)
     left join tile_impression using (user_id, session_id) group by all)
 group by all"""
 
@@ -40,7 +41,8 @@ from search_event x group by all"""
 CAMPAIGN_CONVERSION = f"""
 select *, {rate("played", "sent")} as play_rate
 from (
-    select campaign_id, channel, count(*) as sent, count(opened_ts) as opened, {count_where("cta_clicked")} as cta_clicks,
+    select campaign_id, channel, count(*) as sent, count(opened_ts) as opened,
+        {count_where("cta_clicked")} as cta_clicks,
         {count_where(_play_follows("action = 'play'", 86400))} as played,
         {count_where(_play_follows("action = 'play'", 86400, "e.content_id = x.content_targeted_id"))} as played_target
     from notification_event x group by all)"""

@@ -60,7 +60,10 @@ def renewal_cohort(commerce: DataFrame, sign_up_steps: Sequence[str] = SIGN_UP_S
     user_months = (
         commerce.dropna(subset=["user_id", "occurred_at"])
         .groupBy("user_id", utc_month("occurred_at").alias("month"))
-        .agg(F.bool_or(F.col("flow_step").isin(*sign_up_steps)).alias("signed_up"), F.bool_or("renewal_flag").alias("renewed"))
+        .agg(
+            F.bool_or(F.col("flow_step").isin(*sign_up_steps)).alias("signed_up"),
+            F.bool_or("renewal_flag").alias("renewed"),
+        )
     )
     # A user has one row per month here, so this window is small for the busiest account too.
     cohort = F.min(F.when(F.col("signed_up"), F.col("month"))).over(Window.partitionBy("user_id"))

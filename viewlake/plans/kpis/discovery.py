@@ -6,14 +6,11 @@ its visit within two minutes, and counts once for each of them; without any it c
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events import or_unknown
-from viewlake.functions.measures import min_max_scaled, named, rate, round_score, total, totals
+from viewlake.functions.measures import named, rate, round_score, scaled_score, total, totals
 from viewlake.functions.times import MINUTE, Period, hour_start, utc_date
 from viewlake.operators.frames import value_ranges
 from viewlake.operators.intervals import Reach, join_events_in_reach
@@ -103,9 +100,7 @@ def slot_quality(cells: DataFrame) -> DataFrame:
     A slot that was never clicked has no conversion rate and so no score; such slots rank first.
     """
     slots = materialize(_slot_measures(cells))
-    ranges = value_ranges(slots, QUALITY_WEIGHTS)
-    terms = (weight * min_max_scaled(F.col(name), *ranges[name]) for name, weight in QUALITY_WEIGHTS.items())
-    score = reduce(add, terms)
+    score = scaled_score(QUALITY_WEIGHTS, value_ranges(slots, QUALITY_WEIGHTS))
     scored = slots.withColumns({"slot_quality_score": round_score(score, 4), "fine_score": round_score(score, 9)})
     ranks = number_rows(scored.select("fine_score").distinct(), [], [F.desc_nulls_first("fine_score")], "quality_rank")
     return lookup(scored, ranks, ["fine_score"], match_nulls=True).drop("fine_score")
@@ -113,17 +108,17 @@ def slot_quality(cells: DataFrame) -> DataFrame:
 
 def _slot_measures(cells: DataFrame) -> DataFrame:
     """Rates per slot, with and without a surface; both take the mean of the label's daily mean times."""
-    unplaced = [f"unplaced_{name}" for name in FUNNEL_COUNTS]
-    placed = [f"{name} - unplaced_{name}" for name in FUNNEL_COUNTS]
+    placed, unplaced = ([f"{part}_{name}" for name in FUNNEL_COUNTS] for part in ("placed", "unplaced"))
     mean_times = [
         F.expr(f"coalesce(if(row_id is null or position is null, null, avg(nullif({daily}, 0))), 0) as {name}")
         for name, daily in {"avg_dwell_ms": "avg_dwell_ms", "avg_preview_ms": "avg_preview_watch_ms"}.items()
     ]
     split = f"stack(2, false, {', '.join(placed)}, true, {', '.join(unplaced)})"
     return (
-        cells.groupBy("surface", *SLOT)
-        .agg(*totals(*FUNNEL_COUNTS, *unplaced), *mean_times)
-        .select("surface", *SLOT, "avg_dwell_ms", "avg_preview_ms", F.expr(split).alias("surface_missing", *FUNNEL_COUNTS))
+        cells.withColumns({f"placed_{name}": F.expr(f"{name} - unplaced_{name}") for name in FUNNEL_COUNTS})
+        .groupBy("surface", *SLOT)
+        .agg(*totals(*placed, *unplaced), *mean_times)
+        .select("*", F.expr(split).alias("surface_missing", *FUNNEL_COUNTS))
         .where(F.col("impressions") > 0)
         .select("surface", "surface_missing", *SLOT, *named(funnel_rates()), "avg_dwell_ms", "avg_preview_ms")
     )

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import add
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events import or_unknown
-from viewlake.functions.measures import min_max_scaled, named, round_score, total
+from viewlake.functions.measures import named, round_score, scaled_score, total
 from viewlake.functions.times import MINUTE, Period
 from viewlake.operators.frames import value_ranges
 from viewlake.operators.intervals import Reach, flag_events_in_reach, join_events_in_reach
@@ -22,16 +20,14 @@ FRICTION_WEIGHTS = {"join_time_ms": 0.5, "rebuffer_sec": 1.0, "rebuffer_count":
 SESSION_REACH = Reach.around(5 * MINUTE)
 
 
-class FrictionScale:
-    """The ranges of the friction measures over those of some sessions that have a join time."""
+def friction_ranges(sessions: DataFrame) -> dict[str, tuple]:
+    """The range of each friction measure over the sessions that have a join time."""
+    return value_ranges(sessions.where(F.col("join_time_ms").isNotNull()), FRICTION_WEIGHTS)
 
-    def __init__(self, sessions: DataFrame):
-        self._ranges = value_ranges(sessions.where(F.col("join_time_ms").isNotNull()), FRICTION_WEIGHTS)
 
-    def score(self, measure: Callable[[str], Column] = F.col) -> Column:
-        """The unclamped score; null if a measure with a real range is null."""
-        terms = (weight * min_max_scaled(measure(name), *self._ranges[name]) for name, weight in FRICTION_WEIGHTS.items())
-        return reduce(add, terms)
+def friction_score(sessions: DataFrame) -> Column:
+    """A session's unclamped score on the scale of all ``sessions``; null if a measure that matters is missing."""
+    return scaled_score(FRICTION_WEIGHTS, friction_ranges(sessions))
 
 
 def friction_heatmap(sessions: DataFrame) -> DataFrame:
@@ -42,7 +38,7 @@ def friction_heatmap(sessions: DataFrame) -> DataFrame:
         F.col("device_model").isNull().alias("device_missing"),
         or_unknown("country"),
         F.col("country").isNull().alias("country_missing"),
-    ).agg(F.avg(FrictionScale(sessions).score()).alias("avg_friction_score"), F.count("*").alias("sessions"))
+    ).agg(F.avg(friction_score(sessions)).alias("avg_friction_score"), F.count("*").alias("sessions"))
 
 
 def friction_adjusted_cvr(
@@ -55,8 +51,8 @@ def friction_adjusted_cvr(
     the ``tiles``, whatever the period, so that scores stay comparable between periods.
     """
     near_tiles = flag_events_in_reach(sessions, tiles, VISIT, SESSION_REACH, "has_tile").where("has_tile")
-    scale = FrictionScale(near_tiles)
-    of_session, without_session = _discounts(scale.score(F.zeroifnull)), _discounts(scale.score(lambda _: F.lit(0)))
+    score = partial(scaled_score, FRICTION_WEIGHTS, friction_ranges(near_tiles))
+    of_session, without_session = _discounts(score(F.zeroifnull)), _discounts(score(lambda _: F.lit(0)))
     if period:
         sessions = sessions.where(period.covers(margin=SESSION_REACH.before))
     joined = join_events_in_reach(
@@ -66,7 +62,9 @@ def friction_adjusted_cvr(
     defaults = {**without_session, "sessions": F.lit(1)}
     friction, credit, weight = (F.col("pairs") * F.coalesce(name, default) for name, default in defaults.items())
     cells = joined.groupBy(day_date(), or_unknown("surface"), *SLOT).agg(
-        *named(funnel_counts(weight)), total(credit, "conversion_flag").alias("credit"), total(friction).alias("friction")
+        *named(funnel_counts(weight)),
+        total(credit, where="conversion_flag").alias("credit"),
+        total(friction).alias("friction"),
     )
     return cells.select(
         "day_date",

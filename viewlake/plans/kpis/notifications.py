@@ -89,5 +89,6 @@ def _edge_minutes(sent: DataFrame, plays: DataFrame) -> DataFrame:
         f"""stack(2, 0, minute, occurred_at, {_LAST_MINUTE}, minute - {_LAST_MINUTE}, {moved_back})
             as (minutes_apart, minute, occurred_at)""",
     )
-    joined = join_events_in_reach(sent, edges, ["user_id", "minute"], Reach(after=MINUTE), "plays", by=["minutes_apart"])
+    keys, reach = ["user_id", "minute"], Reach(after=MINUTE)
+    joined = join_events_in_reach(sent, edges, keys, reach, "plays", by=["minutes_apart"])
     return joined.where(F.col("plays").isNotNull())

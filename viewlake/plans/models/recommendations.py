@@ -6,6 +6,7 @@ title counts once however often it was played, so a shared account weighs no mor
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
 
 import numpy as np
@@ -19,8 +20,8 @@ from viewlake.operators.frames import empty_frame, stack
 from viewlake.operators.joins import lookup
 from viewlake.operators.numbering import number_rows
 from viewlake.plans.models.registry import report_metrics, save_model
-from viewlake.session import materialize, run_concurrently
-from viewlake.sources.store import Store
+from viewlake.session import materialize
+from viewlake.sources.store import Store, Transaction
 
 RECOMMENDATIONS = "recommendations"
 LIST_LENGTH = 10
@@ -36,37 +37,39 @@ _SCORES_IN_MEMORY = 4_000_000
 def train_and_recommend(engagements: DataFrame, store: Store, split: date | datetime) -> DataFrame:
     """Fit on the plays before ``split``, store model and lists, and report their hit rate on the later plays."""
     plays = engagements.where(is_play()).dropna(subset=["user_id", "content_id", "occurred_at"])
-    seen = plays.groupBy("user_id", "content_id").agg((F.min("occurred_at") < instant(split)).alias("is_past"))
-    seen = materialize(seen)
-    past = seen.where("is_past")
+    is_past = (F.min("occurred_at") < instant(split)).alias("is_past")
+    seen = materialize(plays.groupBy("user_id", "content_id").agg(is_past))
 
-    if past.isEmpty():
+    if seen.where("is_past").isEmpty():
         with store.transaction() as change:
             change.overwrite(RECOMMENDATIONS, empty_frame(store.spark, _LIST_SCHEMA))
         return store.read(RECOMMENDATIONS)
 
     with store.transaction() as change:
-        # ALS needs dense integer ids. They are stored, since the saved model means nothing without them.
-        ids = {
-            "users": number_rows(past.select("user_id").distinct(), [], ["user_id"], "user"),
-            "titles": number_rows(past.groupBy("content_id").agg(F.count("*").alias("viewers")), [], ["content_id"], "item"),
-        }
-        run_concurrently(store.spark, lambda name: change.overwrite(name, ids[name]), ids)
-        users, titles = change["users"], change["titles"]
-        pairs = lookup(lookup(seen, users, ["user_id"], "inner"), titles, ["content_id"], "inner")
-        pairs = materialize(pairs.select("user", "item", "is_past"))
-
-        model = _fit(pairs.where("is_past"))
+        users, titles = _store_numbering(change, seen.where("is_past"))
+        numbered = lookup(lookup(seen, users, ["user_id"], "inner"), titles, ["content_id"], "inner")
+        pairs = materialize(numbered.select("user", "item", "is_past"))
+        past, later = pairs.where("is_past"), pairs.where("not is_past")
+
+        model = _fit(past)
         save_model(store, change, model)
         tastes, traits = model.userFactors.toDF("user", "vector"), model.itemFactors.toDF("item", "vector")
-        best = materialize(best_unplayed(tastes, traits, pairs.where("is_past")))
+        best = materialize(best_unplayed(tastes, traits, past))
         named = lookup(lookup(best, users, ["user"], "inner"), titles, ["item"], "inner")
         change.overwrite(RECOMMENDATIONS, named.select("user_id", "place", "content_id", "score"))
 
-    report_metrics(store, **_hit_rates(best, pairs, titles))
+    report_metrics(store, **_hit_rates(best, _most_viewed(later, titles, past), later))
     return store.read(RECOMMENDATIONS)
 
 
+def _store_numbering(change: Transaction, played: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """ALS needs dense integer ids. They are stored, since the saved model means nothing without them."""
+    viewed = played.groupBy("content_id").agg(F.count("*").alias("viewers"))
+    change.overwrite("users", number_rows(played.select("user_id").distinct(), [], ["user_id"], "user"))
+    change.overwrite("titles", number_rows(viewed, [], ["content_id"], "item"))
+    return change["users"], change["titles"]
+
+
 def _fit(played: DataFrame) -> ALSModel:
     blocks = played.sparkSession.sparkContext.defaultParallelism
     return ALS(numUserBlocks=blocks, numItemBlocks=blocks, **_ALS_SETTINGS).fit(played.withColumn("rating", F.lit(1.0)))
@@ -81,8 +84,8 @@ def best_unplayed(
     of users inside the tasks, so only a user's best few per shard ever become rows.
     """
     shard = F.expr(f"(item - 1) div {shard_titles}")
-    shards = range(-(-traits.count() // shard_titles))
-    candidates = stack(_best_of_shard(tastes, traits.where(shard == n), played.where(shard == n), length) for n in shards)
+    shards = [shard == number for number in range(math.ceil(traits.count() / shard_titles))]
+    candidates = stack(_best_of_shard(tastes, traits.where(own), played.where(own), length) for own in shards)
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
     return candidates.withColumn("place", place).where(F.col("place") <= length)
 
@@ -105,7 +108,8 @@ def _best_of_shard(tastes: DataFrame, traits: DataFrame, played: DataFrame, leng
                 best = np.argpartition(scores, -length, axis=1)[:, -length:]
                 best_scores = np.take_along_axis(scores, best, axis=1).ravel().astype("float64")
                 columns = np.repeat(block["user"].to_numpy(), length), best.ravel() + first_item, best_scores
-                yield pa.record_batch([column[np.isfinite(best_scores)] for column in columns], ["user", "item", "score"])
+                unplayed = np.isfinite(best_scores)
+                yield pa.record_batch([column[unplayed] for column in columns], ["user", "item", "score"])
 
     # A user's list of played items cannot outgrow the shard.
     own_items = played.groupBy("user").agg(F.collect_list("item").alias("played"))
@@ -114,14 +118,21 @@ def _best_of_shard(tastes: DataFrame, traits: DataFrame, played: DataFrame, leng
     return users.repartition(tasks, "user").mapInArrow(rank, "user bigint, item bigint, score double")
 
 
-def _hit_rates(best: DataFrame, pairs: DataFrame, titles: DataFrame) -> dict[str, float | None]:
-    """The share of users with a later new play that is on their list, next to that of most-viewed lists."""
-    later = pairs.where("not is_past")
-    everyone_alike = later.select("user").distinct().withColumn("vector", F.expr("array(1F)"))
-    most_viewed = best_unplayed(everyone_alike, titles.selectExpr("item", "array(float(viewers)) vector"), pairs.where("is_past"))
-    listed = stack([best.selectExpr("user", "item", "1 as by_model"), most_viewed.selectExpr("user", "item", "1 as by_views")])
-    per_user = later.join(listed, ["user", "item"], "left").fillna(0).groupBy("user").max("by_model", "by_views")
-    summary = per_user.toDF("user", "by_model", "by_views").selectExpr(
-        "count(*) as held_out_users", "avg(by_model) as hit_rate", "avg(by_views) as most_viewed_hit_rate"
+def _most_viewed(audience: DataFrame, titles: DataFrame, played: DataFrame) -> DataFrame:
+    """The baseline lists: what a model gives in which everyone has the same taste, for titles with many viewers."""
+    alike = audience.select("user").distinct().withColumn("vector", F.expr("array(1F)"))
+    return best_unplayed(alike, titles.selectExpr("item", "array(float(viewers)) as vector"), played)
+
+
+def _hit_rates(recommended: DataFrame, most_viewed: DataFrame, later: DataFrame) -> dict[str, float | None]:
+    """Of the users who later played a title new to them, the share who had such a title on each kind of list."""
+    lists = {"hit_rate": recommended, "most_viewed_hit_rate": most_viewed}
+    listed = stack(rows.selectExpr("user", "item", f"1 as {name}") for name, rows in lists.items())
+    return (
+        later.join(listed, ["user", "item"], "left")
+        .groupBy("user")
+        .agg(*(F.max(F.zeroifnull(name)).alias(name) for name in lists))
+        .agg(F.count("*").alias("held_out_users"), *(F.avg(name).alias(name) for name in lists))
+        .first()
+        .asDict()
     )
-    return summary.first().asDict()

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import ENGAGEMENT, KINDS, EventKind
-from viewlake.functions.measures import totals, translate
+from viewlake.functions.measures import total, totals, translate
 from viewlake.operators.frames import labels, stack
-from viewlake.operators.latest import latest
 from viewlake.plans.silver.attribution import attribute, gather_evidence
 from viewlake.plans.silver.merge import mark_merge_start
-from viewlake.plans.silver.parsing import QUARANTINE, current_events, quarantine, unusable_rows
+from viewlake.plans.silver.parsing import QUARANTINE, current_events, quarantine, unusable_rows, with_stored_version
 from viewlake.plans.silver.tables import declare_tables, seed_retention_policy
-from viewlake.session import run_concurrently
+from viewlake.session import cached, run_concurrently
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.dataset import RETENTION_TABLE
 from viewlake.sources.store import Snapshot, Store, Transaction
@@ -44,14 +43,17 @@ def backfill(change: Transaction, bronze: Bronze, kinds: Sequence[EventKind] = K
     """
     declare_tables(change, kinds)
 
+    def write(kind: EventKind, arrivals: DataFrame) -> None:
+        change.append(kind.table, attribute(arrivals, gather_evidence(change)) if kind is ENGAGEMENT else arrivals)
+
     def load(kind: EventKind) -> None:
         events = current_events(bronze.read(kind), kind, drop_late=False)
-        if kind is ENGAGEMENT:
-            events = attribute(events, gather_evidence(change))
         if change.has_files(kind.table):
-            change.upsert(kind.table, events, _incoming_wins)
+            with cached(events), cached(with_stored_version(change, kind, events)) as arrivals:
+                change.remove(kind.table, arrivals)
+                write(kind, arrivals)
         else:
-            change.append(kind.table, events)
+            write(kind, events.withColumn("imported", F.lit(False)))
 
     def set_aside() -> None:
         quarantine(change, unusable_rows(bronze.read(), kinds, drop_late=False))
@@ -62,11 +64,6 @@ def backfill(change: Transaction, bronze: Bronze, kinds: Sequence[EventKind] = K
         load(ENGAGEMENT)
 
 
-def _incoming_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    versions = stack([incoming.withColumn("arrived", F.lit(True)), stored.select("event_id", "imported")])
-    return latest(versions, ["event_id"], ["arrived"], carry=["imported"]).drop("arrived")
-
-
 def backfill_report(bronze: Bronze, silver: Snapshot) -> DataFrame:
     """Per table, what became of its bronze rows: quarantined, superseded by a later copy, or stored."""
     table_name = translate(F.col("src_topic"), {kind.topic: kind.label for kind in KINDS}).alias("table_name")
@@ -74,13 +71,14 @@ def backfill_report(bronze: Bronze, silver: Snapshot) -> DataFrame:
     stored = (
         silver[kind.table]
         .where(F.col("src_offset").isNotNull())
-        .selectExpr(f"'{kind.label}' table_name", "1 silver_rows", "int(occurred_at is null) undated_rows", "occurred_at")
+        .selectExpr(f"'{kind.label}' as table_name", "1 as silver_rows", "occurred_at")
         for kind in KINDS
     )
+    without_id = silver[QUARANTINE].where(F.col("event_id").isNull())
     parts = [
         labels(silver.spark, "table_name", names),
         bronze.read().select(table_name, F.lit(1).alias("bronze_rows")),
-        silver[QUARANTINE].select(table_name, F.col("copies").alias("quarantined_rows")).where("reason = 'no_event_id'"),
+        without_id.select(table_name, F.col("copies").alias("quarantined_rows")),
         silver[RETENTION_TABLE].select("table_name", "retention_days"),
         *stored,
     ]
@@ -90,11 +88,11 @@ def backfill_report(bronze: Bronze, silver: Snapshot) -> DataFrame:
         .groupBy("table_name")
         .agg(
             *totals("bronze_rows", "quarantined_rows"),
-            F.lit(None).alias("superseded_rows"),
-            *totals("silver_rows", "undated_rows"),
+            (total("bronze_rows") - total("quarantined_rows") - total("silver_rows")).alias("superseded_rows"),
+            *totals("silver_rows"),
+            (total("silver_rows") - F.count("occurred_at")).alias("undated_rows"),
             F.min("occurred_at").alias("first_occurred_at"),
             F.max("occurred_at").alias("last_occurred_at"),
             F.max("retention_days").alias("retention_days"),
         )
-        .withColumn("superseded_rows", F.expr("bronze_rows - quarantined_rows - silver_rows"))
     )

@@ -22,7 +22,6 @@ from viewlake.plans.silver.merge import MERGE_INTERVAL, refresh_attribution, run
 from viewlake.plans.silver.retention import clean_up
 from viewlake.plans.silver.tables import declare_tables, seed_retention_policy
 from viewlake.plans.silver.task_log import CLEANUP, MERGE, REFRESH, TASK_LOG, last_run
-from viewlake.session import run_concurrently
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.store import Snapshot, Store
 
@@ -51,7 +50,6 @@ def run_due_tasks(bronze: Bronze, silver: Store, now: datetime, zone: tzinfo = t
         ran.append(REFRESH)
     if _is_due(last_run(state, CLEANUP), now, zone, DAY, CLEANUP_TIME_OF_DAY):
         clean_up(silver, now)
-        compact(silver)
         ran.append(CLEANUP)
     return ran
 
@@ -70,12 +68,6 @@ def operate(
         stop.wait(seconds - time.time() % seconds)
 
 
-def compact(store: Store) -> None:
-    """Merge the small files of every table in a store."""
-    with store.transaction() as change:
-        run_concurrently(store.spark, change.compact, list(change))
-
-
 def cycle_report(silver: Snapshot, run_time: datetime) -> DataFrame:
     """Per table, what the tasks at ``run_time`` changed, its size now and its engagements without a source."""
     sizes = (silver[kind.table].selectExpr(f"'{kind.label}' as table_name", "1 as final_rows") for kind in KINDS)
@@ -101,7 +93,9 @@ def _set_up(silver: Store) -> None:
         seed_retention_policy(change)
 
 
-def _is_due(last: datetime | None, now: datetime, zone: tzinfo, every: timedelta, offset: timedelta = timedelta()) -> bool:
+def _is_due(
+    last: datetime | None, now: datetime, zone: tzinfo, every: timedelta, offset: timedelta = timedelta()
+) -> bool:
     """Whether the wall clock has passed a multiple of ``every``, plus ``offset``, since the last run."""
 
     def period(moment: datetime) -> int:

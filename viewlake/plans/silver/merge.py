@@ -7,14 +7,11 @@ from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events import ENGAGEMENT, KINDS, EventKind
-from viewlake.operators.frames import stack
-from viewlake.operators.latest import latest
 from viewlake.plans.silver.attribution import EvidenceRows, attribute, evidence_before, gather_evidence, lacks_source
-from viewlake.plans.silver.parsing import LOAD_ORDER, current_events, quarantine, unusable_rows
+from viewlake.plans.silver.parsing import current_events, quarantine, unusable_rows, with_stored_version
 from viewlake.plans.silver.tables import declare_tables
 from viewlake.plans.silver.task_log import MERGE, REFRESH, record_run
 from viewlake.session import cached, run_concurrently
@@ -66,11 +63,7 @@ def merge_batch(
     counts: dict[str, dict[str, int]] = {kind.topic: {} for kind in kinds}
 
     def merge_table(kind: EventKind) -> None:
-        combine = partial(_newest_attributed, change) if kind is ENGAGEMENT else _newest
-        with cached(current_events(bronze_rows, kind, drop_late=True)) as events:
-            incoming, replaced = change.upsert(kind.table, events, combine)
-            updated = replaced.count() if incoming else 0
-        counts[kind.topic].update(updated_rows=updated, inserted_rows=incoming - updated)
+        counts[kind.topic].update(_merge_events(change, kind, current_events(bronze_rows, kind, drop_late=True)))
 
     def set_aside() -> None:
         with cached(unusable_rows(bronze_rows, kinds, drop_late=True)) as unusable:
@@ -82,7 +75,8 @@ def merge_batch(
     run_concurrently(change.spark, lambda step: step(), first_steps)
     if ENGAGEMENT in kinds:
         merge_table(ENGAGEMENT)
-    record_run(change, MERGE, run_time or datetime.now(timezone.utc), {kind.label: counts[kind.topic] for kind in kinds})
+    by_table = {kind.label: counts[kind.topic] for kind in kinds}
+    record_run(change, MERGE, run_time or datetime.now(timezone.utc), by_table)
 
 
 def refresh_attribution(silver: Store, run_time: datetime, evidence: EvidenceRows | None = None) -> int:
@@ -92,9 +86,11 @@ def refresh_attribution(silver: Store, run_time: datetime, evidence: EvidenceRow
     default that of the store's own tables.
     """
     with silver.transaction() as change:
-        unexplained = change[ENGAGEMENT.table].where(lacks_source()).withColumn("earlier", F.col("play_source"))
-        changed = attribute(unexplained, evidence or gather_evidence(change)).where("not play_source <=> earlier")
-        attributed = change.upsert(ENGAGEMENT.table, changed).incoming
+        unexplained = change.addressed(ENGAGEMENT.table).where(lacks_source()).selectExpr("*", "play_source as earlier")
+        revisited = attribute(unexplained, evidence or gather_evidence(change))
+        with cached(revisited.where("not play_source <=> earlier")) as changed:
+            if attributed := change.remove(ENGAGEMENT.table, changed):
+                change.append(ENGAGEMENT.table, changed)
         record_run(change, REFRESH, run_time, {ENGAGEMENT.label: {"attributed_rows": attributed}})
     return attributed
 
@@ -104,17 +100,13 @@ def _job(bronze: Bronze) -> str:
     return f"merge-{bronze.generation}"
 
 
-def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The later of the stored and the incoming version, with ``arrived`` saying which it is.
-
-    Imported rows have no position and always give way. In a tie, which is a replay, the stored row stays.
-    """
-    versions = stack([stored.withColumn("arrived", F.lit(False)), incoming.withColumn("arrived", F.lit(True))])
-    order = [F.col("src_offset").isNotNull(), *LOAD_ORDER, ~F.col("arrived")]
-    carried = [name for name in ("imported", "play_source") if name in stored.columns]
-    return latest(versions, ["event_id"], order, carry=carried)
-
-
-def _newest_attributed(change: Transaction, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    evidence = evidence_before(incoming, gather_evidence(change))
-    return attribute(_newest(stored, incoming), evidence, only_where=F.col("arrived") & lacks_source())
+def _merge_events(change: Transaction, kind: EventKind, events: DataFrame) -> dict[str, int]:
+    """Upsert the events that are new or later than their stored version, keeping a known play source."""
+    with cached(events), cached(with_stored_version(change, kind, events).where("is_outdated")) as arrivals:
+        arrived, updated = arrivals.count(), change.remove(kind.table, arrivals)
+        if arrived and kind is ENGAGEMENT:
+            evidence = evidence_before(arrivals, gather_evidence(change))
+            change.append(kind.table, attribute(arrivals, evidence, only_where=lacks_source()))
+        elif arrived:
+            change.append(kind.table, arrivals)
+    return {"updated_rows": updated, "inserted_rows": arrived - updated}

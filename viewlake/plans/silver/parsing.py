@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.events import KINDS, TEXT, TIME, EventKind, is_on_time
+from viewlake.events import ENGAGEMENT, KINDS, TEXT, TIME, EventKind, is_on_time
 from viewlake.functions.typed_values import with_typed_fields
 from viewlake.operators.frames import with_column_once
 from viewlake.operators.latest import latest
 from viewlake.plans.silver.tables import with_time_parts
 from viewlake.sources.broker import POSITION
 from viewlake.sources.bronze import BRONZE_SCHEMA
-from viewlake.sources.store import Transaction
+from viewlake.sources.store import ADDRESS, Transaction
 
 # Of several versions of an event, the one that is greatest in these columns is current.
 LOAD_ORDER = ("received_at", "src_partition", "src_offset")
@@ -28,7 +28,22 @@ def current_events(bronze_rows: DataFrame, kind: EventKind, *, drop_late: bool)
     typed = with_typed_fields(bronze_rows.where(F.col("src_topic") == kind.topic), kind.fields)
     usable = _with_reason(typed, drop_late).where(F.col("reason").isNull()).drop("data", "src_topic", "reason")
     winners = latest(usable.withColumnRenamed("ingested_at", "received_at"), ["event_id"], LOAD_ORDER)
-    return with_time_parts(winners).withColumn("imported", F.lit(False))
+    return with_time_parts(winners)
+
+
+def with_stored_version(change: Transaction, kind: EventKind, events: DataFrame) -> DataFrame:
+    """Add to cached `current_events` what is known of the row that each would replace, if there is one.
+
+    That is its address, whether it was ``imported``, its ``play_source``, and whether it ``is_outdated``
+    by the event. Imported rows have no load position, so any event outdates them.
+    """
+    carried = ["imported", *(["play_source"] if kind is ENGAGEMENT else [])]
+    order = F.struct(*LOAD_ORDER)
+    stored_order = F.when(F.col("src_offset").isNotNull(), order).alias("stored_order")
+    stored = change.locate(kind.table, events).select("event_id", *ADDRESS, *carried, stored_order)
+    is_outdated = F.col("stored_order").isNull() | (F.col("stored_order") < order)
+    matched = events.join(stored, "event_id", "left").withColumn("is_outdated", is_outdated)
+    return matched.fillna({"imported": False}).drop("stored_order")
 
 
 def unusable_rows(bronze_rows: DataFrame, kinds: Sequence[EventKind] = KINDS, *, drop_late: bool) -> DataFrame:

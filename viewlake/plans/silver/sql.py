@@ -59,12 +59,14 @@ from {_SOURCES_BEFORE_AND_AFTER}"""
 PLAY_ATTRIBUTION = f"""
 select event_id, by_tile_click, by_search, by_notification, by_browse_row, play_source from {attributed()}"""
 
+_LOADED_BY_THE_SAME_RUN = "epoch_us(x.received_at) // 300000000 <= epoch_us(e.received_at) // 300000000"
+
 ATTRIBUTION_REFRESH = f"""
 select event_id, first_source, final_source as play_source, first_source != final_source as upgraded
 from (
     select event_id, early.play_source as first_source,
         if(early.play_source = 'unknown', complete.play_source, early.play_source) as final_source
-    from (from {attributed(visible="epoch_us(x.received_at) // 300000000 <= epoch_us(e.received_at) // 300000000")}) early
+    from (from {attributed(visible=_LOADED_BY_THE_SAME_RUN)}) early
     join (from {attributed()}) complete using (event_id))"""
 
 LATE_ROWS_DROPPED = f"""
@@ -77,7 +79,8 @@ from bronze_events join {KIND_NAMES} using (src_topic) where reason is not null"
 
 
 def _cutoff(label: str, run_date: str) -> str:
-    return f"(select date '{run_date}' - retention_days::int from retention_config where table_name = '{label}' and enabled)"
+    return f"""(select date '{run_date}' - retention_days::int
+        from retention_config where table_name = '{label}' and enabled)"""
 
 
 RETENTION_CLEANUP = " union all ".join(

@@ -1,9 +1,13 @@
 """Parquet tables that can be upserted and replaced safely.
 
 Plain Parquet has no MERGE or DELETE, and overwriting a folder destroys it before the new rows are
-safe. So every write goes to a new folder, and one small JSON file per version says which files
+safe. So every write goes to a new folder, and one small JSON file per version says which folders
 make up each table. Publishing that file switches all tables of a store, and the progress marks of
 the job that wrote them, at once. A failed job leaves the previous version untouched.
+
+Corrections reach back over a table's whole history, so rewriting the files they touch would mean
+rewriting most of the table with every merge. Outdated rows are therefore listed in a small side
+table, which reads subtract by an anti join, and the files are rewritten only when that list is full.
 """
 
 from __future__ import annotations
@@ -11,44 +15,44 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlake.functions.times import between_micros, utc_date
-from viewlake.operators.frames import empty_frame
-from viewlake.operators.joins import broadcast_if_few, lookup
+from viewlake.operators.frames import empty_frame, stack
+from viewlake.operators.joins import BROADCAST_HASH_LIMIT, lookup
 from viewlake.session import cached, prepare
 from viewlake.sources.files import Location
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
+# The list of a table's outdated rows is broadcast, at two numbers a row, and never grows beyond this.
+MAX_OUTDATED_ROWS = 5_000_000
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# The columns that say where a stored row lies, which is what `Transaction.remove` needs to know.
+ADDRESS = ("_file", "_row")
 
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published a version first. Nothing was changed; run the job again."""
 
 
-class Upserted(NamedTuple):
-    """How many rows came in, and the stored rows with their keys as they were before."""
-
-    incoming: int
-    replaced: DataFrame
-
-
 @dataclass
 class _Table:
     columns: dict[str, str]
     key: list[str]
     time_column: str | None
-    # Each written folder, with the names of its files that later writes have superseded.
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    # Each written folder with its size in bytes, and those of their files that were rewritten since.
+    folders: dict[str, int] = field(default_factory=dict)
+    rewritten: list[str] = field(default_factory=list)
+    outdated_folder: str | None = None
+    outdated_rows: int = 0
 
     @property
     def schema(self) -> str:
@@ -76,7 +80,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._rows(self._scan(name))
+        return self._scan(name).drop(*ADDRESS)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -90,40 +94,43 @@ class Snapshot(Mapping[str, DataFrame]):
     def has_files(self, name: str) -> bool:
         return name in self and bool(self._tables[name].folders)
 
+    def addressed(self, name: str) -> DataFrame:
+        """A table with each row's `ADDRESS`."""
+        return self._scan(name)
+
     def changes_since(self, earlier: Snapshot, name: str) -> DataFrame:
-        """The old and new versions of all rows that differ, read from only the files that differ."""
-        old, new = earlier._not_in(self, name), self._not_in(earlier, name)
-        signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-        return signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").drop("_sign")
-
-    def _not_in(self, other: Snapshot, name: str) -> DataFrame:
-        ours, theirs = self._tables[name].folders, other._tables[name].folders
-        superseded = [f"{folder}/{file}" for folder in ours if folder in theirs for file in theirs[folder]]
-        own_folders = self._rows(self._scan(name, [folder for folder in ours if folder not in theirs]))
-        return own_folders.unionByName(self._read_files(name, superseded))
-
-    def _scan(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
-        """The live rows with the hash of their key and the name and size of their file."""
+        """The rows that were removed or added since an earlier version; a row that was rewritten counts as both."""
+        old, new = earlier._tables[name], self._tables[name]
+        parts = [
+            self._scan(name, new.folders.keys() - old.folders.keys()),
+            earlier._scan(name, old.folders.keys() - new.folders.keys()),
+            earlier._scan_files(name, new.rewritten),
+            _by_address(earlier._scan(name), F.broadcast(self._outdated(name)), "left_semi"),
+        ]
+        return stack(parts).drop(*ADDRESS)
+
+    def _scan(self, name: str, folders: Collection[str] | None = None, files: Collection[str] = ()) -> DataFrame:
+        """The live rows of a table, or of some of its folders or files, with their `ADDRESS`."""
         table = self._tables[name]
-        folders = table.folders if folders is None else folders
-        schema = f"{table.schema}, _key bigint"
-        if not folders:
-            return empty_frame(self.spark, f"{schema}, _file string, _file_bytes bigint")
-        rows = self.spark.read.schema(schema).parquet(*(str(self._root / name / folder) for folder in folders))
-        superseded = [file for folder in folders for file in table.folders[folder]]
-        if superseded:
-            rows = rows.where(~_in_files(superseded))
-        return rows.selectExpr(
-            "*", "substring_index(_metadata.file_path, '/', -2) as _file", "_metadata.file_size as _file_bytes"
-        )
-
-    def _read_files(self, name: str, files: Sequence[str]) -> DataFrame:
-        rows = self._scan(name, {file.split("/")[0] for file in files})
-        return self._rows(rows.where(_in_files([file.split("/")[1] for file in files])) if files else rows)
-
-    @staticmethod
-    def _rows(scan: DataFrame) -> DataFrame:
-        return scan.drop("_key", "_file", "_file_bytes")
+        paths = [str(self._root / name / folder) for folder in table.folders if folders is None or folder in folders]
+        if not paths:
+            return empty_frame(self.spark, f"{table.schema}, _file string, _row bigint")
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        if files:
+            rows = rows.where(_in_files(files))
+        if table.rewritten:
+            rows = rows.where(~_in_files(table.rewritten))
+        rows = rows.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) _file", "_metadata.row_index _row")
+        return _by_address(rows, F.broadcast(self._outdated(name)), "left_anti") if table.outdated_rows else rows
+
+    def _scan_files(self, name: str, files: Collection[str]) -> DataFrame:
+        return self._scan(name, set(map(_folder_of, files)), files)
+
+    def _outdated(self, name: str) -> DataFrame:
+        schema, folder = "_file string, _row bigint", self._tables[name].outdated_folder
+        if not folder:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(str(self._root / name / folder))
 
 
 class Transaction(Snapshot):
@@ -144,67 +151,95 @@ class Transaction(Snapshot):
         self.append(name, rows)
 
     def truncate(self, name: str) -> None:
-        self._tables[name].folders = {}
+        table = self._tables[name]
+        self._tables[name] = _Table(table.columns, table.key, table.time_column)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, self._tables[name].arrange(rows))
+        self._add(name, self._tables[name].arrange(rows))
 
-    def upsert(self, name: str, rows: DataFrame, combine: Combine | None = None) -> Upserted:
-        """Replace the stored rows that share a key with ``rows`` and add the others.
+    def upsert(
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    ) -> int:
+        """Replace the stored rows that share a key with ``rows``, add the others, and return how many came in.
 
-        ``combine(stored, incoming)`` may decide the new rows of those keys instead. Only files that
-        hold one of the keys are rewritten. Finding them reads eight bytes per stored row, and only
-        within the incoming time span if the time is part of the key.
+        ``combine(stored, incoming)`` may decide the new rows of those keys instead.
         """
-        table = self._tables[name]
         with cached(rows) as incoming:
-            count, candidates = incoming.count(), self._scan(name)
-            if not count:
-                return Upserted(0, self._read_files(name, []))
-            if table.folders and table.time_column in table.key:
-                candidates = candidates.where(_same_span(incoming, table.time_column))
-            hashes = broadcast_if_few(incoming.select(F.xxhash64(*table.key).alias("_key")), count)
-            files = _files_of(candidates.join(hashes, "_key", "left_semi")) if table.folders else []
-
-            current, keys = self._read_files(name, files), incoming.select(*table.key)
-            replaced = lookup(current, keys, table.key, "left_semi", match_nulls=True)
-            untouched = lookup(current, keys, table.key, "left_anti", match_nulls=True)
-            renewed = combine(replaced, incoming) if combine else incoming
-            self._write(name, untouched.unionByName(table.arrange(renewed)), replacing=files)
-        return Upserted(count, replaced)
+            count = incoming.count()
+            if count:
+                located = self.locate(name, incoming)
+                with cached(located if combine else located.select(*ADDRESS)) as stored:
+                    self.remove(name, stored)
+                    self.append(name, combine(stored.drop(*ADDRESS), incoming) if combine else incoming)
+        return count
+
+    def locate(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``, which should be cached, with their `ADDRESS`.
+
+        The table is scanned but not shuffled if there are few enough keys to broadcast their hashes. If
+        the time is part of the key, only the time span of ``rows`` is scanned.
+        """
+        table, stored = self._tables[name], self._scan(name)
+        if not table.folders:
+            return stored
+        keys, key_hash = rows.select(*table.key), F.xxhash64(*table.key)
+        time = F.unix_micros(table.time_column) if table.time_column in table.key else F.lit(None)
+        count, first, last = keys.agg(F.count("*"), F.min(time), F.max(time)).first()
+        if first is not None:
+            stored = stored.where(between_micros(table.time_column, first, last) | F.isnull(table.time_column))
+        if count <= BROADCAST_HASH_LIMIT:
+            hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
+            stored = stored.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+        return lookup(stored, keys, table.key, "left_semi", match_nulls=True)
+
+    def remove(self, name: str, located: DataFrame) -> int:
+        """Remove the rows at the non-null addresses in ``located``, which should be cached; return their number."""
+        table, addresses = self._tables[name], located.select(*ADDRESS).dropna()
+        count = addresses.count() if table.folders else 0
+        if not count:
+            return 0
+        outdated = addresses.unionByName(self._outdated(name))
+        if table.outdated_rows + count <= MAX_OUTDATED_ROWS:
+            table.outdated_folder = self._write(name, outdated.hint("rebalance")).name
+            table.outdated_rows += count
+        else:
+            files = [file for (file,) in outdated.select("_file").distinct().collect()]
+            self._add(name, _by_address(self._scan_files(name, files), addresses, "left_anti"), replacing=files)
+            table.outdated_folder, table.outdated_rows = None, 0
+        return count
 
     def delete(self, name: str, condition: Column) -> int:
-        """Delete the rows that meet a condition and return their number."""
+        """Delete the rows that meet a condition by rewriting the files that hold any; return their number."""
         hits = dict(self._scan(name).where(condition).groupBy("_file").count().collect())
         if hits:
-            files = list(hits)
-            self._write(name, self._read_files(name, files).where(~condition.eqNullSafe(True)), replacing=files)
+            self._add(name, self._scan_files(name, hits).where(~condition.eqNullSafe(True)), replacing=hits)
         return sum(hits.values())
 
-    def compact(self, name: str, min_files: int = 32) -> None:
-        """Rewrite the small files that frequent writes leave behind, once there are enough of them."""
-        if sum(self._file_count(name, folder) for folder in self._tables[name].folders) < min_files:
-            return
-        files = _files_of(self._scan(name).where(F.col("_file_bytes") < SMALL_FILE_BYTES))
-        if len(files) >= min_files:
-            self._write(name, self._tables[name].arrange(self._read_files(name, files)), replacing=files)
-
-    def _write(self, name: str, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
-        """Write rows to a new folder, which supersedes the files ``replacing``."""
-        table, written = self._tables[name], uuid.uuid4().hex
-        keyed = rows.withColumn("_key", F.xxhash64(*table.key)) if table.key else rows
-        keyed.write.parquet(str(self._root / name / written))
-        folders = table.folders
-        folders[written] = []
-        for file in replacing:
-            folder, file_name = file.split("/")
-            folders[folder].append(file_name)
-        for folder in {file.split("/")[0] for file in replacing}:
-            if len(folders[folder]) == self._file_count(name, folder):
-                del folders[folder]
-
-    def _file_count(self, name: str, folder: str) -> int:
-        return (self._root / name / folder).count_children("part-*")
+    def compact(self, min_folders: int = 32) -> None:
+        """Merge the small folders that frequent writes leave behind, in each table that has enough of them."""
+        for name, table in self._tables.items():
+            small = [folder for folder, size in table.folders.items() if size < SMALL_FOLDER_BYTES]
+            if len(small) >= min_folders:
+                self.append(name, self._scan(name, small))
+                self._forget(name, small)
+
+    def _write(self, name: str, rows: DataFrame) -> Location:
+        folder = self._root / name / uuid.uuid4().hex
+        rows.write.parquet(str(folder))
+        return folder
+
+    def _add(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        table, written = self._tables[name], self._write(name, rows.drop(*ADDRESS))
+        table.folders[written.name] = written.size()
+        if replacing:
+            table.rewritten = sorted({*table.rewritten, *replacing})
+            gone = Counter(map(_folder_of, table.rewritten))
+            self._forget(name, [key for key in gone if gone[key] == (self._root / name / key).count_children("part-*")])
+
+    def _forget(self, name: str, folders: Collection[str]) -> None:
+        table = self._tables[name]
+        table.folders = {folder: size for folder, size in table.folders.items() if folder not in folders}
+        table.rewritten = [file for file in table.rewritten if _folder_of(file) in table.folders]
 
 
 class Store:
@@ -260,20 +295,20 @@ class Store:
             str(folder)
             for name, table in tables.items()
             for folder in (self.root / name).children()
-            if folder.name not in table.folders
+            if folder.name not in (*table.folders, table.outdated_folder)
         ]
 
 
-def _in_files(names: Sequence[str]) -> Column:
-    """A test on file names, which Spark applies while listing. The names are Spark's own."""
-    return F.expr(f"_metadata.file_name in ({', '.join(map(repr, names))})")
+def _folder_of(file: str) -> str:
+    return file.partition("/")[0]
 
 
-def _files_of(scan: DataFrame) -> list[str]:
-    return [row[0] for row in scan.select("_file").distinct().collect()]
+def _in_files(files: Collection[str]) -> Column:
+    """A test on file names, which Spark applies while listing. The names are Spark's own, and unique."""
+    names = ", ".join(repr(file.partition("/")[2]) for file in files)
+    return F.expr(f"_metadata.file_name in ({names})")
 
 
-def _same_span(rows: DataFrame, column: str) -> Column:
-    first, last = rows.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
-    undated = F.col(column).isNull()
-    return undated if first is None else undated | between_micros(column, first, last)
+def _by_address(rows: DataFrame, addresses: DataFrame, how: str) -> DataFrame:
+    listed = addresses.selectExpr("xxhash64(_file) as _listed_file", "_row as _listed_row")
+    return rows.join(listed, F.expr("xxhash64(_file) = _listed_file and _row = _listed_row"), how)

@@ -9,31 +9,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.times import HOUR, hour_start
-from viewlake.sources.store import Store
+from viewlake.sources.store import Store, Transaction
 from viewlake.streaming.lateness import on_time_with_watermark
 from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
 
 HOURLY_COUNTS = "hourly_engagement"
 
 _KEY = ["hour_start", "action"]
+_TALLIES = ["event_count", "unique_users", "unique_sessions"]
 
 
-def start_hourly_engagement(engagements: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL) -> StreamingQuery:
+def start_hourly_engagement(
+    engagements: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL
+) -> StreamingQuery:
     """Keep `HOURLY_COUNTS` current, open hours included, from a stream of engagement in load order.
 
     Distinct counts are exact. Each user and session of an hour is its own entry in the deduplication
     state, so the busiest hour is spread over all tasks, and entries expire once their hour has closed.
     """
     events = on_time_with_watermark(engagements.withColumn("hour_start", hour_start("occurred_at")), "hour_start", HOUR)
-    members = events.selectExpr(*_KEY, "stack(2, 'unique_users', user_id, 'unique_sessions', session_id) as (tally, id)")
+    user_and_session = "stack(2, 'unique_users', user_id, 'unique_sessions', session_id) as (tally, id)"
+    members = events.selectExpr(*_KEY, user_and_session)
     first_sightings = members.where(F.col("id").isNotNull()).dropDuplicates().drop("id")
     counts = (
         first_sightings.unionByName(events.selectExpr(*_KEY, "'event_count' as tally"))
         .groupBy(*_KEY)
-        .agg(*(F.count_if(F.col("tally") == name).alias(name) for name in ("event_count", "unique_users", "unique_sessions")))
+        .agg(*(F.count_if(F.col("tally") == name).alias(name) for name in _TALLIES))
     )
+
+    def record(change: Transaction, updated: DataFrame) -> None:
+        change.upsert(HOURLY_COUNTS, updated)
+
     with store.transaction() as setup:
         setup.declare(HOURLY_COUNTS, counts.schema, key=_KEY, time_column="hour_start")
-    return start_into_store(
-        counts, store, HOURLY_COUNTS, lambda change, updated: change.upsert(HOURLY_COUNTS, updated), interval, "update"
-    )
+    return start_into_store(counts, store, HOURLY_COUNTS, record, interval, stateful=True, output_mode="update")

@@ -1,14 +1,15 @@
-"""A watermark that agrees with the rule that an event may be loaded up to six hours late."""
+"""Letting stream state expire under the rule that an event may be loaded up to six hours late."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events import ALLOWED_LATENESS, is_on_time
-from viewlake.functions.times import MINUTE
+from viewlake.functions.times import MINUTE, hour_start, micros
+from viewlake.sources.store import Transaction
 
 
 def on_time_with_watermark(events: DataFrame, column: str = "occurred_at", lag: timedelta = timedelta()) -> DataFrame:
@@ -23,3 +24,21 @@ def on_time_with_watermark(events: DataFrame, column: str = "occurred_at", lag:
     load_clock = events.withColumn(column, F.col("received_at")).withWatermark(column, delay)
     on_time = events.where(is_on_time()).withWatermark(column, delay)
     return on_time.unionByName(load_clock.where(F.col(column).isNull()))
+
+
+def horizon(loaded_up_to: int | None, look_back: timedelta) -> Column:
+    """The oldest time that events still to come can look back to, given their stream's load time in microseconds.
+
+    It moves in whole hours, so that most batches have nothing to delete. It is null if no load time is known.
+    """
+    if loaded_up_to is None:
+        return F.lit(None).cast("timestamp")
+    return hour_start(F.timestamp_micros(F.lit(loaded_up_to - micros(ALLOWED_LATENESS + look_back))))
+
+
+def keep_recent(change: Transaction, table: str, rows: DataFrame, oldest: Column) -> None:
+    """Add ``rows`` to a table of recent events and let go of all that occurred before their `horizon`."""
+    expired = F.col("occurred_at") < oldest
+    if change.has_files(table):
+        change.delete(table, expired)
+    change.append(table, rows.where(~expired.eqNullSafe(True)))

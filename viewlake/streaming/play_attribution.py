@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.events import ALLOWED_LATENESS, ENGAGEMENT, UNKNOWN, is_on_time
-from viewlake.functions.times import DAY, between_micros, micros
+from viewlake.events import ENGAGEMENT, UNKNOWN, is_on_time
+from viewlake.functions.times import between_micros, micros
 from viewlake.operators.frames import stack
 from viewlake.plans.silver import attribution
+from viewlake.session import cached
 from viewlake.sources.dataset import Tables
 from viewlake.sources.store import Store, Transaction
+from viewlake.streaming.lateness import horizon, keep_recent
 from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
 
 ATTRIBUTED = "attributed_engagement"
@@ -33,12 +35,16 @@ def start_play_attribution(streams: Tables, store: Store, interval: timedelta |
     Recent evidence is kept in a table rather than in stream-stream joins, which would compare each of a
     busy account's engagements with all its evidence, in one task.
     """
-    engagements = streams[ENGAGEMENT.table].select(
-        "event_id", "user_id", "content_id", "occurred_at", "received_at", attribution.is_tile_click().alias("by_tile_click")
+    engagements = (
+        streams[ENGAGEMENT.table]
+        .withColumn("by_tile_click", attribution.is_tile_click())
+        .select("event_id", "user_id", "content_id", "occurred_at", "received_at", "by_tile_click")
     )
-    evidence = (rows.withColumn("evidence", F.lit(kind.source)) for kind, rows in attribution.gather_evidence(streams).items())
+    evidence = [
+        rows.withColumn("evidence", F.lit(kind.source)) for kind, rows in attribution.gather_evidence(streams).items()
+    ]
     with store.transaction() as setup:
-        setup.declare(ATTRIBUTED, _ATTRIBUTED_SCHEMA, key=["event_id", "occurred_at"], time_column="occurred_at")
+        setup.declare(ATTRIBUTED, _ATTRIBUTED_SCHEMA, time_column="occurred_at")
         setup.declare(RECENT_EVIDENCE, _EVIDENCE_SCHEMA, time_column="occurred_at")
     return start_into_store(stack([engagements, *evidence]).where(is_on_time()), store, ATTRIBUTED, _apply, interval)
 
@@ -49,28 +55,19 @@ def _apply(change: Transaction, batch: DataFrame) -> None:
     engagement_load = F.when(~is_evidence, F.unix_micros("received_at"))
     first, last, loaded_up_to = batch.agg(F.min(evidence_at), F.max(evidence_at), F.max(engagement_load)).first()
 
-    open_rows = batch.where(~is_evidence).withColumn("earlier_source", F.lit(None).cast("string"))
-    if first is not None:
-        reached = between_micros("occurred_at", first, last + micros(attribution.LONGEST_LOOK_BACK))
-        # Nothing that arrives later outranks the first two sources.
-        revisable = change[ATTRIBUTED].where(reached & F.col("play_source").isin(_PRECEDENCE[2:]))
-        open_rows = stack([open_rows, revisable.withColumnRenamed("play_source", "earlier_source")])
+    # Earlier engagements that the new evidence could reach. Nothing outranks the first two sources.
+    reached = between_micros("occurred_at", first or 0, (last or 0) + micros(attribution.LONGEST_LOOK_BACK))
+    revisable = change.addressed(ATTRIBUTED).where(reached & F.col("play_source").isin(_PRECEDENCE[2:]))
+    open_rows = stack([batch.where(~is_evidence), revisable.withColumnRenamed("play_source", "earlier_source")])
 
     known = stack([change[RECENT_EVIDENCE], batch.where(is_evidence)])
     evidence = {kind: known.where(F.col("evidence") == kind.source) for kind in attribution.EVIDENCE}
     is_news = F.col("earlier_source").isNull() | (_rank("play_source") < _rank("earlier_source"))
-    change.upsert(ATTRIBUTED, attribution.attribute(open_rows, evidence).where(is_news))
-
-    expired = F.lit(False) if loaded_up_to is None else F.col("occurred_at") < _evidence_horizon(loaded_up_to)
-    change.delete(RECENT_EVIDENCE, expired)
-    change.append(RECENT_EVIDENCE, batch.where(is_evidence & ~expired))
+    with cached(attribution.attribute(open_rows, evidence).where(is_news)) as news:
+        change.remove(ATTRIBUTED, news)
+        change.append(ATTRIBUTED, news)
+    keep_recent(change, RECENT_EVIDENCE, batch.where(is_evidence), horizon(loaded_up_to, attribution.LONGEST_LOOK_BACK))
 
 
 def _rank(source: str) -> Column:
     return F.array_position(F.lit(_PRECEDENCE), F.col(source))
-
-
-def _evidence_horizon(loaded_up_to: int) -> Column:
-    """No engagement still to come can be explained by older evidence. Whole days expire together."""
-    oldest = loaded_up_to - micros(ALLOWED_LATENESS + attribution.LONGEST_LOOK_BACK)
-    return F.timestamp_micros(F.lit(oldest - oldest % micros(DAY)))

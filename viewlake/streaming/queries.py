@@ -23,8 +23,8 @@ from viewlake.streaming.tile_surface import TILE_SURFACES, start_tile_surface
 
 
 def _replay(spark: SparkSession, data_dir: str, *kinds: EventKind) -> Replay:
-    tables = Dataset(spark, data_dir)
-    return Replay(spark, {kind.table: tables[kind.table] for kind in kinds}, "received_at")
+    tables, unused = Dataset(spark, data_dir), ["household_id", "profile_id", "device_id", "location_id"]
+    return Replay(spark, {kind.table: tables[kind.table].drop(*unused) for kind in kinds}, "received_at")
 
 
 def _scratch_store(spark: SparkSession) -> Store:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -57,23 +58,22 @@ def start_into_store(
     job: str,
     apply: Callable[[Transaction, DataFrame], object],
     interval: timedelta | None,
+    *,
+    stateful: bool = False,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply each batch to a store in one transaction.
 
     The batch's name is published together with its changes, so a batch that Spark replays after a
-    failure is recognised and skipped.
+    failure is recognised and skipped. ``stateful`` says that ``rows`` aggregates, deduplicates or joins.
     """
 
     def apply_once(batch: DataFrame, batch_name: str) -> None:
-        # Spark turns adaptive execution off around stateful streams; the batch work still needs it.
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
-            # Even a skipped batch is computed in full, which is what saves the stream's own state.
-            has_rows = batch.count() > 0
-            with store.transaction() as change:
-                if has_rows and change.marks.get(job) != batch_name:
-                    change.marks[job] = batch_name
-                    apply(change, batch)
+        with _written_once(batch, store) if stateful else cached(batch) as held, store.transaction() as change:
+            if change.marks.get(job) != batch_name and held.count():
+                change.marks[job] = batch_name
+                apply(change, held)
+                change.compact()
 
     return start_stream(rows, checkpoint_of(store, job), apply_once, interval, output_mode)
 
@@ -81,3 +81,15 @@ def start_into_store(
 def checkpoint_of(store: Store, job: str) -> Location:
     """A job's checkpoint lies inside the store it writes, so the two are copied and restored together."""
     return store.root / "_checkpoints" / job
+
+
+@contextmanager
+def _written_once(batch: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """Computing a batch updates the stream's state, which must happen once, even if the batch is skipped.
+
+    A cache cannot promise that. Reading back through the store's session also restores adaptive
+    execution, which Spark turns off around stateful streams.
+    """
+    with store.root.draft() as draft:
+        batch.write.parquet(str(draft / "batch"))
+        yield store.spark.read.schema(batch.schema).parquet(str(draft / "batch"))

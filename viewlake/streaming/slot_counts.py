@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.events import TILE
 from viewlake.functions.measures import named, totals
 from viewlake.functions.times import hour_start
+from viewlake.operators.frames import stack
 from viewlake.operators.latest import latest
 from viewlake.plans.kpis.discovery import FUNNEL_COUNTS, SLOT, funnel_counts
 from viewlake.plans.silver.parsing import LOAD_ORDER, current_events
 from viewlake.session import cached
-from viewlake.sources.store import Store, Transaction
+from viewlake.sources.store import ADDRESS, Store, Transaction
 from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
 
 SLOT_COUNTS = "hourly_slot_counts"
@@ -25,7 +26,9 @@ _CELL = ["hr", *SLOT]
 _COUNTS_SCHEMA = "hr timestamp, row_id string, position bigint, impressions bigint, clicks bigint, conversions bigint"
 
 
-def start_slot_counts(bronze_rows: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL) -> StreamingQuery:
+def start_slot_counts(
+    bronze_rows: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL
+) -> StreamingQuery:
     """Keep `SLOT_COUNTS` current from a stream of bronze rows in any order.
 
     An event can be corrected at any later time, so the version that each one counts as is kept in a
@@ -41,15 +44,13 @@ def _apply(change: Transaction, batch: DataFrame) -> None:
         "event_id", *LOAD_ORDER, hour_start("occurred_at").alias("hr"), *SLOT, "clicked", "conversion_flag"
     )
     change.declare(COUNTED_VERSIONS, versions.schema, key=["event_id"], time_column="hr")
-    with cached(versions):
-        before = change.upsert(COUNTED_VERSIONS, versions, _newest).replaced
-        signed = _newest(before, versions).withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    with cached(versions), cached(change.locate(COUNTED_VERSIONS, versions)) as before:
+        after = latest(before.drop(*ADDRESS).unionByName(versions), ["event_id"], LOAD_ORDER)
+        change.remove(COUNTED_VERSIONS, before)
+        change.append(COUNTED_VERSIONS, after)
+        signed = stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
         change.upsert(SLOT_COUNTS, signed.groupBy(*_CELL).agg(*named(funnel_counts("sign"))), _add_up)
 
 
-def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return latest(stored.unionByName(incoming), ["event_id"], LOAD_ORDER)
-
-
 def _add_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
     return stored.unionByName(differences).groupBy(*_CELL).agg(*totals(*FUNNEL_COUNTS)).where("impressions > 0")

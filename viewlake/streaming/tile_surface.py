@@ -1,4 +1,9 @@
-"""The live join of tiles to the browse events that tell which surface they were seen on."""
+"""The live join of tiles to the browse events that tell which surface they were seen on.
+
+Each batch is joined with itself and with a table of the last hours' events. Spark's own outer
+stream-stream join would hold a lone tile back until the watermark passes it, hours later, and would
+keep a very busy visit's state in one task.
+"""
 
 from __future__ import annotations
 
@@ -8,68 +13,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.operators.joins import lookup
-from viewlake.plans.kpis.discovery import SURFACE_REACH
+from viewlake.events import is_on_time
+from viewlake.operators.frames import stack
+from viewlake.operators.intervals import pair_with_events_in_reach
+from viewlake.plans.kpis.discovery import SLOT, SURFACE_REACH, VISIT
 from viewlake.sources.store import Store, Transaction
-from viewlake.streaming.lateness import on_time_with_watermark
+from viewlake.streaming.lateness import horizon, keep_recent
 from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
 
 TILE_SURFACES = "tile_surfaces"
+RECENT_EVENTS = "recent_tiles_and_browses"
 
-BUCKET_SECONDS = 1800
-SALTS = 4
-
-_COLUMNS = ["tile_event_id", "browse_event_id", "occurred_at", "row_id", "position", "clicked", "surface"]
+_SCHEMA = (
+    "tile_event_id string, browse_event_id string, occurred_at timestamp, "
+    "row_id string, position bigint, clicked boolean, surface string"
+)
 
 
 def start_tile_surface(
-    tiles: DataFrame, browses: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL, salts: int = SALTS
+    tiles: DataFrame, browses: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL
 ) -> StreamingQuery:
-    """Keep `TILE_SURFACES` current from two streams in load order: one row per pair, or one for a lone tile.
-
-    An outer join would hold a lone tile back until the watermark passes it, hours later. Instead every
-    tile is written at once without a partner, and that row is withdrawn when the inner join finds one.
+    """Keep `TILE_SURFACES` current from two streams, each in load order: one row per pair, or per lone tile.
 
-    State is keyed by visit, half hour and one of ``salts`` shares of the tiles, which spreads a very busy
-    visit; each browse event is kept once per share. Keep ``salts`` the same for the life of a checkpoint.
+    A tile is written at once. If it is alone, that row is withdrawn when its first partner arrives.
     """
-    reach = int(SURFACE_REACH.before.total_seconds())
-    shown = on_time_with_watermark(tiles).selectExpr(
-        "event_id as tile_event_id",
-        "occurred_at",
-        "row_id",
-        "position",
-        "clicked",
-        "session_id",
-        "user_id",
-        f"floor(unix_seconds(occurred_at) / {BUCKET_SECONDS}) as bucket",
-        f"pmod(hash(event_id), {salts}) as salt",
-    )
-    first, last = (f"floor((unix_seconds(occurred_at) + {edge}) / {BUCKET_SECONDS})" for edge in (-reach, reach))
-    moves = on_time_with_watermark(browses).selectExpr(
-        "event_id as browse_event_id",
-        "occurred_at as browsed_at",
-        "surface",
-        "session_id as browse_session_id",
-        "user_id as browse_user_id",
-        f"explode(sequence({first}, {last})) as browse_bucket",
-        f"explode(sequence(0, {salts - 1})) as browse_salt",
-    )
-    same_lane = " and ".join(f"{key} = browse_{key}" for key in ("session_id", "user_id", "bucket", "salt"))
-    in_reach = f"browsed_at >= occurred_at - interval {reach} seconds and browsed_at <= occurred_at + interval {reach} seconds"
-    pairs = shown.join(moves, F.expr(f"{same_lane} and {in_reach}"))
-    rows = pairs.unionByName(shown, allowMissingColumns=True).select(*_COLUMNS)
-
-    def record(change: Transaction, batch: DataFrame) -> None:
-        change.upsert(TILE_SURFACES, batch, _without_outdated_lone_rows)
-
+    shared = ["event_id", *VISIT, "occurred_at", "received_at"]
+    sides = [
+        tiles.selectExpr(*shared, "true as is_tile", *SLOT, "clicked"),
+        browses.selectExpr(*shared, "false as is_tile", "surface"),
+    ]
+    events = stack(sides).where(is_on_time())
     with store.transaction() as setup:
-        setup.declare(TILE_SURFACES, rows.schema, key=["tile_event_id", "occurred_at"], time_column="occurred_at")
-    return start_into_store(rows, store, TILE_SURFACES, record, interval)
+        setup.declare(TILE_SURFACES, _SCHEMA, key=["tile_event_id", "occurred_at"], time_column="occurred_at")
+        setup.declare(RECENT_EVENTS, events.schema, time_column="occurred_at")
+    return start_into_store(events, store, TILE_SURFACES, _apply, interval)
+
+
+def _apply(change: Transaction, batch: DataFrame) -> None:
+    recent = change[RECENT_EVENTS]
+    if change.has_files(RECENT_EVENTS):
+        change.upsert(TILE_SURFACES, _pairs(recent, batch, "inner"), _without_lone_rows)
+    change.append(TILE_SURFACES, _pairs(batch, recent.unionByName(batch), "left"))
+
+    # Each side is kept for as long as the other stream can still bring a partner.
+    loaded_up_to = dict(batch.groupBy("is_tile").agg(F.max(F.unix_micros("received_at"))).collect())
+    by_tiles, by_browses = (horizon(loaded_up_to.get(side), SURFACE_REACH.before) for side in (True, False))
+    keep_recent(change, RECENT_EVENTS, batch, F.when(F.col("is_tile"), by_browses).otherwise(by_tiles))
+
+
+def _pairs(with_tiles: DataFrame, with_browses: DataFrame, how: str) -> DataFrame:
+    tiles = with_tiles.where("is_tile").selectExpr("event_id tile_event_id", *VISIT, "occurred_at", *SLOT, "clicked")
+    browses = with_browses.where("not is_tile").selectExpr("event_id browse_event_id", *VISIT, "occurred_at", "surface")
+    return pair_with_events_in_reach(tiles, browses, VISIT, SURFACE_REACH, how).drop(*VISIT)
 
 
-def _without_outdated_lone_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    rows, has_partner = stored.unionByName(incoming), F.col("browse_event_id").isNotNull()
-    pairs = rows.where(has_partner)
-    lone = lookup(rows.where(~has_partner), pairs.select("tile_event_id").distinct(), ["tile_event_id"], "left_anti")
-    return pairs.unionByName(lone)
+def _without_lone_rows(stored: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    return stored.where(F.col("browse_event_id").isNotNull()).unionByName(new_pairs)
