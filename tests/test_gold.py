@@ -121,3 +121,8 @@ def test_the_command_line_runs_the_layers_one_by_one(spark, event_root, tmp_path
     assert "4 records sent" in capsys.readouterr().out
     engagements = Store(spark, gold).read("fact_engagement")
     assert mapping(engagements, "event_id", "play_source") == {"a": "search", "b": "unknown"}
+
+    statement = """select 'answer=' || sum(event_count) || '/' || (select count(*) from sl_fact_search)
+        from hourly_engagement where tolerant_timestamp('1970-01-01 00:00:05') = timestamp_seconds(5)"""
+    cli.main(["sql", statement, "--silver", silver, "--gold", gold], spark)
+    assert "answer=2/1" in capsys.readouterr().out

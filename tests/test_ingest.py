@@ -6,7 +6,7 @@ import time
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOON, bronze_rows, frame, landed, mapping, tuples, write_files
 from tests.comparison import assert_same_table, duckdb_over
@@ -16,7 +16,7 @@ from viewlake.plans.ingest.publish import publish_folders
 from viewlake.session import settings
 from viewlake.sources.broker import MESSAGE_SCHEMA, FolderBroker, from_kafka_records, to_kafka_records
 from viewlake.sources.files import Location
-from viewlake.sources.folders import write_lines
+from viewlake.sources.folders import read_lines, write_lines
 from viewlake.streaming.folder_watcher import landed_files, start_folder_watcher
 from viewlake.streaming.loader import Loader
 
@@ -68,10 +68,12 @@ def test_line_order_survives_pieces_and_file_splits(spark, tmp_path):
     assert tuples(broker.read(), "src_offset", "file_path", "msg_value") == expected
 
 
-def test_lines_cannot_be_written_outside_the_root(spark, tmp_path):
-    with pytest.raises(PythonException, match="below the root"):
-        write_lines(frame(spark, LINES_SCHEMA, [("../escaped", 1, "1")]), str(tmp_path / "in"))
-    assert not (tmp_path / "escaped").exists()
+def test_any_archived_path_stays_below_the_root_and_reads_back_unchanged(spark, tmp_path):
+    folders = ["..", "/absolute", "_hidden/.too", "02:00", "a b+c%20", "~~x", "[ü]*", "day=1"]
+    lines = [(f"{folder}/{SEARCH.file_name}", number, "1") for folder in folders for number in (0, 2**62)]
+    write_lines(frame(spark, LINES_SCHEMA, lines), str(tmp_path / "in"))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["in"]
+    assert tuples(read_lines(spark, str(tmp_path / "in")), "file_path") == sorted(line[:1] for line in lines)
 
 
 def test_the_rate_limit_holds(spark, tmp_path, broker):

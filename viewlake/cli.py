@@ -15,15 +15,18 @@ from viewlake.functions.times import Period
 from viewlake.plans.dashboard.filters import PRESETS
 from viewlake.plans.dashboard.refresh import refresh_dashboard
 from viewlake.plans.gold.end_to_end import run_end_to_end
-from viewlake.plans.gold.publish import publish_kpis
+from viewlake.plans.gold.publish import expose_gold, publish_kpis
 from viewlake.plans.gold.slot_funnel import refresh_slot_funnel
 from viewlake.plans.gold.star import build_star
 from viewlake.plans.ingest.publish import KEY_FIELDS, NO_KEY, publish_folders
 from viewlake.plans.silver import maintenance, merge, retention
 from viewlake.plans.silver.backfill import backfill_report, create_silver
+from viewlake.plans.silver.tables import import_history, open_silver
+from viewlake.plans.silver.views import expose_silver
 from viewlake.session import build_session
 from viewlake.sources.broker import Broker, FolderBroker, KafkaBroker
 from viewlake.sources.bronze import Bronze
+from viewlake.sources.dataset import RETENTION_TABLE, Dataset
 from viewlake.sources.store import Store
 from viewlake.streaming import folder_watcher, loader
 
@@ -50,6 +53,13 @@ def watch(spark: SparkSession, args: Arguments) -> None:
     folder_watcher.start_folder_watcher(args.root, Bronze(spark, args.bronze), _interval(args)).awaitTermination()
 
 
+def import_typed(spark: SparkSession, args: Arguments) -> None:
+    """Replace silver's typed tables and retention policy by those in a folder of Parquet tables."""
+    tables, silver = Dataset(spark, args.tables), Store(spark, args.silver)
+    import_history(tables, silver)
+    retention.set_policy(silver, tables[RETENTION_TABLE])
+
+
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Create silver and fill it from all of bronze."""
     return backfill_report(Bronze(spark, args.bronze), create_silver(spark, args.bronze, args.silver))
@@ -114,6 +124,20 @@ def end_to_end(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_end_to_end(spark, args.root, args.output).orderBy("day_date", "play_source")
 
 
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a SQL query over the tables and views of silver, gold or both."""
+    if args.silver:
+        expose_silver(open_silver(spark, args.silver), args.at)
+    if args.gold:
+        expose_gold(Store(spark, args.gold).snapshot())
+    return spark.sql(args.statement)
+
+
+def unused_folders(spark: SparkSession, args: Arguments) -> str:
+    """List the data folders that the latest version of a store no longer reads."""
+    return "\n".join(Store(spark, args.store).unused_folders())
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -139,6 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     lander.add_argument("--empty-first", action="store_true", help="start over with empty tables")
     add("watch", watch, "root", "bronze", every=folder_watcher.POLL_INTERVAL)
 
+    add("import", import_typed, "tables", "silver")
     add("backfill", backfill, "bronze", "silver")
     add("merge", merge_stream, "bronze", "silver", every=merge.MERGE_INTERVAL)
     add("refresh-attribution", refresh_attribution, "silver", timed=True)
@@ -155,6 +180,11 @@ def build_parser() -> argparse.ArgumentParser:
     board.add_argument("--dates", type=date.fromisoformat, nargs=2, metavar=("START", "END"))
     board.add_argument("--countries", nargs="*", default=[])
     add("end-to-end", end_to_end, "root", "output")
+
+    asker = add("sql", query, "statement", timed=True)
+    asker.add_argument("--silver")
+    asker.add_argument("--gold")
+    add("unused-folders", unused_folders, "store")
     return parser
 
 

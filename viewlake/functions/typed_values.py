@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import FLAG, JSON, NUMBER, TIME
@@ -50,6 +50,12 @@ def with_typed_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return split_fields(rows, fields).withColumns(typed)
 
 
+def register_time_function(spark: SparkSession) -> None:
+    """Offer the tolerant reading of times to SQL as ``tolerant_timestamp(text)``."""
+    signature = "tolerant_timestamp(text string) returns timestamp"
+    spark.sql(f"create or replace temporary function {signature} return {_time('text')}")
+
+
 def _text(name: str) -> str:
     if name.endswith("_id") or name == "variant":
         return f"trim({name})"

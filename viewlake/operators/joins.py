@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 # The most 64-bit hashes that are sent to every executor; larger sets are shuffled.
 BROADCAST_HASH_LIMIT = 20_000_000
-QUIET_KEY_EVENTS = 16
+# Up to this many events per key, comparing a row with each of them is cheaper than sorting.
+QUIET_KEY_EVENTS = 64
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 

@@ -7,10 +7,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.events import ENGAGEMENT, KINDS, SEARCH, SESSION, TILE
 from viewlake.functions.measures import percent
 from viewlake.functions.times import as_utc, instant, minutes_crossed, utc_date, utc_hour
+from viewlake.functions.typed_values import register_time_function
 from viewlake.operators.frames import stack
 from viewlake.operators.numbering import number_rows
+from viewlake.plans.silver.attribution import attributed_engagement
+from viewlake.plans.silver.retention import policy_status
+from viewlake.sources.dataset import RETENTION_TABLE, Tables
 
 LATE_AFTER_MINUTES = 30
 LATE_REPORT_SPAN = timedelta(days=7)
@@ -62,5 +67,21 @@ def late_arrivals(engagements: DataFrame, searches: DataFrame, run_time: datetim
     )
 
 
+def expose_silver(silver: Tables, run_time: datetime) -> None:
+    """Offer the typed tables, the retention policy, these views and ``tolerant_timestamp`` to SQL, by their names."""
+    tables = {name: silver[name] for name in (*(kind.table for kind in KINDS), RETENTION_TABLE)}
+    engagements = tables[ENGAGEMENT.table] = attributed_engagement(silver)
+    views = {
+        "session_friction_inputs": session_friction_inputs(tables[SESSION.table]),
+        "exposure_sequence": exposure_sequence(tables[TILE.table]),
+        "hourly_engagement": hourly_engagement(engagements),
+        "late_arrivals": late_arrivals(engagements, tables[SEARCH.table], run_time),
+        "retention_status": policy_status(tables[RETENTION_TABLE], run_time),
+    }
+    for name, rows in (tables | views).items():
+        rows.createOrReplaceTempView(name)
+    register_time_function(engagements.sparkSession)
+
+
 def _date_and_hour() -> tuple[Column, Column]:
     return utc_date("occurred_at").alias("occurred_date"), utc_hour("occurred_at").alias("occurred_hour")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 from typing import Protocol
@@ -144,8 +145,6 @@ def _in_lanes(messages: DataFrame, max_per_second: float | None) -> DataFrame:
     lane_rate = max_per_second / lanes
 
     def pace(batches):
-        import time
-
         started, sent, step = time.monotonic(), 0, max(1, int(lane_rate / 10))
         for batch in batches:
             for first in range(0, batch.num_rows, step):

@@ -1,15 +1,22 @@
 """Trees of NDJSON event files, such as ``<root>/2025-06-23/02/bronze_search_event.ndjson``.
 
 A file's name decides its topic, at any depth. Other files are never opened, and neither is
-anything whose name starts with ``_`` or ``.``, which is how writers hide unfinished files. A very
-long file may go on in ``<name>~000001``, ``<name>~000002`` and so on, and still reads as one.
+anything whose name starts with ``_`` or ``.``, which is how writers hide unfinished files.
+
+Two conventions let `write_lines` store any archive so that it reads back unchanged. A very long file
+goes on in ``<name>~000001``, ``<name>~000002`` and so on. A name that would be hidden, would lead out
+of the root or is not portable is percent-encoded behind ``~~``.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
+import re
+import uuid
+from urllib.parse import quote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import KINDS
@@ -23,7 +30,7 @@ LINES_PER_PIECE = 50_000
 _TOPIC_OF_FILE = {kind.file_name: kind.topic for kind in KINDS}
 _READ_OPTIONS = {
     "recursiveFileLookup": "true",
-    "pathGlobFilter": "{" + ",".join(_TOPIC_OF_FILE) + "}{,~" + "[0-9]" * 6 + "}",
+    "pathGlobFilter": "{" + ",".join(_TOPIC_OF_FILE) + "}{,~" + "[0-9]" * 6 + "*}",
     "lineSep": "\n",
 }
 
@@ -47,18 +54,25 @@ def watch_lines(spark: SparkSession, root: str, files_per_batch: int | None = No
 
 
 def _describe(text: DataFrame, root: str) -> DataFrame:
-    depth = urlsplit(Location(text.sparkSession, root).uri).path.rstrip("/").count("/")
-    below_root = F.regexp_replace("_metadata.file_path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/|~\d{{6}}$", "")
-    file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
     lines = text.select(
-        file_path.alias("file_path"),
-        translate(F.substring_index("_metadata.file_name", "~", 1), _TOPIC_OF_FILE).alias("src_topic"),
-        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
+        _path_below(Location(text.sparkSession, root)).alias("file_path"),
+        translate(F.substring_index(name, "~", 1), _TOPIC_OF_FILE).alias("src_topic"),
+        F.struct(F.length(name), name, "_metadata.file_block_start").alias("block"),
         strip_white_space(F.col("value")).alias("text"),
     )
     return with_column_once(lines, "defect", defect(F.col("text")))
 
 
+def _path_below(root: Location) -> Column:
+    """The path that a row's file stands for, from the URI that Spark gives it."""
+    depth = urlsplit(root.uri).path.rstrip("/").count("/")
+    root_or_piece = rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/|~\d+$"
+    path = f"url_decode(replace(regexp_replace(_metadata.file_path, r'{root_or_piece}', ''), '+', '%2B'))"
+    unescaped = f"transform(split({path}, '/'), name -> if(startswith(name, '~~'), url_decode(substr(name, 3)), name))"
+    return F.expr(f"if(contains(_metadata.file_path, '/~~'), array_join({unescaped}, '/'), {path})")
+
+
 def write_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
     """Write a table of ``file_path``, ``line_no`` and ``line`` as files under ``root``; return the lines written.
 
@@ -70,16 +84,13 @@ def write_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PI
     folder.make_folder()
     root_uri = folder.uri.replace("s3a://", "s3://", 1)
 
+    # Nested, so that it is sent to the executors whole and they need not have this package.
     def write_piece(key, piece):
-        import uuid
-
-        import pyarrow as pa
-        from pyarrow import fs
+        def portable(name):
+            return name if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name) else f"~~{quote(name, safe='')}"
 
         file_path, number = (part.as_py() for part in key)
-        *folders, name = file_path.split("/")
-        if name in ("", ".", "..") or any(not part or part[0] in "._" for part in folders):
-            raise ValueError(f"{file_path!r} is not a visible path below the root folder.")
+        *folders, name = map(portable, file_path.split("/"))
         system, base = fs.FileSystem.from_uri(root_uri)
         parent = "/".join([base, *folders])
         target = f"{parent}/{name}~{number:06d}" if number else f"{parent}/{name}"
