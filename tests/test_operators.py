@@ -115,11 +115,10 @@ def test_number_rows_equals_a_plain_window(spark, keys, hot_rows):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_latest_keeps_the_whole_winner_and_carries_chosen_columns(spark):
-    rows = [("a", 1, "old", "note"), ("a", 2, None, None), (None, 1, "x", None)]
-    versions = frame(spark, "key string, version int, value string, note string", rows)
-    winners = latest(versions, ["key"], ["version"], carry=["note"])
-    assert tuples(winners) == [("a", 2, None, "note"), (None, 1, "x", None)]
+def test_latest_keeps_the_whole_winner_with_its_nulls(spark):
+    rows = [("a", 1, 9, "old"), ("a", 2, 0, "tied"), ("a", 2, 1, None), ("a", 2, 1, None), (None, 1, 0, "x")]
+    versions = frame(spark, "key string, load int, offset int, value string", rows)
+    assert tuples(latest(versions, ["key"], ["load", "offset"])) == [("a", 2, 1, None), (None, 1, 0, "x")]
 
 
 def weighted_values(seed: int, count: int, heaviest: int) -> tuple[list[tuple], dict]:

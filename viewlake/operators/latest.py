@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], carry: Sequence[str] = ()
-) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row with the greatest ``order``.
 
-    ``carry`` columns take their greatest value over all versions instead. As an aggregate rather
-    than a window, this shrinks any number of copies to one per input task before the shuffle.
+    As an aggregate rather than a window, this shrinks any number of copies to one per input task
+    before the shuffle.
     """
-    contested = [column for column in rows.columns if column not in (*keys, *carry)]
-    winner = F.max_by(F.expr(f"struct({', '.join(contested)})"), F.struct(*order))
-    winners = rows.groupBy(*keys).agg(winner.alias("_winner"), *(F.max(name).alias(name) for name in carry))
-    return winners.selectExpr(*(f"_winner.{name}" if name in contested else name for name in rows.columns))
+    others = ", ".join(column for column in rows.columns if column not in keys)
+    winners = rows.groupBy(*keys).agg(F.max_by(F.expr(f"struct({others})"), F.struct(*order)).alias("_winner"))
+    return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in rows.columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def backfill(change: Transaction, bronze: Bronze, kinds: Sequence[EventKind] = K
         quarantine(change, unusable_rows(bronze.read(), kinds, drop_late=False))
 
     first_steps = [set_aside, *(partial(load, kind) for kind in kinds if kind is not ENGAGEMENT)]
-    run_concurrently(change.spark, lambda step: step(), first_steps)
+    run_concurrently(change.spark, call, first_steps)
     if ENGAGEMENT in kinds:
         load(ENGAGEMENT)
 

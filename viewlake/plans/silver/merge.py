@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime, timedelta, timezone
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -61,20 +63,31 @@ def merge_batch(
     """
     declare_tables(change, kinds)
     counts: dict[str, dict[str, int]] = {kind.topic: {} for kind in kinds}
+    arrivals: dict[EventKind, DataFrame] = {}
+
+    with ExitStack() as caches:
+
+        def make_room(kind: EventKind) -> None:
+            events = caches.enter_context(cached(current_events(bronze_rows, kind, drop_late=True)))
+            news = caches.enter_context(cached(with_stored_version(change, kind, events).where("is_newer")))
+            arrived, updated = news.count(), change.remove(kind.table, news)
+            counts[kind.topic].update(updated_rows=updated, inserted_rows=arrived - updated)
+            if arrived:
+                arrivals[kind] = news
+
+        def set_aside() -> None:
+            with cached(unusable_rows(bronze_rows, kinds, drop_late=True)) as unusable:
+                quarantine(change, unusable)
+                for topic, copies in unusable.groupBy("src_topic").sum("copies").collect():
+                    counts[topic].update(dropped_rows=copies)
+
+        run_concurrently(change.spark, call, [set_aside, *(partial(make_room, kind) for kind in kinds)])
+        engagements = arrivals.pop(ENGAGEMENT, None)
+        run_concurrently(change.spark, lambda kind: change.append(kind.table, arrivals[kind]), arrivals)
+        if engagements is not None:
+            evidence = evidence_before(engagements, gather_evidence(change))
+            change.append(ENGAGEMENT.table, attribute(engagements, evidence, only_where=lacks_source()))
 
-    def merge_table(kind: EventKind) -> None:
-        counts[kind.topic].update(_merge_events(change, kind, current_events(bronze_rows, kind, drop_late=True)))
-
-    def set_aside() -> None:
-        with cached(unusable_rows(bronze_rows, kinds, drop_late=True)) as unusable:
-            quarantine(change, unusable)
-            for topic, copies in unusable.groupBy("src_topic").sum("copies").collect():
-                counts[topic].update(dropped_rows=copies)
-
-    first_steps = [set_aside, *(partial(merge_table, kind) for kind in kinds if kind is not ENGAGEMENT)]
-    run_concurrently(change.spark, lambda step: step(), first_steps)
-    if ENGAGEMENT in kinds:
-        merge_table(ENGAGEMENT)
     by_table = {kind.label: counts[kind.topic] for kind in kinds}
     record_run(change, MERGE, run_time or datetime.now(timezone.utc), by_table)
 
@@ -98,15 +111,3 @@ def refresh_attribution(silver: Store, run_time: datetime, evidence: EvidenceRow
 def _job(bronze: Bronze) -> str:
     """Emptied bronze tables are a new stream, with a position of their own."""
     return f"merge-{bronze.generation}"
-
-
-def _merge_events(change: Transaction, kind: EventKind, events: DataFrame) -> dict[str, int]:
-    """Upsert the events that are new or later than their stored version, keeping a known play source."""
-    with cached(events), cached(with_stored_version(change, kind, events).where("is_outdated")) as arrivals:
-        arrived, updated = arrivals.count(), change.remove(kind.table, arrivals)
-        if arrived and kind is ENGAGEMENT:
-            evidence = evidence_before(arrivals, gather_evidence(change))
-            change.append(kind.table, attribute(arrivals, evidence, only_where=lacks_source()))
-        elif arrived:
-            change.append(kind.table, arrivals)
-    return {"updated_rows": updated, "inserted_rows": arrived - updated}

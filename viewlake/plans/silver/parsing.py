@@ -34,15 +34,15 @@ def current_events(bronze_rows: DataFrame, kind: EventKind, *, drop_late: bool)
 def with_stored_version(change: Transaction, kind: EventKind, events: DataFrame) -> DataFrame:
     """Add to cached `current_events` what is known of the row that each would replace, if there is one.
 
-    That is its address, whether it was ``imported``, its ``play_source``, and whether it ``is_outdated``
-    by the event. Imported rows have no load position, so any event outdates them.
+    That is its address, whether it was ``imported``, its ``play_source``, and whether the event
+    ``is_newer``. Imported rows have no load position, so any event is newer than they are.
     """
     carried = ["imported", *(["play_source"] if kind is ENGAGEMENT else [])]
     order = F.struct(*LOAD_ORDER)
     stored_order = F.when(F.col("src_offset").isNotNull(), order).alias("stored_order")
-    stored = change.locate(kind.table, events).select("event_id", *ADDRESS, *carried, stored_order)
-    is_outdated = F.col("stored_order").isNull() | (F.col("stored_order") < order)
-    matched = events.join(stored, "event_id", "left").withColumn("is_outdated", is_outdated)
+    stored = change.candidates(kind.table, events).select("event_id", *ADDRESS, *carried, stored_order)
+    is_newer = F.col("stored_order").isNull() | (F.col("stored_order") < order)
+    matched = events.join(stored, "event_id", "left").withColumn("is_newer", is_newer)
     return matched.fillna({"imported": False}).drop("stored_order")
 
 

@@ -174,10 +174,15 @@ class Transaction(Snapshot):
         return count
 
     def locate(self, name: str, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, which should be cached, with their `ADDRESS`.
+        """The stored rows that share a key with ``rows``, which should be cached, with their `ADDRESS`."""
+        key = self._tables[name].key
+        return lookup(self.candidates(name, rows), rows.select(*key), key, "left_semi", match_nulls=True)
 
-        The table is scanned but not shuffled if there are few enough keys to broadcast their hashes. If
-        the time is part of the key, only the time span of ``rows`` is scanned.
+    def candidates(self, name: str, rows: DataFrame) -> DataFrame:
+        """At least the rows of `locate`, narrowed down as far as possible without shuffling the table.
+
+        The hashes of the keys are broadcast if there are few enough. If the time is part of the key,
+        only the time span of ``rows`` is scanned.
         """
         table, stored = self._tables[name], self._scan(name)
         if not table.folders:
@@ -190,7 +195,7 @@ class Transaction(Snapshot):
         if count <= BROADCAST_HASH_LIMIT:
             hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
             stored = stored.join(hashes, key_hash == F.col("_wanted"), "left_semi")
-        return lookup(stored, keys, table.key, "left_semi", match_nulls=True)
+        return stored
 
     def remove(self, name: str, located: DataFrame) -> int:
         """Remove the rows at the non-null addresses in ``located``, which should be cached; return their number."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.functions.times import HOUR, hour_start
 from viewlake.sources.store import Store, Transaction
 from viewlake.streaming.lateness import on_time_with_watermark
-from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
+from viewlake.streaming.runner import LIVE_INTERVAL, StreamState, start_into_store
 
 HOURLY_COUNTS = "hourly_engagement"
 
@@ -20,7 +20,10 @@ _TALLIES = ["event_count", "unique_users", "unique_sessions"]
 
 
 def start_hourly_engagement(
-    engagements: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL
+    engagements: DataFrame,
+    store: Store,
+    interval: timedelta | None = LIVE_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep `HOURLY_COUNTS` current, open hours included, from a stream of engagement in load order.
 
@@ -42,4 +45,4 @@ def start_hourly_engagement(
 
     with store.transaction() as setup:
         setup.declare(HOURLY_COUNTS, counts.schema, key=_KEY, time_column="hour_start")
-    return start_into_store(counts, store, HOURLY_COUNTS, record, interval, stateful=True, output_mode="update")
+    return start_into_store(counts, store, HOURLY_COUNTS, record, interval, StreamState("update", state_partitions))

@@ -34,7 +34,8 @@ def _scratch_store(spark: SparkSession) -> Store:
 def stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly events, users and sessions per action."""
     replay, store = _replay(spark, data_dir, ENGAGEMENT), _scratch_store(spark)
-    replay.run(lambda streams: start_hourly_engagement(streams[ENGAGEMENT.table], store, None))
+    cores = spark.sparkContext.defaultParallelism
+    replay.run(lambda streams: start_hourly_engagement(streams[ENGAGEMENT.table], store, None, state_partitions=cores))
     return store.read(HOURLY_COUNTS)
 
 

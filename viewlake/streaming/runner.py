@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -30,52 +31,65 @@ _STREAM_SETTINGS = {
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamState:
+    """How a stream that aggregates or deduplicates keeps its state.
+
+    The number of ``partitions`` is fixed by the first start; by default it is the session's for shuffles.
+    """
+
+    output_mode: str
+    partitions: int | None = None
+
+
 def start_stream(
     rows: DataFrame,
     checkpoint: Location,
     handle: Callable[[DataFrame, str], None],
     interval: timedelta | None,
-    output_mode: str = "append",
+    state: StreamState | None = None,
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_name)`` for each batch. A batch that is replayed keeps its name."""
+    spark = rows.sparkSession
 
     def handle_named(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number:010d}")
 
-    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
-    spark = rows.sparkSession
     # By default the files of a batch are looked up with one task each.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with _STARTING, settings(spark, _STREAM_SETTINGS | listing):
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_named).trigger(**trigger)
-        return writer.start(checkpointLocation=str(checkpoint))
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    borrowed = {**_STREAM_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    if state and state.partitions:
+        borrowed["spark.sql.shuffle.partitions"] = str(state.partitions)
+
+    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
+    writer = rows.writeStream.outputMode(state.output_mode if state else "append").trigger(**trigger)
+    with _STARTING, settings(spark, borrowed):
+        return writer.foreachBatch(handle_named).start(checkpointLocation=str(checkpoint))
 
 
 def start_into_store(
     rows: DataFrame,
     store: Store,
     job: str,
-    apply: Callable[[Transaction, DataFrame], object],
+    apply: Callable[[Transaction, DataFrame], None],
     interval: timedelta | None,
-    *,
-    stateful: bool = False,
-    output_mode: str = "append",
+    state: StreamState | None = None,
 ) -> StreamingQuery:
-    """Apply each batch to a store in one transaction.
+    """Apply each batch to a store in one transaction, and merge the small files that this leaves.
 
     The batch's name is published together with its changes, so a batch that Spark replays after a
-    failure is recognised and skipped. ``stateful`` says that ``rows`` aggregates, deduplicates or joins.
+    failure is recognised and skipped.
     """
 
     def apply_once(batch: DataFrame, batch_name: str) -> None:
-        with _written_once(batch, store) if stateful else cached(batch) as held, store.transaction() as change:
+        with _written_once(batch, store) if state else cached(batch) as held, store.transaction() as change:
             if change.marks.get(job) != batch_name and held.count():
                 change.marks[job] = batch_name
                 apply(change, held)
                 change.compact()
 
-    return start_stream(rows, checkpoint_of(store, job), apply_once, interval, output_mode)
+    return start_stream(rows, checkpoint_of(store, job), apply_once, interval, state)
 
 
 def checkpoint_of(store: Store, job: str) -> Location:
