@@ -118,6 +118,20 @@ def test_the_loader_keeps_its_batch_size_and_its_position(spark, broker, bronze)
     assert offsets(bronze) == list(range(26))
 
 
+@pytest.mark.parametrize("filled_by", ["publishing", "restoring"])
+def test_small_batches_land_a_topic_in_offset_order(spark, tmp_path, broker, bronze, filled_by):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        if filled_by == "publishing":
+            files = {f"{hour:02d}/{SEARCH.file_name}": ["{}"] * 3 for hour in range(10)}
+            publish_folders(spark, write_files(tmp_path / "in", files), broker)
+        else:
+            broker.restore(messages(spark, reversed(range(30))))
+    Loader(broker, bronze, batch_rows=10).drain()
+    load_times = [loaded for _, loaded in tuples(bronze.read(), "src_offset", "ingested_at")]
+    assert (len(load_times), load_times) == (30, sorted(load_times))
+    assert len(set(load_times)) >= 3
+
+
 def test_stopping_the_loader_flushes_waiting_messages(spark, broker, bronze):
     loader = Loader(broker, bronze)
     query = loader.start(interval=timedelta(days=1))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,18 +81,32 @@ class FolderBroker:
             F.col("msg_value").cast("binary"),
             F.current_timestamp().alias("published_at"),
             "file_path",
-            F.col("src_topic").alias("topic"),
         )
-        self._append(records, partition_by=["topic"])
+        # Large segments are made smaller where that is what it takes to keep all cores writing.
+        per_core = messages.count() // self.spark.sparkContext.defaultParallelism
+        size = min(self.segment_rows, max(SEGMENT_ROWS, per_core // 2))
+        number = F.expr(f"lpad(string(src_offset div {size}), 12, '0')")
+        folders = {"topic": F.col("src_topic"), "segment": number}
+        segments = records.withColumns(folders).repartition(*folders)
+        self._append(segments.sortWithinPartitions(*folders, "src_offset"), partition_by=list(folders))
 
     def restore(self, log: DataFrame) -> None:
         """Add an exported message log with its positions unchanged."""
-        self._append(log, partition_by=[])
+        order = ["src_offset", "src_topic", "src_partition"]
+        self._append(log.repartitionByRange(*order).sortWithinPartitions(*order), partition_by=[])
 
     def _append(self, records: DataFrame, partition_by: list[str]) -> None:
-        """All of the records become visible at once, or none."""
+        """Make all of the records visible at once. Their files must come out in offset order.
+
+        A stream takes files by modification time, so these are stamped in that order. Otherwise an event
+        could land after its own correction, and win.
+        """
         with self.folder.draft() as draft:
             records.write.option("maxRecordsPerFile", self.segment_rows).parquet(str(draft), partitionBy=partition_by)
+            stamp = 0
+            for segment in _in_written_order(draft):
+                stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+                segment.set_modified(stamp)
             draft.move_to(self.folder / uuid.uuid4().hex)
 
 
@@ -131,6 +146,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return fields.toDF(*POSITION, "msg_key", "msg_value", "published_at")
 
 
+def _in_written_order(folder: Location) -> Iterator[Location]:
+    """The files of one write by partition folder, task number and file counter."""
+    for partition in folder.children("*=*"):
+        yield from _in_written_order(partition)
+
+    def task_and_counter(file: Location) -> tuple[int, ...]:
+        return tuple(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file.name).groups()))
+
+    yield from sorted(folder.children("part-*"), key=task_and_counter)
+
+
 def _in_lanes(messages: DataFrame, max_per_second: float | None) -> DataFrame:
     """Deal messages to parallel senders that share the rate limit.
 

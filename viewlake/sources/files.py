@@ -47,6 +47,9 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def set_modified(self, epoch_milliseconds: int) -> None:
+        self._system.setTimes(self._path, epoch_milliseconds, -1)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

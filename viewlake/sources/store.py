@@ -111,6 +111,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def _scan(self, name: str, folders: Collection[str] | None = None, files: Collection[str] = ()) -> DataFrame:
         """The live rows of a table, or of some of its folders or files, with their `ADDRESS`."""
+        if name not in self:
+            raise KeyError(f"Version {self.version} of {self._root} has no table {name}.")
         table = self._tables[name]
         paths = [str(self._root / name / folder) for folder in table.folders if folders is None or folder in folders]
         if not paths:
