@@ -9,13 +9,14 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.builders import NOON, at, events, history, mapping, tuples
+from tests.builders import NOON, at, events, frame, history, mapping, tuples
 from tests.comparison import duckdb_over
 from viewlake.events import KINDS, SEARCH, SESSION
 from viewlake.functions.sql import IS_PLAY, tile_browse_pairs
 from viewlake.functions.times import Period
 from viewlake.plans.insights import estimates, queries
 from viewlake.plans.insights.friction_effects import fit_weights
+from viewlake.plans.insights.multi_touch import removal_effects
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -100,6 +101,16 @@ def test_removal_effects_equal_solving_the_chain_once_per_channel(spark, folder)
     ]
 
 
+def test_a_chain_too_large_for_memory_gives_the_same_effects(spark):
+    moves = [(None, "a", 60), (None, "b", 40), (None, "dead end", 9), ("a", "a", 2), ("a", "b", 5), ("b", "a", 3)]
+    ends = [("a", True, 30), ("a", False, 28), ("b", True, 12), ("b", False, 30), ("dead end", False, 9)]
+    rows = [(origin, target, False, count) for origin, target, count in moves]
+    rows += [(origin, None, converts, count) for origin, converts, count in ends]
+    steps = frame(spark, "origin string, target string, converts boolean, steps bigint", rows)
+    assert tuples(removal_effects(steps, 0)) == [pytest.approx(row) for row in tuples(removal_effects(steps))]
+    assert set(tuples(removal_effects(steps.where("not converts")), "removal_effect", "credit_share")) == {(None, None)}
+
+
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
 def test_friction_weights_equal_least_squares(spark, request, dataset):
     folder, terms = request.getfixturevalue(dataset), ["join_time_ms", "rebuffer_sec", "rebuffer_count"]

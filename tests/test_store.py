@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, mapping, tuples
-from viewlake.session import scratch_folder, settings
+from viewlake.session import scratch_folder, settings, temporary_folder
+from viewlake.sources.files import Location
 from viewlake.sources.store import ConcurrentUpdateError
 
 SCHEMA = "id string, occurred_at timestamp, value int"
@@ -145,6 +146,13 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder != scratch_folder(spark, "test")
 
 
+def test_a_temporary_folder_is_removed_after_its_block(spark):
+    with temporary_folder(spark, "test") as folder:
+        spark.range(3).write.parquet(folder)
+        assert spark.read.parquet(folder).count() == 3
+    assert not Location(spark, folder).exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

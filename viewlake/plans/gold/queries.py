@@ -120,4 +120,5 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folders_to_gold_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the event files through every layer and return the daily play-source mix."""
-    return run_end_to_end(spark, event_folders(spark, data_dir), scratch_folder(spark, "layers"))
+    with event_folders(spark, data_dir) as root:
+        return run_end_to_end(spark, root, scratch_folder(spark, "layers"))

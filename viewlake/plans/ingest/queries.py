@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.plans.ingest import audits, landing
 from viewlake.plans.ingest.publish import publish_folders
-from viewlake.session import scratch_folder
+from viewlake.session import scratch_folder, temporary_folder
 from viewlake.sources.broker import BULK_SEGMENT_ROWS, POSITION, FolderBroker
 from viewlake.sources.bronze import Bronze, bronze_table
 from viewlake.sources.dataset import Dataset
@@ -17,17 +20,19 @@ from viewlake.streaming.folder_watcher import landed_files, start_folder_watcher
 from viewlake.streaming.loader import BATCH_ROWS, Loader
 
 
-def event_folders(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the archived ``event_file_lines`` into a folder tree and return its root."""
-    root = scratch_folder(spark, "event-folders")
-    write_lines(Dataset(spark, data_dir)["event_file_lines"], root)
-    return root
+@contextmanager
+def event_folders(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Unpack the archived ``event_file_lines`` into a temporary folder tree, and yield its root."""
+    with temporary_folder(spark, "event-folders") as root:
+        write_lines(Dataset(spark, data_dir)["event_file_lines"], root)
+        yield root
 
 
 def publish_event_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event files, keyed by session, and return the messages that the topics then hold."""
     broker = FolderBroker(spark, scratch_folder(spark, "topics"), BULK_SEGMENT_ROWS)
-    publish_folders(spark, event_folders(spark, data_dir), broker)
+    with event_folders(spark, data_dir) as root:
+        publish_folders(spark, root, broker)
     return broker.read().selectExpr(
         "src_topic", "src_offset as send_order", "file_path", "cast(msg_key as string)", "cast(msg_value as string)"
     )
@@ -39,18 +44,20 @@ def bronze_land_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # The default batch size suits live traffic; a long backlog is caught up in larger steps.
     batch_rows = max(BATCH_ROWS, log.count() // 2)
     segment_rows = min(BULK_SEGMENT_ROWS, max(1000, batch_rows // spark.sparkContext.defaultParallelism))
-    broker = FolderBroker(spark, scratch_folder(spark, "topics"), segment_rows)
-    broker.restore(log)
 
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
-    Loader(broker, bronze, batch_rows).drain()
+    with temporary_folder(spark, "topics") as topics:
+        broker = FolderBroker(spark, topics, segment_rows)
+        broker.restore(log)
+        Loader(broker, bronze, batch_rows).drain()
     return bronze.read().select(*POSITION, bronze_table().alias("bronze_table"), "data", "ingested_at")
 
 
 def bronze_land_folders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event files straight into bronze and return the account of each file's lines."""
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
-    start_folder_watcher(event_folders(spark, data_dir), bronze, interval=None).awaitTermination()
+    with event_folders(spark, data_dir) as root:
+        start_folder_watcher(root, bronze, interval=None).awaitTermination()
     return landed_files(bronze)
 
 

@@ -7,22 +7,25 @@ A journey is one user's UTC day: their notifications, searches and page moves up
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.events import BROWSE, ENGAGEMENT, NOTIFICATION, SEARCH, is_play, or_unknown
-from viewlake.operators.frames import literal_frame, stack
+from viewlake.functions.measures import total
+from viewlake.operators.frames import empty_frame, literal_frame, stack
 from viewlake.operators.joins import lookup
 from viewlake.operators.numbering import number_rows
 from viewlake.plans.kpis.discovery import day_date
 from viewlake.session import materialize
 from viewlake.sources.dataset import Tables
 
-# Channels are pages of the app. The chain between them is solved in memory, up to this size.
-MAX_CHANNELS = 4000
+# Channels are pages of the app, so the chain is usually tiny. Up to this many transitions it is solved in memory.
+IN_MEMORY_TRANSITIONS = 5000
+# A larger chain is walked until the share of journeys still under way no longer shows in a double.
+_NEGLIGIBLE = 1e-16
 
 _JOURNEY = ["user_id", "day_date"]
-_SCHEMA = "channel string, touches bigint, removal_effect double, credit_share double"
+_EFFECT_SCHEMA = "channel string, removal_effect double"
 
 
 def journey_steps(tables: Tables) -> DataFrame:
@@ -56,34 +59,53 @@ def journey_steps(tables: Tables) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame) -> DataFrame:
+def removal_effects(steps: DataFrame, in_memory_limit: int = IN_MEMORY_TRANSITIONS) -> DataFrame:
     """Per channel of `journey_steps`, the share of conversions that would be lost without it, and its credit."""
-    steps = materialize(steps)
-    channels = [name for (name,) in steps.select("origin").dropna().distinct().orderBy("origin").take(MAX_CHANNELS + 1)]
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"There are more than {MAX_CHANNELS} channels; group the surfaces first.")
-
-    # State 0 is the start.
-    state = {None: 0} | {name: index for index, name in enumerate(channels, 1)}
-    moves = np.zeros((len(state), len(state)))
-    conversions, leaving = np.zeros(len(state)), np.zeros(len(state), "int64")
-    for origin, target, converts, count in steps.collect():
-        leaving[state[origin]] += count
-        if target is not None:
-            moves[state[origin], state[target]] = count
-        elif converts:
-            conversions[state[origin]] = count
-
-    effects = shares = [None] * len(channels)
-    if conversions.any():
-        lost = _share_of_conversions_through(moves / leaving[:, None], conversions / leaving)[1:]
-        effects, shares = lost.tolist(), (lost / lost.sum()).tolist()
-    return literal_frame(steps.sparkSession, list(zip(channels, leaving[1:].tolist(), effects, shares)), _SCHEMA)
-
-
-def _share_of_conversions_through(moves: np.ndarray, converts: np.ndarray) -> np.ndarray:
-    """Removing a state loses the journeys that reach it and then convert, so one inversion serves all states."""
-    expected_visits = np.linalg.inv(np.eye(len(moves)) - moves)
-    reaches = expected_visits[0] / np.diag(expected_visits)
+    leaving = F.sum("steps").over(Window.partitionBy("origin"))
+    chain = materialize(steps.withColumn("chance", F.col("steps") / leaving))
+    transitions, converting = chain.agg(F.count("*"), F.count_if("converts")).first()
+    if not converting:
+        effects = empty_frame(chain.sparkSession, _EFFECT_SCHEMA)
+    else:
+        effects = _by_inversion(chain) if transitions <= in_memory_limit else _by_walking(chain)
+
+    touches = chain.groupBy(F.col("origin").alias("channel")).agg(F.sum("steps").alias("touches")).dropna()
+    all_effects = effects.agg(F.sum("removal_effect")).scalar()
+    return touches.join(effects, "channel", "left").withColumn("credit_share", F.col("removal_effect") / all_effects)
+
+
+def _by_inversion(chain: DataFrame) -> DataFrame:
+    """Removing a channel loses the journeys that reach it and then convert, so one inversion serves all channels."""
+    transitions = chain.collect()
+    channels = sorted({step.origin for step in transitions} - {None})
+    state = {name: index for index, name in enumerate([None, *channels])}
+    moves, converts = np.zeros((len(state), len(state))), np.zeros(len(state))
+    for step in transitions:
+        if step.target is not None:
+            moves[state[step.origin], state[step.target]] = step.chance
+        elif step.converts:
+            converts[state[step.origin]] = step.chance
+
+    expected_visits = np.linalg.inv(np.eye(len(state)) - moves)
+    reached_from_start = expected_visits[0] / np.diag(expected_visits)
     converts_from = expected_visits @ converts
-    return reaches * converts_from / converts_from[0]
+    effects = reached_from_start * converts_from / converts_from[0]
+    return literal_frame(chain.sparkSession, list(zip(channels, effects[1:].tolist())), _EFFECT_SCHEMA)
+
+
+def _by_walking(chain: DataFrame) -> DataFrame:
+    """Send journeys through the chain step by step: once per removed ``channel``, and once, as null, with none."""
+    scenarios = chain.select(F.col("origin").alias("channel")).distinct()
+    journeys = scenarios.selectExpr("channel", "string(null) as origin", "false as converts", "1D as share")
+    while not journeys.where(~F.col("converts") & (F.col("share") > _NEGLIGIBLE)).isEmpty():
+        moved = (
+            lookup(journeys.where("not converts").drop("converts"), chain, ["origin"], "inner", match_nulls=True)
+            .where("converts or target is not null and not target <=> channel")
+            .selectExpr("channel", "target as origin", "converts", "share * chance as share")
+        )
+        merged = moved.unionByName(journeys.where("converts")).groupBy("channel", "origin", "converts")
+        journeys = materialize(merged.agg(F.sum("share").alias("share")))
+
+    converted = stack([journeys.where("converts"), scenarios]).groupBy("channel").agg(total("share").alias("share"))
+    unharmed = converted.where("channel is null").first().share
+    return converted.dropna().select("channel", (1 - F.col("share") / unharmed).alias("removal_effect"))

@@ -37,6 +37,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -74,6 +75,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(folder)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_folder` whose contents last only for the length of a block."""
+    with Location(spark, scratch_folder(spark, label)).draft() as draft:
+        yield str(draft / label)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
     _shared_folder(rows.sparkSession)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.times import EPOCH
 from viewlake.operators.frames import stack
-from viewlake.session import prepare, run_concurrently, scratch_folder
+from viewlake.session import prepare, run_concurrently, temporary_folder
 from viewlake.sources.files import Location
 
 MIN_SLICES = 2
@@ -22,13 +23,15 @@ class Replay:
     """Cuts tables into slices of their ``clock`` column and releases them to a folder in that order.
 
     Rows are passed on unchanged. All tables share the slice bounds, so their streams stay in step.
+    A replay runs once; its slices are removed at the end.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], clock: str, slices: int | None = None):
         prepare(spark)
         self._spark = spark
         self._tables = tables
-        self._folder = Location(spark, scratch_folder(spark, "replay"))
+        self._cleanup = ExitStack()
+        self._folder = Location(spark, self._cleanup.enter_context(temporary_folder(spark, "replay")))
 
         at = F.unix_micros(clock)
         times = stack(rows.select(clock) for rows in tables.values())
@@ -57,12 +60,13 @@ class Replay:
 
     def __iter__(self) -> Iterator[datetime]:
         """Release the next slice of every table, and yield the time that the replay has reached."""
-        for number in range(self._slices):
-            for name in self._tables:
-                held = self._held(name) / f"slice={number}"
-                if held.exists():
-                    held.move_to(self._folder / "released" / name / f"{number:06d}")
-            yield EPOCH + timedelta(microseconds=self._first + (number + 1) * self._length)
+        with self._cleanup:
+            for number in range(self._slices):
+                for name in self._tables:
+                    held = self._held(name) / f"slice={number}"
+                    if held.exists():
+                        held.move_to(self._folder / "released" / name / f"{number:06d}")
+                yield EPOCH + timedelta(microseconds=self._first + (number + 1) * self._length)
 
     def run(self, start: Callable[[Mapping[str, DataFrame]], StreamingQuery]) -> None:
         """After each slice, ``start`` the job on the tables' streams and let it work off what has arrived."""
