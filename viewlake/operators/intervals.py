@@ -49,7 +49,8 @@ def flag_events_in_reach(
 
     Events shrink to one summary per key and bucket before the join, so rows never multiply.
     ``as_of`` names a coarse clock in both frames, such as the number of the load run; an event
-    then counts only for rows whose clock is at least its own.
+    then counts only for rows whose clock is at least its own. A summary then has one entry per
+    tick of that clock, however many events there are.
     """
     cell, width = [*keys, "_bucket"], reach.width
     clock = [f"{as_of} as _tick"] if as_of else []

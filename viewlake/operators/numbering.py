@@ -55,6 +55,7 @@ def number_rows(
 
 
 def _hot_buckets(rows: DataFrame, bucket: Column, hot_rows: int) -> list[int]:
+    """The buckets that are large both outright and for this data. At most `SIZE_BUCKETS` counts are fetched."""
     large = dict(rows.groupBy(bucket).count().where(F.col("count") > hot_rows).collect())
     average = sum(large.values()) / SIZE_BUCKETS
     return [number for number, size in large.items() if size > HOT_FACTOR * average]

@@ -46,7 +46,10 @@ def refresh_slot_funnel(silver: Store, gold: Store) -> None:
 
 
 def affected_days(earlier: Snapshot, current: Snapshot) -> set[date | None]:
-    """The days that changed events left or entered; a browse event near midnight affects both sides of it."""
+    """The days that changed events left or entered, a set no larger than the calendar.
+
+    A browse event near midnight affects both sides of it. ``None`` stands for the tiles without a time.
+    """
     at, reach = F.unix_micros("occurred_at"), micros(SURFACE_REACH.before)
     reached = F.array(*(utc_date(F.timestamp_micros(edge)) for edge in (at - reach, at + reach)))
     of_browses = current.changes_since(earlier, BROWSE.table).select(F.explode(reached)).dropna()
