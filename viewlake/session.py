@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -82,6 +85,20 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield str(draft / label)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once, so that it need not be installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(path.endswith(f"/{package.name}.zip") for path in context.listFiles):
+        return
+    contents = io.BytesIO()
+    with zipfile.ZipFile(contents, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    target = Location(spark, scratch_folder(spark, "library")) / f"{package.name}.zip"
+    target.write_bytes(contents.getvalue())
+    context.addPyFile(target.uri)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
     _shared_folder(rows.sparkSession)
