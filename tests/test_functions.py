@@ -14,6 +14,12 @@ from tests.builders import at, frame, mapping, tuples
 from viewlake.events import FLAG, JSON, NUMBER, TEXT, TIME
 from viewlake.functions import json_text, keys, measures, times
 from viewlake.functions.typed_values import with_typed_fields
+from viewlake.session import prepare
+
+
+@pytest.fixture(autouse=True)
+def required_settings(spark):
+    prepare(spark)
 
 
 def utc(*parts: int) -> datetime:
@@ -40,6 +46,8 @@ TYPED_CASES = {
         "2.5": 3,
         '"-2.5"': -3,
         "1e2": 100,
+        "9007199254740993e0": 9007199254740993,
+        '"0e50"': 0,
         "0.49999999999999999999": 0,
         "9007199254740992.5": 9007199254740993,
         "9223372036854775807.4": 2**63 - 1,
@@ -49,6 +57,7 @@ TYPED_CASES = {
     },
     ("clicked", FLAG): {"true": True, '"YES"': True, "1": True, '"Off"': False, "0": False, '"maybe"': None, "2": None},
     ("user_id", TEXT): {'"  u 1 "': "u 1", '"\\tu"': "\tu", '" "': "", "17": "17", "true": "true", "[1, 2]": "[1,2]"},
+    ("session_id", TEXT): {digits: digits for digits in ("1.50", "1e2", "-0.0", "12345678901234567890.5")},
     ("variant", TEXT): {'" A "': "A"},
     ("query", TEXT): {'" As Is "': " As Is ", '""': "", "null": None},
     ("country", TEXT): {'" au "': " AU ", '""': None},
@@ -77,6 +86,15 @@ def test_fields_are_top_level_case_sensitive_and_the_last_one_counts(spark):
     assert mapping(with_typed_fields(rows, {"position": NUMBER}), "data", "position") == cases
 
 
+def test_keeping_a_numbers_digits_changes_neither_nested_json_nor_text(spark):
+    data = json.dumps({"position": 2.5, "query": '"position": 1.5', "extra": {"position": 1.5}})
+    fields = {"position": NUMBER, "query": TEXT, "extra": JSON}
+    typed = with_typed_fields(frame(spark, "data string", [(data,)]), fields)
+    assert tuples(typed.drop("data")) == [(3, '"position": 1.5', '{"position":1.5}')]
+    ids = evaluate(spark, "string", ['{"id" : 1.50}'], lambda text: json_text.id_field(text, "id"))
+    assert list(ids.values()) == ["1.50"]
+
+
 def test_json_validity_agrees_with_a_strict_parser(spark):
     def parses(text: str) -> bool:
         try:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's JSON reader is lenient by default; these options hold it to RFC 8259.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_INEXACT_NUMBER = r"-?\d+(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # The well-formed UTF-8 sequences of two to four bytes (RFC 3629, section 4).
@@ -56,6 +59,20 @@ def defect(text: Column) -> Column:
     return F.when(text.isNull() | (text == ""), "blank").when(~is_json(text), "malformed")
 
 
+def with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
+    """JSON in which the named members' fractions and exponents are quoted; null if it holds no such number.
+
+    Spark's parser would pass these through a double, and read ``1.50`` as ``1.5`` or lose the last digits.
+    """
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)({_INEXACT_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(rf'"\s*:\s*{_INEXACT_NUMBER}'), quoted)
+
+
 def text_field(text: Column, name: str) -> Column:
     """A top-level field of a JSON object as text; of a repeated name the last one counts."""
     return F.from_json(text, f"`{name}` string", STRICT_JSON)[name]
+
+
+def id_field(text: Column, name: str) -> Column:
+    """A `text_field` in which a number keeps the very digits that it was written with."""
+    return text_field(F.coalesce(with_numbers_quoted(text, [name]), text), name)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import FLAG, JSON, NUMBER, TIME
-from viewlake.functions.json_text import STRICT_JSON
-from viewlake.session import prepare
+from viewlake.functions.json_text import STRICT_JSON, with_numbers_quoted
+from viewlake.operators.frames import with_column_once
 
 # The accepted spellings of times, numbers and flags.
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
@@ -23,14 +23,20 @@ _FALSE_WORDS = "'false', 'f', 'no', 'n', 'off', '0'"
 def split_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add one raw column per declared field of the JSON in ``data``, parsing each row once.
 
-    Numbers and nested JSON are read as variants, which keep every digit and tell text from
-    structure. ``inline`` stops the optimizer from repeating the parse in each later filter.
+    Numbers and nested JSON are read as variants, which tell text from structure; the session needs the
+    library's required settings for that. ``inline`` stops the optimizer from repeating the parse in
+    each later filter. In the rare row whose numbers had to be quoted, nested JSON is read from the
+    untouched text.
     """
-    prepare(rows.sparkSession)
-    schema = ", ".join(
-        f"{name} {'variant' if type_ in (NUMBER, JSON) else 'string'}" for name, type_ in fields.items()
-    )
-    return rows.select("*", F.inline(F.array(F.from_json("data", schema, STRICT_JSON))))
+    types = {name: "variant" if type_ in (NUMBER, JSON) else "string" for name, type_ in fields.items()}
+    scalars = [name for name, type_ in fields.items() if type_ != JSON]
+    rows = with_column_once(rows, "_quoted", with_numbers_quoted(F.col("data"), scalars))
+    schema = ", ".join(f"{name} {type_}" for name, type_ in types.items())
+    parsed = rows.select("*", F.inline(F.array(F.from_json(F.coalesce("_quoted", "data"), schema, STRICT_JSON))))
+    for name in (name for name, type_ in fields.items() if type_ == JSON):
+        untouched = F.from_json("data", f"{name} variant", STRICT_JSON)[name]
+        parsed = parsed.withColumn(name, F.when(F.isnull("_quoted"), F.col(name)).otherwise(untouched))
+    return parsed.drop("_quoted")
 
 
 def is_missing(name: str) -> Column:
@@ -72,7 +78,10 @@ def _time(name: str) -> str:
 
 def _number(name: str) -> str:
     text = f"cast({name} as string)"
-    return rf"if({text} rlike r'\A{_DECIMAL}\z', try_cast(try_cast({text} as decimal(20, 0)) as bigint), null)"
+    rounded = f"try_cast(try_cast({text} as decimal(20, 0)) as bigint)"
+    # The cast refuses any large exponent, even that of a zero.
+    zero = rf"if({text} rlike r'\A[+-]?[0.]+[eE]', 0, null)"
+    return rf"if({text} rlike r'\A{_DECIMAL}\z', coalesce({rounded}, {zero}), null)"
 
 
 def _flag(name: str) -> str:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.functions.json_text import text_field
+from viewlake.functions.json_text import id_field
 from viewlake.operators.joins import lookup
 from viewlake.operators.numbering import number_in_chunks
 from viewlake.session import cached
@@ -30,7 +30,7 @@ def publish_folders(
     """
     if key_field not in (*KEY_FIELDS, NO_KEY):
         raise ValueError(f"The key field must be one of {[*KEY_FIELDS, NO_KEY]}, not {key_field!r}.")
-    key = F.lit(None).cast("string") if key_field == NO_KEY else text_field(F.col("text"), key_field)
+    key = F.lit(None).cast("string") if key_field == NO_KEY else id_field(F.col("text"), key_field)
 
     unsent = lookup(well_formed(read_lines(spark, root)), broker.sent_files(), ["file_path"], "left_anti")
     with cached(unsent) as lines:
