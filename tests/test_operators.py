@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, mapping, tuples
 from viewlake.operators.components import connected_components
-from viewlake.operators.intervals import Reach, flag_events_in_reach, join_events_in_reach
+from viewlake.operators.intervals import Nearby, Reach, flag_events_in_reach, join_events_in_reach
 from viewlake.operators.latest import latest
 from viewlake.operators.nearest import with_nearest_event
 from viewlake.operators.numbering import number_rows
@@ -67,16 +67,9 @@ def test_flag_events_in_reach(spark, reach, as_of):
 @pytest.mark.parametrize("quiet_limit", [0, 20, 1000], ids=["all summed", "mixed", "all direct"])
 def test_join_events_in_reach_counts_every_pair(spark, reach, quiet_limit):
     rows, events = random_events(3), random_events(4)
-    joined = join_events_in_reach(
-        frame(spark, SCHEMA, rows).drop("label", "amount"),
-        frame(spark, SCHEMA, events),
-        ["key"],
-        reach,
-        "pairs",
-        by=["label"],
-        sums=["amount"],
-        quiet_limit=quiet_limit,
-    )
+    nearby = Nearby(frame(spark, SCHEMA, events), reach, "pairs", by=["label"], sums=["amount"])
+    bare_rows = frame(spark, SCHEMA, rows).drop("label", "amount")
+    joined = join_events_in_reach(bare_rows, ["key"], nearby, quiet_limit=quiet_limit)
     expected = set()
     for row in rows:
         amounts = defaultdict(list)
@@ -88,6 +81,18 @@ def test_join_events_in_reach_counts_every_pair(spark, reach, quiet_limit):
     assert joined.where("pairs is null").count() == sum(pairs is None for _, _, pairs, _ in expected)
 
 
+def test_chained_joins_are_the_same_when_the_busy_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    rows, first, second = (frame(spark, SCHEMA, random_events(seed)) for seed in (11, 12, 13))
+    nearby = Nearby(first, REACHES[0], "firsts", by=["label"]), Nearby(second, REACHES[2], "seconds")
+
+    def triples(quiet_limit: int) -> list[tuple]:
+        joined = join_events_in_reach(rows.drop("label"), ["key"], *nearby, quiet_limit=quiet_limit)
+        return tuples(joined.groupBy("event_id", "label").agg(F.expr("sum(ifnull(firsts, 1) * ifnull(seconds, 1))")))
+
+    monkeypatch.setattr("viewlake.operators.joins.BROADCAST_HASH_LIMIT", 0)
+    assert triples(quiet_limit=15) == triples(quiet_limit=1000)
+
+
 @pytest.mark.parametrize("quiet_limit", [0, 20, 1000], ids=["all busy", "mixed", "all quiet"])
 def test_nearest_event_prefers_the_earlier_then_the_least_id(spark, quiet_limit):
     rows, events = random_events(5), random_events(6)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
@@ -88,3 +88,11 @@ class Period:
         """A test on the bare timestamp column, so that it reaches the Parquet scan."""
         first, beyond = as_utc(self.start) - margin, as_utc(self.end) + DAY + margin
         return (F.col(column) >= instant(first)) & (F.col(column) < instant(beyond))
+
+    def select(self, events: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+        """The events that the period `covers`. In a table stored by date, other dates' folders stay unread."""
+        if "occurred_date" in events.columns:
+            days = -(-margin // DAY)
+            first, last = F.date_sub(F.lit(self.start), days), F.date_add(F.lit(self.end), days)
+            events = events.where(F.col("occurred_date").between(first, last))
+        return events.where(self.covers(margin=margin))

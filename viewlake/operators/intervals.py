@@ -72,35 +72,46 @@ def flag_events_in_reach(
     return flagged.drop("_at", "_bucket", "_opens", "_closes", "_ticks")
 
 
+@dataclass(frozen=True)
+class Nearby:
+    """Events to be counted into the column ``count``, apart for each value of ``by``, with totals of ``sums``."""
+
+    events: DataFrame
+    reach: Reach
+    count: str
+    by: Sequence[str] = ()
+    sums: Sequence[str] = ()
+
+
 def join_events_in_reach(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    reach: Reach,
-    count: str,
-    *,
-    by: Sequence[str] = (),
-    sums: Sequence[str] = (),
-    quiet_limit: int = QUIET_KEY_EVENTS,
+    rows: DataFrame, keys: Sequence[str], *nearby: Nearby, quiet_limit: int = QUIET_KEY_EVENTS
 ) -> DataFrame:
-    """A left interval join in weighted form, for results that aggregate the pairs.
+    """Left interval joins in weighted form, one after the other, for results that aggregate the pairs.
 
     Each output row stands for ``count`` pairs of one input row with events that agree in their
     ``by`` columns, and holds those events' totals in the ``sums`` columns. A row without events
     appears once, with nulls in all of these. No pair is ever left out: the keys with few events are
-    joined directly, and the rest, found by one counting pass, are summed in linear time.
+    joined directly, and the rest, split off once for all the joins, are summed in linear time.
     """
-    events = events.select(*keys, "occurred_at", *by, *sums).dropna(subset=[*keys, "occurred_at"])
-    events = events.withColumn(count, F.lit(1).cast("long"))
+    sides = [
+        own.events.select(*keys, "occurred_at", *own.by, *own.sums, F.lit(1).cast("long").alias(own.count))
+        for own in nearby
+    ]
 
-    def directly(quiet_rows: DataFrame, quiet_events: DataFrame) -> DataFrame:
-        return _join_directly(quiet_rows, quiet_events, keys, reach, "left")
+    def directly(joined: DataFrame, *quiet_events: DataFrame) -> DataFrame:
+        for own, events in zip(nearby, quiet_events):
+            joined = _join_directly(joined, events, keys, own.reach, "left")
+        return joined
 
-    def by_running_sums(busy_rows: DataFrame, busy_events: DataFrame) -> DataFrame:
-        in_reach = materialize(_running_totals(busy_rows, busy_events, keys, reach, by, [*sums, count]))
-        return lookup(busy_rows, in_reach, [*keys, "occurred_at"])
+    def by_running_sums(busy_rows: DataFrame, *busy_events: DataFrame) -> DataFrame:
+        joined = busy_rows
+        for own, events in zip(nearby, busy_events):
+            in_reach = _running_totals(busy_rows, events, keys, own.reach, own.by, [*own.sums, own.count])
+            joined = lookup(joined, materialize(in_reach), [*keys, "occurred_at"])
+        return joined
 
-    return join_by_key_size(rows, events, keys, directly, by_running_sums, quiet_limit)
+    dated = [side.dropna(subset=[*keys, "occurred_at"]) for side in sides]
+    return join_by_key_size(rows, dated, keys, directly, by_running_sums, quiet_limit)
 
 
 def pair_with_events_in_reach(
@@ -133,7 +144,8 @@ def _running_totals(
     """The totals in reach of each distinct key and time of ``rows``; the last of ``sums`` counts the events.
 
     An event is added where its stretch opens, carried into the next bucket, and subtracted where it
-    closes. Only distinct instants enter the window, so copies of one moment cannot crowd a task.
+    closes. Only distinct instants enter a window, and each second is summed on its own, starting from
+    the total of the seconds before it. So no burst puts more than a million instants in one task.
     """
     cell, width = [*keys, "_bucket"], reach.width
     edges = _with_position(events, reach, reach.after).selectExpr(
@@ -147,6 +159,12 @@ def _running_totals(
     instants = _with_position(rows.select(*keys, "occurred_at").distinct(), reach)
     probes = lookup(instants, edges.select(*cell, *by).distinct(), cell, "inner")
 
-    so_far = Window.partitionBy(*cell, *by).orderBy("_at")
-    readings = stack([steps, probes]).withColumns({name: F.sum(name).over(so_far) for name in sums})
-    return readings.where(f"occurred_at is not null and {sums[-1]} > 0").drop("_at", "_bucket")
+    lane, second = [*cell, *by], F.expr("_at - pmod(_at, 1000000)")
+    marks = stack([steps, probes]).withColumn("_second", second)
+    earlier = Window.partitionBy(*lane).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marks.groupBy(*lane, "_second").agg(*(F.sum(name).alias(name) for name in sums))
+    carried = carried.withColumns({"_at": F.col("_second"), **{name: F.sum(name).over(earlier) for name in sums}})
+
+    so_far = Window.partitionBy(*lane, "_second").orderBy("_at")
+    readings = stack([marks, carried]).withColumns({name: F.sum(name).over(so_far) for name in sums})
+    return readings.where(f"occurred_at is not null and {sums[-1]} > 0").drop("_at", "_bucket", "_second")

@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.operators.frames import stack
+from viewlake.session import materialize
+
 # The most 64-bit hashes that are sent to every executor; larger sets are shuffled.
-BROADCAST_HASH_LIMIT = 20_000_000
+BROADCAST_HASH_LIMIT = 5_000_000
 # Up to this many events per key, comparing a row with each of them is cheaper than sorting.
 QUIET_KEY_EVENTS = 64
 
-Join = Callable[[DataFrame, DataFrame], DataFrame]
+Join = Callable[..., DataFrame]
 
 
 def lookup(
@@ -34,22 +37,29 @@ def lookup(
 
 
 def join_by_key_size(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], quiet: Join, busy: Join, limit: int = QUIET_KEY_EVENTS
+    rows: DataFrame,
+    events: Sequence[DataFrame],
+    keys: Sequence[str],
+    quiet: Join,
+    busy: Join,
+    limit: int = QUIET_KEY_EVENTS,
 ) -> DataFrame:
-    """Join the keys with at most ``limit`` events by ``quiet``, and all others by ``busy``.
+    """Join the keys with at most ``limit`` rows in each of ``events`` by ``quiet``, and all others by ``busy``.
 
-    One counting pass over the events' keys tells them apart. Both ways must give the same result, so
-    a quiet key whose hash collides with a busy one merely takes the slower way.
+    Both are called with their part of ``rows`` and of each of ``events``. One counting pass tells the keys
+    apart. Both ways must give the same result, so a quiet key whose hash collides with a busy one merely
+    takes the slower way. The busy parts are stored, so pass only the columns that are needed.
     """
     key_hash = F.xxhash64(*keys)
-    hashes = events.groupBy(key_hash.alias("_busy")).count().where(F.col("count") > limit).select("_busy")
+    sizes = stack(side.groupBy(key_hash.alias("_busy")).count() for side in events)
+    hashes = materialize(sizes.where(F.col("count") > limit).select("_busy"))
     busy_keys = hashes.count()
     if not busy_keys:
-        return quiet(rows, events)
+        return quiet(rows, *events)
     if busy_keys <= BROADCAST_HASH_LIMIT:
         hashes = F.broadcast(hashes)
 
     def sides(how: str) -> list[DataFrame]:
-        return [side.join(hashes, key_hash == F.col("_busy"), how) for side in (rows, events)]
+        return [side.join(hashes, key_hash == F.col("_busy"), how) for side in (rows, *events)]
 
-    return quiet(*sides("left_anti")).unionByName(busy(*sides("left_semi")))
+    return quiet(*sides("left_anti")).unionByName(busy(*map(materialize, sides("left_semi"))))

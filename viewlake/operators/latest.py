@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row with the greatest ``order``.
+    """Per key, the whole row with the greatest ``order``, given as columns or SQL expressions.
 
     As an aggregate rather than a window, this shrinks any number of copies to one per input task
     before the shuffle.
     """
     others = ", ".join(column for column in rows.columns if column not in keys)
-    winners = rows.groupBy(*keys).agg(F.max_by(F.expr(f"struct({others})"), F.struct(*order)).alias("_winner"))
+    winners = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), struct({', '.join(order)})) as _winner"))
     return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in rows.columns))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import micros
@@ -41,7 +41,7 @@ def with_nearest_event(
         filter(_candidates, event -> abs(event.at - {_AT}) <= {tolerance}),
         event -> struct(abs(event.at - {_AT}) as gap, event as event)
     )).event.value"""
-    joined = join_by_key_size(rows, offered, keys, quiet, busy, quiet_limit)
+    joined = join_by_key_size(rows, [offered], keys, quiet, busy, quiet_limit)
     return joined.withColumn(column, F.expr(nearest)).drop("_candidates")
 
 
@@ -51,7 +51,10 @@ def _with_all_events(rows: DataFrame, events: DataFrame, keys: Sequence[str]) ->
 
 
 def _with_neighbours(rows: DataFrame, events: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
-    """Sort the distinct instants of both sides per key and time bucket, and look both ways from each."""
+    """Sort the distinct instants of both sides per key and second, and look both ways from each.
+
+    Each second is also given the nearest event on either side of it in its time bucket.
+    """
 
     def bucket(shift: int) -> str:
         return f"floor(({_AT} + {shift}) / {_BUCKET_FACTOR * tolerance})"
@@ -64,7 +67,19 @@ def _with_neighbours(rows: DataFrame, events: DataFrame, keys: Sequence[str], to
         .agg(F.max("_asked").alias("_asked"), F.min("_event").alias("_event"))
     )
 
-    lane, last_event = Window.partitionBy(*keys, "_bucket"), F.last("_event", ignorenulls=True)
-    both_ways = F.array(*(last_event.over(lane.orderBy(way("occurred_at"))) for way in (F.asc, F.desc)))
+    lane = [*keys, "_bucket"]
+    instants = instants.withColumn("_second", F.unix_seconds("occurred_at"))
+    seconds = instants.groupBy(*lane, "_second").agg(F.max("_event").alias("_last"), F.min("_event").alias("_first"))
+
+    def outside(column: str, way) -> Column:
+        others = Window.partitionBy(*lane).orderBy(way("_second")).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(others)
+
+    around = seconds.withColumn("_event", F.array(outside("_last", F.asc), outside("_first", F.desc)))
+    around = around.select(*lane, "_second", F.explode(F.array_compact("_event")).alias("_event"))
+    instants = stack([instants, around.withColumn("occurred_at", F.timestamp_micros("_event.at"))])
+
+    within, last_event = Window.partitionBy(*lane, "_second"), F.last("_event", ignorenulls=True)
+    both_ways = F.array(*(last_event.over(within.orderBy(way("occurred_at"))) for way in (F.asc, F.desc)))
     answers = instants.withColumn("_candidates", both_ways).where("_asked")
     return lookup(rows, answers.select(*keys, "occurred_at", "_candidates"), [*keys, "occurred_at"])

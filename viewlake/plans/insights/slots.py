@@ -9,7 +9,15 @@ from viewlake.events import or_unknown
 from viewlake.functions.measures import named, totals
 from viewlake.operators.joins import lookup
 from viewlake.operators.nearest import with_nearest_event
-from viewlake.plans.kpis.discovery import SLOT, SURFACE_REACH, VISIT, day_date, funnel_counts, funnel_rates
+from viewlake.plans.kpis.discovery import (
+    SLOT,
+    SURFACE_REACH,
+    VISIT,
+    day_date,
+    funnel_counts,
+    funnel_rates,
+    tile_outcomes,
+)
 from viewlake.session import materialize
 
 BIAS_ITERATIONS = 10
@@ -17,7 +25,7 @@ BIAS_ITERATIONS = 10
 
 def nearest_surface_funnel(tiles: DataFrame, browses: DataFrame) -> DataFrame:
     """The daily slot funnel with each tile counted once, on the surface of its nearest browse event."""
-    placed = with_nearest_event(tiles, browses, VISIT, SURFACE_REACH.before, "surface")
+    placed = with_nearest_event(tile_outcomes(tiles), browses, VISIT, SURFACE_REACH.before, "surface")
     cells = placed.groupBy(day_date(), or_unknown("surface"), *SLOT).agg(*named(funnel_counts(F.lit(1))))
     return cells.withColumns(funnel_rates())
 

@@ -13,7 +13,7 @@ from viewlake.events import or_unknown
 from viewlake.functions.measures import named, rate, round_score, scaled_score, total, totals
 from viewlake.functions.times import MINUTE, Period, hour_start, utc_date
 from viewlake.operators.frames import value_ranges
-from viewlake.operators.intervals import Reach, join_events_in_reach
+from viewlake.operators.intervals import Nearby, Reach, join_events_in_reach
 from viewlake.operators.joins import lookup
 from viewlake.operators.numbering import number_rows
 from viewlake.operators.quantiles import aggregate_with_median
@@ -28,18 +28,31 @@ SURFACE_REACH = Reach.around(2 * MINUTE)
 # The weight of each scaled measure in a slot's quality score.
 QUALITY_WEIGHTS = {"ctr": 0.4, "cvr": 0.4, "avg_dwell_ms": 0.1, "avg_preview_ms": 0.1}
 
+_OUTCOMES = ("clicked", "conversion_flag", "conversion_latency_sec", "dwell_ms", "preview_watch_ms")
+_TILE_COLUMNS = (*VISIT, *SLOT, "occurred_at", *_OUTCOMES)
+
 
 def tiles_with_surface(tiles: DataFrame, browses: DataFrame, period: Period | None = None) -> DataFrame:
     """Tiles with a nullable ``surface`` and the number of tile and browse ``pairs`` each row stands for.
 
     A ``period`` is applied to both scans before the join.
     """
-    if period:
-        tiles, browses = tiles.where(period.covers()), browses.where(period.covers(margin=SURFACE_REACH.before))
-    paired = join_events_in_reach(tiles, browses, VISIT, SURFACE_REACH, "pairs", by=["surface"])
+    paired = join_events_in_reach(tile_outcomes(tiles, period), VISIT, surfaces_near(browses, period))
     return paired.withColumn("pairs", F.coalesce("pairs", F.lit(1)))
 
 
+def tile_outcomes(tiles: DataFrame, period: Period | None = None) -> DataFrame:
+    """The columns of tiles that the funnels need."""
+    needed = [name for name in tiles.columns if name in _TILE_COLUMNS]
+    return (period.select(tiles) if period else tiles).select(needed)
+
+
+def surfaces_near(browses: DataFrame, period: Period | None = None) -> Nearby:
+    """The browse events that can pair with the tiles of a period."""
+    browses = period.select(browses, SURFACE_REACH.before) if period else browses
+    return Nearby(browses, SURFACE_REACH, "pairs", by=["surface"])
+
+
 def funnel_counts(weight: Column | str = "pairs") -> dict[str, Column]:
     """The aggregates of `FUNNEL_COUNTS` over tile rows that each count ``weight`` times."""
     return {

@@ -11,8 +11,17 @@ from viewlake.events import or_unknown
 from viewlake.functions.measures import named, round_score, scaled_score, total
 from viewlake.functions.times import MINUTE, Period
 from viewlake.operators.frames import value_ranges
-from viewlake.operators.intervals import Reach, flag_events_in_reach, join_events_in_reach
-from viewlake.plans.kpis.discovery import FUNNEL_COUNTS, SLOT, VISIT, day_date, funnel_counts, funnel_rates
+from viewlake.operators.intervals import Nearby, Reach, flag_events_in_reach, join_events_in_reach
+from viewlake.plans.kpis.discovery import (
+    FUNNEL_COUNTS,
+    SLOT,
+    VISIT,
+    day_date,
+    funnel_counts,
+    funnel_rates,
+    surfaces_near,
+    tile_outcomes,
+)
 
 # The weight of each scaled measure in a session's friction score.
 FRICTION_WEIGHTS = {"join_time_ms": 0.5, "rebuffer_sec": 1.0, "rebuffer_count": 0.5}
@@ -42,22 +51,26 @@ def friction_heatmap(sessions: DataFrame) -> DataFrame:
 
 
 def friction_adjusted_cvr(
-    paired: DataFrame, tiles: DataFrame, sessions: DataFrame, period: Period | None = None
+    tiles: DataFrame,
+    browses: DataFrame,
+    sessions: DataFrame,
+    period: Period | None = None,
+    paired: DataFrame | None = None,
 ) -> DataFrame:
     """The daily slot funnel with each conversion discounted by the friction of the sessions near it.
 
-    ``paired`` is `tiles_with_surface` for the ``period``. Each of its pairs counts once per session
-    within five minutes, or once with all measures 0. The scale comes from the sessions near any of
-    the ``tiles``, whatever the period, so that scores stay comparable between periods.
+    Each pair of `tiles_with_surface` counts once per session within five minutes, or once with all
+    measures 0. ``paired`` may hold those pairs for the ``period`` already. The scale comes from the sessions
+    near any of the ``tiles``, whatever the period, so that scores stay comparable between periods.
     """
     near_tiles = flag_events_in_reach(sessions, tiles, VISIT, SESSION_REACH, "has_tile").where("has_tile")
     score = partial(scaled_score, FRICTION_WEIGHTS, friction_ranges(near_tiles))
     of_session, without_session = _discounts(score(F.zeroifnull)), _discounts(score(lambda _: F.lit(0)))
-    if period:
-        sessions = sessions.where(period.covers(margin=SESSION_REACH.before))
-    joined = join_events_in_reach(
-        paired, sessions.withColumns(of_session), VISIT, SESSION_REACH, "sessions", sums=list(of_session)
-    )
+    sessions = period.select(sessions, SESSION_REACH.before) if period else sessions
+    nearby = [Nearby(sessions.withColumns(of_session), SESSION_REACH, "sessions", sums=list(of_session))]
+    if paired is None:
+        paired, nearby = tile_outcomes(tiles, period), [surfaces_near(browses, period), *nearby]
+    joined = join_events_in_reach(paired, VISIT, *nearby).fillna({"pairs": 1})
 
     defaults = {**without_session, "sessions": F.lit(1)}
     friction, credit, weight = (F.col("pairs") * F.coalesce(name, default) for name, default in defaults.items())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.measures import rate, total, totals
 from viewlake.functions.times import DAY, MINUTE, micros, ticks, utc_date
 from viewlake.operators.frames import stack
-from viewlake.operators.intervals import Reach, flag_events_in_reach, join_events_in_reach
+from viewlake.operators.intervals import Nearby, Reach, flag_events_in_reach, join_events_in_reach
 from viewlake.operators.quantiles import aggregate_with_median
 
 PLAY_REACH = Reach(after=DAY)
@@ -90,5 +90,5 @@ def _edge_minutes(sent: DataFrame, plays: DataFrame) -> DataFrame:
             as (minutes_apart, minute, occurred_at)""",
     )
     keys, reach = ["user_id", "minute"], Reach(after=MINUTE)
-    joined = join_events_in_reach(sent, edges, keys, reach, "plays", by=["minutes_apart"])
+    joined = join_events_in_reach(sent, keys, Nearby(edges, reach, "plays", by=["minutes_apart"]))
     return joined.where(F.col("plays").isNotNull())

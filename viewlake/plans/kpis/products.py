@@ -10,6 +10,7 @@ from viewlake.events import BROWSE, COMMERCE, ENGAGEMENT, NOTIFICATION, SESSION,
 from viewlake.functions.times import Period
 from viewlake.plans.kpis import audience, discovery, friction, notifications
 from viewlake.plans.silver.attribution import attributed_engagement
+from viewlake.session import materialize
 from viewlake.sources.dataset import Tables
 
 
@@ -20,12 +21,22 @@ class Kpis:
     value at the scan. The other products always cover all dates.
     """
 
-    def __init__(self, tables: Tables, period: Period | None = None):
+    def __init__(self, tables: Tables, period: Period | None = None, stored_pairs: DataFrame | None = None):
         self.tables = tables
         self.period = period
+        self._stored_pairs = stored_pairs
+
+    def sharing_pairs(self) -> Kpis:
+        """The same products on one stored join of all tiles with their surfaces, for jobs that build several."""
+        return Kpis(self.tables, self.period, materialize(self.over(None)._paired))
+
+    def over(self, period: Period | None) -> Kpis:
+        return self if period == self.period else Kpis(self.tables, period, self._stored_pairs)
 
     @cached_property
     def _paired(self) -> DataFrame:
+        if self._stored_pairs is not None:
+            return self.period.select(self._stored_pairs) if self.period else self._stored_pairs
         return discovery.tiles_with_surface(self.tables[TILE.table], self.tables[BROWSE.table], self.period)
 
     def discovery_funnel(self) -> DataFrame:
@@ -39,7 +50,7 @@ class Kpis:
         return discovery.micro_intent(self.daily_cells())
 
     def slot_quality(self) -> DataFrame:
-        return discovery.slot_quality((Kpis(self.tables) if self.period else self).daily_cells())
+        return discovery.slot_quality(self.over(None).daily_cells())
 
     def exposure_decay(self) -> DataFrame:
         return discovery.exposure_decay(self.tables[TILE.table])
@@ -48,8 +59,9 @@ class Kpis:
         return friction.friction_heatmap(self.tables[SESSION.table])
 
     def friction_adjusted_cvr(self) -> DataFrame:
-        tiles, sessions = self.tables[TILE.table], self.tables[SESSION.table]
-        return friction.friction_adjusted_cvr(self._paired, tiles, sessions, self.period)
+        tiles, browses, sessions = (self.tables[kind.table] for kind in (TILE, BROWSE, SESSION))
+        paired = None if self._stored_pairs is None else self._paired
+        return friction.friction_adjusted_cvr(tiles, browses, sessions, self.period, paired)
 
     def notification_to_play(self) -> DataFrame:
         return notifications.notification_to_play(self.tables[NOTIFICATION.table], self.tables[ENGAGEMENT.table])
