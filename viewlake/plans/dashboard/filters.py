@@ -86,9 +86,10 @@ def headline(tables: Tables, slot_quality: DataFrame, period: Period, countries:
 def _activity(tables: Tables, period: Period) -> DataFrame:
     """One row per session and play of the two periods, with a 1 in the count that it belongs to."""
     prior = period.prior()
+    both = Period(prior.start, period.end)
     counted = {"sessions": tables[SESSION.table], "plays": tables[ENGAGEMENT.table].where(is_play())}
     return stack(
-        rows.where(Period(prior.start, period.end).covers()).select(
+        both.select(rows).select(
             "user_id", period.covers().cast("int").alias(name), prior.covers().cast("int").alias(f"prior_{name}")
         )
         for name, rows in counted.items()

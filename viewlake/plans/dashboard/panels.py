@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions.measures import round_score, totals
+from viewlake.operators.frames import stack
+from viewlake.operators.quantiles import aggregate_with_median
 from viewlake.plans.kpis.discovery import FUNNEL_COUNTS, SLOT
 
 FUNNEL_EXTRACT_ROWS = 20_000
-DAILY_EXTRACT_ROWS = 10_000
 TOP_SLOTS = 30
 TOP_SLOT_MIN_IMPRESSIONS = 50
 SCORECARD_SLOTS = 50
@@ -27,19 +28,18 @@ def funnel_extract(funnel: DataFrame, limit: int = FUNNEL_EXTRACT_ROWS) -> DataF
     return funnel.orderBy(F.desc("hr"), *_slot_order(), "surface_missing").limit(limit)
 
 
-def daily_extract(cells: DataFrame, limit: int = DAILY_EXTRACT_ROWS) -> DataFrame:
-    """The newest rows of a product per day, surface and slot."""
-    return cells.orderBy(F.desc("day_date"), *_slot_order()).limit(limit)
+def daily_extract(cells: DataFrame, *best_first: str, limit: int | None = None) -> DataFrame:
+    """A product per day, surface and slot, newest first and then by the rates ``best_first``; whole unless limited."""
+    ordered = cells.orderBy(F.desc("day_date"), *map(F.desc_nulls_first, best_first), *_slot_order())
+    return ordered if limit is None else ordered.limit(limit)
 
 
 def funnel_summary(funnel: DataFrame) -> DataFrame:
     """Totals, mean rates, the median of the hourly median times to play, and the surface that leads each rate."""
-    overall = [*FUNNEL_COUNTS, "avg_ctr", "avg_cvr", "median_time_to_play_sec"]
-    levels = funnel.rollup("surface").agg(
-        *totals(*FUNNEL_COUNTS),
-        *_means(avg_ctr="ctr", avg_cvr="cvr_click_to_play"),
-        F.median("median_time_to_play_sec").alias("median_time_to_play_sec"),
-    )
+    median = "median_time_to_play_sec"
+    overall = [*FUNNEL_COUNTS, "avg_ctr", "avg_cvr", median]
+    levels = funnel.rollup("surface").agg(*totals(*FUNNEL_COUNTS), *_means(avg_ctr="ctr", avg_cvr="cvr_click_to_play"))
+    levels = stack([levels, aggregate_with_median(funnel, [], F.col(median), median, {})])
 
     def leader(mean: str) -> Column:
         rank = F.struct(-round_score(F.col(mean), 9), "surface")
@@ -129,6 +129,18 @@ def surface_breakdown(adjusted: DataFrame) -> DataFrame:
     return surfaces.orderBy(F.desc("cvr_adj_friction"), "surface")
 
 
+def experience_summary(adjusted: DataFrame) -> DataFrame:
+    """The means of the points that `cvr_trend` and `surface_breakdown` show, from one pass."""
+    means = _means(cvr="cvr", adjusted="cvr_adj_friction", friction="avg_friction_score")
+    points = adjusted.groupingSets([["day_date"], ["surface"]], "day_date", "surface").agg(*means)
+    return points.selectExpr(
+        "avg(cvr) filter (where surface is null) as avg_cvr_over_days",
+        "avg(adjusted) filter (where surface is null) as avg_cvr_adj_over_days",
+        "avg(adjusted) filter (where surface is not null) as avg_cvr_adj_over_surfaces",
+        "avg(friction) filter (where surface is not null) as avg_friction_over_surfaces",
+    )
+
+
 def _means(**columns: str) -> list[Column]:
     return [F.avg(column).alias(name) for name, column in columns.items()]
 

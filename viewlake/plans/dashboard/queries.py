@@ -47,7 +47,7 @@ def dashboard_funnel_extract(spark: SparkSession, data_dir: str, period: Period
 
 def dashboard_funnel_summary(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Funnel totals, mean rates and the leading surfaces."""
-    return panels.funnel_summary(_kpis(spark, data_dir, period).discovery_funnel())
+    return panels.funnel_summary(materialize(_kpis(spark, data_dir, period).discovery_funnel()))
 
 
 def dashboard_top_slots(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
@@ -72,9 +72,11 @@ def dashboard_slot_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.slot_scorecard(_kpis(spark, data_dir).slot_quality())
 
 
-def dashboard_micro_extract(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
-    """The newest 10,000 rows of micro intent."""
-    return panels.daily_extract(_kpis(spark, data_dir, period).micro_intent())
+def dashboard_micro_extract(
+    spark: SparkSession, data_dir: str, period: Period = PERIOD, limit: int | None = None
+) -> DataFrame:
+    """The period's micro intent, newest day first and within it the best click rate."""
+    return panels.daily_extract(_kpis(spark, data_dir, period).micro_intent(), "ctr", limit=limit)
 
 
 def dashboard_micro_by_surface(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
@@ -87,9 +89,11 @@ def dashboard_time_to_value_summary(spark: SparkSession, data_dir: str, period:
     return panels.time_to_value_summary(_kpis(spark, data_dir, period).time_to_value())
 
 
-def dashboard_friction_extract(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
-    """The newest 10,000 rows of friction-adjusted conversion."""
-    return panels.daily_extract(_kpis(spark, data_dir, period).friction_adjusted_cvr())
+def dashboard_friction_extract(
+    spark: SparkSession, data_dir: str, period: Period = PERIOD, limit: int | None = None
+) -> DataFrame:
+    """The period's friction-adjusted conversion, newest day first."""
+    return panels.daily_extract(_kpis(spark, data_dir, period).friction_adjusted_cvr(), limit=limit)
 
 
 def dashboard_cvr_trend(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
@@ -107,6 +111,11 @@ def dashboard_surface_breakdown(spark: SparkSession, data_dir: str, period: Peri
     return panels.surface_breakdown(_kpis(spark, data_dir, period).friction_adjusted_cvr())
 
 
+def dashboard_experience_summary(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+    """Plain and adjusted conversion rate across days, and adjusted rate and friction across surfaces."""
+    return panels.experience_summary(_kpis(spark, data_dir, period).friction_adjusted_cvr())
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Store all thirteen panels in a fresh scratch store and report their sizes."""
     return refresh_dashboard(spark, data_dir, scratch_folder(spark, "dashboard"), period, run_date=period.end)

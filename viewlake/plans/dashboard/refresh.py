@@ -36,10 +36,10 @@ def refresh_dashboard(
     tables, serving = open_silver(spark, silver_location), Store(spark, serving_location)
     run_date = run_date or datetime.now(timezone.utc).date()
     period = dates if isinstance(dates, Period) else filters.resolve_preset(tables, dates, run_date)
-    kpis = Kpis(tables, period)
+    kpis = Kpis(tables, period).sharing_pairs()
 
     def slots() -> Panels:
-        cells = materialize(Kpis(tables).daily_cells())
+        cells = materialize(kpis.over(None).daily_cells())
         quality, in_period = slot_quality(cells), F.col("day_date").between(period.start, period.end)
         return {
             "headline": filters.headline(tables, quality, period, countries),

@@ -42,8 +42,8 @@ from (from {_ACTIVITY} left join users using (user_id) union all by name select
 group by 1"""
 
 DASHBOARD_FUNNEL_EXTRACT = f"from {_FUNNEL} order by hr desc, {_SLOT_ORDER}, surface_missing limit 20000"
-DASHBOARD_MICRO_EXTRACT = f"from {_MICRO} order by day_date desc, {_SLOT_ORDER} limit 10000"
-DASHBOARD_FRICTION_EXTRACT = f"from {_ADJUSTED} order by day_date desc, {_SLOT_ORDER} limit 10000"
+DASHBOARD_MICRO_EXTRACT = f"from {_MICRO} order by day_date desc, ctr desc, {_SLOT_ORDER}"
+DASHBOARD_FRICTION_EXTRACT = f"from {_ADJUSTED} order by day_date desc, {_SLOT_ORDER}"
 
 
 def _totals(*columns: str) -> str:
@@ -109,6 +109,13 @@ select surface, avg(avg_friction_score) as avg_friction_score, avg(cvr) as cvr,
     avg(cvr_adj_friction) as cvr_adj_friction, {_totals("impressions")}
 from {_ADJUSTED} group by all order by 4 desc nulls last, surface"""
 
+DASHBOARD_EXPERIENCE_SUMMARY = f"""
+from (select avg(cvr) as avg_cvr_over_days, avg(adjusted) as avg_cvr_adj_over_days
+    from (select avg(cvr) as cvr, avg(cvr_adj_friction) as adjusted from {_ADJUSTED} group by day_date))
+positional join (
+    select avg(cvr_adj_friction) as avg_cvr_adj_over_surfaces, avg(avg_friction_score) as avg_friction_over_surfaces
+    from ({DASHBOARD_SURFACE_BREAKDOWN}))"""
+
 PANELS = {
     "date_ranges": DASHBOARD_DATE_RANGES,
     "headline": DASHBOARD_HEADLINE,
