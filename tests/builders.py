@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -81,3 +83,13 @@ def mapping(rows: DataFrame, key: str, value: str) -> dict:
     pairs = tuples(rows, key, value)
     assert len(dict(pairs)) == len(pairs), f"{key} repeats in {pairs}"
     return dict(pairs)
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import date
 
 import pytest
 
@@ -11,14 +11,15 @@ from tests.builders import NOON, at, bronze_rows, history, landed, mapping, tupl
 from tests.comparison import assert_same_table, duckdb_over
 from viewlake import cli
 from viewlake.events import BROWSE, ENGAGEMENT, SEARCH, SESSION, TILE
+from viewlake.operators import intervals
 from viewlake.plans.dashboard import sql as dashboard_sql
 from viewlake.plans.dashboard.refresh import refresh_dashboard
 from viewlake.plans.gold import end_to_end
 from viewlake.plans.gold.publish import publish_kpis
 from viewlake.plans.gold.slot_funnel import SLOT_FUNNEL, affected_days, daily_slot_funnel, refresh_slot_funnel
 from viewlake.plans.gold.star import expose_slim_views, write_star
-from viewlake.plans.silver.merge import merge_batch
-from viewlake.plans.silver.tables import import_history
+from viewlake.plans.silver.merge import merge_batch, settle
+from viewlake.plans.silver.tables import Silver, import_history
 from viewlake.sources.store import Store
 
 
@@ -71,18 +72,50 @@ def test_the_slot_funnel_recomputes_only_the_days_that_changed(spark, store, tmp
     gold = Store(spark, str(tmp_path / "gold"))
     import_history(history(spark, {TILE: tiles}), store, [TILE, BROWSE])
     refresh_slot_funnel(store, gold)
-    before = store.snapshot()
 
     rows = [landed(TILE, 0, event_id="moves"), landed(TILE, 1, event_id="undated")]
     rows.append(landed(BROWSE, 0, event_id="before midnight", surface="home", occurred_at=at(-30, hours=12)))
     with store.transaction() as change:
         merge_batch(change, bronze_rows(spark, *rows), [TILE, BROWSE])
-    assert affected_days(before, store.snapshot()) == {None, *(NOON.date() + timedelta(days) for days in (-5, 0, 1))}
+    today = (NOON.date() - date(1970, 1, 1)).days
+    assert affected_days(gold.snapshot(), store.snapshot()) == {None, today - 5, today, today + 1}
 
     for _ in range(2):
-        refresh_slot_funnel(store, gold)
+        assert_refresh_equals_rebuild(store, gold)
         assert gold.snapshot().version == 2
-    assert tuples(gold.read(SLOT_FUNNEL)) == tuples(daily_slot_funnel(store.read(TILE.table), store.read(BROWSE.table)))
+
+
+def assert_refresh_equals_rebuild(silver: Store, gold: Store) -> None:
+    refresh_slot_funnel(silver, gold)
+    tables = Silver(silver.snapshot())
+    assert tuples(gold.read(SLOT_FUNNEL)) == tuples(daily_slot_funnel(tables[TILE.table], tables[BROWSE.table]))
+
+
+@pytest.mark.parametrize("settled", [False, True])
+def test_the_slot_funnel_follows_events_to_the_last_day_of_the_calendar_and_back(spark, store, tmp_path, settled):
+    gold = Store(spark, str(tmp_path / "gold"))
+    import_history(history(spark, {TILE: [{"event_id": "t"}]}), store, [TILE, BROWSE])
+    refresh_slot_funnel(store, gold)
+    for offset, moment in enumerate(["9999-12-31T23:59:59Z", "2030-01-01T00:00:00Z"]):
+        rows = [landed(kind, offset, event_id="t", surface="home", occurred_at=moment) for kind in (TILE, BROWSE)]
+        with store.transaction() as change:
+            merge_batch(change, bronze_rows(spark, *rows), [TILE, BROWSE])
+            if settled and offset:
+                settle(change)
+        assert_refresh_equals_rebuild(store, gold)
+
+
+@pytest.mark.parametrize("job", [publish_kpis, refresh_dashboard])
+def test_a_publishing_job_pairs_tiles_with_surfaces_once(spark, empty_dir, store, monkeypatch, job):
+    joins, join = [], intervals.join_by_key_size
+
+    def noting(rows, events, *others):
+        joins.extend(side for side in events if "surface" in side.columns)
+        return join(rows, events, *others)
+
+    monkeypatch.setattr(intervals, "join_by_key_size", noting)
+    job(spark, empty_dir, str(store.root))
+    assert len(joins) == 1
 
 
 def test_stored_panels_equal_their_queries_and_countries_narrow_only_the_headline(spark, sample_dir, store):
@@ -126,3 +159,5 @@ def test_the_command_line_runs_the_layers_one_by_one(spark, event_root, tmp_path
         from hourly_engagement where tolerant_timestamp('1970-01-01 00:00:05') = timestamp_seconds(5)"""
     cli.main(["sql", statement, "--silver", silver, "--gold", gold], spark)
     assert "answer=2/1" in capsys.readouterr().out
+    cli.main(["sql", "select * from range(500)", "--output", str(tmp_path / "answer")], spark)
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 500

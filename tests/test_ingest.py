@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import NOON, bronze_rows, frame, landed, mapping, tuples, write_files
 from tests.comparison import assert_same_table, duckdb_over
@@ -76,6 +79,12 @@ def test_any_archived_path_stays_below_the_root_and_reads_back_unchanged(spark,
     assert tuples(read_lines(spark, str(tmp_path / "in")), "file_path") == sorted(line[:1] for line in lines)
 
 
+def test_a_line_that_starts_with_a_byte_order_mark_is_malformed_wherever_it_stands(spark, tmp_path):
+    lines = [(SEARCH.file_name, number, "\ufeff{}") for number in (1, 2)]
+    write_lines(frame(spark, LINES_SCHEMA, lines), str(tmp_path / "in"))
+    assert tuples(read_lines(spark, str(tmp_path / "in")), "text", "defect") == [("\ufeff{}", "malformed")] * 2
+
+
 def test_the_rate_limit_holds(spark, tmp_path, broker):
     root = write_files(tmp_path / "in", {SEARCH.file_name: [str(number) for number in range(60)]})
     started = time.monotonic()
@@ -118,6 +127,25 @@ def test_the_loader_keeps_its_batch_size_and_its_position(spark, broker, bronze)
     assert offsets(bronze) == list(range(26))
 
 
+def test_a_long_backlog_lands_in_batches_of_the_default_size(spark, tmp_path):
+    log = messages(spark, [0]).withColumn("src_offset", F.explode(F.sequence(F.col("src_offset"), F.lit(49_999))))
+    log.write.parquet(str(tmp_path / "topic_messages.parquet"))
+    batches = queries.bronze_land_stream(spark, str(tmp_path), interval=None).groupBy("ingested_at").count()
+    sizes = [size for (size,) in tuples(batches, "count")]
+    assert (sum(sizes), max(sizes)) == (50_000, 10_000)
+
+
+def test_a_restored_segment_with_an_old_date_is_landed(spark, broker, bronze):
+    broker.restore(messages(spark, [0]))
+    Loader(broker, bronze).drain()
+    known = set(Path(str(broker.folder)).rglob("*.parquet"))
+    broker.restore(messages(spark, [1]))
+    for file in set(Path(str(broker.folder)).rglob("*.parquet")) - known:
+        os.utime(file, (time.time() - 400 * 86_400,) * 2)
+    Loader(broker, bronze).drain()
+    assert offsets(bronze) == [0, 1]
+
+
 @pytest.mark.parametrize("filled_by", ["publishing", "restoring"])
 def test_small_batches_land_a_topic_in_offset_order(spark, tmp_path, broker, bronze, filled_by):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -7,22 +7,28 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import tuples
+from tests.builders import at, history, tuples
+from viewlake.events import ENGAGEMENT, SEARCH, TILE
 from viewlake.operators.intervals import flag_events_in_reach
 from viewlake.plans.dashboard import queries as dashboard
+from viewlake.plans.gold.star import write_star
 from viewlake.plans.insights import queries as insights
 from viewlake.plans.kpis import queries as kpis
 from viewlake.plans.kpis.discovery import SURFACE_REACH, tiles_with_surface
+from viewlake.plans.silver.attribution import attribute_whole_rows, gather_evidence
+from viewlake.plans.silver.parsing import current_events, parse
 from viewlake.session import settings
+from viewlake.sources.dataset import Dataset
 
 
 @pytest.fixture
 def final_plan(capsys, spark):
-    def explain(rows) -> str:
+    def explain(rows, mode: str = "simple") -> str:
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             rows.collect()
-            rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+            rows.explain(mode)
+        plan = capsys.readouterr().out
+        return plan.split("== Initial Plan ==")[0] if mode == "simple" else plan
 
     return explain
 
@@ -71,3 +77,27 @@ def test_a_visit_with_billions_of_pairs_is_counted_without_forming_them(spark):
     visit = spark.range(100_000).selectExpr("'s' session_id", "'u' user_id", "timestamp_millis(id) occurred_at")
     paired = tiles_with_surface(visit, visit.withColumn("surface", F.lit("home")))
     assert tuples(paired.agg(F.count("*"), F.sum("pairs"))) == [(100_000, 10_000_000_000)]
+
+
+def test_a_hot_visit_adds_no_scan_to_the_friction_adjusted_funnel(spark, awkward_dir, final_plan):
+    plan = final_plan(kpis.friction_adjusted_cvr(spark, awkward_dir))
+    assert "ExistingRDD" in plan
+    assert len(re.findall(f"FileScan .*{TILE.table}", plan)) == 1
+
+
+def test_a_date_filter_on_a_fact_reads_one_folder(spark, store, final_plan):
+    write_star(history(spark, {SEARCH: [{}, {"occurred_at": at(days=1)}]}), store, ["fact_search"])
+    one_day = store.read("fact_search").where("occurred_date = '2025-06-10'")
+    assert re.search(r"PartitionFilters: \[[^]]*occurred_date#\d+ = 2025-06-10", final_plan(one_day))
+
+
+def test_a_bronze_row_is_parsed_once(spark, sample_dir, final_plan):
+    parsed = parse(Dataset(spark, sample_dir)["bronze_events"], [TILE, SEARCH], drop_late=True)
+    assert final_plan(current_events(parsed, TILE)).count("from_json") == 1
+
+
+def test_the_long_client_json_is_shuffled_once_for_attribution(spark, sample_dir, final_plan):
+    tables = Dataset(spark, sample_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(attribute_whole_rows(tables[ENGAGEMENT.table], gather_evidence(tables)), "formatted")
+    assert len(re.findall(r"\) ShuffleQueryStage\nOutput .*extra#", plan)) == 1

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import os
 import threading
+import time
 from datetime import date, timedelta
+from itertools import pairwise
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.builders import NOON, at, bronze_rows, frame, history, landed, mapping, tuples
+from tests.builders import NOON, at, bronze_rows, count_jobs, frame, history, landed, mapping, tuples
 from viewlake.events import COMMERCE, ENGAGEMENT, KINDS, NOTIFICATION, SEARCH, TILE
-from viewlake.plans.silver import maintenance, queries, retention
+from viewlake.plans.silver import intake, maintenance, queries, retention
 from viewlake.plans.silver.attribution import EVIDENCE_KINDS, attributed_engagement
 from viewlake.plans.silver.backfill import backfill, create_silver
-from viewlake.plans.silver.merge import merge_batch, refresh_attribution, run_merge, start_merge
+from viewlake.plans.silver.merge import merge_batch, refresh_attribution, run_merge, settle, start_merge
 from viewlake.plans.silver.parsing import QUARANTINE
-from viewlake.plans.silver.tables import change_since_import, import_history
+from viewlake.plans.silver.recovery import RECOVERED, recover_late_rows
+from viewlake.plans.silver.tables import Silver, import_history, with_change
 from viewlake.plans.silver.task_log import CLEANUP, MERGE, REFRESH, TASK_LOG
-from viewlake.sources.dataset import RETENTION_SCHEMA, RETENTION_TABLE
+from viewlake.sources.broker import MESSAGE_SCHEMA, FolderBroker
+from viewlake.sources.dataset import RETENTION_SCHEMA, RETENTION_TABLE, Dataset
+from viewlake.sources.store import Snapshot
 
 TICK = 0.000001
 SIX_HOURS = 6 * 3600
+TODAY = (NOON.date() - date(1970, 1, 1)).days
 ATTRIBUTION_KINDS = (*EVIDENCE_KINDS, ENGAGEMENT)
 
 
@@ -29,12 +37,30 @@ def merge(spark, store, *rows, kinds=(SEARCH,)):
         merge_batch(change, bronze_rows(spark, *rows), kinds)
 
 
+@pytest.fixture
+def days_read(monkeypatch) -> dict[str, set]:
+    """The partitions of each stored table that have been opened."""
+    opened, read = {}, Snapshot.read
+
+    def noting(self, name, partitions=None):
+        wanted = {own for own in self.partitions(name) if partitions is None or own in partitions}
+        opened[name] = opened.get(name, set()) | wanted
+        return read(self, name, partitions)
+
+    monkeypatch.setattr(Snapshot, "read", noting)
+    return opened
+
+
+def current(store, kind):
+    return Silver(store.snapshot())[kind.table]
+
+
 def searches(store) -> dict:
-    return mapping(store.read(SEARCH.table), "event_id", "query")
+    return mapping(current(store, SEARCH), "event_id", "query")
 
 
 def sources(store) -> dict:
-    return mapping(store.read(ENGAGEMENT.table), "event_id", "play_source")
+    return mapping(current(store, ENGAGEMENT), "event_id", "play_source")
 
 
 def test_attribution_bounds_and_precedence(spark):
@@ -63,16 +89,45 @@ def test_attribution_bounds_and_precedence(spark):
     assert attributed == {"nobody": "unknown", **{source: source for source, _, _ in cases}}
 
 
-def test_the_latest_version_wins_in_any_batch_order(spark, store):
-    import_history(history(spark, {SEARCH: [{"event_id": "old", "received_at": at(days=9)}, {}]}), store, [SEARCH])
+@pytest.mark.parametrize("settled", [False, True])
+def test_the_latest_version_wins_in_any_batch_order(spark, store, settled):
+    given = history(spark, {SEARCH: [{"event_id": "old", "received_at": at(days=9)}, {}]})
+    import_history(given, store, [SEARCH])
     correction = landed(SEARCH, 2, event_id="old", query="fixed")
     merge(spark, store, landed(SEARCH, 1, at(5), event_id="a", query="newest"), correction)
+    if settled:
+        with store.transaction() as change:
+            settle(change)
     merge(spark, store, landed(SEARCH, 9, at(4), event_id=" a ", query="older"), landed(SEARCH, 0, at(5), event_id="a"))
     assert searches(store) == {"a": "newest", "old": "fixed", "e1": None}
-    changes = mapping(store.read(SEARCH.table).withColumn("change", change_since_import()), "event_id", "change")
+    changes = mapping(with_change(current(store, SEARCH), given[SEARCH.table]), "event_id", "change")
     assert changes == {"a": "inserted", "old": "updated", "e1": "kept"}
 
 
+def test_a_merge_opens_no_history_but_the_evidence_of_its_own_days(spark, sample_dir, store, days_read):
+    old = [{"occurred_at": at(days=-30)}]
+    import_history(history(spark, dict.fromkeys(KINDS, old)), store)
+    before, batch = store.snapshot(), Dataset(spark, sample_dir)["bronze_events"]
+    with store.transaction() as change:
+        assert count_jobs(spark, lambda: merge_batch(change, batch)) <= 51
+    for kind in KINDS:
+        assert not days_read.get(kind.table)
+        assert store.snapshot().folders(kind.table) == before.folders(kind.table)
+
+
+def test_a_refresh_opens_only_the_days_that_new_evidence_can_reach(spark, store, days_read):
+    times = {"long ago": at(days=-5), "after midnight": at(hours=13)}
+    given = history(spark, {ENGAGEMENT: [{"event_id": name, "occurred_at": when} for name, when in times.items()]})
+    import_history(given, store, ATTRIBUTION_KINDS)
+    assert refresh_attribution(store, NOON) == 0
+    followed = landed(NOTIFICATION, 0, event_id="n", occurred_at=at(hours=11), cta_clicked=True)
+    merge(spark, store, followed, kinds=[NOTIFICATION])
+
+    days_read.clear()
+    assert (refresh_attribution(store, NOON), days_read[ENGAGEMENT.table]) == (1, {TODAY + 1})
+    assert sources(store) == {"long ago": "unknown", "after midnight": "notification"}
+
+
 def test_unusable_rows_are_set_aside_and_displace_nothing(spark, store):
     rows = [
         landed(SEARCH, 0, at(SIX_HOURS), event_id="a", query="just in time"),
@@ -143,15 +198,75 @@ def test_the_merge_stream_gives_the_same_tables_in_small_batches(spark, store, b
         assert (searches(store), store.snapshot().version) == ({"a": "last"}, 3)
 
 
+def test_a_restored_file_with_an_old_date_is_merged(spark, store, bronze):
+    bronze.append(bronze_rows(spark, landed(SEARCH, 0, event_id="fresh")))
+    run_merge(bronze, store, NOON)
+    bronze.append(bronze_rows(spark, landed(SEARCH, 1, event_id="restored")), load="restored")
+    for file in Path(str(bronze.folder), SEARCH.bronze_table, "restored").iterdir():
+        os.utime(file, (time.time() - 400 * 86_400,) * 2)
+    run_merge(bronze, store, NOON)
+    assert set(searches(store)) == {"fresh", "restored"}
+
+
+def test_late_rows_are_recovered_once_and_never_over_a_newer_version(spark, store):
+    given = {
+        SEARCH: [{"event_id": name, "query": "given"} for name in ("updated", "same_values")],
+        ENGAGEMENT: [{"event_id": "e", "content_id": "c", "extra": '{"a": 1, "source": "tile_click"}'}],
+    }
+    import_history(history(spark, given), store, ATTRIBUTION_KINDS)
+    late = at(days=1)
+    rows = [
+        landed(SEARCH, 0, late, event_id="inserted", query="late", clicked_content_id="c"),
+        landed(SEARCH, 1, late, event_id="updated", query="late"),
+        landed(SEARCH, 2, late, event_id="same_values", query="given"),
+        landed(SEARCH, 3, late, event_id="superseded", query="late"),
+        landed(SEARCH, 4, late, event_id="superseded", query="on time", occurred_at=late),
+        landed(SEARCH, 5, late),
+        landed(ENGAGEMENT, 0, late, event_id="e", content_id="c"),
+    ]
+    merge(spark, store, *rows, kinds=ATTRIBUTION_KINDS)
+    for _ in range(2):
+        recover_late_rows(store)
+    stored = {"inserted": "late", "updated": "late", "same_values": "given", "superseded": "on time"}
+    assert (searches(store), sources(store)) == (stored, {"e": "search"})
+    assert mapping(store.read(RECOVERED), "event_id", "outcome") == {"e": "updated", **{name: name for name in stored}}
+    assert tuples(store.read(QUARANTINE), "reason") == [("no_event_id",)]
+
+
+def test_an_intake_that_stops_after_landing_repeats_no_message(spark, store, bronze, tmp_path, monkeypatch):
+    # The last value is deliberately broken.
+    values = [*(landed(SEARCH, 0, event_id="a", query=query)[0].encode() for query in ("first", "second")), b"{}", b"{"]
+    log = frame(spark, MESSAGE_SCHEMA, [(SEARCH.topic, 0, n, None, value, NOON) for n, value in enumerate(values)])
+    locations, land = (str(tmp_path / "log"), str(bronze.folder), str(store.root)), intake.resume_load
+    FolderBroker(spark, locations[0]).restore(log)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(intake, "resume_load", lambda *arguments, **options: land(*arguments, **options) / 0)
+        intake.run_intake(spark, *locations)
+    intake.run_intake(spark, *locations)
+    fates = mapping(intake.message_fates(spark, *locations), "src_offset", "fate")
+    assert fates == dict(enumerate(["superseded", "current", "no_event_id", "malformed"]))
+    assert (bronze.read().count(), searches(store)) == (3, {"a": "second"})
+
+
+def test_cleanup_drops_whole_dates_rewrites_no_other_and_lists_what_it_dropped(spark, store):
+    import_history(history(spark, {SEARCH: [{"occurred_at": at(days=-age)} for age in range(6)]}), store, [SEARCH])
+    retention.set_policy(store, frame(spark, RETENTION_SCHEMA, [(SEARCH.label, 2, None, True)]))
+    before = store.snapshot().folders(SEARCH.table)
+    assert retention.clean_up(store, NOON) == {SEARCH.label: 3}
+    assert store.snapshot().folders(SEARCH.table) == {path: day for path, day in before.items() if day >= TODAY - 2}
+    expired = {str(store.root / SEARCH.table / path) for path, day in before.items() if day < TODAY - 2}
+    assert len(expired) == 3 and expired <= set(store.unused_folders())
+
+
 def test_cleanup_keeps_the_cutoff_date_undated_rows_and_disabled_tables(spark, store):
     midnight = at(hours=-12, days=-10)
-    rows = [{"occurred_at": time} for time in (midnight - timedelta(microseconds=1), midnight, None)]
+    rows = [{"occurred_at": moment} for moment in (midnight - timedelta(microseconds=1), midnight, None)]
     import_history(history(spark, {SEARCH: rows, TILE: rows, COMMERCE: rows}), store, [SEARCH, TILE, COMMERCE])
     policy = [(SEARCH.label, 10, None, True), (TILE.label, 10, at(-1), False), (COMMERCE.label, 2**62, None, True)]
     retention.set_policy(store, frame(spark, RETENTION_SCHEMA, [*policy, ("OTHER", 1, None, True)]))
 
     assert [retention.clean_up(store, NOON)[SEARCH.label] for _ in range(2)] == [1, 0]
-    report = retention.cleanup_report(store.snapshot(), NOON)
+    report = retention.cleanup_report(Silver(store.snapshot()), NOON)
     assert tuples(report, "table_name", "rows_deleted", "rows_kept", "oldest_kept_date", "last_cleanup_ts") == [
         (COMMERCE.label, 0, 3, date(2025, 5, 30), NOON),
         (SEARCH.label, 1, 2, date(2025, 5, 31), NOON),
@@ -168,7 +283,7 @@ def test_a_cycle_that_stops_between_tasks_can_be_restarted(spark, store, bronze,
     assert set(searches(store)) == {"expired", "new"}
 
     maintenance.run_cycle(bronze, store, NOON)
-    assert (SEARCH.label, 0, 0, 1, 1, 1, None) in tuples(maintenance.cycle_report(store.snapshot(), NOON))
+    assert (SEARCH.label, 0, 0, 1, 1, 1, None) in tuples(maintenance.cycle_report(Silver(store.snapshot()), NOON))
 
 
 def test_tasks_fall_due_by_the_clock_of_their_zone(store, bronze):
@@ -200,10 +315,17 @@ def test_the_service_runs_until_it_is_stopped(store, bronze, monkeypatch):
     assert len(set(runs)) == 3
 
 
-def test_the_scheduled_tasks_account_for_the_same_rows_as_one_cycle(spark, data_root):
+def test_the_scheduled_tasks_keep_their_cadence_and_account_for_the_same_rows_as_one_cycle(spark, data_root):
     folder = str(data_root / "sf0.001")
     log, cycle = queries.silver_scheduled_tasks(spark, folder), queries.silver_maintenance_cycle(spark, folder)
-    assert set(tuples(log, "task")) == {(MERGE,), (REFRESH,), (CLEANUP,)}
+    runs = tuples(log.select("task", "run_time").distinct())
+    merges, refreshes, cleanups = ([when for own, when in runs if own == task] for task in (MERGE, REFRESH, CLEANUP))
+    loads = [loaded for (loaded,) in tuples(Dataset(spark, folder)["bronze_events"], "ingested_at")]
+    for times, every, hour in ((refreshes, timedelta(hours=6), 0), (cleanups, timedelta(days=1), 2)):
+        assert (times[0] - NOON.replace(hour=hour)) % every == timedelta()
+        assert {later - earlier for earlier, later in pairwise(times)} == {every}
+        assert times[0] - every <= loads[0] and loads[-1] < times[-1] + every
+    assert all(any(timedelta() < run - loaded <= timedelta(hours=6) for run in merges) for loaded in loads)
 
     # An event that expires between two merges and is then corrected counts as deleted and inserted again.
     def net_effect(report):

@@ -1,4 +1,4 @@
-"""Versioned tables: atomic changes, minimal rewrites, and nothing ever deleted."""
+"""Stored tables: atomic changes, one folder per date, changes by key, and nothing ever deleted."""
 
 from __future__ import annotations
 
@@ -9,135 +9,111 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, mapping, tuples
+from tests.builders import frame, mapping, tuples
 from viewlake.session import scratch_folder, settings, temporary_folder
 from viewlake.sources.files import Location
 from viewlake.sources.store import ConcurrentUpdateError
+from viewlake.sources.upserts import KeyedTable, consolidate
 
-SCHEMA = "id string, occurred_at timestamp, value int"
+TABLE = KeyedTable("t", "id string, occurred_date date, value int", "id")
 
 
-@pytest.fixture(params=[100, 1, 0], ids=["listed", "list fills up", "rewritten"])
-def outdated_limit(request, monkeypatch) -> int:
-    monkeypatch.setattr("viewlake.sources.store.MAX_OUTDATED_ROWS", request.param)
-    return request.param
+def rows(spark, *values):
+    """Rows of `TABLE` from (id, days since 1970, value)."""
+    numbered = frame(spark, "id string, day int, value int", list(values))
+    return numbered.select("id", F.date_from_unix_date("day").alias("occurred_date"), "value")
 
 
 @pytest.fixture
 def filled(spark, store):
-    """A table in two files: ``a`` and the null key in one, ``b`` and ``c`` in the other."""
     with store.transaction() as change:
-        change.declare("t", SCHEMA, key=["id"], time_column="occurred_at")
-        change.append("t", frame(spark, SCHEMA, [("a", at(), 1), (None, None, 0)]))
-        change.append("t", frame(spark, SCHEMA, [("b", at(days=1), 2), ("c", at(days=1), 3)]))
+        TABLE.declare(change)
+        change.append("t", rows(spark, ("a", 0, 1), ("undated", None, 0), ("b", 1, 2), ("c", 1, 3)))
     return store
 
 
-def values(store) -> dict:
-    return mapping(store.read("t"), "id", "value")
+def values(store, days=None) -> dict:
+    return mapping(TABLE.read(store.snapshot(), days), "id", "value")
 
 
 def files(store) -> set[str]:
     return set(store.read("t").inputFiles())
 
 
-def upsert(store, *rows) -> None:
-    with store.transaction() as change:
-        assert change.upsert("t", frame(store.spark, SCHEMA, list(rows))) == len(rows)
-
+def test_a_revision_rewrites_nothing_and_a_fold_only_the_dates_that_lose_a_row(spark, filled):
+    before, expected = files(filled), {"a": 1, "b": 20, "c": 3, "d": 4, "undated": 0}
+    with filled.transaction() as change:
+        assert TABLE.revise(change, rows(spark, ("b", -9, 20), ("d", None, 4))) == {-9, None}
+    assert (values(filled), files(filled)) == (expected, before)
+    assert (values(filled, [1]), values(filled, [-9, None])) == ({"c": 3}, {"b": 20, "d": 4, "undated": 0})
 
-def test_upsert_rewrites_at_most_the_files_with_matching_keys(filled, outdated_limit):
-    before = files(filled)
-    upsert(filled, ("b", at(days=-9), 20), ("d", None, 4))
-    assert values(filled) == {"a": 1, "b": 20, "c": 3, "d": 4, None: 0}
-    assert len(before - files(filled)) == (0 if outdated_limit else 1)
+    with filled.transaction() as change:
+        assert TABLE.fold(change) == (1, 1)
+    assert values(filled) == mapping(filled.read("t"), "id", "value") == expected
+    assert ["occurred_date=1970-01-02" in file for file in before - files(filled)] == [True]
 
 
-def test_any_run_of_changes_equals_the_same_changes_to_a_dict(filled, outdated_limit):
-    chance, expected = random.Random(outdated_limit), values(filled)
-    for step in range(10, 22):
-        keys = chance.sample(["a", "b", "c", "d", None], chance.randint(1, 2))
-        upsert(filled, *((key, at(days=chance.randrange(3)), step) for key in keys))
-        expected |= dict.fromkeys(keys, step)
+def test_any_run_of_changes_equals_the_same_changes_to_a_dict(spark, filled):
+    chance, expected = random.Random(1), values(filled)
+    for step in range(10, 20):
+        keys = chance.sample(["a", "b", "c", "d", "undated"], chance.randint(1, 2))
         with filled.transaction() as change:
-            change.delete("t", F.col("value") == step - 4)
-            change.compact(min_folders=5)
-        expected = {key: value for key, value in expected.items() if value != step - 4}
+            TABLE.revise(change, rows(spark, *((key, chance.choice([0, 1, 2, None]), step) for key in keys)))
+            if step % 4 == 0:
+                TABLE.fold(change)
+                consolidate(change, "t", min_folders=2)
+        expected |= dict.fromkeys(keys, step)
         assert values(filled) == expected
 
 
-def test_a_null_key_is_replaced_like_any_other(spark, filled):
+def test_dates_beyond_pythons_calendar_are_partitions_like_any_other(spark, filled):
+    days = {-719_529, -719_163, 2_932_896, 2_932_897}
     with filled.transaction() as change:
-        change.upsert("t", frame(spark, SCHEMA, [(None, at(), 9)]))
-    assert values(filled) == {"a": 1, "b": 2, "c": 3, None: 9}
-
-
-def test_delete_keeps_rows_whose_condition_is_null(filled):
-    with filled.transaction() as change:
-        assert change.delete("t", F.col("occurred_at") < F.lit(at(1))) == 1
-    assert values(filled) == {"b": 2, "c": 3, None: 0}
+        assert change.append("t", rows(spark, *((str(day), day, day) for day in days))) == days
+    stored = filled.snapshot().read("t", days).select(F.unix_date("occurred_date"), "value")
+    assert tuples(stored) == [(day, day) for day in sorted(days)]
 
 
 def test_a_failed_transaction_changes_no_table(spark, filled):
-    version = filled.snapshot().version
+    before = filled.snapshot()
     with pytest.raises(Exception, match="disk on fire"), filled.transaction() as change:
-        change.truncate("t")
+        change.drop("t")
         change.overwrite("other", spark.range(1).select(F.raise_error(F.lit("disk on fire")).cast("int").alias("x")))
-    assert (filled.snapshot().version, list(filled.snapshot())) == (version, ["t"])
-    assert values(filled) == {"a": 1, "b": 2, "c": 3, None: 0}
+    assert (filled.snapshot().version, list(filled.snapshot())) == (before.version, list(before))
+    assert values(filled) == {"a": 1, "b": 2, "c": 3, "undated": 0}
 
 
 def test_the_second_of_two_writers_is_refused(filled):
     with pytest.raises(ConcurrentUpdateError), filled.transaction() as slow:
-        slow.truncate("t")
+        slow.drop("t")
         with filled.transaction() as fast:
-            fast.delete("t", F.col("id") == "a")
-    assert values(filled) == {"b": 2, "c": 3, None: 0}
+            fast.drop("t", [0])
+    assert values(filled) == {"b": 2, "c": 3, "undated": 0}
 
 
-def test_earlier_versions_stay_readable_and_unused_folders_are_only_listed(spark, filled):
+def test_an_open_snapshot_stays_readable_and_unused_folders_are_only_listed(spark, filled):
     earlier = filled.snapshot()
     with filled.transaction() as change:
-        change.overwrite("t", frame(spark, SCHEMA, [("z", at(), 26)]))
-    assert values(filled) == {"z": 26}
-    assert filled.snapshot(earlier.version)["t"].count() == 4
-    assert [Path(folder).is_dir() for folder in filled.unused_folders()] == [True, True]
-
-
-def test_changes_hold_the_old_and_new_version_of_every_changed_row(filled, outdated_limit):
-    earlier = filled.snapshot()
-    for row in [("b", at(days=1), 7), ("b", at(days=2), 20), ("d", None, 4)]:
-        upsert(filled, row)
-    rewritten = [] if outdated_limit > 1 else [("c", 3), ("c", 3)]
-    changes = tuples(filled.snapshot().changes_since(earlier, "t"), "id", "value")
-    assert changes == [("b", 2), ("b", 20), *rewritten, ("d", 4)]
-
-
-def test_one_file_of_a_folder_can_change_alone(spark, store, outdated_limit):
-    with store.transaction() as change:
-        change.overwrite("t", spark.range(0, 40, numPartitions=4).selectExpr("id", "0 as value"), key=["id"])
-    earlier = store.snapshot()
-    with store.transaction() as change:
-        change.upsert("t", spark.range(1).selectExpr("id", "1 as value"))
-    assert values(store) == {number: int(number == 0) for number in range(40)}
-    assert store.snapshot().changes_since(earlier, "t").count() == (2 if outdated_limit else 20)
-    assert store.unused_folders() == []
+        change.drop("t", [0])
+    assert [Path(folder).name for folder in filled.unused_folders()] == ["occurred_date=1970-01-01"]
+    with filled.transaction() as change:
+        change.overwrite("t", rows(spark, ("z", 0, 26)))
+    assert (values(filled), earlier["t"].count()) == ({"z": 26}, 4)
+    assert [Path(folder).is_dir() for folder in filled.unused_folders()] == [True]
 
 
-def test_addresses_hold_when_a_file_is_split_and_row_groups_are_skipped(spark, store):
-    rows = spark.range(0, 20_000, numPartitions=1).selectExpr("id", "timestamp_seconds(id) as time", "0 as value")
-    with settings(spark, {"parquet.block.size": "10000", "spark.sql.files.maxPartitionBytes": "30000"}):
-        with store.transaction() as change:
-            change.overwrite("t", rows, key=["id", "time"], time_column="time")
-            change.upsert("t", rows.where("id in (15000, 15007)").withColumn("value", F.lit(1)))
-    assert values(store) == {number: int(number in (15_000, 15_007)) for number in range(20_000)}
+def test_consolidation_merges_the_files_of_scattered_dates_and_changes_no_row(spark, filled):
+    with filled.transaction() as change:
+        change.append("t", rows(spark, ("d", 1, 4)))
+    before, scattered = values(filled), files(filled)
+    with filled.transaction() as change:
+        consolidate(change, "t", min_folders=2)
+    assert (len(files(filled)), len(files(filled) & scattered), values(filled)) == (3, 2, before)
 
 
-def test_compaction_merges_files_and_changes_no_row(filled):
-    before = tuples(filled.read("t"))
-    with filled.transaction() as change:
-        change.compact(min_folders=2)
-    assert (len(files(filled)), tuples(filled.read("t"))) == (1, before)
+def test_the_latest_version_is_found_past_a_folder_that_a_failure_left_empty(filled):
+    Path(str(filled.root), "_versions/000000/001").mkdir()
+    assert filled.snapshot().version == 1
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):

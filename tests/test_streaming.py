@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,30 +14,30 @@ from viewlake.sources.dataset import Dataset
 from viewlake.sources.store import Store
 from viewlake.streaming import sql
 from viewlake.streaming.exposures import read_exposures, start_exposures
-from viewlake.streaming.hourly_engagement import HOURLY_COUNTS, start_hourly_engagement
-from viewlake.streaming.play_attribution import ATTRIBUTED, RECENT_EVIDENCE, start_play_attribution
+from viewlake.streaming.hourly_engagement import read_hourly_engagement, start_hourly_engagement
+from viewlake.streaming.play_attribution import RECENT_EVIDENCE, read_attributed, start_play_attribution
 from viewlake.streaming.replay import Replay
-from viewlake.streaming.slot_counts import SLOT_COUNTS, start_slot_counts
-from viewlake.streaming.tile_surface import RECENT_EVENTS, TILE_SURFACES, start_tile_surface
+from viewlake.streaming.slot_counts import read_slot_counts, start_slot_counts
+from viewlake.streaming.tile_surface import RECENT_EVENTS, read_tile_surfaces, start_tile_surface
 
 # Each job's input tables, how to start it on their streams, how to read its result, and what that must be.
 JOBS = {
     "hourly engagement": (
         [ENGAGEMENT.table],
         lambda streams, store: start_hourly_engagement(*streams.values(), store, None),
-        lambda store: store.read(HOURLY_COUNTS),
+        read_hourly_engagement,
         sql.STREAM_HOURLY_ENGAGEMENT,
     ),
     "tile surface": (
         [TILE.table, BROWSE.table],
-        lambda streams, store: start_tile_surface(*streams.values(), store, None),
-        lambda store: store.read(TILE_SURFACES),
+        lambda streams, store: start_tile_surface(*streams.values(), store, None, fold_every=3),
+        read_tile_surfaces,
         sql.STREAM_TILE_SURFACE,
     ),
     "play attribution": (
         [ENGAGEMENT.table, SEARCH.table, NOTIFICATION.table, TILE.table],
-        lambda streams, store: start_play_attribution(streams, store, None),
-        lambda store: store.read(ATTRIBUTED).drop("content_id"),
+        lambda streams, store: start_play_attribution(streams, store, None, fold_every=3),
+        read_attributed,
         sql.STREAM_PLAY_ATTRIBUTION,
     ),
     "exposures": (
@@ -46,8 +48,8 @@ JOBS = {
     ),
     "slot counts": (
         ["bronze_events"],
-        lambda streams, store: start_slot_counts(*streams.values(), store, None),
-        lambda store: store.read(SLOT_COUNTS),
+        lambda streams, store: start_slot_counts(*streams.values(), store, None, fold_every=3),
+        read_slot_counts,
         sql.STREAM_CORRECTED_SLOT_COUNTS,
     ),
 }
@@ -57,8 +59,9 @@ JOBS = {
 def test_failures_before_and_after_publishing_change_nothing(spark, sample_dir, store, monkeypatch, job):
     names, start, read, expected = JOBS[job]
     tables = Dataset(spark, sample_dir)
-    clock = "ingested_at" if names == ["bronze_events"] else "received_at"
-    replay = Replay(spark, {name: tables[name] for name in names}, clock, slices=5)
+    clock, days = ("ingested_at", 1) if names == ["bronze_events"] else ("received_at", 35)
+    replay = Replay(spark, {name: tables[name] for name in names}, clock, timedelta(days))
+    assert len(replay.starts) >= 4
     streams, publish = {name: replay.stream(name) for name in names}, Store._publish
 
     def fail_before(*_):
@@ -68,8 +71,8 @@ def test_failures_before_and_after_publishing_change_nothing(spark, sample_dir,
         publish(*arguments)
         fail_before()
 
-    for _, failure in zip(replay, [None, fail_after, None, fail_before, None]):
-        if failure:
+    for number, _ in enumerate(replay):
+        if failure := {1: fail_after, 3: fail_before}.get(number):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the connection"):
                 patch.setattr(Store, "_publish", failure)
                 start(streams, store).awaitTermination()
@@ -82,32 +85,33 @@ def test_a_clock_that_runs_ahead_makes_nobody_late_and_closed_hours_expire(spark
         return {"action": "play", "occurred_at": at(hours=occurred_hour), "received_at": at(hours=loaded_hour)}
 
     rows = events(spark, ENGAGEMENT, play(0, 0), play(90, 0), play(24, 30), play(54, 60), play(90, 90))
-    replay = Replay(spark, {"plays": rows}, "received_at", slices=4)
+    replay = Replay(spark, {"plays": rows}, "received_at", timedelta(days=1))
     for _ in replay:
         query = start_hourly_engagement(replay.stream("plays"), store, None)
         query.awaitTermination()
     expected = [(at(hours=hour), "play", count, 1, 1) for hour, count in ((0, 1), (24, 1), (54, 1), (90, 2))]
-    assert tuples(store.read(HOURLY_COUNTS)) == expected
+    assert tuples(read_hourly_engagement(store)) == expected
     # Only the last two hours are open: their counts, and a user and a session for each.
     assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [2, 4]
 
 
-def test_a_lone_tile_is_withdrawn_when_its_partner_arrives(spark, store):
+@pytest.mark.parametrize("fold_every", [1, 100])
+def test_a_lone_tile_is_withdrawn_when_its_partner_arrives(spark, store, fold_every):
     last_moment = {"surface": "home", "occurred_at": at(120), "received_at": at(120, hours=6)}
     tables = {"tiles": events(spark, TILE, {}), "browses": events(spark, BROWSE, last_moment)}
-    replay, seen = Replay(spark, tables, "received_at", slices=2), []
+    replay, seen = Replay(spark, tables, "received_at", timedelta(hours=1)), []
     for _ in replay:
-        start_tile_surface(replay.stream("tiles"), replay.stream("browses"), store, None).awaitTermination()
-        seen.append(tuples(store.read(TILE_SURFACES), "browse_event_id", "surface"))
+        start_tile_surface(replay.stream("tiles"), replay.stream("browses"), store, None, fold_every).awaitTermination()
+        seen.append(tuples(read_tile_surfaces(store), "browse_event_id", "surface"))
     assert seen == [[(None, None)], [("e0", "home")]]
 
 
 def test_the_tile_join_forgets_what_can_no_longer_match(spark, store):
     days = [{"occurred_at": at(900, days=day), "received_at": at(900, days=day)} for day in range(4)]
     tables = {"tiles": events(spark, TILE, *days), "browses": events(spark, BROWSE, *days)}
-    replay = Replay(spark, tables, "received_at", slices=4)
+    replay = Replay(spark, tables, "received_at", timedelta(days=1))
     replay.run(lambda streams: start_tile_surface(*streams.values(), store, None))
-    partners = mapping(store.read(TILE_SURFACES), "tile_event_id", "browse_event_id")
+    partners = mapping(read_tile_surfaces(store), "tile_event_id", "browse_event_id")
     assert partners == {f"e{day}": f"e{day}" for day in range(4)}
     assert tuples(store.read(RECENT_EVENTS), "event_id") == [("e3",), ("e3",)]
 
@@ -119,16 +123,17 @@ def test_better_evidence_revises_an_attribution_and_old_evidence_expires(spark,
         SEARCH: [{"clicked_content_id": "c", "received_at": at(hours=6)}],
     }
     tables, seen = history(spark, rows), []
-    replay = Replay(spark, tables, "received_at", slices=3)
+    replay = Replay(spark, tables, "received_at", timedelta(hours=1))
     for _ in replay:
         start_play_attribution({name: replay.stream(name) for name in tables}, store, None).awaitTermination()
-        seen.append((tuples(store.read(ATTRIBUTED), "play_source"), store.read(RECENT_EVIDENCE).count()))
+        seen.append((tuples(read_attributed(store), "play_source"), store.read(RECENT_EVIDENCE).count()))
     assert seen == [([], 1), ([("browse_row",)], 1), ([("search",)], 2)]
 
 
-def test_a_correction_moves_an_impression_and_empties_its_cell(spark, store, bronze):
+@pytest.mark.parametrize("fold_every", [1, 2])
+def test_a_correction_moves_an_impression_and_empties_its_cell(spark, store, bronze, fold_every):
     for offset, hour, position in ((0, 0, 1), (2, 1, 2), (1, 2, 3)):
         row = landed(TILE, offset, event_id="a", occurred_at=at(hours=hour), position=position, clicked=True)
         bronze.append(bronze_rows(spark, row))
-        start_slot_counts(bronze.read_stream(), store, None).awaitTermination()
-    assert tuples(store.read(SLOT_COUNTS)) == [(at(hours=1), None, 2, 1, 1, 0)]
+        start_slot_counts(bronze.read_stream(), store, None, fold_every).awaitTermination()
+    assert tuples(read_slot_counts(store)) == [(at(hours=1), None, 2, 1, 1, 0)]

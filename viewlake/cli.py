@@ -19,9 +19,9 @@ from viewlake.plans.gold.publish import expose_gold, publish_kpis
 from viewlake.plans.gold.slot_funnel import refresh_slot_funnel
 from viewlake.plans.gold.star import build_star
 from viewlake.plans.ingest.publish import KEY_FIELDS, NO_KEY, publish_folders
-from viewlake.plans.silver import maintenance, merge, retention
+from viewlake.plans.silver import intake, maintenance, merge, recovery, retention
 from viewlake.plans.silver.backfill import backfill_report, create_silver
-from viewlake.plans.silver.tables import import_history, open_silver
+from viewlake.plans.silver.tables import Silver, import_history, open_silver
 from viewlake.plans.silver.views import expose_silver
 from viewlake.session import build_session
 from viewlake.sources.broker import Broker, FolderBroker, KafkaBroker
@@ -30,7 +30,7 @@ from viewlake.sources.dataset import RETENTION_TABLE, Dataset
 from viewlake.sources.store import Store
 from viewlake.streaming import folder_watcher, loader
 
-REPORT_ROWS = 200
+SHOWN_ROWS = 200
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | str | None]
@@ -79,14 +79,32 @@ def clean_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Delete the rows that the retention policy no longer covers."""
     silver = Store(spark, args.silver)
     retention.clean_up(silver, args.at)
-    return retention.cleanup_report(silver.snapshot(), args.at)
+    return retention.cleanup_report(Silver(silver.snapshot()), args.at)
+
+
+def release_storage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Clean up, list the folders that can go, and count what each date still stores."""
+    return retention.release_storage(spark, args.silver, args.at)
+
+
+def recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the quarantined late rows, never over a newer version."""
+    silver = Store(spark, args.silver)
+    recovery.recover_late_rows(silver)
+    return recovery.recovery_report(Silver(silver.snapshot()))
+
+
+def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land and merge the messages of a log folder that bronze lacks, and account for every message."""
+    intake.run_intake(spark, args.log, args.bronze, args.silver)
+    return intake.message_fates(spark, args.log, args.bronze, args.silver)
 
 
 def cycle(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge, refresh attribution and clean up, once."""
     silver = Store(spark, args.silver)
     maintenance.run_cycle(Bronze(spark, args.bronze), silver, args.at)
-    return maintenance.cycle_report(silver.snapshot(), args.at)
+    return maintenance.cycle_report(Silver(silver.snapshot()), args.at)
 
 
 def operate(spark: SparkSession, args: Arguments) -> None:
@@ -145,6 +163,9 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, run: Command, *locations: str, every: timedelta | None = None, timed: bool = False):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        if run.__annotations__["return"] == "DataFrame":
+            instead = f"write the whole result to this new Parquet folder instead of showing {SHOWN_ROWS} rows"
+            command.add_argument("--output", dest="result", metavar="FOLDER", help=instead)
         for location in locations:
             command.add_argument(location, help="kafka://host:port, or a folder" if location == "broker" else None)
         if every:
@@ -168,6 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge", merge_stream, "bronze", "silver", every=merge.MERGE_INTERVAL)
     add("refresh-attribution", refresh_attribution, "silver", timed=True)
     add("clean-up", clean_up, "silver", timed=True)
+    add("release-storage", release_storage, "silver", timed=True)
+    add("recover-late-rows", recover, "silver")
+    add("catch-up", catch_up, "log", "bronze", "silver")
     add("cycle", cycle, "bronze", "silver", timed=True)
     service = add("operate", operate, "bronze", "silver", every=merge.MERGE_INTERVAL)
     service.add_argument("--zone", type=ZoneInfo, default=timezone.utc, help="the schedule's time zone")
@@ -193,8 +217,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("viewlake").setLevel(logging.INFO)
     outcome = args.run(spark or build_session(), args)
-    if isinstance(outcome, DataFrame):
-        outcome.show(REPORT_ROWS, truncate=False)
+    if isinstance(outcome, DataFrame) and args.result:
+        outcome.write.parquet(args.result)
+    elif isinstance(outcome, DataFrame):
+        outcome.show(SHOWN_ROWS, truncate=False)
     elif outcome:
         print(outcome)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.functions.keys import register_key_functions
+from viewlake.functions.times import utc_date
 from viewlake.operators.frames import stack
 from viewlake.plans.gold.star import expose_slim_views
 from viewlake.plans.kpis.discovery import micro_intent, slot_quality
@@ -26,6 +27,8 @@ CONTROL_COLUMNS = {
     "renewal_cohort": "cohort_size_or_obs",
     "micro_intent": "impressions",
 }
+# The products with a row for each slot and day or hour. The others have a few rows a day, or no date.
+STORED_BY_DAY = ("discovery_funnel", "micro_intent", "friction_adjusted_cvr")
 
 
 def publish_kpis(spark: SparkSession, silver_location: str, gold_location: str) -> DataFrame:
@@ -33,14 +36,17 @@ def publish_kpis(spark: SparkSession, silver_location: str, gold_location: str)
 
     Returns each product's row count and control total, read from what was published.
     """
-    kpis, gold = Kpis(open_silver(spark, silver_location)), Store(spark, gold_location)
+    kpis, gold = Kpis(open_silver(spark, silver_location)).sharing_pairs(), Store(spark, gold_location)
     cells = materialize(kpis.daily_cells())
     from_cells = {"micro_intent": micro_intent, "slot_quality": slot_quality}
 
     with gold.transaction() as change:
 
         def publish(product: str) -> None:
-            change.overwrite(product, from_cells[product](cells) if product in from_cells else getattr(kpis, product)())
+            rows = from_cells[product](cells) if product in from_cells else getattr(kpis, product)()
+            if "hr" in rows.columns:
+                rows = rows.withColumn("day_date", utc_date("hr"))
+            change.overwrite(product, rows, "day_date" if product in STORED_BY_DAY else None)
 
         run_concurrently(spark, publish, CONTROL_COLUMNS)
 

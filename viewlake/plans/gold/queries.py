@@ -10,7 +10,7 @@ from viewlake.operators.joins import lookup
 from viewlake.plans.gold.end_to_end import run_end_to_end
 from viewlake.plans.gold.publish import publish_kpis
 from viewlake.plans.gold.slot_funnel import FUNNEL_KEY, SLOT_FUNNEL, refresh_slot_funnel
-from viewlake.plans.gold.star import FACTS, build_star, slim_view, write_star
+from viewlake.plans.gold.star import FACT_DATE, FACTS, build_star, slim_view, write_star
 from viewlake.plans.ingest.queries import event_folders
 from viewlake.plans.kpis.discovery import FUNNEL_COUNTS
 from viewlake.plans.silver.merge import merge_batch
@@ -33,7 +33,7 @@ def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _slim_fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     view = slim_view(_written(spark, data_dir, name, *FACTS[name].view_joins), name)
     view.createOrReplaceTempView(f"sl_{name}")
-    return view
+    return view.drop(FACT_DATE)
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.events import BROWSE, TILE, or_unknown
+from viewlake.events import BROWSE, TILE, EventKind, or_unknown
 from viewlake.functions.measures import named
-from viewlake.functions.times import DAY, micros, utc_date
+from viewlake.functions.times import DAY, micros, ticks
+from viewlake.operators.frames import stack
+from viewlake.operators.joins import lookup
 from viewlake.plans.kpis.discovery import SLOT, SURFACE_REACH, day_date, funnel_counts, tiles_with_surface
-from viewlake.sources.store import Snapshot, Store
+from viewlake.plans.silver.tables import Silver, typed_table
+from viewlake.sources.store import Partition, Snapshot, Store
+from viewlake.sources.upserts import REVISION, Days
 
 SLOT_FUNNEL = "daily_slot_funnel"
 FUNNEL_KEY = ("day_date", "surface", *SLOT)
 
-_SILVER_VERSION = "slot-funnel-silver-version"
+_SOURCES = [name for kind in (TILE, BROWSE) for name in (kind.table, typed_table(kind).pending)]
+_SEEN = "slot-funnel-sources"
 
 
 def daily_slot_funnel(tiles: DataFrame, browses: DataFrame) -> DataFrame:
@@ -29,34 +31,44 @@ def daily_slot_funnel(tiles: DataFrame, browses: DataFrame) -> DataFrame:
 def refresh_slot_funnel(silver: Store, gold: Store) -> None:
     """Bring the stored funnel up to the latest version of silver; the first call builds it whole.
 
-    The funnel is stored with the silver version it reflects, so a refresh covers any number of merges
-    and cleanups, and repeating it changes nothing.
+    The funnel is stored with the folders of silver that it reflects, so a refresh covers any number of
+    merges and cleanups, and repeating it changes nothing.
     """
     current = silver.snapshot()
-    tiles, browses = current[TILE.table], current[BROWSE.table]
     with gold.transaction() as change:
-        if SLOT_FUNNEL not in change:
-            change.overwrite(SLOT_FUNNEL, daily_slot_funnel(tiles, browses), time_column="day_date")
-        elif days := affected_days(silver.snapshot(change.marks[_SILVER_VERSION]), current):
-            neighbours = {day + step * DAY for day in days if day for step in (-1, 0, 1)}
-            tiles, browses = tiles.where(_on("occurred_date", days)), browses.where(_on("occurred_date", neighbours))
-            change.delete(SLOT_FUNNEL, _on("day_date", days))
-            change.append(SLOT_FUNNEL, daily_slot_funnel(tiles, browses))
-        change.marks[_SILVER_VERSION] = current.version
+        days = affected_days(change, current) if SLOT_FUNNEL in change else None
+        if days is None or days:
+            browse_days = None if days is None else _with_neighbours(days)
+            funnel = daily_slot_funnel(Silver(current, days)[TILE.table], Silver(current, browse_days)[BROWSE.table])
+            change.declare(SLOT_FUNNEL, funnel.schema, "day_date")
+            change.replace(SLOT_FUNNEL, days, funnel)
+        change.marks[_SEEN] = {"version": current.version, **{name: current.folders(name) for name in _SOURCES}}
 
 
-def affected_days(earlier: Snapshot, current: Snapshot) -> set[date | None]:
-    """The days that changed events left or entered, a set no larger than the calendar.
+def affected_days(gold: Snapshot, silver: Snapshot) -> set[Partition]:
+    """The days that events have left or entered since the last refresh, a set no larger than the calendar.
 
     A browse event near midnight affects both sides of it. ``None`` stands for the tiles without a time.
     """
+    seen = gold.marks[_SEEN]
+
+    def rewritten(kind: EventKind) -> set[Partition]:
+        pending = typed_table(kind).pending
+        settled = seen[kind.table].items() ^ silver.folders(kind.table).items()
+        return {day for _, day in settled | (seen[pending].items() - silver.folders(pending).items())}
+
+    def versions_of_merged(kind: EventKind) -> DataFrame:
+        pending = silver[typed_table(kind).pending]
+        merged = pending.where(F.col(REVISION) > seen["version"]).select("event_id")
+        return lookup(stack([silver[kind.table], pending]), merged, ["event_id"], "left_semi")
+
     at, reach = F.unix_micros("occurred_at"), micros(SURFACE_REACH.before)
-    reached = F.array(*(utc_date(F.timestamp_micros(edge)) for edge in (at - reach, at + reach)))
-    of_browses = current.changes_since(earlier, BROWSE.table).select(F.explode(reached)).dropna()
-    of_tiles = current.changes_since(earlier, TILE.table).select("occurred_date")
-    return {day for (day,) in of_tiles.union(of_browses).distinct().collect()}
+    reached = F.array(*(ticks(F.timestamp_micros(edge), DAY) for edge in (at - reach, at + reach)))
+    of_browses = versions_of_merged(BROWSE).select(F.explode(reached)).dropna()
+    of_tiles = versions_of_merged(TILE).select(ticks("occurred_at", DAY))
+    merged_days = {day for (day,) in of_tiles.union(of_browses).distinct().collect()}
+    return merged_days | rewritten(TILE) | _with_neighbours(rewritten(BROWSE))
 
 
-def _on(column: str, days: Collection[date | None]) -> Column:
-    dated = F.col(column).isin([day for day in days if day])
-    return dated | F.col(column).isNull() if None in days else dated
+def _with_neighbours(days: Days) -> set[int]:
+    return {day + step for day in days if day is not None for step in (-1, 0, 1)}

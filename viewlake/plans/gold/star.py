@@ -28,6 +28,9 @@ NATURAL_KEYS = {
     "location_sk": "location_id",
 }
 
+# Facts are stored in one folder per value of this column; a filter on it reads no others.
+FACT_DATE = "occurred_date"
+
 _WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 
@@ -42,8 +45,8 @@ class Fact:
     def build(self, silver: Tables) -> DataFrame:
         events = attributed_engagement(silver) if self.kind is ENGAGEMENT else silver[self.kind.table]
         keys = [text_key(NATURAL_KEYS[key]).alias(key) for key in self.keys]
-        time_key = hour_key("occurred_at").alias("time_sk")
-        return events.select(*keys, time_key, "event_id", "session_id", "occurred_at", *self.columns)
+        time_key, date = hour_key("occurred_at").alias("time_sk"), utc_date("occurred_at").alias(FACT_DATE)
+        return events.select(*keys, time_key, "event_id", "session_id", "occurred_at", *self.columns, date)
 
     @property
     def view_joins(self) -> dict[str, tuple[str, str]]:
@@ -151,7 +154,11 @@ def write_star(silver: Tables, gold: Store, names: Sequence[str] = STAR_TABLES)
             "dim_time": lambda tables: dim_time(_fact_times(tables, kept_facts, names)),
             **{name: fact.build for name, fact in FACTS.items()},
         }
-        run_concurrently(gold.spark, lambda name: change.overwrite(name, builders[name](silver)), names)
+
+        def write(name: str) -> None:
+            change.overwrite(name, builders[name](silver), FACT_DATE if name in FACTS else None)
+
+        run_concurrently(gold.spark, write, sorted(names, key=lambda name: name not in FACTS))
 
 
 def _fact_times(silver: Tables, kept_facts: Tables, rebuilt: Sequence[str]) -> DataFrame:

@@ -22,24 +22,24 @@ def screen(messages: DataFrame) -> DataFrame:
     return with_column_once(decoded, "reason", reason)
 
 
-def to_bronze_rows(messages: DataFrame) -> DataFrame:
-    """The messages that are fit to land, stamped with the load time. Works on batches and streams."""
+def to_bronze_rows(messages: DataFrame, clock: str | None = None) -> DataFrame:
+    """The messages that are fit to land, stamped with the load time or a ``clock`` column. Also for streams."""
     accepted = screen(messages).where(F.col("reason").isNull())
-    return accepted.withColumn("ingested_at", F.current_timestamp()).select(*BRONZE_COLUMNS)
+    return accepted.withColumn("ingested_at", F.col(clock) if clock else F.current_timestamp()).select(*BRONZE_COLUMNS)
 
 
-def resume_load(messages: DataFrame, bronze: Bronze) -> int:
+def resume_load(messages: DataFrame, bronze: Bronze, clock: str | None = None) -> int:
     """Append the messages whose position bronze lacks, gaps included; return their number.
 
     This needs no checkpoint, so it also repairs a table whose loader lost its position.
     """
     loaded = bronze.read().select(*POSITION).distinct()
-    return bronze.append(to_bronze_rows(messages.join(loaded, list(POSITION), "left_anti")))
+    return bronze.append(to_bronze_rows(messages.join(loaded, list(POSITION), "left_anti"), clock))
 
 
 def quarantine_rejects(messages: DataFrame, quarantine: Store) -> None:
     """Keep every message that the loader drops, with its original bytes, once per position."""
     rejected = screen(messages).where(F.col("reason").isNotNull()).drop("data")
     with quarantine.transaction() as change:
-        change.declare(REJECTED_TABLE, rejected.schema, key=POSITION)
-        change.upsert(REJECTED_TABLE, rejected)
+        change.declare(REJECTED_TABLE, rejected.schema)
+        change.append(REJECTED_TABLE, rejected.join(change[REJECTED_TABLE], list(POSITION), "left_anti"))

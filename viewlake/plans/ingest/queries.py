@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from viewlake.plans.ingest import audits, landing
 from viewlake.plans.ingest.publish import publish_folders
 from viewlake.session import scratch_folder, temporary_folder
 from viewlake.sources.broker import BULK_SEGMENT_ROWS, POSITION, FolderBroker
-from viewlake.sources.bronze import Bronze, bronze_table
+from viewlake.sources.bronze import IMPORTED_LOAD, Bronze, bronze_table, is_imported
 from viewlake.sources.dataset import Dataset
 from viewlake.sources.folders import write_lines
 from viewlake.sources.store import Store
 from viewlake.streaming.folder_watcher import landed_files, start_folder_watcher
-from viewlake.streaming.loader import BATCH_ROWS, Loader
+from viewlake.streaming.loader import BATCH_ROWS, FLUSH_INTERVAL, Loader
+
+SEGMENTS_PER_BATCH = 8
 
 
 @contextmanager
@@ -38,18 +41,20 @@ def publish_event_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_land_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the message log into empty bronze tables and return their rows."""
-    log = Dataset(spark, data_dir)["topic_messages"]
-    # The default batch size suits live traffic; a long backlog is caught up in larger steps.
-    batch_rows = max(BATCH_ROWS, log.count() // 2)
-    segment_rows = min(BULK_SEGMENT_ROWS, max(1000, batch_rows // spark.sparkContext.defaultParallelism))
+def bronze_land_stream(
+    spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS, interval: timedelta | None = FLUSH_INTERVAL
+) -> DataFrame:
+    """Stream the message log into empty bronze tables and return their rows.
 
+    A batch of at most ``batch_rows`` messages lands every ``interval``; without one, batch follows batch.
+    """
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
     with temporary_folder(spark, "topics") as topics:
-        broker = FolderBroker(spark, topics, segment_rows)
-        broker.restore(log)
-        Loader(broker, bronze, batch_rows).drain()
+        broker = FolderBroker(spark, topics, max(1, batch_rows // SEGMENTS_PER_BATCH))
+        broker.restore(Dataset(spark, data_dir)["topic_messages"])
+        loader = Loader(broker, bronze, batch_rows)
+        loader.start(interval).processAllAvailable()
+        loader.stop()
     return bronze.read().select(*POSITION, bronze_table().alias("bronze_table"), "data", "ingested_at")
 
 
@@ -65,15 +70,13 @@ def bronze_resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a copy of bronze from the message log and return one row per position it then holds."""
     tables = Dataset(spark, data_dir)
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
-    bronze.append(tables["bronze_events"], load="imported")
+    bronze.append(tables["bronze_events"], load=IMPORTED_LOAD)
     landing.resume_load(tables["topic_messages"], bronze)
-
-    appended = F.element_at(F.split("_metadata.file_path", "/"), -2) != "imported"
     return (
         bronze.read()
         .groupBy(*POSITION)
         .agg(
-            F.bool_or(appended).alias("appended"),
+            F.bool_or(~is_imported()).alias("appended"),
             F.count("*").alias("copies"),
             F.max_by("data", "ingested_at").alias("data"),
         )

@@ -35,10 +35,9 @@ def summarize_daily_users(tables: Tables, summaries: Store, period: Period | Non
     daily = days.agg(F.count("*").alias("events"), sketch.alias("users"))
     with summaries.transaction() as change:
         if period and DAILY_USERS in change:
-            change.delete(DAILY_USERS, F.col("day_date").between(period.start, period.end))
-            change.append(DAILY_USERS, daily)
-        else:
-            change.overwrite(DAILY_USERS, daily)
+            others = change[DAILY_USERS].where(~F.col("day_date").between(period.start, period.end))
+            daily = daily.unionByName(others)
+        change.overwrite(DAILY_USERS, daily)
 
 
 def active_users(daily: DataFrame, period: Period) -> int:

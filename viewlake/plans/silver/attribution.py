@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewlake.events import ENGAGEMENT, NOTIFICATION, SEARCH, TILE, UNKNOWN, EventKind
 from viewlake.functions.json_text import is_json, text_field
-from viewlake.functions.times import HOUR, MINUTE, between_micros, micros, ticks
+from viewlake.functions.times import HOUR, MINUTE, ticks
 from viewlake.operators.intervals import Reach, flag_events_in_reach
 from viewlake.sources.dataset import Tables
 
@@ -67,16 +67,6 @@ def gather_evidence(tables: Tables) -> EvidenceRows:
     return {evidence: evidence.select(tables) for evidence in EVIDENCE}
 
 
-def evidence_before(engagements: DataFrame, evidence_rows: EvidenceRows) -> EvidenceRows:
-    """Only the evidence from the time span of some engagements, so that older files are skipped."""
-    at = F.unix_micros("occurred_at")
-    first, last = (bound or 0 for bound in engagements.agg(F.min(at), F.max(at)).first())
-    return {
-        evidence: rows.where(between_micros("occurred_at", first - micros(evidence.look_back), last))
-        for evidence, rows in evidence_rows.items()
-    }
-
-
 def is_tile_click() -> Column:
     extra = F.col("extra")
     return text_field(extra, "source").eqNullSafe("tile_click") & is_json(extra)
@@ -110,18 +100,31 @@ def with_evidence_flags(
 
 
 def attribute(
+    engagements: DataFrame, evidence_rows: EvidenceRows, merge_interval: timedelta | None = None
+) -> DataFrame:
+    """Set ``play_source``. Suits reports, which need only a few of the other columns."""
+    flagged = with_evidence_flags(engagements, evidence_rows, merge_interval)
+    return flagged.withColumn("play_source", source_by_flags()).drop(*SOURCE_OF_FLAG)
+
+
+def attribute_whole_rows(
     engagements: DataFrame,
     evidence_rows: EvidenceRows,
-    *,
-    only_where: Column | None = None,
     merge_interval: timedelta | None = None,
+    only_changed: bool = False,
 ) -> DataFrame:
-    """Set ``play_source`` on all rows, or on those that meet ``only_where``."""
-    source = source_by_flags()
-    if only_where is not None:
-        source = F.when(only_where, source).otherwise(F.col("play_source"))
-    flagged = with_evidence_flags(engagements, evidence_rows, merge_interval)
-    return flagged.withColumn("play_source", source).drop(*SOURCE_OF_FLAG)
+    """`attribute` for rows that are to be stored, one per ``event_id``.
+
+    Only a few narrow columns pass through the evidence joins; the rest, with the long ``extra``, are
+    joined back once.
+    """
+    by_tile_click = is_tile_click().alias("by_tile_click")
+    narrow = engagements.select("event_id", "user_id", "content_id", "occurred_at", "received_at", by_tile_click)
+    sources = attribute(narrow, evidence_rows, merge_interval).selectExpr("event_id", "play_source as found_source")
+    joined = engagements.join(sources, "event_id")
+    if only_changed:
+        joined = joined.where("not play_source <=> found_source")
+    return joined.withColumn("play_source", F.col("found_source")).drop("found_source")
 
 
 def attributed_engagement(tables: Tables) -> DataFrame:

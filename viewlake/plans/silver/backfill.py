@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import ENGAGEMENT, KINDS, EventKind
-from viewlake.functions.measures import total, totals, translate
+from viewlake.functions.measures import total, totals
 from viewlake.operators.frames import labels, stack
-from viewlake.plans.silver.attribution import attribute, gather_evidence
-from viewlake.plans.silver.merge import mark_merge_start
-from viewlake.plans.silver.parsing import QUARANTINE, current_events, quarantine, unusable_rows, with_stored_version
-from viewlake.plans.silver.tables import declare_tables, seed_retention_policy
+from viewlake.plans.silver.attribution import attribute_whole_rows, gather_evidence
+from viewlake.plans.silver.merge import mark_merge_start, settle, take_stock
+from viewlake.plans.silver.parsing import QUARANTINE, current_events, parse, quarantine
+from viewlake.plans.silver.tables import Silver, declare_tables, seed_retention_policy, table_name, typed_table
 from viewlake.session import cached, run_concurrently
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.dataset import RETENTION_TABLE
-from viewlake.sources.store import Snapshot, Store, Transaction
+from viewlake.sources.store import Store, Transaction
 
 
-def create_silver(spark: SparkSession, bronze_location: str, silver_location: str) -> Snapshot:
+def create_silver(spark: SparkSession, bronze_location: str, silver_location: str) -> Silver:
     """Set up the silver layer, fill it from bronze and return its tables, ready for `backfill_report`.
 
     Safe to stop and to repeat: an existing retention policy and merge position are left as they are.
@@ -33,7 +33,7 @@ def create_silver(spark: SparkSession, bronze_location: str, silver_location: st
     with silver.transaction() as change:
         seed_retention_policy(change)
         backfill(change, bronze)
-    return silver.snapshot()
+    return Silver(silver.snapshot())
 
 
 def backfill(change: Transaction, bronze: Bronze, kinds: Sequence[EventKind] = KINDS) -> None:
@@ -43,31 +43,28 @@ def backfill(change: Transaction, bronze: Bronze, kinds: Sequence[EventKind] = K
     the searches, notifications and tiles, which must be among ``kinds`` or stored already.
     """
     declare_tables(change, kinds)
-
-    def write(kind: EventKind, arrivals: DataFrame) -> None:
-        change.append(kind.table, attribute(arrivals, gather_evidence(change)) if kind is ENGAGEMENT else arrivals)
-
-    def load(kind: EventKind) -> None:
-        events = current_events(bronze.read(kind), kind, drop_late=False)
-        if change.has_files(kind.table):
-            with cached(events), cached(with_stored_version(change, kind, events)) as arrivals:
-                change.remove(kind.table, arrivals)
-                write(kind, arrivals)
-        else:
-            write(kind, events.withColumn("imported", F.lit(False)))
-
-    def set_aside() -> None:
-        quarantine(change, unusable_rows(bronze.read(), kinds, drop_late=False))
-
-    first_steps = [set_aside, *(partial(load, kind) for kind in kinds if kind is not ENGAGEMENT)]
-    run_concurrently(change.spark, call, first_steps)
-    if ENGAGEMENT in kinds:
-        load(ENGAGEMENT)
-
-
-def backfill_report(bronze: Bronze, silver: Snapshot) -> DataFrame:
+    settle(change)
+    with cached(parse(bronze.read(*kinds), kinds, drop_late=False)) as parsed:
+        arriving = take_stock(change, parsed)
+
+        def load(kind: EventKind) -> None:
+            events = current_events(parsed, kind)
+            if kind is ENGAGEMENT:
+                events = attribute_whole_rows(events, gather_evidence(Silver(change)))
+            if not change.folders(kind.table):
+                change.append(kind.table, events)
+                return
+            with cached(events):
+                typed_table(kind).upsert(change, events)
+
+        first_steps = [partial(load, kind) for kind in arriving if kind is not ENGAGEMENT]
+        run_concurrently(change.spark, call, [*first_steps, partial(quarantine, change, parsed)])
+        if ENGAGEMENT in arriving:
+            load(ENGAGEMENT)
+
+
+def backfill_report(bronze: Bronze, silver: Silver) -> DataFrame:
     """Per table, what became of its bronze rows: quarantined, superseded by a later copy, or stored."""
-    table_name = translate(F.col("src_topic"), {kind.topic: kind.label for kind in KINDS}).alias("table_name")
     names = [kind.label for kind in KINDS]
     stored = (
         silver[kind.table]
@@ -78,8 +75,8 @@ def backfill_report(bronze: Bronze, silver: Snapshot) -> DataFrame:
     without_id = silver[QUARANTINE].where(F.col("event_id").isNull())
     parts = [
         labels(silver.spark, "table_name", names),
-        bronze.read().select(table_name, F.lit(1).alias("bronze_rows")),
-        without_id.select(table_name, F.col("copies").alias("quarantined_rows")),
+        bronze.read().select(table_name(), F.lit(1).alias("bronze_rows")),
+        without_id.select(table_name(), F.col("copies").alias("quarantined_rows")),
         silver[RETENTION_TABLE].select("table_name", "retention_days"),
         *stored,
     ]

@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 from viewlake.events import ENGAGEMENT, KINDS
 from viewlake.functions.measures import total, totals
-from viewlake.functions.times import DAY, HOUR, as_utc, instant
+from viewlake.functions.times import DAY, EPOCH, HOUR, as_utc, instant
 from viewlake.operators.frames import labels, stack
 from viewlake.plans.silver.attribution import lacks_source
 from viewlake.plans.silver.merge import MERGE_INTERVAL, refresh_attribution, run_merge
 from viewlake.plans.silver.retention import clean_up
-from viewlake.plans.silver.tables import declare_tables, seed_retention_policy
+from viewlake.plans.silver.tables import Silver, declare_tables, seed_retention_policy
 from viewlake.plans.silver.task_log import CLEANUP, MERGE, REFRESH, TASK_LOG, last_run
 from viewlake.sources.bronze import Bronze
-from viewlake.sources.store import Snapshot, Store
+from viewlake.sources.store import Store
 
 REFRESH_INTERVAL = 6 * HOUR
 CLEANUP_TIME_OF_DAY = 2 * HOUR
 
+_SCHEDULE_START = "schedule-start"
+
 
 def run_cycle(bronze: Bronze, silver: Store, run_time: datetime) -> None:
     """Run all three tasks in order, whether or not they are due. Safe to repeat after a stop."""
@@ -45,15 +47,34 @@ def run_due_tasks(bronze: Bronze, silver: Store, now: datetime, zone: tzinfo = t
     _set_up(silver)
     run_merge(bronze, silver, now)
     ran, state = [MERGE], silver.snapshot()
-    if _is_due(last_run(state, REFRESH), now, zone, REFRESH_INTERVAL):
+    begun = datetime.fromisoformat(state.marks[_SCHEDULE_START]) if _SCHEDULE_START in state.marks else None
+    if _is_due(last_run(state, REFRESH) or begun, now, zone, REFRESH_INTERVAL):
         refresh_attribution(silver, now)
         ran.append(REFRESH)
-    if _is_due(last_run(state, CLEANUP), now, zone, DAY, CLEANUP_TIME_OF_DAY):
+    if _is_due(last_run(state, CLEANUP) or begun, now, zone, DAY, CLEANUP_TIME_OF_DAY):
         clean_up(silver, now)
         ran.append(CLEANUP)
     return ran
 
 
+def due_times(after: datetime, until: datetime, merge_interval: timedelta = MERGE_INTERVAL) -> list[datetime]:
+    """Each moment at which a task falls due on the UTC clock, from ``after`` to the first merge beyond ``until``."""
+    end = until + merge_interval - (until - EPOCH) % merge_interval
+    cadences = [(merge_interval, EPOCH), (REFRESH_INTERVAL, EPOCH), (DAY, EPOCH + CLEANUP_TIME_OF_DAY)]
+    moments = {
+        origin + number * every
+        for every, origin in cadences
+        for number in range((after - origin) // every + 1, (end - origin) // every + 1)
+    }
+    return sorted(moments)
+
+
+def begin_schedule(silver: Store, now: datetime) -> None:
+    """Let tasks that have never run wait for their next due time, instead of running at the first call."""
+    with silver.transaction() as change:
+        change.marks.setdefault(_SCHEDULE_START, as_utc(now).isoformat())
+
+
 def operate(
     bronze: Bronze,
     silver: Store,
@@ -68,7 +89,7 @@ def operate(
         stop.wait(seconds - time.time() % seconds)
 
 
-def cycle_report(silver: Snapshot, run_time: datetime) -> DataFrame:
+def cycle_report(silver: Silver, run_time: datetime) -> DataFrame:
     """Per table, what the tasks at ``run_time`` changed, its size now and its engagements without a source."""
     sizes = (silver[kind.table].selectExpr(f"'{kind.label}' as table_name", "1 as final_rows") for kind in KINDS)
     parts = [

@@ -1,28 +1,38 @@
-"""The incremental merge, and the refresh that lets late evidence explain engagements after the fact."""
+"""The incremental merge, and the refresh that lets late evidence explain engagements after the fact.
+
+A merge appends its winners to each table's pending rows and reads no history but the evidence near its
+engagements, so it costs as much as its batch. Readers see the result at once; `settle` folds it in daily.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events import ENGAGEMENT, KINDS, EventKind
-from viewlake.plans.silver.attribution import EvidenceRows, attribute, evidence_before, gather_evidence, lacks_source
-from viewlake.plans.silver.parsing import current_events, quarantine, unusable_rows, with_stored_version
-from viewlake.plans.silver.tables import declare_tables
-from viewlake.plans.silver.task_log import MERGE, REFRESH, record_run
+from viewlake.functions.times import DAY, ticks
+from viewlake.operators.frames import stack
+from viewlake.plans.silver.attribution import EVIDENCE_KINDS, attribute_whole_rows, gather_evidence, lacks_source
+from viewlake.plans.silver.parsing import current_events, parse, quarantine
+from viewlake.plans.silver.tables import LOAD_ORDER, UNSEEN_EVIDENCE, Silver, declare_tables, typed_table
+from viewlake.plans.silver.task_log import MERGE, REFRESH, SETTLE, record_run
 from viewlake.session import cached, run_concurrently
 from viewlake.sources.bronze import Bronze
+from viewlake.sources.dataset import Tables
 from viewlake.sources.store import Store, Transaction
 from viewlake.streaming.runner import checkpoint_of, start_into_store, start_stream
 
 MERGE_INTERVAL = timedelta(minutes=5)
 
+# The mark with the latest load time, in microseconds, of any bronze row that has reached the typed tables.
+_LOADED_UP_TO = "loaded-up-to"
+
 
 def start_merge(
     bronze: Bronze,
@@ -36,8 +46,8 @@ def start_merge(
 
     ``run_time`` is what the task log shows; by default the time of each batch.
     """
-    rows = bronze.read_stream(files_per_batch)
-    return start_into_store(rows, silver, _job(bronze), partial(merge_batch, run_time=run_time), interval)
+    rows, merge = bronze.read_stream(files_per_batch), partial(merge_batch, run_time=run_time)
+    return start_into_store(rows, silver, _job(bronze), merge, interval, reads_once=True)
 
 
 def run_merge(bronze: Bronze, silver: Store, run_time: datetime) -> None:
@@ -62,52 +72,95 @@ def merge_batch(
     Engagement comes last, to be attributed from the evidence of its own batch too.
     """
     declare_tables(change, kinds)
-    counts: dict[str, dict[str, int]] = {kind.topic: {} for kind in kinds}
-    arrivals: dict[EventKind, DataFrame] = {}
-
-    with ExitStack() as caches:
-
-        def make_room(kind: EventKind) -> None:
-            events = caches.enter_context(cached(current_events(bronze_rows, kind, drop_late=True)))
-            news = caches.enter_context(cached(with_stored_version(change, kind, events).where("is_newer")))
-            arrived, updated = news.count(), change.remove(kind.table, news)
-            counts[kind.topic].update(updated_rows=updated, inserted_rows=arrived - updated)
-            if arrived:
-                arrivals[kind] = news
-
-        def set_aside() -> None:
-            with cached(unusable_rows(bronze_rows, kinds, drop_late=True)) as unusable:
-                quarantine(change, unusable)
-                for topic, copies in unusable.groupBy("src_topic").sum("copies").collect():
-                    counts[topic].update(dropped_rows=copies)
-
-        run_concurrently(change.spark, call, [set_aside, *(partial(make_room, kind) for kind in kinds)])
-        engagements = arrivals.pop(ENGAGEMENT, None)
-        run_concurrently(change.spark, lambda kind: change.append(kind.table, arrivals[kind]), arrivals)
-        if engagements is not None:
-            evidence = evidence_before(engagements, gather_evidence(change))
-            change.append(ENGAGEMENT.table, attribute(engagements, evidence, only_where=lacks_source()))
-
-    by_table = {kind.label: counts[kind.topic] for kind in kinds}
-    record_run(change, MERGE, run_time or datetime.now(timezone.utc), by_table)
-
-
-def refresh_attribution(silver: Store, run_time: datetime, evidence: EvidenceRows | None = None) -> int:
+    loaded_before = change.marks.get(_LOADED_UP_TO)
+    with cached(parse(bronze_rows, kinds, drop_late=True)) as parsed:
+        tallies = take_stock(change, parsed)
+        arriving = [kind for kind, tally in tallies.items() if tally.accepted_rows]
+
+        def add(kind: EventKind) -> None:
+            events, tally = current_events(parsed, kind), tallies[kind]
+            if loaded_before is not None and tally.first_load <= loaded_before:
+                stored = stack([change[kind.table], change[typed_table(kind).pending]])
+                events = _unless_outdated(events, stored, tally.first_load)
+            if kind is ENGAGEMENT:
+                events = attribute_whole_rows(events, gather_evidence(Silver(change, _widen(tally.days, -1))))
+            typed_table(kind).revise(change, events)
+
+        steps = [partial(add, kind) for kind in arriving if kind is not ENGAGEMENT]
+        if load_days := {day for tally in tallies.values() for day in tally.dropped_on}:
+            steps.append(partial(quarantine, change, parsed, load_days))
+        run_concurrently(change.spark, call, steps)
+        if ENGAGEMENT in arriving:
+            add(ENGAGEMENT)
+
+    counts = {kind.label: tallies[kind].asDict() if kind in tallies else {} for kind in kinds}
+    record_run(change, MERGE, run_time or datetime.now(timezone.utc), counts)
+
+
+def take_stock(change: Transaction, parsed: DataFrame) -> dict[EventKind, Row]:
+    """Count and date what is about to be loaded in one pass, and note in the store what later jobs must know."""
+    usable, load = F.col("reason").isNull(), F.unix_micros("ingested_at")
+    by_topic = parsed.groupBy("src_topic").agg(
+        F.count_if(usable).alias("accepted_rows"),
+        F.count("reason").alias("dropped_rows"),
+        F.min(load).alias("first_load"),
+        F.max(load).alias("last_load"),
+        F.collect_set(F.when(usable, ticks("occurred_at", DAY))).alias("days"),
+        F.collect_set(F.when(~usable, ticks("ingested_at", DAY))).alias("dropped_on"),
+    )
+    tallies = {kind: row for row in by_topic.collect() for kind in KINDS if kind.topic == row.src_topic}
+    for kind, tally in tallies.items():
+        change.marks[_LOADED_UP_TO] = max(tally.last_load, change.marks.get(_LOADED_UP_TO, tally.last_load))
+        if kind in EVIDENCE_KINDS and UNSEEN_EVIDENCE in change.marks:
+            change.marks[UNSEEN_EVIDENCE] = sorted({*change.marks[UNSEEN_EVIDENCE], *tally.days})
+    return tallies
+
+
+def settle(change: Transaction, run_time: datetime | None = None) -> None:
+    """Fold the merged rows into their dates' folders, and log how many were corrections and how many new."""
+    kinds = [kind for kind in KINDS if change.folders(typed_table(kind).pending)]
+    if kinds:
+        folded = run_concurrently(change.spark, lambda kind: typed_table(kind).fold(change), kinds)
+        counts = {kind.label: {"updated_rows": old, "inserted_rows": new} for kind, (old, new) in zip(kinds, folded)}
+        record_run(change, SETTLE, run_time or datetime.now(timezone.utc), counts)
+
+
+def refresh_attribution(silver: Store, run_time: datetime, evidence: Tables | None = None) -> int:
     """Attribute the stored engagements of null or unknown source again; return how many changed.
 
-    A known source stays, even if evidence that ranks higher has arrived since. ``evidence`` is by
-    default that of the store's own tables.
+    A known source stays, even if evidence that ranks higher has arrived since. Only the dates that
+    evidence loaded since the last refresh can reach are read, unless other ``evidence`` tables are given.
     """
     with silver.transaction() as change:
-        unexplained = change.addressed(ENGAGEMENT.table).where(lacks_source()).selectExpr("*", "play_source as earlier")
-        revisited = attribute(unexplained, evidence or gather_evidence(change))
-        with cached(revisited.where("not play_source <=> earlier")) as changed:
-            if attributed := change.remove(ENGAGEMENT.table, changed):
-                change.append(ENGAGEMENT.table, changed)
+        days = evidence_days = None
+        if evidence is None and UNSEEN_EVIDENCE in change.marks:
+            days = _widen(change.marks[UNSEEN_EVIDENCE], 1)
+            evidence_days = _widen(days, -1)
+        attributed = 0
+        if days is None or days:
+            unexplained = Silver(change, days)[ENGAGEMENT.table].where(lacks_source())
+            found = gather_evidence(evidence or Silver(change, evidence_days))
+            with cached(attribute_whole_rows(unexplained, found, only_changed=True)) as changed:
+                if attributed := changed.count():
+                    typed_table(ENGAGEMENT).revise(change, changed, amends=True)
+        change.marks[UNSEEN_EVIDENCE] = []
         record_run(change, REFRESH, run_time, {ENGAGEMENT.label: {"attributed_rows": attributed}})
     return attributed
 
 
+def _unless_outdated(events: DataFrame, stored: DataFrame, first_load: int) -> DataFrame:
+    """For a batch that comes out of load order. The filter lets Parquet skip all that was loaded before it."""
+    since = F.col("src_offset").isNotNull() & (F.col("received_at") >= F.timestamp_micros(F.lit(first_load)))
+    order = F.struct(*LOAD_ORDER)
+    rivals = stored.where(since).select(F.col("event_id").alias("rival"), order.alias("rival_order"))
+    return events.join(rivals, (F.col("rival") == F.col("event_id")) & (F.col("rival_order") >= order), "left_anti")
+
+
+def _widen(days: Iterable[int], step: int) -> set[int]:
+    """No evidence reaches further than into the next day."""
+    return {day + shift for day in days for shift in (0, step)}
+
+
 def _job(bronze: Bronze) -> str:
     """Emptied bronze tables are a new stream, with a position of their own."""
     return f"merge-{bronze.generation}"

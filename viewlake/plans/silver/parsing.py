@@ -7,60 +7,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.events import ENGAGEMENT, KINDS, TEXT, TIME, EventKind, is_on_time
+from viewlake.events import KINDS, EventKind, is_on_time
+from viewlake.functions.times import utc_date
 from viewlake.functions.typed_values import with_typed_fields
 from viewlake.operators.frames import with_column_once
 from viewlake.operators.latest import latest
-from viewlake.plans.silver.tables import with_time_parts
+from viewlake.plans.silver.tables import LOAD_ORDER, with_time_parts
 from viewlake.sources.broker import POSITION
-from viewlake.sources.bronze import BRONZE_SCHEMA
-from viewlake.sources.store import ADDRESS, Transaction
-
-# Of several versions of an event, the one that is greatest in these columns is current.
-LOAD_ORDER = ("received_at", "src_partition", "src_offset")
+from viewlake.sources.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
+from viewlake.sources.store import Transaction
+from viewlake.sources.upserts import Days
 
 QUARANTINE = "quarantine"
-_QUARANTINE_SCHEMA = f"{BRONZE_SCHEMA}, event_id string, occurred_at timestamp, reason string, copies bigint"
-
+_QUARANTINE_SCHEMA = (
+    f"{BRONZE_SCHEMA}, event_id string, occurred_at timestamp, reason string, copies bigint, ingested_date date"
+)
 
-def current_events(bronze_rows: DataFrame, kind: EventKind, *, drop_late: bool) -> DataFrame:
-    """The latest usable version of each event of one kind, typed and in the shape of its silver table."""
-    typed = with_typed_fields(bronze_rows.where(F.col("src_topic") == kind.topic), kind.fields)
-    usable = _with_reason(typed, drop_late).where(F.col("reason").isNull()).drop("data", "src_topic", "reason")
-    winners = latest(usable.withColumnRenamed("ingested_at", "received_at"), ["event_id"], LOAD_ORDER)
-    return with_time_parts(winners)
 
+def parse(
+    bronze_rows: DataFrame, kinds: Sequence[EventKind] = KINDS, *, drop_late: bool, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of some kinds with the typed fields of them all, and the ``reason`` why one is unusable.
 
-def with_stored_version(change: Transaction, kind: EventKind, events: DataFrame) -> DataFrame:
-    """Add to cached `current_events` what is known of the row that each would replace, if there is one.
-
-    That is its address, whether it was ``imported``, its ``play_source``, and whether the event
-    ``is_newer``. Imported rows have no load position, so any event is newer than they are.
+    Each row is parsed once. Only unusable rows keep their JSON, so the result is compact enough to
+    cache for both `current_events` and `quarantine`. ``carried`` names further columns to keep.
     """
-    carried = ["imported", *(["play_source"] if kind is ENGAGEMENT else [])]
-    order = F.struct(*LOAD_ORDER)
-    stored_order = F.when(F.col("src_offset").isNotNull(), order).alias("stored_order")
-    stored = change.candidates(kind.table, events).select("event_id", *ADDRESS, *carried, stored_order)
-    is_newer = F.col("stored_order").isNull() | (F.col("stored_order") < order)
-    matched = events.join(stored, "event_id", "left").withColumn("is_newer", is_newer)
-    return matched.fillna({"imported": False}).drop("stored_order")
-
-
-def unusable_rows(bronze_rows: DataFrame, kinds: Sequence[EventKind] = KINDS, *, drop_late: bool) -> DataFrame:
-    """The rows that `current_events` refuses, each once, with the ``reason`` and their number of ``copies``."""
     own_topics = bronze_rows.where(F.col("src_topic").isin([kind.topic for kind in kinds]))
-    judged = _with_reason(with_typed_fields(own_topics, {"event_id": TEXT, "occurred_at": TIME}), drop_late)
-    return judged.where(F.col("reason").isNotNull()).groupBy(*judged.columns).agg(F.count("*").alias("copies"))
+    fields = {name: type_ for kind in kinds for name, type_ in kind.fields.items()}
+    typed = with_typed_fields(own_topics.select(*BRONZE_COLUMNS, *carried), fields)
+    reason: Column = F.when(F.col("event_id").isNull(), "no_event_id")
+    if drop_late:
+        reason = reason.when(F.col("occurred_at").isNull(), "no_time").when(~is_on_time("ingested_at"), "late")
+    return with_column_once(typed, "reason", reason).withColumn("data", F.expr("if(reason is null, null, data)"))
 
 
-def quarantine(change: Transaction, unusable: DataFrame) -> None:
-    """Keep `unusable_rows` with their JSON for inspection. A row that is set aside again is not repeated."""
-    change.declare(QUARANTINE, _QUARANTINE_SCHEMA, key=[*POSITION, "ingested_at"], time_column="ingested_at")
-    change.upsert(QUARANTINE, unusable)
+def current_events(parsed: DataFrame, kind: EventKind) -> DataFrame:
+    """The latest usable version of each event of one kind, in the shape of its silver table."""
+    usable = parsed.where((F.col("src_topic") == kind.topic) & F.col("reason").isNull())
+    versions = usable.withColumnRenamed("ingested_at", "received_at").select(*kind.fields, *LOAD_ORDER)
+    return with_time_parts(latest(versions, ["event_id"], LOAD_ORDER))
 
 
-def _with_reason(typed: DataFrame, drop_late: bool) -> DataFrame:
-    reason: Column = F.when(F.col("event_id").isNull(), "no_event_id")
-    if drop_late:
-        reason = reason.when(F.col("occurred_at").isNull(), "no_time").when(~is_on_time("ingested_at"), "late")
-    return with_column_once(typed, "reason", reason)
+def quarantine(change: Transaction, parsed: DataFrame, load_days: Days | None = None) -> None:
+    """Keep the unusable rows for inspection, each once, with their JSON and their number of ``copies``.
+
+    A row that is set aside again is not repeated. If the rows' ``load_days`` are known, only those are searched.
+    """
+    change.declare(QUARANTINE, _QUARANTINE_SCHEMA, "ingested_date")
+    unusable = parsed.where(F.col("reason").isNotNull()).groupBy(*BRONZE_COLUMNS, "event_id", "occurred_at", "reason")
+    counted = unusable.agg(F.count("*").alias("copies"), utc_date("ingested_at").alias("ingested_date"))
+    change.append(QUARANTINE, counted.join(change.read(QUARANTINE, load_days), [*POSITION, "ingested_at"], "left_anti"))

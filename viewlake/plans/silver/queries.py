@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import BROWSE, COMMERCE, ENGAGEMENT, KINDS, NOTIFICATION, SEARCH, SESSION, TILE, EventKind
-from viewlake.functions.times import EPOCH
-from viewlake.operators.frames import stack
+from viewlake.functions.times import HOUR, micros
 from viewlake.plans.silver import attribution, maintenance, retention, views
 from viewlake.plans.silver.backfill import backfill, backfill_report, create_silver
+from viewlake.plans.silver.intake import message_fates, run_intake
 from viewlake.plans.silver.merge import MERGE_INTERVAL, merge_batch, refresh_attribution, start_merge
-from viewlake.plans.silver.parsing import QUARANTINE, quarantine, unusable_rows
-from viewlake.plans.silver.tables import LINEAGE, change_since_import, import_history
+from viewlake.plans.silver.parsing import QUARANTINE, parse, quarantine
+from viewlake.plans.silver.recovery import recover_late_rows, recovery_report
+from viewlake.plans.silver.tables import LINEAGE, Silver, all_events, import_history, with_change
 from viewlake.plans.silver.task_log import TASK_LOG
 from viewlake.session import scratch_folder
-from viewlake.sources.broker import POSITION
-from viewlake.sources.bronze import Bronze
+from viewlake.sources.broker import BULK_SEGMENT_ROWS, POSITION, FolderBroker
+from viewlake.sources.bronze import IMPORTED_LOAD, Bronze
 from viewlake.sources.dataset import RETENTION_TABLE, Dataset
 from viewlake.sources.store import Store
 from viewlake.streaming.replay import Replay
@@ -28,6 +30,9 @@ from viewlake.streaming.replay import Replay
 RUN_TIME = datetime(2025, 6, 19, 2, tzinfo=timezone.utc)
 CYCLE_RUN_TIME = datetime(2025, 6, 22, 2, tzinfo=timezone.utc)
 
+# Replaying three days at the live cadence of five minutes would take 864 merges.
+REPLAY_MERGE_INTERVAL = 6 * HOUR
+
 _ENGAGEMENT_AND_EVIDENCE = (*attribution.EVIDENCE_KINDS, ENGAGEMENT)
 
 
@@ -38,6 +43,10 @@ def scratch_silver(tables: Dataset, imported: Sequence[EventKind] = ()) -> Store
     return silver
 
 
+def _current(silver: Store) -> Silver:
+    return Silver(silver.snapshot())
+
+
 def _bronze(tables: Dataset) -> Bronze:
     return Bronze(tables.spark, tables.location("bronze_events"))
 
@@ -47,7 +56,7 @@ def _backfilled(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFram
     silver = scratch_silver(tables)
     with silver.transaction() as change:
         backfill(change, _bronze(tables), _ENGAGEMENT_AND_EVIDENCE if kind is ENGAGEMENT else [kind])
-    return silver.read(kind.table).drop(*LINEAGE)
+    return _current(silver)[kind.table].drop(*LINEAGE)
 
 
 def silver_backfill_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +106,7 @@ def silver_upsert_tile_impression(spark: SparkSession, data_dir: str) -> DataFra
     silver = scratch_silver(tables, [TILE])
     with silver.transaction() as change:
         backfill(change, _bronze(tables), [TILE])
-    rows = silver.read(TILE.table).withColumn("change", change_since_import())
+    rows = with_change(_current(silver)[TILE.table], tables[TILE.table])
     return rows.drop("occurred_time", "occurred_hour", "received_date", "received_time", "received_hour", *LINEAGE)
 
 
@@ -106,9 +115,9 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Dataset(spark, data_dir)
     silver = scratch_silver(tables, KINDS)
     start_merge(_bronze(tables), silver, interval=None).awaitTermination()
-    merged, change = silver.snapshot(), change_since_import().alias("change")
     shown = ["event_id", "occurred_at", "received_at", "user_id", "session_id"]
-    return stack(merged[kind.table].select(F.lit(kind.label).alias("table_name"), *shown, change) for kind in KINDS)
+    merged, given = all_events(_current(silver), *shown, "src_offset"), all_events(tables, "event_id")
+    return with_change(merged, given, ["table_name", "event_id"]).drop("src_offset")
 
 
 def silver_merge_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +127,7 @@ def silver_merge_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     with silver.transaction() as change:
         merge_batch(change, tables["bronze_events"], _ENGAGEMENT_AND_EVIDENCE)
     shown = ["event_id", "occurred_at", "user_id", "content_id", "action", "playhead_sec", "play_source"]
-    return silver.read(ENGAGEMENT.table).select(*shown, change_since_import().alias("change"))
+    return with_change(_current(silver)[ENGAGEMENT.table], tables[ENGAGEMENT.table]).select(*shown, "change")
 
 
 def play_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,13 +141,13 @@ def attribution_refresh(spark: SparkSession, data_dir: str, run_time: datetime =
     """Each engagement's source as its own merge run saw it, and after a refresh over all evidence."""
     tables = Dataset(spark, data_dir)
     evidence = attribution.gather_evidence(tables)
-    as_merged = attribution.attribute(tables[ENGAGEMENT.table], evidence, merge_interval=MERGE_INTERVAL)
+    as_merged = attribution.attribute_whole_rows(tables[ENGAGEMENT.table], evidence, MERGE_INTERVAL)
     silver = scratch_silver(tables)
     import_history({ENGAGEMENT.table: as_merged}, silver, [ENGAGEMENT])
 
-    first = silver.read(ENGAGEMENT.table).selectExpr("event_id", "play_source as first_source")
-    refresh_attribution(silver, run_time, evidence)
-    refreshed = silver.read(ENGAGEMENT.table).select("event_id", "play_source")
+    first = _current(silver)[ENGAGEMENT.table].selectExpr("event_id", "play_source as first_source")
+    refresh_attribution(silver, run_time, tables)
+    refreshed = _current(silver)[ENGAGEMENT.table].select("event_id", "play_source")
     return first.join(refreshed, "event_id").withColumn("upgraded", F.expr("first_source != play_source"))
 
 
@@ -147,16 +156,41 @@ def late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Dataset(spark, data_dir)
     silver = scratch_silver(tables)
     with silver.transaction() as change:
-        quarantine(change, unusable_rows(tables["bronze_events"], drop_late=True))
+        quarantine(change, parse(tables["bronze_events"], drop_late=True))
     lag = "bigint(floor((unix_micros(ingested_at) - unix_micros(occurred_at)) * 0.000001BD)) as lag_seconds"
     return silver.read(QUARANTINE).selectExpr(*POSITION, "ingested_at", "event_id", "occurred_at", "reason", lag)
 
 
+def silver_late_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge bronze, then load the rows that the merge refused as late, and report what each one did."""
+    tables = Dataset(spark, data_dir)
+    silver = scratch_silver(tables, KINDS)
+    start_merge(_bronze(tables), silver, interval=None).awaitTermination()
+    recover_late_rows(silver)
+    return recovery_report(_current(silver))
+
+
+def topics_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loader and the merge on copies of all three layers, and say what became of each message."""
+    tables = Dataset(spark, data_dir)
+    log, bronze = scratch_folder(spark, "topics"), scratch_folder(spark, "bronze")
+    FolderBroker(spark, log, BULK_SEGMENT_ROWS).restore(tables["topic_messages"])
+    Bronze(spark, bronze).append(tables["bronze_events"], load=IMPORTED_LOAD)
+    locations = log, bronze, str(scratch_silver(tables, KINDS).root)
+    run_intake(spark, *locations)
+    return message_fates(spark, *locations)
+
+
 def retention_cleanup(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Apply the retention policy to copies of the typed tables and report the rows deleted and kept."""
     silver = _silver_with_policy(Dataset(spark, data_dir))
     retention.clean_up(silver, run_time)
-    return retention.cleanup_report(silver.snapshot(), run_time)
+    return retention.cleanup_report(_current(silver), run_time)
+
+
+def retention_storage_release(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Release the folders of expired dates in copies of the typed tables, and count what each date still stores."""
+    return retention.release_storage(spark, str(_silver_with_policy(Dataset(spark, data_dir)).root), run_time)
 
 
 def silver_maintenance_cycle(spark: SparkSession, data_dir: str, run_time: datetime = CYCLE_RUN_TIME) -> DataFrame:
@@ -164,20 +198,26 @@ def silver_maintenance_cycle(spark: SparkSession, data_dir: str, run_time: datet
     tables = Dataset(spark, data_dir)
     silver = _silver_with_policy(tables)
     maintenance.run_cycle(_bronze(tables), silver, run_time)
-    return maintenance.cycle_report(silver.snapshot(), run_time)
+    return maintenance.cycle_report(_current(silver), run_time)
 
 
-def silver_scheduled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_scheduled_tasks(
+    spark: SparkSession, data_dir: str, merge_interval: timedelta = REPLAY_MERGE_INTERVAL
+) -> DataFrame:
     """Operate silver while bronze is replayed, and return the task log: one row per run, task and table.
 
-    The service is restarted at the first five-minute mark after each slice, and catches up on what is due.
+    Whenever a task is due, the bronze rows loaded until then are released and the service is started
+    afresh, knowing only what the store tells it.
     """
     tables = Dataset(spark, data_dir)
     silver = _silver_with_policy(tables)
-    replay = Replay(spark, {"bronze": tables["bronze_events"]}, "ingested_at")
-    for reached in replay:
-        next_mark = reached + (EPOCH - reached) % MERGE_INTERVAL
-        maintenance.run_due_tasks(Bronze(spark, replay.location("bronze")), silver, next_mark)
+    step = timedelta(microseconds=math.gcd(micros(merge_interval), micros(maintenance.CLEANUP_TIME_OF_DAY)))
+    with Replay(spark, {"bronze": tables["bronze_events"]}, "ingested_at", step) as replay:
+        first, last = min(replay.starts, default=RUN_TIME), max(replay.starts, default=RUN_TIME)
+        maintenance.begin_schedule(silver, first)
+        for now in maintenance.due_times(first, last, merge_interval):
+            replay.release_before(now)
+            maintenance.run_due_tasks(Bronze(spark, replay.location("bronze")), silver, now)
     return silver.read(TASK_LOG)
 
 

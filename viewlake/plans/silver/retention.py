@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import KINDS
-from viewlake.functions.measures import total
+from viewlake.functions.measures import total, totals
 from viewlake.functions.times import instant, utc_date
-from viewlake.operators.frames import stack
+from viewlake.operators.frames import literal_frame, stack
+from viewlake.plans.silver.merge import settle
+from viewlake.plans.silver.parsing import QUARANTINE
+from viewlake.plans.silver.tables import Silver, typed_table
 from viewlake.plans.silver.task_log import CLEANUP, TASK_LOG, record_run
 from viewlake.session import run_concurrently
 from viewlake.sources.dataset import RETENTION_TABLE
-from viewlake.sources.store import Snapshot, Store
+from viewlake.sources.store import Store
+from viewlake.sources.upserts import consolidate
+
+RELEASED_FOLDERS = "released_folders"
 
 _TABLE_OF_LABEL = {kind.label: kind.table for kind in KINDS}
 
@@ -37,16 +43,23 @@ def policy_status(policy: DataFrame, run_time: datetime) -> DataFrame:
 def clean_up(silver: Store, run_time: datetime) -> dict[str, int]:
     """Delete the expired rows of each enabled table and stamp the policy; return the rows deleted per table.
 
-    Rows on the cutoff date or without a time stay. Files are clustered by day, so only the oldest are
-    touched. All tables and the policy change in one transaction.
+    Rows on the cutoff date or without a time stay. The day's merges are settled first. Then expired
+    dates drop out whole, and no kept date is rewritten for it. All tables and the policy change together.
     """
     with silver.transaction() as change:
+        settle(change, run_time)
+        for name in (QUARANTINE, TASK_LOG):
+            consolidate(change, name)
         policy, cutoff = change[RETENTION_TABLE], _cutoff_date(run_time)
-        due = policy.where(cutoff.isNotNull()).select("table_name", cutoff).collect()
+        due = policy.where(cutoff.isNotNull()).select("table_name", F.unix_date(cutoff)).collect()
         cutoffs = {label: day for label, day in due if _TABLE_OF_LABEL[label] in change}
 
         def expire(label: str) -> int:
-            return change.delete(_TABLE_OF_LABEL[label], F.col("occurred_at") < instant(cutoffs[label]))
+            table = _TABLE_OF_LABEL[label]
+            days = {day for day in change.partitions(table) if day is not None and day < cutoffs[label]}
+            expired = change.read(table, days)
+            change.drop(table, days)
+            return expired.count() if days else 0
 
         deleted = dict(zip(cutoffs, run_concurrently(silver.spark, expire, cutoffs)))
         stamp = F.when(cutoff.isNotNull(), instant(run_time)).otherwise(F.col("last_cleanup_ts"))
@@ -55,7 +68,35 @@ def clean_up(silver: Store, run_time: datetime) -> dict[str, int]:
     return deleted
 
 
-def cleanup_report(silver: Snapshot, run_time: datetime) -> DataFrame:
+def release_storage(spark: SparkSession, silver_location: str, run_time: datetime) -> DataFrame:
+    """`clean_up`, list every folder that silver no longer needs in `RELEASED_FOLDERS`, and audit what is left.
+
+    Returns for each typed table and date its rows before, whether they expired, and how many of them the
+    table's files still hold, counting outdated versions that no reader sees.
+    """
+    silver = Store(spark, silver_location)
+    before = Silver(silver.snapshot())
+    clean_up(silver, run_time)
+    with silver.transaction() as change:
+        released = [(folder,) for folder in silver.unused_folders()]
+        change.overwrite(RELEASED_FOLDERS, literal_frame(spark, released, "folder string"))
+
+    files = silver.snapshot()
+    dated = stack(
+        rows.selectExpr(f"'{kind.label}' as table_name", "occurred_date", f"1 as {tally}")
+        for kind in KINDS
+        for tally, rows in (
+            ("rows_before", before[kind.table]),
+            *(("rows_on_storage", files[name]) for name in (kind.table, typed_table(kind).pending)),
+        )
+    )
+    counts = dated.groupBy("table_name", "occurred_date").agg(*totals("rows_before", "rows_on_storage"))
+    expired = (F.col("occurred_date") < _cutoff_date(run_time)).eqNullSafe(True).alias("released")
+    audited = counts.join(files[RETENTION_TABLE], "table_name", "left")
+    return audited.select("table_name", "occurred_date", "rows_before", expired, "rows_on_storage")
+
+
+def cleanup_report(silver: Silver, run_time: datetime) -> DataFrame:
     """Per table in the policy, what the cleanup at ``run_time`` deleted and what the table still holds."""
     kept = (
         silver[table].selectExpr(f"'{label}' as table_name", "1 as kept", "occurred_date")

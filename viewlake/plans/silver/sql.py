@@ -1,6 +1,19 @@
 """What the silver queries return, restated in DuckDB SQL for the tests."""
 
-from viewlake.events import BROWSE, COMMERCE, ENGAGEMENT, KINDS, NOTIFICATION, SEARCH, SESSION, TEXT, TILE, TIME
+from viewlake.events import (
+    BROWSE,
+    COMMERCE,
+    ENGAGEMENT,
+    JSON,
+    KINDS,
+    NOTIFICATION,
+    SEARCH,
+    SESSION,
+    TEXT,
+    TILE,
+    TIME,
+    EventKind,
+)
 from viewlake.functions.sql import (
     KIND_NAMES,
     attributed,
@@ -12,6 +25,7 @@ from viewlake.functions.sql import (
     upserted,
     winners,
 )
+from viewlake.plans.ingest.sql import LANDABLE_MESSAGES, REJECTED_MESSAGES
 
 _TIME_PARTS = ", ".join(
     f"{at}_at::date as {at}_date, strftime({at}_at, '%H:%M:%S') as {at}_time, hour({at}_at)::int as {at}_hour"
@@ -95,6 +109,72 @@ RETENTION_CLEANUP = " union all ".join(
     for kind in KINDS
 )
 
+RETENTION_STORAGE_RELEASE = " union all ".join(
+    f"""select '{kind.label}' as table_name, *, if(released, 0, rows_before) as rows_on_storage
+    from (select occurred_date, count(*) as rows_before, released
+        from (select occurred_at::date as occurred_date,
+            (occurred_at::date < {_cutoff(kind.label, "2025-06-19")}) is true as released from {kind.table})
+        group by all)"""
+    for kind in KINDS
+)
+
+_DATED = "occurred_at is not null"
+
+
+def _recovered_rows(kind: EventKind) -> str:
+    def same(name: str) -> str:
+        equal = f"late.{name} is not distinct from merged.{name}"
+        alike = f"json_contains(late.{name}, merged.{name}) and json_contains(merged.{name}, late.{name})"
+        return f"({equal} or {alike})" if kind.fields[name] == JSON else equal
+
+    recovered = upserted(kind, _DATED)
+    if kind is ENGAGEMENT:
+        recovered = f"(from {attributed(*(upserted(own, _DATED) for own in _ATTRIBUTION_KINDS))})"
+    return f"""select '{kind.topic}' as src_topic, src_partition, src_offset, late.received_at as ingested_at, event_id,
+        case when place > 1 then 'superseded' when merged.event_id is null then 'inserted'
+            when {" and ".join(map(same, kind.fields))} then 'same_values' else 'updated' end as outcome,
+        recovered.occurred_at, recovered.received_at,
+        {"if(place > 1, null, play_source)" if kind is ENGAGEMENT else "null::varchar"} as play_source
+    from (select *, rank() over (
+            partition by event_id order by received_at desc, src_partition desc, src_offset desc) as place
+        from (select distinct * from {typed_rows(kind)} where event_id is not null and {_DATED})) late
+    left join {upserted(kind)} merged using (event_id) join {recovered} recovered using (event_id)
+    where late.occurred_at < late.received_at - interval 6 hour"""
+
+
+SILVER_LATE_ROW_RECOVERY = " union all ".join(map(_recovered_rows, KINDS))
+
+_GIVEN_EVENTS = " union all ".join(
+    f"select '{kind.topic}' as src_topic, event_id, occurred_at, received_at from {kind.table}" for kind in KINDS
+)
+_POSITION = "src_topic, src_partition, src_offset"
+
+TOPICS_TO_SILVER_STREAM = f"""
+with bronze as (
+    select {_POSITION}, data, ingested_at, false as appended from bronze_events
+    union all select {_POSITION}, data, published_at, true
+    from (select {_POSITION}, data from ({LANDABLE_MESSAGES})) join topic_messages using ({_POSITION})
+    anti join bronze_events using ({_POSITION})),
+judged as (
+    select bronze.*, {typed_value("event_id", TEXT)} as event_id, {typed_value("occurred_at", TIME)} as occurred_at,
+        case when event_id is null then 'no_event_id' when occurred_at is null then 'no_time'
+            when not {on_time("ingested_at")} then 'late' end as reason
+    from bronze join {KIND_NAMES} using (src_topic)),
+won as (from judged where reason is null qualify row_number() over (
+    partition by src_topic, event_id order by ingested_at desc, src_partition desc, src_offset desc) = 1),
+stored as (select src_topic, event_id, occurred_at, ingested_at as received_at from won
+    union all from ({_GIVEN_EVENTS}) anti join won using (src_topic, event_id)),
+landed as (
+    select {_POSITION}, bool_or(appended) as appended, bool_or(reason is null) as accepted,
+        arg_max_null(reason, ingested_at) as refusal, arg_max_null(event_id, ingested_at) as event_id
+    from judged group by all)
+select {_POSITION}, appended is true as appended,
+    case when is_current then 'current' when accepted then 'superseded' else ifnull(refusal, reason) end as fate,
+    event_id, occurred_at, received_at
+from topic_messages left join landed using ({_POSITION})
+left join (select distinct {_POSITION}, true as is_current from won) using ({_POSITION})
+left join ({REJECTED_MESSAGES}) using ({_POSITION}) left join stored using (src_topic, event_id)"""
+
 _STILL_UNKNOWN = "expired is not true and play_source = 'unknown' and coalesce(given_source, 'unknown') = 'unknown'"
 
 SILVER_MAINTENANCE_CYCLE = " union all ".join(

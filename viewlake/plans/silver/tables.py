@@ -1,40 +1,83 @@
 """The shape of the silver tables, and creating, importing and opening them.
 
 Besides an event's fields, each row holds the UTC parts of its two times and its lineage: the
-``src_partition`` and ``src_offset`` of the bronze row it came from, and whether the event was
-first ``imported`` from typed history.
+``src_partition`` and ``src_offset`` of the bronze row it came from, null for imported history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import COMMERCE, ENGAGEMENT, JSON, KINDS, TEXT, EventKind
+from viewlake.functions.measures import translate
 from viewlake.functions.times import utc_clock, utc_date, utc_hour
-from viewlake.operators.frames import literal_frame
-from viewlake.plans.silver.attribution import attributed_engagement
+from viewlake.operators.frames import literal_frame, stack
+from viewlake.plans.silver.attribution import attribute_whole_rows, gather_evidence, lacks_source
 from viewlake.session import run_concurrently
 from viewlake.sources.dataset import RETENTION_SCHEMA, RETENTION_TABLE, Dataset, Tables
-from viewlake.sources.store import Store, Transaction
+from viewlake.sources.store import Snapshot, Store, Transaction
+from viewlake.sources.upserts import REVISION, Days, KeyedTable
 
-LINEAGE = {"src_partition": "int", "src_offset": "bigint", "imported": "boolean"}
+LINEAGE = {"src_partition": "int", "src_offset": "bigint"}
+# Of several versions of an event, the one that is greatest in these columns is current.
+LOAD_ORDER = ("received_at", *LINEAGE)
 
 RETENTION_DAYS = 90
 COMMERCE_RETENTION_DAYS = 365
 
+# The mark with the dates of the evidence that no attribution refresh has seen. Without it, all is unseen.
+UNSEEN_EVIDENCE = "unseen-evidence-days"
 
-def silver_schema(kind: EventKind) -> str:
+
+class _EngagementTable(KeyedTable):
+    """Engagement, in which a new version keeps the first source that became known for the event."""
+
+    def newest_pending(self, tables: Snapshot) -> DataFrame:
+        pending = tables[self.pending]
+        versions = stack([self.replaced_by(tables, pending).withColumn(REVISION, F.lit(0)), pending])
+        known = versions.where(~lacks_source()).groupBy(self.key).agg(F.min_by("play_source", REVISION).alias("known"))
+        newest = super().newest_pending(tables).join(known, self.key, "left")
+        return newest.withColumn("play_source", F.coalesce("known", "play_source")).drop("known")
+
+
+@cache
+def typed_table(kind: EventKind) -> KeyedTable:
     columns = {"event_id": TEXT}
     for time in ("occurred", "received"):
         columns |= {f"{time}_at": "timestamp", f"{time}_date": "date", f"{time}_time": TEXT, f"{time}_hour": "int"}
     columns |= {name: TEXT if type_ == JSON else type_ for name, type_ in kind.fields.items()}
     if kind is ENGAGEMENT:
         columns["play_source"] = TEXT
-    return ", ".join(f"{name} {type_}" for name, type_ in (columns | LINEAGE).items())
+    schema = ", ".join(f"{name} {type_}" for name, type_ in (columns | LINEAGE).items())
+    # Imported rows have no load position, and any event from bronze is newer than they are.
+    order = ("src_offset is not null", *LOAD_ORDER)
+    return (_EngagementTable if kind is ENGAGEMENT else KeyedTable)(kind.table, schema, "event_id", order)
+
+
+class Silver(Tables):
+    """One state of a silver store, with the current row of each event; ``days`` narrows the typed tables."""
+
+    def __init__(self, snapshot: Snapshot, days: Days | None = None):
+        self.spark = snapshot.spark
+        self._snapshot = snapshot
+        self._days = days
+
+    def __getitem__(self, name: str) -> DataFrame:
+        kind = next((kind for kind in KINDS if kind.table == name), None)
+        return typed_table(kind).read(self._snapshot, self._days) if kind else self._snapshot[name]
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._snapshot
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._snapshot)
+
+    def __len__(self) -> int:
+        return len(self._snapshot)
 
 
 def with_time_parts(events: DataFrame) -> DataFrame:
@@ -48,15 +91,31 @@ def _time_parts() -> dict[str, Column]:
     return {f"{time}_{name}": part(f"{time}_at") for time in ("occurred", "received") for name, part in parts.items()}
 
 
-def change_since_import() -> Column:
-    """What loads from bronze have done to a row since the import: ``inserted``, ``updated`` or ``kept``."""
-    return F.when(F.col("src_offset").isNull(), "kept").when(F.col("imported"), "updated").otherwise("inserted")
+def all_events(tables: Tables, *columns: str) -> DataFrame:
+    """The rows of all typed tables with their ``table_name`` and those of ``columns`` that each has."""
+    by_label = {kind.label: tables[kind.table] for kind in KINDS}
+    return stack(
+        rows.select(F.lit(label).alias("table_name"), *(name for name in columns if name in rows.columns))
+        for label, rows in by_label.items()
+    )
+
+
+def table_name() -> Column:
+    """The ``table_name`` that a row's ``src_topic`` leads to."""
+    return translate(F.col("src_topic"), {kind.topic: kind.label for kind in KINDS}).alias("table_name")
+
+
+def with_change(events: DataFrame, imported: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
+    """Add the ``change`` that loads from bronze made to ``imported``: ``inserted``, ``updated`` or ``kept``."""
+    compared = events.join(imported.select(*key, F.lit(True).alias("imported")), list(key), "left")
+    change = F.when(F.col("src_offset").isNull(), "kept").when(F.col("imported"), "updated").otherwise("inserted")
+    return compared.select(*events.columns, change.alias("change"))
 
 
 def declare_tables(change: Transaction, kinds: Sequence[EventKind] = KINDS) -> None:
     """Create the typed tables that are missing."""
     for kind in kinds:
-        change.declare(kind.table, silver_schema(kind), key=["event_id"], time_column="occurred_at")
+        typed_table(kind).declare(change)
 
 
 def seed_retention_policy(change: Transaction) -> None:
@@ -69,14 +128,16 @@ def seed_retention_policy(change: Transaction) -> None:
 
 def import_history(history: Tables, silver: Store, kinds: Sequence[EventKind] = KINDS) -> None:
     """Replace silver tables by already typed history. Engagement without a ``play_source`` gets one."""
-    lineage = {"src_partition": F.lit(None), "src_offset": F.lit(None), "imported": F.lit(True)}
     with silver.transaction() as change:
         declare_tables(change, kinds)
+        change.marks.pop(UNSEEN_EVIDENCE, None)
 
         def copy(kind: EventKind) -> None:
-            rows = attributed_engagement(history) if kind is ENGAGEMENT else history[kind.table]
-            change.truncate(kind.table)
-            change.append(kind.table, with_time_parts(rows).withColumns(lineage))
+            rows = history[kind.table]
+            if kind is ENGAGEMENT and "play_source" not in rows.columns:
+                rows = attribute_whole_rows(rows, gather_evidence(history))
+            change.drop(typed_table(kind).pending)
+            change.replace(kind.table, None, with_time_parts(rows).withColumns(dict.fromkeys(LINEAGE, F.lit(None))))
 
         run_concurrently(silver.spark, copy, kinds)
 
@@ -84,4 +145,4 @@ def import_history(history: Tables, silver: Store, kinds: Sequence[EventKind] =
 def open_silver(spark: SparkSession, location: str) -> Tables:
     """One consistent state of the typed tables in a silver store, or in a plain `Dataset` folder."""
     snapshot = Store(spark, location).snapshot()
-    return snapshot if snapshot.version else Dataset(spark, location)
+    return Silver(snapshot) if snapshot.version else Dataset(spark, location)

@@ -10,9 +10,9 @@ from viewlake.operators.frames import literal_frame
 from viewlake.sources.store import Snapshot, Transaction
 
 TASK_LOG = "task_log"
-MERGE, REFRESH, CLEANUP = "merge", "attribution_refresh", "retention_cleanup"
+MERGE, REFRESH, SETTLE, CLEANUP = "merge", "attribution_refresh", "settle", "retention_cleanup"
 
-COUNTS = ("dropped_rows", "updated_rows", "inserted_rows", "attributed_rows", "deleted_rows")
+COUNTS = ("accepted_rows", "dropped_rows", "updated_rows", "inserted_rows", "attributed_rows", "deleted_rows")
 _SCHEMA = "run_time timestamp, task string, table_name string, " + ", ".join(f"{name} bigint" for name in COUNTS)
 
 

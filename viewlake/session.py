@@ -22,7 +22,7 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# The only settings that the jobs change in a session that is handed to them.
+# The only settings that the jobs change in a session that is handed to them, when they open a layer.
 REQUIRED_SETTINGS = {
     # Of a repeated JSON field name the last one counts; by default the whole object is rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -31,6 +31,8 @@ REQUIRED_SETTINGS = {
     # Let adaptive execution split a skewed join even where that costs a shuffle or feeds a cache.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A year of date folders is listed sooner by the driver than by a job with one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 SESSION_DEFAULTS = {

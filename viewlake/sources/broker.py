@@ -8,14 +8,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.events import TOPICS
 from viewlake.functions.measures import translate
 from viewlake.operators.frames import empty_frame
 from viewlake.session import prepare
-from viewlake.sources.files import Location
+from viewlake.sources.files import EVERY_NEW_FILE, Location
 
 POSITION = ("src_topic", "src_partition", "src_offset")
 MESSAGE_SCHEMA = (
@@ -64,7 +64,7 @@ class FolderBroker:
 
     def subscribe(self, batch_rows: int | None = None) -> DataFrame:
         """A batch takes as many whole segments as fit in ``batch_rows``, and at least one."""
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**EVERY_NEW_FILE)
         if batch_rows:
             reader = reader.option("maxFilesPerTrigger", max(1, batch_rows // self.segment_rows))
         return reader.parquet(str(self.folder))
@@ -72,7 +72,8 @@ class FolderBroker:
     def send(self, messages: DataFrame, max_per_second: float | None = None) -> None:
         ends = dict(self.read().groupBy("src_topic").agg(F.max("src_offset") + 1).collect())
         first_offset = F.coalesce(translate(F.col("src_topic"), ends), F.lit(0))
-        outgoing = _in_lanes(messages, max_per_second) if max_per_second else messages
+        # Offsets keep the order here, so even one key's messages can take any lane.
+        outgoing = _in_lanes(messages, F.col("send_order"), max_per_second) if max_per_second else messages
         records = outgoing.select(
             "src_topic",
             F.lit(0).alias("src_partition"),
@@ -136,8 +137,13 @@ class KafkaBroker:
 
 
 def to_kafka_records(messages: DataFrame, max_per_second: float | None = None) -> DataFrame:
-    """Messages in the shape of Spark's Kafka sink, each key's in their send order."""
-    return _in_lanes(messages, max_per_second).selectExpr("src_topic topic", "msg_key key", "msg_value value")
+    """Messages in the shape of Spark's Kafka sink, each key's in their send order.
+
+    A key stays with one sender, since that is what keeps its order in a Kafka partition. Messages
+    without a key are spread evenly.
+    """
+    route = F.coalesce("msg_key", F.col("send_order").cast("string"))
+    return _in_lanes(messages, route, max_per_second).selectExpr("src_topic topic", "msg_key key", "msg_value value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -157,14 +163,9 @@ def _in_written_order(folder: Location) -> Iterator[Location]:
     yield from sorted(folder.children("part-*"), key=task_and_counter)
 
 
-def _in_lanes(messages: DataFrame, max_per_second: float | None) -> DataFrame:
-    """Deal messages to parallel senders that share the rate limit.
-
-    A key stays with one sender, since that is what keeps its order in a Kafka partition. Messages
-    without a key are spread evenly.
-    """
+def _in_lanes(messages: DataFrame, route: Column, max_per_second: float | None) -> DataFrame:
+    """Deal messages by ``route`` to parallel senders that share the rate limit."""
     lanes = messages.sparkSession.sparkContext.defaultParallelism
-    route = F.coalesce("msg_key", F.col("send_order").cast("string"))
     ordered = messages.repartition(lanes, "src_topic", route).sortWithinPartitions("src_topic", "send_order")
     if not max_per_second:
         return ordered

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from viewlake.events import KINDS, EventKind
 from viewlake.functions.measures import translate
 from viewlake.session import prepare
-from viewlake.sources.files import Location
+from viewlake.sources.files import EVERY_NEW_FILE, Location
 
 BRONZE_COLUMNS = ("data", "ingested_at", "src_topic", "src_partition", "src_offset")
 BRONZE_SCHEMA = "data string, ingested_at timestamp, src_topic string, src_partition int, src_offset bigint"
 
 # Where imported rows of other topics are kept. The loaders never land such rows.
 OTHER_TABLE = "OTHER_RAW"
+# The name of the load that holds rows copied in from elsewhere.
+IMPORTED_LOAD = "imported"
 
 
 def bronze_table() -> Column:
@@ -25,6 +27,11 @@ def bronze_table() -> Column:
     return F.coalesce(known, F.lit(OTHER_TABLE))
 
 
+def is_imported() -> Column:
+    """Whether a row of `Bronze.read` belongs to the `IMPORTED_LOAD`."""
+    return F.element_at(F.split("_metadata.file_path", "/"), -2) == IMPORTED_LOAD
+
+
 class Bronze:
     """Plain Parquet in ``<location>/<bronze table>/<load>/``, so any tool can read or stream it.
 
@@ -39,7 +46,7 @@ class Bronze:
     @property
     def generation(self) -> int:
         """How often the tables have been emptied."""
-        newest = (self._root / "_generations").last_child("[0-9]*")
+        newest = (self._root / "_generations").last_descendant("[0-9]*")
         return int(newest.name) if newest else 0
 
     @property
@@ -59,17 +66,17 @@ class Bronze:
         for kind in KINDS:
             (folder / kind.bronze_table).make_folder()
 
-    def read(self, kind: EventKind | None = None) -> DataFrame:
-        """The rows of one table, or of all."""
+    def read(self, *kinds: EventKind) -> DataFrame:
+        """The rows of some tables, or of all."""
         folder = self.folder
-        if kind and (folder / kind.bronze_table).exists():
-            folder = folder / kind.bronze_table
-        rows = self.spark.read.schema(BRONZE_SCHEMA).parquet(str(folder), recursiveFileLookup=True)
-        return rows.where(F.col("src_topic") == kind.topic) if kind else rows
+        tables = [folder / kind.bronze_table for kind in kinds]
+        paths = tables if tables and all(table.exists() for table in tables) else [folder]
+        rows = self.spark.read.schema(BRONZE_SCHEMA).parquet(*map(str, paths), recursiveFileLookup=True)
+        return rows.where(F.col("src_topic").isin([kind.topic for kind in kinds])) if kinds else rows
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All tables as one stream, so that a batch holds events and their evidence together."""
-        reader = self.spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(BRONZE_SCHEMA).options(**EVERY_NEW_FILE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(str(self.folder))

@@ -9,6 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# For file streams. By default they skip a file that is restored or moved in with a modification time over a week old.
+EVERY_NEW_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Location:
     """A file or folder. Publishing relies on atomic renames, as streaming checkpoints do."""
@@ -43,10 +46,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def set_modified(self, epoch_milliseconds: int) -> None:
         self._system.setTimes(self._path, epoch_milliseconds, -1)
 
@@ -70,9 +69,14 @@ class Location:
     def count_children(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
-    def last_child(self, pattern: str) -> Location | None:
+    def last_descendant(self, pattern: str, depth: int = 1) -> Location | None:
+        """The last entry by name that lies ``depth`` levels down, all of whose names match a glob pattern."""
         matches = self._matches(pattern)
-        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+        for index in reversed(range(len(matches))):
+            child = self / matches[index].getPath().getName()
+            if found := child if depth == 1 else child.last_descendant(pattern, depth - 1):
+                return found
+        return None
 
     def move_to(self, target: Location) -> None:
         """Rename, never replacing anything."""

@@ -23,7 +23,7 @@ from viewlake.events import KINDS
 from viewlake.functions.json_text import defect, strip_white_space
 from viewlake.functions.measures import total, translate
 from viewlake.operators.frames import with_column_once
-from viewlake.sources.files import Location
+from viewlake.sources.files import EVERY_NEW_FILE, Location
 
 LINES_PER_PIECE = 50_000
 
@@ -46,8 +46,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` as a stream that picks up each new file once."""
-    # Without this, a file that is moved in with a modification time over a week old is skipped.
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(**_READ_OPTIONS | EVERY_NEW_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _describe(reader.text(root), root)
@@ -98,7 +97,11 @@ def write_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PI
             system.create_dir(parent)
             draft = f"{parent}/.draft-{uuid.uuid4().hex}"
             with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-                for line in piece.sort_by("line_no")["line"].to_pylist():
+                texts = piece.sort_by("line_no")["line"].to_pylist()
+                if texts[0].startswith("\ufeff"):
+                    # Readers drop a file's byte order mark, and would take the line's own for it.
+                    file.write("\ufeff".encode())
+                for line in texts:
                     file.write(f"{line}\n".encode())
             system.move(draft, target)
         return pa.table({"lines": [piece.num_rows]})

@@ -1,13 +1,9 @@
-"""Parquet tables that can be upserted and replaced safely.
+"""Partitioned Parquet tables that switch to their new contents all at once.
 
-Plain Parquet has no MERGE or DELETE, and overwriting a folder destroys it before the new rows are
-safe. So every write goes to a new folder, and one small JSON file per version says which folders
-make up each table. Publishing that file switches all tables of a store, and the progress marks of
-the job that wrote them, at once. A failed job leaves the previous version untouched.
-
-Corrections reach back over a table's whole history, so rewriting the files they touch would mean
-rewriting most of the table with every merge. Outdated rows are therefore listed in a small side
-table, which reads subtract by an anti join, and the files are rewritten only when that list is full.
+Overwriting a folder destroys it before the new rows are safe. So every write goes to a new folder,
+with one subfolder per date, and a small JSON file says which of those make up each table. Publishing
+that file switches all tables of a store, and the progress marks of the job that wrote them, together.
+A failed job leaves the tables as they were.
 """
 
 from __future__ import annotations
@@ -15,28 +11,23 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewlake.functions.times import between_micros, utc_date
-from viewlake.operators.frames import empty_frame, stack
-from viewlake.operators.joins import BROADCAST_HASH_LIMIT, lookup
-from viewlake.session import cached, prepare
+from viewlake.operators.frames import empty_frame
+from viewlake.session import prepare
 from viewlake.sources.files import Location
 
-# The list of a table's outdated rows is broadcast, at two numbers a row, and never grows beyond this.
-MAX_OUTDATED_ROWS = 5_000_000
-SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+# A partition's value as a number, for a date its days since 1970, which unlike `date` has no last year.
+Partition = int | None
 
-# The columns that say where a stored row lies, which is what `Transaction.remove` needs to know.
-ADDRESS = ("_file", "_row")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -46,41 +37,32 @@ class ConcurrentUpdateError(RuntimeError):
 @dataclass
 class _Table:
     columns: dict[str, str]
-    key: list[str]
-    time_column: str | None
-    # Each written folder with its size in bytes, and those of their files that were rewritten since.
-    folders: dict[str, int] = field(default_factory=dict)
-    rewritten: list[str] = field(default_factory=list)
-    outdated_folder: str | None = None
-    outdated_rows: int = 0
+    partition_by: str | None
+    folders: dict[str, Partition] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
         return ", ".join(f"`{name}` {type_}" for name, type_ in self.columns.items())
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, clustered by day so that time filters can skip files."""
-        rows = rows.selectExpr(*(f"cast(`{name}` as {type_})" for name, type_ in self.columns.items()))
-        if not self.time_column:
-            return rows
-        time = F.col(self.time_column)
-        day = time if self.columns[self.time_column] == "date" else utc_date(time)
-        # Rebalancing merges quiet days and splits busy ones into files of similar size.
-        return rows.withColumn("_day", day).hint("rebalance", "_day").sortWithinPartitions(time).drop("_day")
+    def partition_of(self, folder: str) -> Partition:
+        value = folder.rpartition("=")[2]
+        if value == _NULL_PARTITION:
+            return None
+        return int(np.datetime64(value, "D").astype(int) if self.columns[self.partition_by] == "date" else value)
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables of a store at one version, by name. Later writes never change what it reads."""
+    """The tables of a store at one moment, by name. Later writes never change what it reads."""
 
     def __init__(self, store: Store, version: int, tables: dict[str, _Table], marks: dict[str, Any]):
         self.spark = store.spark
         self.version = version
         self.marks = marks
-        self._root = store.root
+        self.root = store.root
         self._tables = tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._scan(name).drop(*ADDRESS)
+        return self.read(name)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -91,162 +73,64 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def has_files(self, name: str) -> bool:
-        return name in self and bool(self._tables[name].folders)
-
-    def addressed(self, name: str) -> DataFrame:
-        """A table with each row's `ADDRESS`."""
-        return self._scan(name)
-
-    def changes_since(self, earlier: Snapshot, name: str) -> DataFrame:
-        """The rows that were removed or added since an earlier version; a row that was rewritten counts as both."""
-        old, new = earlier._tables[name], self._tables[name]
-        parts = [
-            self._scan(name, new.folders.keys() - old.folders.keys()),
-            earlier._scan(name, old.folders.keys() - new.folders.keys()),
-            earlier._scan_files(name, new.rewritten),
-            _by_address(earlier._scan(name), F.broadcast(self._outdated(name)), "left_semi"),
-        ]
-        return stack(parts).drop(*ADDRESS)
-
-    def _scan(self, name: str, folders: Collection[str] | None = None, files: Collection[str] = ()) -> DataFrame:
-        """The live rows of a table, or of some of its folders or files, with their `ADDRESS`."""
-        if name not in self:
-            raise KeyError(f"Version {self.version} of {self._root} has no table {name}.")
-        table = self._tables[name]
-        paths = [str(self._root / name / folder) for folder in table.folders if folders is None or folder in folders]
-        if not paths:
-            return empty_frame(self.spark, f"{table.schema}, _file string, _row bigint")
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        if files:
-            rows = rows.where(_in_files(files))
-        if table.rewritten:
-            rows = rows.where(~_in_files(table.rewritten))
-        rows = rows.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) _file", "_metadata.row_index _row")
-        return _by_address(rows, F.broadcast(self._outdated(name)), "left_anti") if table.outdated_rows else rows
+    def folders(self, name: str) -> dict[str, Partition]:
+        """The folders below ``root / name`` that make up a table, each with its partition."""
+        return dict(self._tables[name].folders) if name in self else {}
 
-    def _scan_files(self, name: str, files: Collection[str]) -> DataFrame:
-        return self._scan(name, set(map(_folder_of, files)), files)
+    def partitions(self, name: str) -> set[Partition]:
+        return set(self.folders(name).values())
 
-    def _outdated(self, name: str) -> DataFrame:
-        schema, folder = "_file string, _row bigint", self._tables[name].outdated_folder
-        if not folder:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(str(self._root / name / folder))
+    def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """A table, or some of its partitions without so much as listing the others."""
+        if name not in self:
+            raise KeyError(f"{self.root} has no table {name}.")
+        table, base = self._tables[name], self.root / name
+        paths = [str(base / folder) for folder, own in table.folders.items() if partitions is None or own in partitions]
+        if not paths:
+            return empty_frame(self.spark, table.schema)
+        rows = self.spark.read.schema(f"{table.schema}, write string").option("basePath", str(base)).parquet(*paths)
+        return rows.selectExpr(*(f"`{column}`" for column in table.columns))
 
 
 class Transaction(Snapshot):
-    """The next version of a store. It reads its own writes; threads may write different tables."""
+    """The next state of a store. It reads its own writes; threads may write different tables."""
 
-    def declare(
-        self, name: str, schema: StructType | str, key: Sequence[str] = (), time_column: str | None = None
-    ) -> None:
-        """Create an empty table unless it exists. Files are clustered by the days of ``time_column``."""
+    def declare(self, name: str, schema: StructType | str, partition_by: str | None = None) -> None:
+        """Create an empty table unless it exists. ``partition_by`` names a date or integer column."""
         if name not in self:
             row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             columns = {column.name: column.dataType.simpleString() for column in row_type}
-            self._tables[name] = _Table(columns, list(key), time_column)
+            self._tables[name] = _Table(columns, partition_by)
 
-    def overwrite(self, name: str, rows: DataFrame, key: Sequence[str] = (), time_column: str | None = None) -> None:
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         self._tables.pop(name, None)
-        self.declare(name, rows.schema, key, time_column)
+        self.declare(name, rows.schema, partition_by)
         self.append(name, rows)
 
-    def truncate(self, name: str) -> None:
-        table = self._tables[name]
-        self._tables[name] = _Table(table.columns, table.key, table.time_column)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._add(name, self._tables[name].arrange(rows))
-
-    def upsert(
-        self, name: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    ) -> int:
-        """Replace the stored rows that share a key with ``rows``, add the others, and return how many came in.
-
-        ``combine(stored, incoming)`` may decide the new rows of those keys instead.
-        """
-        with cached(rows) as incoming:
-            count = incoming.count()
-            if count:
-                located = self.locate(name, incoming)
-                with cached(located if combine else located.select(*ADDRESS)) as stored:
-                    self.remove(name, stored)
-                    self.append(name, combine(stored.drop(*ADDRESS), incoming) if combine else incoming)
-        return count
-
-    def locate(self, name: str, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, which should be cached, with their `ADDRESS`."""
-        key = self._tables[name].key
-        return lookup(self.candidates(name, rows), rows.select(*key), key, "left_semi", match_nulls=True)
-
-    def candidates(self, name: str, rows: DataFrame) -> DataFrame:
-        """At least the rows of `locate`, narrowed down as far as possible without shuffling the table.
-
-        The hashes of the keys are broadcast if there are few enough. If the time is part of the key,
-        only the time span of ``rows`` is scanned.
-        """
-        table, stored = self._tables[name], self._scan(name)
-        if not table.folders:
-            return stored
-        keys, key_hash = rows.select(*table.key), F.xxhash64(*table.key)
-        time = F.unix_micros(table.time_column) if table.time_column in table.key else F.lit(None)
-        count, first, last = keys.agg(F.count("*"), F.min(time), F.max(time)).first()
-        if first is not None:
-            stored = stored.where(between_micros(table.time_column, first, last) | F.isnull(table.time_column))
-        if count <= BROADCAST_HASH_LIMIT:
-            hashes = F.broadcast(keys.select(key_hash.alias("_wanted")))
-            stored = stored.join(hashes, key_hash == F.col("_wanted"), "left_semi")
-        return stored
-
-    def remove(self, name: str, located: DataFrame) -> int:
-        """Remove the rows at the non-null addresses in ``located``, which should be cached; return their number."""
-        table, addresses = self._tables[name], located.select(*ADDRESS).dropna()
-        count = addresses.count() if table.folders else 0
-        if not count:
-            return 0
-        outdated = addresses.unionByName(self._outdated(name))
-        if table.outdated_rows + count <= MAX_OUTDATED_ROWS:
-            table.outdated_folder = self._write(name, outdated.hint("rebalance")).name
-            table.outdated_rows += count
+    def append(self, name: str, rows: DataFrame) -> set[Partition]:
+        """Write the table's columns of ``rows`` to a new folder, and return the partitions that got any."""
+        table, write = self._tables[name], f"write={uuid.uuid4().hex}"
+        rows = rows.selectExpr(*(f"cast(`{column}` as {type_})" for column, type_ in table.columns.items()))
+        target = self.root / name / write
+        if table.partition_by:
+            # Rebalancing gives a quiet day one file and splits a busy one.
+            rows.hint("rebalance", table.partition_by).write.parquet(str(target), partitionBy=table.partition_by)
+            written = {f"{write}/{child.name}": table.partition_of(child.name) for child in target.children("*=*")}
         else:
-            files = [file for (file,) in outdated.select("_file").distinct().collect()]
-            self._add(name, _by_address(self._scan_files(name, files), addresses, "left_anti"), replacing=files)
-            table.outdated_folder, table.outdated_rows = None, 0
-        return count
-
-    def delete(self, name: str, condition: Column) -> int:
-        """Delete the rows that meet a condition by rewriting the files that hold any; return their number."""
-        hits = dict(self._scan(name).where(condition).groupBy("_file").count().collect())
-        if hits:
-            self._add(name, self._scan_files(name, hits).where(~condition.eqNullSafe(True)), replacing=hits)
-        return sum(hits.values())
-
-    def compact(self, min_folders: int = 32) -> None:
-        """Merge the small folders that frequent writes leave behind, in each table that has enough of them."""
-        for name, table in self._tables.items():
-            small = [folder for folder, size in table.folders.items() if size < SMALL_FOLDER_BYTES]
-            if len(small) >= min_folders:
-                self.append(name, self._scan(name, small))
-                self._forget(name, small)
-
-    def _write(self, name: str, rows: DataFrame) -> Location:
-        folder = self._root / name / uuid.uuid4().hex
-        rows.write.parquet(str(folder))
-        return folder
-
-    def _add(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        table, written = self._tables[name], self._write(name, rows.drop(*ADDRESS))
-        table.folders[written.name] = written.size()
-        if replacing:
-            table.rewritten = sorted({*table.rewritten, *replacing})
-            gone = Counter(map(_folder_of, table.rewritten))
-            self._forget(name, [key for key in gone if gone[key] == (self._root / name / key).count_children("part-*")])
-
-    def _forget(self, name: str, folders: Collection[str]) -> None:
-        table = self._tables[name]
-        table.folders = {folder: size for folder, size in table.folders.items() if folder not in folders}
-        table.rewritten = [file for file in table.rewritten if _folder_of(file) in table.folders]
+            rows.write.parquet(str(target))
+            written = {write: None}
+        table.folders |= written
+        return set(written.values())
+
+    def drop(self, name: str, partitions: Collection[Partition] | None = None) -> None:
+        """Take some partitions, or all, out of a table. Their folders become `Store.unused_folders`."""
+        table, gone = self._tables[name], self.partitions(name) if partitions is None else partitions
+        table.folders = {folder: own for folder, own in table.folders.items() if own not in gone}
+
+    def replace(self, name: str, partitions: Collection[Partition] | None, rows: DataFrame) -> None:
+        """`drop` and `append`; ``rows`` may be computed from what they replace."""
+        self.drop(name, partitions)
+        self.append(name, rows)
 
 
 class Store:
@@ -258,21 +142,19 @@ class Store:
         self._versions = self.root / "_versions"
         prepare(spark)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The latest version, or an earlier one. A store that was never written is at version 0."""
-        folder = self._versions.last_child("[0-9]*") if version is None else self._versions / f"{version:012d}"
-        if folder is None:
-            return Snapshot(self, 0, {}, {})
-        state = json.loads((folder / "tables.json").read_text())
-        tables = {name: _Table(**table) for name, table in state["tables"].items()}
-        return Snapshot(self, int(folder.name), tables, state["marks"])
+    def snapshot(self) -> Snapshot:
+        """The tables as they are now. A store that was never written is at version 0."""
+        latest = self._versions.last_descendant("[0-9]*", depth=3)
+        state = json.loads((latest / "tables.json").read_text()) if latest else {}
+        tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        return Snapshot(self, state.get("version", 0), tables, state.get("marks", {}))
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish all writes of the block as one new version, or none of them if the block fails."""
+        """Publish all writes of the block together, or none of them if the block fails."""
         base = self.snapshot()
         change = Transaction(self, base.version + 1, copy.deepcopy(base._tables), copy.deepcopy(base.marks))
         yield change
@@ -280,42 +162,31 @@ class Store:
             self._publish(change)
 
     def _publish(self, change: Transaction) -> None:
-        tables = {name: asdict(table) for name, table in change._tables.items()}
-        state = json.dumps({"writer": uuid.uuid4().hex, "tables": tables, "marks": change.marks})
-        target = self._versions / f"{change.version:012d}"
+        tables, number = {name: asdict(table) for name, table in change._tables.items()}, change.version
+        state = json.dumps({"writer": uuid.uuid4().hex, "version": number, "tables": tables, "marks": change.marks})
+        # Nested by thousands, so that finding the latest takes three short listings.
+        target = self._versions / f"{number // 10**6:06d}/{number // 1000 % 1000:03d}/{number % 1000:03d}"
         with self._versions.draft() as draft:
             (draft / "tables.json").write_text(state)
             with suppress(FileExistsError):
                 draft.move_to(target)
         # Moving a folder never replaces an existing one, so the first of two racing writers stays.
         if (target / "tables.json").read_text() != state:
-            raise ConcurrentUpdateError(f"Version {change.version} of {self.root} was written by another job.")
+            raise ConcurrentUpdateError(f"Version {number} of {self.root} was written by another job.")
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the latest version does not read.
+        """The data folders that no table reads any more.
 
-        The library removes none of them: readers of earlier versions and running jobs may still
-        need them. Hand those older than your longest job to the storage's own expiry.
+        The library removes none of them, since running jobs may still need them. Hand those older than
+        your longest job to the storage's own expiry.
         """
-        tables = self.snapshot()._tables
-        return [
-            str(folder)
-            for name, table in tables.items()
-            for folder in (self.root / name).children()
-            if folder.name not in (*table.folders, table.outdated_folder)
-        ]
-
-
-def _folder_of(file: str) -> str:
-    return file.partition("/")[0]
-
-
-def _in_files(files: Collection[str]) -> Column:
-    """A test on file names, which Spark applies while listing. The names are Spark's own, and unique."""
-    names = ", ".join(repr(file.partition("/")[2]) for file in files)
-    return F.expr(f"_metadata.file_name in ({names})")
-
-
-def _by_address(rows: DataFrame, addresses: DataFrame, how: str) -> DataFrame:
-    listed = addresses.selectExpr("xxhash64(_file) as _listed_file", "_row as _listed_row")
-    return rows.join(listed, F.expr("xxhash64(_file) = _listed_file and _row = _listed_row"), how)
+        tables, unused = self.snapshot(), []
+        for name in tables:
+            live = tables.folders(name)
+            live_writes = {folder.partition("/")[0] for folder in live}
+            for write in (self.root / name).children():
+                if write.name not in live_writes:
+                    unused.append(write)
+                else:
+                    unused += [child for child in write.children("*=*") if f"{write.name}/{child.name}" not in live]
+        return list(map(str, unused))

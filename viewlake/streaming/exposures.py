@@ -16,18 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.events import is_on_time
 from viewlake.functions.keys import pair_key
 from viewlake.functions.measures import totals
-from viewlake.sources.store import Store, Transaction
-from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
+from viewlake.sources.store import Snapshot, Store, Transaction
+from viewlake.streaming.runner import LIVE_INTERVAL, UPKEEP_EVERY, start_into_store
 
 EXPOSURES = "exposures"
 UNFOLDED = "unfolded_exposures"
-FOLD_EVERY = 60
 
 _PAIR = ["user_id", "content_id"]
 
 
 def start_exposures(
-    tiles: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL, fold_every: int = FOLD_EVERY
+    tiles: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL, fold_every: int = UPKEEP_EVERY
 ) -> StreamingQuery:
     """Count the on-time impressions of a tile stream, in any order, per user and title."""
     sightings = (
@@ -45,21 +44,17 @@ def start_exposures(
 
     def count(change: Transaction, batch: DataFrame) -> None:
         change.append(UNFOLDED, _per_pair(batch))
-        change.marks[UNFOLDED] = change.marks.get(UNFOLDED, 0) + 1
-        if change.marks[UNFOLDED] >= fold_every:
-            _fold(change)
 
     with store.transaction() as setup:
         schema = _per_pair(sightings).schema
-        setup.declare(EXPOSURES, schema, key=_PAIR, time_column="last_seen_at")
+        setup.declare(EXPOSURES, schema)
         setup.declare(UNFOLDED, schema)
-    return start_into_store(sightings, store, EXPOSURES, count, interval)
+    return start_into_store(sightings, store, EXPOSURES, count, interval, upkeep=_fold, upkeep_every=fold_every)
 
 
 def read_exposures(store: Store) -> DataFrame:
     """One row per pair, including the batches that are not folded in yet. Filters on the pair reach the scans."""
-    state = store.snapshot()
-    return _combine(state[EXPOSURES], state[UNFOLDED]) if state.has_files(UNFOLDED) else state[EXPOSURES]
+    return _current(store.snapshot())
 
 
 def fold_exposures(store: Store) -> None:
@@ -69,13 +64,13 @@ def fold_exposures(store: Store) -> None:
 
 
 def _fold(change: Transaction) -> None:
-    change.upsert(EXPOSURES, change[UNFOLDED], _combine)
-    change.truncate(UNFOLDED)
-    change.marks[UNFOLDED] = 0
+    if change.folders(UNFOLDED):
+        change.replace(EXPOSURES, None, _current(change))
+        change.drop(UNFOLDED)
 
 
-def _combine(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return _per_pair(stored.unionByName(added))
+def _current(state: Snapshot) -> DataFrame:
+    return _per_pair(state[EXPOSURES].unionByName(state[UNFOLDED])) if state.folders(UNFOLDED) else state[EXPOSURES]
 
 
 def _per_pair(counts: DataFrame) -> DataFrame:

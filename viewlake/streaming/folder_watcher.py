@@ -13,6 +13,7 @@ from viewlake.plans.ingest.publish import well_formed, with_send_order
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.folders import watch_lines
 from viewlake.sources.store import Store, Transaction
+from viewlake.sources.upserts import consolidate
 from viewlake.streaming.runner import start_into_store
 
 POLL_INTERVAL = timedelta(minutes=1)
@@ -46,7 +47,7 @@ def start_folder_watcher(
         change.append(_LEDGER, _account(lines))
 
     lines = watch_lines(bronze.spark, root, files_per_batch).withColumn("ingested_at", F.current_timestamp())
-    return start_into_store(lines, ledger, _JOB, land, interval)
+    return start_into_store(lines, ledger, _JOB, land, interval, upkeep=lambda change: consolidate(change, _LEDGER))
 
 
 def landed_files(bronze: Bronze) -> DataFrame:

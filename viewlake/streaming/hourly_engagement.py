@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.functions.times import HOUR, hour_start
+from viewlake.functions.times import HOUR, hour_start, utc_date
+from viewlake.operators.joins import lookup
 from viewlake.sources.store import Store, Transaction
+from viewlake.sources.upserts import rows_per_day
 from viewlake.streaming.lateness import on_time_with_watermark
-from viewlake.streaming.runner import LIVE_INTERVAL, StreamState, start_into_store
+from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
 
 HOURLY_COUNTS = "hourly_engagement"
 
@@ -20,15 +22,13 @@ _TALLIES = ["event_count", "unique_users", "unique_sessions"]
 
 
 def start_hourly_engagement(
-    engagements: DataFrame,
-    store: Store,
-    interval: timedelta | None = LIVE_INTERVAL,
-    state_partitions: int | None = None,
+    engagements: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL
 ) -> StreamingQuery:
     """Keep `HOURLY_COUNTS` current, open hours included, from a stream of engagement in load order.
 
     Distinct counts are exact. Each user and session of an hour is its own entry in the deduplication
     state, so the busiest hour is spread over all tasks, and entries expire once their hour has closed.
+    The first start fixes the state's partitions at the shuffle partitions of the stream's session.
     """
     events = on_time_with_watermark(engagements.withColumn("hour_start", hour_start("occurred_at")), "hour_start", HOUR)
     user_and_session = "stack(2, 'unique_users', user_id, 'unique_sessions', session_id) as (tally, id)"
@@ -41,8 +41,15 @@ def start_hourly_engagement(
     )
 
     def record(change: Transaction, updated: DataFrame) -> None:
-        change.upsert(HOURLY_COUNTS, updated)
+        updated = updated.withColumn("day_date", utc_date("hour_start"))
+        days = rows_per_day(updated, "day_date")
+        others = lookup(change.read(HOURLY_COUNTS, days), updated.select(_KEY), _KEY, "left_anti", match_nulls=True)
+        change.replace(HOURLY_COUNTS, days, others.unionByName(updated))
 
     with store.transaction() as setup:
-        setup.declare(HOURLY_COUNTS, counts.schema, key=_KEY, time_column="hour_start")
-    return start_into_store(counts, store, HOURLY_COUNTS, record, interval, StreamState("update", state_partitions))
+        setup.declare(HOURLY_COUNTS, f"{counts.schema.toDDL()}, day_date date", "day_date")
+    return start_into_store(counts, store, HOURLY_COUNTS, record, interval, stateful=True)
+
+
+def read_hourly_engagement(store: Store) -> DataFrame:
+    return store.read(HOURLY_COUNTS).drop("day_date")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events import ALLOWED_LATENESS, is_on_time
-from viewlake.functions.times import MINUTE, hour_start, micros
+from viewlake.functions.times import HOUR, MINUTE, micros, ticks
 from viewlake.sources.store import Transaction
 
 
@@ -26,19 +26,19 @@ def on_time_with_watermark(events: DataFrame, column: str = "occurred_at", lag:
     return on_time.unionByName(load_clock.where(F.col(column).isNull()))
 
 
-def horizon(loaded_up_to: int | None, look_back: timedelta) -> Column:
-    """The oldest time that events still to come can look back to, given their stream's load time in microseconds.
+def declare_recent(change: Transaction, table: str, schema: str) -> None:
+    """Create a table for `keep_recent`, with one folder per hour of ``occurred_at``."""
+    change.declare(table, f"{schema}, hour bigint", "hour")
 
-    It moves in whole hours, so that most batches have nothing to delete. It is null if no load time is known.
-    """
-    if loaded_up_to is None:
-        return F.lit(None).cast("timestamp")
-    return hour_start(F.timestamp_micros(F.lit(loaded_up_to - micros(ALLOWED_LATENESS + look_back))))
 
+def keep_recent(change: Transaction, table: str, rows: DataFrame, loaded_up_to: int | None, reach: timedelta) -> None:
+    """Add ``rows`` to a table of recent events, and drop the hours that no event still to come can ``reach``.
 
-def keep_recent(change: Transaction, table: str, rows: DataFrame, oldest: Column) -> None:
-    """Add ``rows`` to a table of recent events and let go of all that occurred before their `horizon`."""
-    expired = F.col("occurred_at") < oldest
-    if change.has_files(table):
-        change.delete(table, expired)
-    change.append(table, rows.where(~expired.eqNullSafe(True)))
+    ``loaded_up_to`` is the load time of the stream that brings those, in microseconds, if it is known.
+    """
+    rows = rows.withColumn("hour", ticks("occurred_at", HOUR))
+    if loaded_up_to is not None:
+        oldest = (loaded_up_to - micros(ALLOWED_LATENESS + reach)) // micros(HOUR)
+        change.drop(table, {hour for hour in change.partitions(table) if hour < oldest})
+        rows = rows.where(F.col("hour") >= oldest)
+    change.append(table, rows)

@@ -9,25 +9,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events import ENGAGEMENT, UNKNOWN, is_on_time
-from viewlake.functions.times import between_micros, micros
+from viewlake.functions.times import DAY, ticks, utc_date
 from viewlake.operators.frames import stack
+from viewlake.operators.joins import lookup
 from viewlake.plans.silver import attribution
 from viewlake.session import cached
 from viewlake.sources.dataset import Tables
 from viewlake.sources.store import Store, Transaction
-from viewlake.streaming.lateness import horizon, keep_recent
-from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
-
-ATTRIBUTED = "attributed_engagement"
+from viewlake.sources.upserts import KeyedTable
+from viewlake.streaming.lateness import declare_recent, keep_recent
+from viewlake.streaming.runner import LIVE_INTERVAL, UPKEEP_EVERY, start_into_store
+
+ATTRIBUTED = KeyedTable(
+    "attributed_engagement",
+    "event_id string, user_id string, content_id string, occurred_at timestamp, play_source string, occurred_date date",
+    "event_id",
+    dates_move=False,
+)
 RECENT_EVIDENCE = "recent_evidence"
 
-_ATTRIBUTED_SCHEMA = "event_id string, user_id string, content_id string, occurred_at timestamp, play_source string"
 _EVIDENCE_SCHEMA = "evidence string, user_id string, content_id string, occurred_at timestamp"
 _PRECEDENCE = [*attribution.SOURCE_OF_FLAG.values(), UNKNOWN]
 
 
-def start_play_attribution(streams: Tables, store: Store, interval: timedelta | None = LIVE_INTERVAL) -> StreamingQuery:
-    """Keep `ATTRIBUTED` current from streams of engagement, searches, notifications and tiles, by table name.
+def start_play_attribution(
+    streams: Tables, store: Store, interval: timedelta | None = LIVE_INTERVAL, fold_every: int = UPKEEP_EVERY
+) -> StreamingQuery:
+    """Keep `read_attributed` current from streams of engagement, searches, notifications and tiles, by table name.
 
     An engagement is written at once with the best source known, and revised if better evidence follows.
     The engagement stream must be in load order; the streams need not keep pace with one another.
@@ -44,29 +52,39 @@ def start_play_attribution(streams: Tables, store: Store, interval: timedelta |
         rows.withColumn("evidence", F.lit(kind.source)) for kind, rows in attribution.gather_evidence(streams).items()
     ]
     with store.transaction() as setup:
-        setup.declare(ATTRIBUTED, _ATTRIBUTED_SCHEMA, time_column="occurred_at")
-        setup.declare(RECENT_EVIDENCE, _EVIDENCE_SCHEMA, time_column="occurred_at")
-    return start_into_store(stack([engagements, *evidence]).where(is_on_time()), store, ATTRIBUTED, _apply, interval)
+        ATTRIBUTED.declare(setup)
+        declare_recent(setup, RECENT_EVIDENCE, _EVIDENCE_SCHEMA)
+    events = stack([engagements, *evidence]).where(is_on_time())
+    return start_into_store(
+        events, store, ATTRIBUTED.name, _apply, interval, upkeep=ATTRIBUTED.fold, upkeep_every=fold_every
+    )
+
+
+def read_attributed(store: Store) -> DataFrame:
+    """Each engagement with the best source known so far."""
+    return ATTRIBUTED.read(store.snapshot()).select("event_id", "user_id", "occurred_at", "play_source")
 
 
 def _apply(change: Transaction, batch: DataFrame) -> None:
     is_evidence = F.col("evidence").isNotNull()
-    evidence_at = F.when(is_evidence, F.unix_micros("occurred_at"))
+    evidence_day = F.when(is_evidence, ticks("occurred_at", DAY))
     engagement_load = F.when(~is_evidence, F.unix_micros("received_at"))
-    first, last, loaded_up_to = batch.agg(F.min(evidence_at), F.max(evidence_at), F.max(engagement_load)).first()
+    evidence_days, loaded_up_to = batch.agg(F.collect_set(evidence_day), F.max(engagement_load)).first()
+
+    def of_own_users(stored: DataFrame) -> DataFrame:
+        return lookup(stored, batch.select("user_id").distinct(), ["user_id"], "left_semi")
 
     # Earlier engagements that the new evidence could reach. Nothing outranks the first two sources.
-    reached = between_micros("occurred_at", first or 0, (last or 0) + micros(attribution.LONGEST_LOOK_BACK))
-    revisable = change.addressed(ATTRIBUTED).where(reached & F.col("play_source").isin(_PRECEDENCE[2:]))
+    reached = ATTRIBUTED.read(change, {day + later for day in evidence_days for later in (0, 1)})
+    revisable = of_own_users(reached.where(F.col("play_source").isin(_PRECEDENCE[2:])))
     open_rows = stack([batch.where(~is_evidence), revisable.withColumnRenamed("play_source", "earlier_source")])
 
-    known = stack([change[RECENT_EVIDENCE], batch.where(is_evidence)])
-    evidence = {kind: known.where(F.col("evidence") == kind.source) for kind in attribution.EVIDENCE}
-    is_news = F.col("earlier_source").isNull() | (_rank("play_source") < _rank("earlier_source"))
-    with cached(attribution.attribute(open_rows, evidence).where(is_news)) as news:
-        change.remove(ATTRIBUTED, news)
-        change.append(ATTRIBUTED, news)
-    keep_recent(change, RECENT_EVIDENCE, batch.where(is_evidence), horizon(loaded_up_to, attribution.LONGEST_LOOK_BACK))
+    with cached(stack([of_own_users(change[RECENT_EVIDENCE]), batch.where(is_evidence)])) as known:
+        evidence = {kind: known.where(F.col("evidence") == kind.source) for kind in attribution.EVIDENCE}
+        is_news = F.col("earlier_source").isNull() | (_rank("play_source") < _rank("earlier_source"))
+        news = attribution.attribute(open_rows, evidence).where(is_news)
+        ATTRIBUTED.revise(change, news.withColumn("occurred_date", utc_date("occurred_at")))
+    keep_recent(change, RECENT_EVIDENCE, batch.where(is_evidence), loaded_up_to, attribution.LONGEST_LOOK_BACK)
 
 
 def _rank(source: str) -> Column:

@@ -6,64 +6,74 @@ job's table is returned as it stands at the end.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.events import BROWSE, ENGAGEMENT, TILE, EventKind
+from viewlake.functions.times import DAY
 from viewlake.plans.silver.attribution import EVIDENCE_KINDS
 from viewlake.session import scratch_folder
 from viewlake.sources.bronze import Bronze
 from viewlake.sources.dataset import Dataset
 from viewlake.sources.store import Store
 from viewlake.streaming.exposures import fold_exposures, read_exposures, start_exposures
-from viewlake.streaming.hourly_engagement import HOURLY_COUNTS, start_hourly_engagement
-from viewlake.streaming.play_attribution import ATTRIBUTED, start_play_attribution
+from viewlake.streaming.hourly_engagement import read_hourly_engagement, start_hourly_engagement
+from viewlake.streaming.play_attribution import read_attributed, start_play_attribution
 from viewlake.streaming.replay import Replay
-from viewlake.streaming.slot_counts import SLOT_COUNTS, start_slot_counts
-from viewlake.streaming.tile_surface import TILE_SURFACES, start_tile_surface
+from viewlake.streaming.slot_counts import fold_slot_counts, read_slot_counts, start_slot_counts
+from viewlake.streaming.tile_surface import read_tile_surfaces, start_tile_surface
+
+# The load time that one batch covers by default, for typed history of months and for bronze of days.
+HISTORY_SLICE = 30 * DAY
+BRONZE_SLICE = DAY
 
 
-def _replay(spark: SparkSession, data_dir: str, *kinds: EventKind) -> Replay:
+def _replay(spark: SparkSession, data_dir: str, every: timedelta, *kinds: EventKind) -> Replay:
     tables, unused = Dataset(spark, data_dir), ["household_id", "profile_id", "device_id", "location_id"]
-    return Replay(spark, {kind.table: tables[kind.table].drop(*unused) for kind in kinds}, "received_at")
+    return Replay(spark, {kind.table: tables[kind.table].drop(*unused) for kind in kinds}, "received_at", every)
 
 
 def _scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "live"))
 
 
-def stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_engagement(spark: SparkSession, data_dir: str, every: timedelta = HISTORY_SLICE) -> DataFrame:
     """Hourly events, users and sessions per action."""
-    replay, store = _replay(spark, data_dir, ENGAGEMENT), _scratch_store(spark)
-    cores = spark.sparkContext.defaultParallelism
-    replay.run(lambda streams: start_hourly_engagement(streams[ENGAGEMENT.table], store, None, state_partitions=cores))
-    return store.read(HOURLY_COUNTS)
+    # A session of its own, to keep the state in one partition per core without affecting other jobs.
+    streaming = spark.newSession()
+    streaming.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    replay, store = _replay(streaming, data_dir, every, ENGAGEMENT), _scratch_store(spark)
+    replay.run(lambda streams: start_hourly_engagement(streams[ENGAGEMENT.table], store, None))
+    return read_hourly_engagement(store)
 
 
-def stream_tile_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tile_surface(spark: SparkSession, data_dir: str, every: timedelta = HISTORY_SLICE) -> DataFrame:
     """Each tile with the surfaces it was seen on."""
-    replay, store = _replay(spark, data_dir, TILE, BROWSE), _scratch_store(spark)
+    replay, store = _replay(spark, data_dir, every, TILE, BROWSE), _scratch_store(spark)
     replay.run(lambda streams: start_tile_surface(streams[TILE.table], streams[BROWSE.table], store, None))
-    return store.read(TILE_SURFACES)
+    return read_tile_surfaces(store)
 
 
-def stream_play_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_play_attribution(spark: SparkSession, data_dir: str, every: timedelta = HISTORY_SLICE) -> DataFrame:
     """Each engagement with the source that all on-time evidence gives it."""
-    replay, store = _replay(spark, data_dir, ENGAGEMENT, *EVIDENCE_KINDS), _scratch_store(spark)
+    replay, store = _replay(spark, data_dir, every, ENGAGEMENT, *EVIDENCE_KINDS), _scratch_store(spark)
     replay.run(lambda streams: start_play_attribution(streams, store, None))
-    return store.read(ATTRIBUTED).drop("content_id")
+    return read_attributed(store)
 
 
-def stream_exposure_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_exposure_state(spark: SparkSession, data_dir: str, every: timedelta = HISTORY_SLICE) -> DataFrame:
     """How often each user was shown and clicked each title."""
-    replay, store = _replay(spark, data_dir, TILE), _scratch_store(spark)
+    replay, store = _replay(spark, data_dir, every, TILE), _scratch_store(spark)
     replay.run(lambda streams: start_exposures(streams[TILE.table], store, None))
     fold_exposures(store)
     return read_exposures(store)
 
 
-def stream_corrected_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_slot_counts(spark: SparkSession, data_dir: str, every: timedelta = BRONZE_SLICE) -> DataFrame:
     """Hourly slot counts from bronze, with every event counted in its latest version."""
     tiles = Bronze(spark, Dataset(spark, data_dir).location("bronze_events")).read(TILE)
-    replay, store = Replay(spark, {TILE.bronze_table: tiles}, "ingested_at"), _scratch_store(spark)
+    replay, store = Replay(spark, {TILE.bronze_table: tiles}, "ingested_at", every), _scratch_store(spark)
     replay.run(lambda streams: start_slot_counts(streams[TILE.bronze_table], store, None))
-    return store.read(SLOT_COUNTS)
+    fold_slot_counts(store)
+    return read_slot_counts(store)

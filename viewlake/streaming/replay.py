@@ -7,69 +7,61 @@ from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.functions.times import EPOCH
-from viewlake.operators.frames import stack
+from viewlake.functions.times import EPOCH, ticks
 from viewlake.session import prepare, run_concurrently, temporary_folder
-from viewlake.sources.files import Location
+from viewlake.sources.files import EVERY_NEW_FILE, Location
 
-MIN_SLICES = 2
-ROWS_PER_SLICE = 1_000_000_000
 
-
-class Replay:
-    """Cuts tables into slices of their ``clock`` column and releases them to a folder in that order.
+class Replay(ExitStack):
+    """Cuts tables at each multiple of ``every`` on their ``clock`` column, and releases the slices in that order.
 
     Rows are passed on unchanged. All tables share the slice bounds, so their streams stay in step.
-    A replay runs once; its slices are removed at the end.
+    A replay runs once; its slices are removed at the end of its block or iteration.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], clock: str, slices: int | None = None):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], clock: str, every: timedelta):
+        super().__init__()
         prepare(spark)
         self._spark = spark
         self._tables = tables
-        self._cleanup = ExitStack()
-        self._folder = Location(spark, self._cleanup.enter_context(temporary_folder(spark, "replay")))
-
-        at = F.unix_micros(clock)
-        times = stack(rows.select(clock) for rows in tables.values())
-        count, first, last = times.agg(F.count("*"), F.min(at), F.max(at)).first()
-        self._slices = (slices or MIN_SLICES + count // ROWS_PER_SLICE) if count else 1
-        self._first = first or 0
-        self._length = ((last or 0) - self._first) // self._slices + 1
+        self._folder = Location(spark, self.enter_context(temporary_folder(spark, "replay")))
 
-        def cut(name: str) -> None:
-            (self._folder / "released" / name).make_folder()
-            number = F.expr(f"(unix_micros({clock}) - {self._first}) div {self._length}")
-            tables[name].withColumn("slice", number).write.partitionBy("slice").parquet(str(self._held(name)))
+        def cut(name: str) -> list[tuple[datetime, str, Location]]:
+            held = self._folder / "held" / name
+            Location(spark, self.location(name)).make_folder()
+            tables[name].withColumn("slice", ticks(clock, every)).write.partitionBy("slice").parquet(str(held))
+            return [(EPOCH + int(part.name.partition("=")[2]) * every, name, part) for part in held.children("*=*")]
 
-        run_concurrently(spark, cut, tables)
-
-    def _held(self, name: str) -> Location:
-        return self._folder / "held" / name
+        self._held = [part for parts in run_concurrently(spark, cut, tables) for part in parts]
+        self.starts = sorted({start for start, _, _ in self._held})
 
     def location(self, name: str) -> str:
         """The folder in which a table's slices appear."""
         return str(self._folder / "released" / name)
 
     def stream(self, name: str) -> DataFrame:
-        reader = self._spark.readStream.schema(self._tables[name].schema)
-        return reader.parquet(self.location(name), recursiveFileLookup=True)
+        reader = self._spark.readStream.schema(self._tables[name].schema).options(**EVERY_NEW_FILE)
+        return reader.parquet(self.location(name))
+
+    def release_before(self, moment: datetime) -> None:
+        """Let the slices that start before ``moment`` appear."""
+        for start, name, part in self._held:
+            if start < moment:
+                part.move_to(self._folder / "released" / name / part.name.replace("=", "-"))
+        self._held = [held for held in self._held if held[0] >= moment]
 
     def __iter__(self) -> Iterator[datetime]:
-        """Release the next slice of every table, and yield the time that the replay has reached."""
-        with self._cleanup:
-            for number in range(self._slices):
-                for name in self._tables:
-                    held = self._held(name) / f"slice={number}"
-                    if held.exists():
-                        held.move_to(self._folder / "released" / name / f"{number:06d}")
-                yield EPOCH + timedelta(microseconds=self._first + (number + 1) * self._length)
+        """Release the next slice that has any rows, and yield its start."""
+        with self:
+            for start in self.starts:
+                self.release_before(start + timedelta.resolution)
+                yield start
 
     def run(self, start: Callable[[Mapping[str, DataFrame]], StreamingQuery]) -> None:
         """After each slice, ``start`` the job on the tables' streams and let it work off what has arrived."""
         streams = {name: self.stream(name) for name in self._tables}
-        for _ in self:
-            start(streams).awaitTermination()
+        with self:
+            for _ in self if self.starts else [None]:
+                start(streams).awaitTermination()

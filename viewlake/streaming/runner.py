@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,8 @@ from viewlake.sources.files import Location
 from viewlake.sources.store import Store, Transaction
 
 LIVE_INTERVAL = timedelta(minutes=1)
+# The batches after which a live job folds in what it has appended: six hours at the default interval.
+UPKEEP_EVERY = 360
 
 _STREAM_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -27,27 +28,16 @@ _STREAM_SETTINGS = {
     # No job waits for the watermark to emit rows, so batches without input have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-# A stream copies the session's settings as it starts, so they are borrowed for that moment only.
+# A stream copies the session's settings as it starts, so they are borrowed for that moment. No batch job reads them.
 _STARTING = threading.Lock()
 
 
-@dataclass(frozen=True)
-class StreamState:
-    """How a stream that aggregates or deduplicates keeps its state.
-
-    The number of ``partitions`` is fixed by the first start; by default it is the session's for shuffles.
-    """
-
-    output_mode: str
-    partitions: int | None = None
-
-
 def start_stream(
     rows: DataFrame,
     checkpoint: Location,
     handle: Callable[[DataFrame, str], None],
     interval: timedelta | None,
-    state: StreamState | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_name)`` for each batch. A batch that is replayed keeps its name."""
     spark = rows.sparkSession
@@ -56,15 +46,9 @@ def start_stream(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number:010d}")
 
-    # By default the files of a batch are looked up with one task each.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    borrowed = {**_STREAM_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    if state and state.partitions:
-        borrowed["spark.sql.shuffle.partitions"] = str(state.partitions)
-
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval.total_seconds()} seconds"}
-    writer = rows.writeStream.outputMode(state.output_mode if state else "append").trigger(**trigger)
-    with _STARTING, settings(spark, borrowed):
+    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger)
+    with _STARTING, settings(spark, _STREAM_SETTINGS):
         return writer.foreachBatch(handle_named).start(checkpointLocation=str(checkpoint))
 
 
@@ -74,22 +58,30 @@ def start_into_store(
     job: str,
     apply: Callable[[Transaction, DataFrame], None],
     interval: timedelta | None,
-    state: StreamState | None = None,
+    *,
+    stateful: bool = False,
+    reads_once: bool = False,
+    upkeep: Callable[[Transaction], object] | None = None,
+    upkeep_every: int = UPKEEP_EVERY,
 ) -> StreamingQuery:
-    """Apply each batch to a store in one transaction, and merge the small files that this leaves.
+    """Apply each batch to a store in one transaction, and ``upkeep`` with every so many.
 
     The batch's name is published together with its changes, so a batch that Spark replays after a
-    failure is recognised and skipped.
+    failure is recognised and skipped. A ``stateful`` stream delivers the rows that it updated. Batches are
+    cached unless ``apply`` ``reads_once``.
     """
 
     def apply_once(batch: DataFrame, batch_name: str) -> None:
-        with _written_once(batch, store) if state else cached(batch) as held, store.transaction() as change:
-            if change.marks.get(job) != batch_name and held.count():
+        holding = _written_once(batch, store) if stateful else nullcontext(batch) if reads_once else cached(batch)
+        with holding as held, store.transaction() as change:
+            if change.marks.get(job) != batch_name and (reads_once or held.count()):
                 change.marks[job] = batch_name
                 apply(change, held)
-                change.compact()
+                applied = change.marks[f"{job}-batches"] = change.marks.get(f"{job}-batches", 0) + 1
+                if upkeep and applied % upkeep_every == 0:
+                    upkeep(change)
 
-    return start_stream(rows, checkpoint_of(store, job), apply_once, interval, state)
+    return start_stream(rows, checkpoint_of(store, job), apply_once, interval, "update" if stateful else "append")
 
 
 def checkpoint_of(store: Store, job: str) -> Location:

@@ -14,43 +14,86 @@ from viewlake.functions.times import hour_start
 from viewlake.operators.frames import stack
 from viewlake.operators.latest import latest
 from viewlake.plans.kpis.discovery import FUNNEL_COUNTS, SLOT, funnel_counts
-from viewlake.plans.silver.parsing import LOAD_ORDER, current_events
+from viewlake.plans.silver.parsing import current_events, parse
+from viewlake.plans.silver.tables import LOAD_ORDER
 from viewlake.session import cached
-from viewlake.sources.store import ADDRESS, Store, Transaction
-from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
+from viewlake.sources.store import Snapshot, Store, Transaction
+from viewlake.sources.upserts import KeyedTable, rows_per_day
+from viewlake.streaming.runner import LIVE_INTERVAL, UPKEEP_EVERY, start_into_store
 
 SLOT_COUNTS = "hourly_slot_counts"
-COUNTED_VERSIONS = "counted_tile_versions"
 
-_CELL = ["hr", *SLOT]
-_COUNTS_SCHEMA = "hr timestamp, row_id string, position bigint, impressions bigint, clicks bigint, conversions bigint"
+# The version that each event counts as. Its pending rows are those that the stored counts do not reflect yet.
+COUNTED_VERSIONS = KeyedTable(
+    "counted_tile_versions",
+    "event_id string, received_at timestamp, src_partition int, src_offset bigint, hr timestamp, row_id string, "
+    "position bigint, clicked boolean, conversion_flag boolean, occurred_date date",
+    "event_id",
+    LOAD_ORDER,
+)
+
+_CELL = ["hr", *SLOT, "occurred_date"]
+_COUNTS_SCHEMA = (
+    "hr timestamp, row_id string, position bigint, impressions bigint, clicks bigint, conversions bigint, "
+    "occurred_date date"
+)
 
 
 def start_slot_counts(
-    bronze_rows: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL
+    bronze_rows: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL, fold_every: int = UPKEEP_EVERY
 ) -> StreamingQuery:
-    """Keep `SLOT_COUNTS` current from a stream of bronze rows in any order.
+    """Keep `read_slot_counts` current from a stream of bronze rows in any order.
 
     An event can be corrected at any later time, so the version that each one counts as is kept in a
-    table, not in expiring stream state. Only the hours that a batch changes are rewritten.
+    table, not in expiring stream state. A batch only appends its versions. Every so many batches, the
+    versions that they replace are looked up and the counts of the dates concerned are rewritten.
     """
-    with store.transaction() as setup:
-        setup.declare(SLOT_COUNTS, _COUNTS_SCHEMA, key=_CELL, time_column="hr")
-    return start_into_store(bronze_rows.where(F.col("src_topic") == TILE.topic), store, SLOT_COUNTS, _apply, interval)
 
+    def note(change: Transaction, batch: DataFrame) -> None:
+        versions = current_events(parse(batch, [TILE], drop_late=True), TILE)
+        COUNTED_VERSIONS.revise(change, versions.withColumn("hr", hour_start("occurred_at")))
 
-def _apply(change: Transaction, batch: DataFrame) -> None:
-    versions = current_events(batch, TILE, drop_late=True).select(
-        "event_id", *LOAD_ORDER, hour_start("occurred_at").alias("hr"), *SLOT, "clicked", "conversion_flag"
+    with store.transaction() as setup:
+        setup.declare(SLOT_COUNTS, _COUNTS_SCHEMA, "occurred_date")
+        COUNTED_VERSIONS.declare(setup)
+    tiles = bronze_rows.where(F.col("src_topic") == TILE.topic)
+    return start_into_store(
+        tiles, store, SLOT_COUNTS, note, interval, reads_once=True, upkeep=_fold, upkeep_every=fold_every
     )
-    change.declare(COUNTED_VERSIONS, versions.schema, key=["event_id"], time_column="hr")
-    with cached(versions), cached(change.locate(COUNTED_VERSIONS, versions)) as before:
-        after = latest(before.drop(*ADDRESS).unionByName(versions), ["event_id"], LOAD_ORDER)
-        change.remove(COUNTED_VERSIONS, before)
-        change.append(COUNTED_VERSIONS, after)
-        signed = stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
-        change.upsert(SLOT_COUNTS, signed.groupBy(*_CELL).agg(*named(funnel_counts("sign"))), _add_up)
 
 
-def _add_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
+def read_slot_counts(store: Store) -> DataFrame:
+    """One row per hour and slot, including the batches that are not folded in yet."""
+    state = store.snapshot()
+    counts = state[SLOT_COUNTS]
+    if state.folders(COUNTED_VERSIONS.pending):
+        counts = _add_up(counts, _signed_versions(state))
+    return counts.drop("occurred_date")
+
+
+def fold_slot_counts(store: Store) -> None:
+    """Fold the waiting batches in now, for example once the stream has stopped."""
+    with store.transaction() as change:
+        _fold(change)
+
+
+def _fold(change: Transaction) -> None:
+    if change.folders(COUNTED_VERSIONS.pending):
+        with cached(_signed_versions(change)) as signed:
+            days = rows_per_day(signed, "occurred_date")
+            change.replace(SLOT_COUNTS, days, _add_up(change.read(SLOT_COUNTS, days), signed))
+            COUNTED_VERSIONS.upsert(change, signed.where("sign > 0"), days)
+        change.drop(COUNTED_VERSIONS.pending)
+
+
+def _signed_versions(state: Snapshot) -> DataFrame:
+    """For the events with pending rows: what they counted as, with ``sign`` -1, and what they count as now."""
+    arrived = COUNTED_VERSIONS.newest_pending(state)
+    before = COUNTED_VERSIONS.replaced_by(state, arrived)
+    after = latest(before.unionByName(arrived), ["event_id"], LOAD_ORDER)
+    return stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
+
+
+def _add_up(stored: DataFrame, signed: DataFrame) -> DataFrame:
+    differences = signed.groupBy(*_CELL).agg(*named(funnel_counts("sign")))
     return stored.unionByName(differences).groupBy(*_CELL).agg(*totals(*FUNNEL_COUNTS)).where("impressions > 0")

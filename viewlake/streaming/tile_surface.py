@@ -14,28 +14,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events import is_on_time
+from viewlake.functions.times import utc_date
 from viewlake.operators.frames import stack
 from viewlake.operators.intervals import pair_with_events_in_reach
+from viewlake.operators.joins import lookup
 from viewlake.plans.kpis.discovery import SLOT, SURFACE_REACH, VISIT
-from viewlake.sources.store import Store, Transaction
-from viewlake.streaming.lateness import horizon, keep_recent
-from viewlake.streaming.runner import LIVE_INTERVAL, start_into_store
+from viewlake.sources.store import Snapshot, Store, Transaction
+from viewlake.sources.upserts import Days, consolidate
+from viewlake.streaming.lateness import declare_recent, keep_recent
+from viewlake.streaming.runner import LIVE_INTERVAL, UPKEEP_EVERY, start_into_store
 
 TILE_SURFACES = "tile_surfaces"
+LATER_PAIRS = "later_tile_surfaces"
 RECENT_EVENTS = "recent_tiles_and_browses"
 
 _SCHEMA = (
     "tile_event_id string, browse_event_id string, occurred_at timestamp, "
-    "row_id string, position bigint, clicked boolean, surface string"
+    "row_id string, position bigint, clicked boolean, surface string, occurred_date date"
 )
+_LOAD_MARKS = {True: "tiles-loaded-up-to", False: "browses-loaded-up-to"}
 
 
 def start_tile_surface(
-    tiles: DataFrame, browses: DataFrame, store: Store, interval: timedelta | None = LIVE_INTERVAL
+    tiles: DataFrame,
+    browses: DataFrame,
+    store: Store,
+    interval: timedelta | None = LIVE_INTERVAL,
+    fold_every: int = UPKEEP_EVERY,
 ) -> StreamingQuery:
-    """Keep `TILE_SURFACES` current from two streams, each in load order: one row per pair, or per lone tile.
+    """Keep `read_tile_surfaces` current from two streams, each in load order.
 
-    A tile is written at once. If it is alone, that row is withdrawn when its first partner arrives.
+    A tile is written at once, with its partners or alone. Partners that arrive in a later batch go to
+    `LATER_PAIRS`, where they hide the tile's lone row until they are folded in.
     """
     shared = ["event_id", *VISIT, "occurred_at", "received_at"]
     sides = [
@@ -44,28 +54,45 @@ def start_tile_surface(
     ]
     events = stack(sides).where(is_on_time())
     with store.transaction() as setup:
-        setup.declare(TILE_SURFACES, _SCHEMA, key=["tile_event_id", "occurred_at"], time_column="occurred_at")
-        setup.declare(RECENT_EVENTS, events.schema, time_column="occurred_at")
-    return start_into_store(events, store, TILE_SURFACES, _apply, interval)
+        for table in (TILE_SURFACES, LATER_PAIRS):
+            setup.declare(table, _SCHEMA, "occurred_date")
+        declare_recent(setup, RECENT_EVENTS, events.schema.toDDL())
+    return start_into_store(events, store, TILE_SURFACES, _apply, interval, upkeep=_fold, upkeep_every=fold_every)
+
+
+def read_tile_surfaces(store: Store) -> DataFrame:
+    """One row per pair, or per lone tile."""
+    return _current(store.snapshot()).drop("occurred_date")
+
+
+def _current(state: Snapshot, days: Days | None = None) -> DataFrame:
+    first, later = state.read(TILE_SURFACES, days), state[LATER_PAIRS]
+    lone = first.where(F.isnull("browse_event_id")).join(later, "tile_event_id", "left_anti")
+    return stack([first.where(F.isnotnull("browse_event_id")), lone, later])
+
+
+def _fold(change: Transaction) -> None:
+    days = change.partitions(LATER_PAIRS)
+    change.replace(TILE_SURFACES, days, _current(change, days))
+    change.drop(LATER_PAIRS)
+    consolidate(change, TILE_SURFACES)
 
 
 def _apply(change: Transaction, batch: DataFrame) -> None:
-    recent = change[RECENT_EVENTS]
-    if change.has_files(RECENT_EVENTS):
-        change.upsert(TILE_SURFACES, _pairs(recent, batch, "inner"), _without_lone_rows)
+    recent = lookup(change[RECENT_EVENTS].drop("hour"), batch.select(*VISIT).distinct(), VISIT, "left_semi")
+    if change.folders(RECENT_EVENTS):
+        change.append(LATER_PAIRS, _pairs(recent, batch, "inner"))
     change.append(TILE_SURFACES, _pairs(batch, recent.unionByName(batch), "left"))
 
-    # Each side is kept for as long as the other stream can still bring a partner.
-    loaded_up_to = dict(batch.groupBy("is_tile").agg(F.max(F.unix_micros("received_at"))).collect())
-    by_tiles, by_browses = (horizon(loaded_up_to.get(side), SURFACE_REACH.before) for side in (True, False))
-    keep_recent(change, RECENT_EVENTS, batch, F.when(F.col("is_tile"), by_browses).otherwise(by_tiles))
+    # Events are kept for as long as the slower stream can still bring a partner.
+    for is_tile, loaded_up_to in batch.groupBy("is_tile").agg(F.max(F.unix_micros("received_at"))).collect():
+        change.marks[_LOAD_MARKS[is_tile]] = loaded_up_to
+    loads = [change.marks.get(mark) for mark in _LOAD_MARKS.values()]
+    keep_recent(change, RECENT_EVENTS, batch, None if None in loads else min(loads), SURFACE_REACH.before)
 
 
 def _pairs(with_tiles: DataFrame, with_browses: DataFrame, how: str) -> DataFrame:
     tiles = with_tiles.where("is_tile").selectExpr("event_id tile_event_id", *VISIT, "occurred_at", *SLOT, "clicked")
     browses = with_browses.where("not is_tile").selectExpr("event_id browse_event_id", *VISIT, "occurred_at", "surface")
-    return pair_with_events_in_reach(tiles, browses, VISIT, SURFACE_REACH, how).drop(*VISIT)
-
-
-def _without_lone_rows(stored: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    return stored.where(F.col("browse_event_id").isNotNull()).unionByName(new_pairs)
+    pairs = pair_with_events_in_reach(tiles, browses, VISIT, SURFACE_REACH, how)
+    return pairs.withColumn("occurred_date", utc_date("occurred_at"))
