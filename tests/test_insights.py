@@ -101,13 +101,14 @@ def test_removal_effects_equal_solving_the_chain_once_per_channel(spark, folder)
     ]
 
 
-def test_a_chain_too_large_for_memory_gives_the_same_effects(spark):
-    moves = [(None, "a", 60), (None, "b", 40), (None, "dead end", 9), ("a", "a", 2), ("a", "b", 5), ("b", "a", 3)]
-    ends = [("a", True, 30), ("a", False, 28), ("b", True, 12), ("b", False, 30), ("dead end", False, 9)]
+def test_removal_effects_of_a_hand_worked_chain(spark):
+    # Half start at a. Of those half go on to b, and the rest convert. Half of b's visitors convert: 5/8 in all.
+    moves = [(None, "a", 4), (None, "b", 4), ("a", "a", 9), ("a", "b", 2)]
+    ends = [("a", True, 2), ("b", True, 3), ("b", False, 3)]
     rows = [(origin, target, False, count) for origin, target, count in moves]
     rows += [(origin, None, converts, count) for origin, converts, count in ends]
     steps = frame(spark, "origin string, target string, converts boolean, steps bigint", rows)
-    assert tuples(removal_effects(steps, 0)) == [pytest.approx(row) for row in tuples(removal_effects(steps))]
+    assert tuples(removal_effects(steps)) == [pytest.approx(("a", 13, 0.6, 0.5)), pytest.approx(("b", 6, 0.6, 0.5))]
     assert set(tuples(removal_effects(steps.where("not converts")), "removal_effect", "credit_share")) == {(None, None)}
 
 
@@ -128,3 +129,15 @@ def test_friction_weights_are_null_if_one_measure_follows_another(spark, count):
         {"duration_sec": n, "join_time_ms": n * n, "rebuffer_sec": 3 * n + 1, "rebuffer_count": n} for n in range(count)
     ]
     assert tuples(fit_weights(events(spark, SESSION, *rows)), "coefficient", "sessions") == [(None, count)] * 4
+
+
+@pytest.mark.parametrize("dependent", [False, True])
+def test_friction_weights_stay_exact_for_the_largest_values(spark, dependent):
+    rows = []
+    for n in range(40):
+        join, seconds = (-1) ** n * (2**63 - 1 - n**3), 2**62 + n * n
+        count = seconds - 7 if dependent else n
+        rows.append({"duration_sec": join, "join_time_ms": join, "rebuffer_sec": seconds, "rebuffer_count": count})
+    exact = {"intercept": 0, "join_time_ms": 1, "rebuffer_sec": 0, "rebuffer_count": 0}
+    fit = mapping(fit_weights(events(spark, SESSION, *rows)), "term", "coefficient")
+    assert fit == (dict.fromkeys(exact) if dependent else exact)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +51,11 @@ def fit_weights(sessions: DataFrame) -> DataFrame:
     terms, target = ["intercept", *FRICTION_WEIGHTS], "duration_sec"
     complete = sessions.dropna(subset=[*FRICTION_WEIGHTS, target]).withColumn("intercept", F.lit(1))
     pairs = list(combinations_with_replacement([*terms, target], 2))[:-1]
-    sums = complete.agg(*(_sum_of_products(*pair) for pair in pairs)).first()
-    moments = {frozenset(pair): Fraction(value) for pair, value in zip(pairs, sums)}
+    sums = complete.agg(*(_partial_products(*pair) for pair in pairs)).first()
+    moments = {
+        frozenset(pair): Fraction(sum(int(part or 0) << shift for part, shift in zip(parts, (64, 32, 32, 0))))
+        for pair, parts in zip(pairs, sums)
+    }
 
     solution = _solve([[moments[frozenset((row, column))] for column in [*terms, target]] for row in terms])
     used = int(moments[frozenset(["intercept"])])
@@ -60,10 +63,10 @@ def fit_weights(sessions: DataFrame) -> DataFrame:
     return literal_frame(sessions.sparkSession, rows, "term string, coefficient double, sessions bigint")
 
 
-def _sum_of_products(a: str, b: str) -> Column:
-    """The sum as text: exact up to 38 digits, and approximate beyond rather than an error."""
-    exact = f"try_sum(cast({a} as decimal(19, 0)) * cast({b} as decimal(19, 0)))"
-    return F.expr(f"coalesce(string({exact}), string(sum(double({a}) * {b})), '0')")
+def _partial_products(a: str, b: str) -> Column:
+    """The summed products of the high and low 32 bits of two columns, which no table is long enough to overflow."""
+    halves = ([f"shiftright(bigint({name}), 32)", f"{name} & 4294967295"] for name in (a, b))
+    return F.array(*(F.expr(f"sum(cast({x} as decimal(18, 0)) * ({y}))") for x, y in product(*halves)))
 
 
 def _solve(system: list[list[Fraction]]) -> list[Fraction] | None:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.events import BROWSE, ENGAGEMENT, NOTIFICATION, SEARCH, is_play, or_unknown
-from viewlake.functions.measures import total
 from viewlake.operators.frames import empty_frame, literal_frame, stack
 from viewlake.operators.joins import lookup
 from viewlake.operators.numbering import number_rows
@@ -19,11 +18,6 @@ from viewlake.plans.kpis.discovery import day_date
 from viewlake.session import materialize
 from viewlake.sources.dataset import Tables
 
-# Channels are pages of the app, so the chain is usually tiny. Up to this many transitions it is solved in memory.
-IN_MEMORY_TRANSITIONS = 5000
-# A larger chain is walked until the share of journeys still under way no longer shows in a double.
-_NEGLIGIBLE = 1e-16
-
 _JOURNEY = ["user_id", "day_date"]
 _EFFECT_SCHEMA = "channel string, removal_effect double"
 
@@ -59,16 +53,14 @@ def journey_steps(tables: Tables) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, in_memory_limit: int = IN_MEMORY_TRANSITIONS) -> DataFrame:
-    """Per channel of `journey_steps`, the share of conversions that would be lost without it, and its credit."""
+def removal_effects(steps: DataFrame) -> DataFrame:
+    """Per channel of `journey_steps`, the share of conversions that would be lost without it, and its credit.
+
+    The chain is solved on the driver. It has one state per page of the app, however many events there are.
+    """
     leaving = F.sum("steps").over(Window.partitionBy("origin"))
     chain = materialize(steps.withColumn("chance", F.col("steps") / leaving))
-    transitions, converting = chain.agg(F.count("*"), F.count_if("converts")).first()
-    if not converting:
-        effects = empty_frame(chain.sparkSession, _EFFECT_SCHEMA)
-    else:
-        effects = _by_inversion(chain) if transitions <= in_memory_limit else _by_walking(chain)
-
+    effects = _by_inversion(chain)
     touches = chain.groupBy(F.col("origin").alias("channel")).agg(F.sum("steps").alias("touches")).dropna()
     all_effects = effects.agg(F.sum("removal_effect")).scalar()
     return touches.join(effects, "channel", "left").withColumn("credit_share", F.col("removal_effect") / all_effects)
@@ -77,6 +69,8 @@ def removal_effects(steps: DataFrame, in_memory_limit: int = IN_MEMORY_TRANSITIO
 def _by_inversion(chain: DataFrame) -> DataFrame:
     """Removing a channel loses the journeys that reach it and then convert, so one inversion serves all channels."""
     transitions = chain.collect()
+    if not any(step.converts for step in transitions):
+        return empty_frame(chain.sparkSession, _EFFECT_SCHEMA)
     channels = sorted({step.origin for step in transitions} - {None})
     state = {name: index for index, name in enumerate([None, *channels])}
     moves, converts = np.zeros((len(state), len(state))), np.zeros(len(state))
@@ -91,21 +85,3 @@ def _by_inversion(chain: DataFrame) -> DataFrame:
     converts_from = expected_visits @ converts
     effects = reached_from_start * converts_from / converts_from[0]
     return literal_frame(chain.sparkSession, list(zip(channels, effects[1:].tolist())), _EFFECT_SCHEMA)
-
-
-def _by_walking(chain: DataFrame) -> DataFrame:
-    """Send journeys through the chain step by step: once per removed ``channel``, and once, as null, with none."""
-    scenarios = chain.select(F.col("origin").alias("channel")).distinct()
-    journeys = scenarios.selectExpr("channel", "string(null) as origin", "false as converts", "1D as share")
-    while not journeys.where(~F.col("converts") & (F.col("share") > _NEGLIGIBLE)).isEmpty():
-        moved = (
-            lookup(journeys.where("not converts").drop("converts"), chain, ["origin"], "inner", match_nulls=True)
-            .where("converts or target is not null and not target <=> channel")
-            .selectExpr("channel", "target as origin", "converts", "share * chance as share")
-        )
-        merged = moved.unionByName(journeys.where("converts")).groupBy("channel", "origin", "converts")
-        journeys = materialize(merged.agg(F.sum("share").alias("share")))
-
-    converted = stack([journeys.where("converts"), scenarios]).groupBy("channel").agg(total("share").alias("share"))
-    unharmed = converted.where("channel is null").first().share
-    return converted.dropna().select("channel", (1 - F.col("share") / unharmed).alias("removal_effect"))

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.events import BROWSE, COMMERCE, ENGAGEMENT, NOTIFICATION, SEARCH, SESSION, TILE, EventKind
-from viewlake.plans.insights import estimates, experiments, friction_effects, identity, multi_touch, scorecards, slots
+from viewlake.plans.insights import (
+    capacity,
+    estimates,
+    experiments,
+    friction_effects,
+    identity,
+    multi_touch,
+    scorecards,
+    slots,
+)
 from viewlake.session import scratch_folder
 from viewlake.sources.dataset import Dataset
 from viewlake.sources.store import Store
@@ -86,3 +95,8 @@ def household_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's credit for plays, by how much conversion would fall without it."""
     return multi_touch.removal_effects(multi_touch.journey_steps(Dataset(spark, data_dir)))
+
+
+def playback_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's playbacks, their peak and the seconds streamed."""
+    return capacity.hourly_concurrency(Dataset(spark, data_dir)[SESSION.table])

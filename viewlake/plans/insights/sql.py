@@ -109,3 +109,18 @@ neighbours as (select distinct a.user_id as one, b.user_id as other from uses a
 reached(user_id, member) as (
     select user_id, user_id from uses union select user_id, other from reached join neighbours on member = one)
 select user_id, min(member) as group_id, count(*) as group_size from reached group by all"""
+
+PLAYBACK_CONCURRENCY = """
+with parts as (
+    select hour_start, greatest(start_ts, hour_start) as began, least(end_ts, hour_start + interval 1 hour) as ended
+    from (select *, unnest(range(date_trunc('hour', start_ts), end_ts, interval 1 hour)) as hour_start
+        from stream_session where end_ts > start_ts)),
+levels as (
+    select hour_start, instant, count(*) as running
+    from (select distinct hour_start, began as instant from parts) join parts using (hour_start)
+    where began <= instant and instant < ended group by all)
+select hour_start, playbacks, running as peak_playbacks, instant as peak_at, streamed_seconds
+from levels join (
+    select hour_start, count(*) as playbacks, sum(epoch_us(ended) - epoch_us(began)) / 1e6 as streamed_seconds
+    from parts group by all) using (hour_start)
+qualify row_number() over (partition by hour_start order by running desc, instant) = 1"""

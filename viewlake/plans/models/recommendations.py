@@ -59,7 +59,7 @@ def train_and_recommend(engagements: DataFrame, store: Store, split: date | date
         named = lookup(lookup(best, users, ["user"], "inner"), titles, ["item"], "inner")
         change.overwrite(RECOMMENDATIONS, named.select("user_id", "place", "content_id", "score"))
 
-    report_metrics(store, **_hit_rates(best, _most_viewed(later, titles, past), later))
+    report_metrics(store, **_hit_rates(best, _among_most_viewed(later, titles, past), later))
     return store.read(RECOMMENDATIONS)
 
 
@@ -82,7 +82,8 @@ def best_unplayed(
     """For each ``user``, exactly the ``length`` unplayed items with the greatest dot product of their vectors.
 
     Items are numbered from 1 without gaps. Each shard of them is broadcast and scored against blocks
-    of users inside the tasks, so only a user's best few per shard ever become rows.
+    of users inside the tasks, so only a user's best few per shard ever become rows. A shard's result is
+    stored and its broadcast released before the next is fetched.
     """
     shard = F.expr(f"(item - 1) div {shard_titles}")
     shards = [shard == number for number in range(math.ceil(traits.count() / shard_titles))]
@@ -114,13 +115,21 @@ def _best_of_shard(tastes: DataFrame, traits: DataFrame, played: DataFrame, leng
     own_items = played.groupBy("user").agg(F.collect_list("item").alias("played"))
     users = tastes.select(F.col("user").cast("long"), "vector").join(own_items, "user", "left")
     tasks = tastes.sparkSession.sparkContext.defaultParallelism
-    return users.repartition(tasks, "user").mapInArrow(rank, "user bigint, item bigint, score double")
+    try:
+        return materialize(users.repartition(tasks, "user").mapInArrow(rank, "user bigint, item bigint, score double"))
+    finally:
+        shard.unpersist()
 
 
-def _most_viewed(audience: DataFrame, titles: DataFrame, played: DataFrame) -> DataFrame:
-    """The baseline lists: what a model gives in which everyone has the same taste, for titles with many viewers."""
-    alike = audience.select("user").distinct().withColumn("vector", F.expr("array(1F)"))
-    return best_unplayed(alike, titles.selectExpr("item", "array(float(viewers)) as vector"), played)
+def _among_most_viewed(later: DataFrame, titles: DataFrame, past: DataFrame) -> DataFrame:
+    """The later plays that a list of the most viewed unplayed titles would have held.
+
+    A title's place on a user's list is its rank less the better ranked titles that the user has played.
+    """
+    ranks = number_rows(titles, [], [F.desc("viewers"), "item"], "rank").select("item", "rank")
+    played_above = F.count_if("is_past").over(Window.partitionBy("user").orderBy("rank"))
+    placed = lookup(stack([later, past]), ranks, ["item"], "inner").withColumn("place", F.col("rank") - played_above)
+    return placed.where(~F.col("is_past") & (F.col("place") <= LIST_LENGTH))
 
 
 def _hit_rates(recommended: DataFrame, most_viewed: DataFrame, later: DataFrame) -> dict[str, float | None]:
