@@ -49,5 +49,5 @@ def test_the_pipeline_packs_exactly_what_each_rule_in_turn_leaves(spark, sample_
         for piece in own:
             assert (piece.start, piece.doc_tokens) == (start, len(ids))
             start += piece.length
-            assert piece.ids_crc32 == zlib.crc32(ids[piece.start : start])
+            assert (piece.ids, piece.ids_crc32) == (ids[piece.start : start].tobytes(), zlib.crc32(piece.ids))
         assert start == len(ids)

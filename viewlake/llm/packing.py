@@ -83,6 +83,14 @@ def pack_sequences(
     return map_batches(rows, partial(_pack_partition, tokenizer, limits, end_id, pool_pieces), SEQUENCE_SCHEMA)
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of `pack_sequences`, with the ``ids`` that its sequence holds for it and their CRC-32."""
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    pieces = pieces.withColumn("ids", F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length")))
+    in_example = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*in_example, "sequence_id", "offset", "loss_tokens", "ids")
+
+
 def fill_sequences(pieces: list[Piece], limits: Limits) -> list[list[Piece]]:
     """Place pieces by the dot product of demand and remaining room, both as shares of the limits."""
     waiting = defaultdict(list)

@@ -11,7 +11,7 @@ from viewlake.llm.fragments import read_tokenizer_file
 from viewlake.llm.jaccard_join import join_similar
 from viewlake.llm.language_id import identify_languages, train_language_model
 from viewlake.llm.line_dedup import remove_repeated_lines
-from viewlake.llm.packing import pack_sequences
+from viewlake.llm.packing import list_pieces, pack_sequences
 from viewlake.llm.substring_dedup import remove_repeated_passages
 from viewlake.llm.token_counts import count_tokens
 from viewlake.llm.toxicity import score_toxicity, train_toxicity_model
@@ -34,13 +34,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of the ids that the sequence holds for it."""
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    checksum = F.crc32(F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length"))).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -51,7 +44,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 1,024 tokens."""
-    return piece_manifest(pack_sequences(_texts(spark, data_dir), read_tokenizer_file(PACKING_TOKENIZER)))
+    return list_pieces(pack_sequences(_texts(spark, data_dir), read_tokenizer_file(PACKING_TOKENIZER))).drop("ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
