@@ -14,8 +14,8 @@ from viewlake.llm.exact_dedup import drop_exact_copies
 from viewlake.llm.fragments import read_tokenizer_file
 from viewlake.llm.jaccard_join import drop_near_copies
 from viewlake.llm.language_id import drop_unidentified, train_language_model
-from viewlake.llm.packing import pack_sequences
-from viewlake.llm.queries import PACKING_TOKENIZER, piece_manifest, read_table
+from viewlake.llm.packing import list_pieces, pack_sequences
+from viewlake.llm.queries import PACKING_TOKENIZER, read_table
 from viewlake.session import scratch_folder
 
 
@@ -40,8 +40,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 1,024 tokens, and list each piece's place."""
-    return piece_manifest(pack_sequences(docs, read_tokenizer_file(PACKING_TOKENIZER)))
+    """Pack what is left into sequences of 1,024 tokens, and return each piece with its place and its ids."""
+    return list_pieces(pack_sequences(docs, read_tokenizer_file(PACKING_TOKENIZER)))
 
 
 STAGES = [
