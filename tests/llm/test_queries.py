@@ -7,32 +7,50 @@ from itertools import groupby
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparison import assert_same_table
+from tests.llm.corpora import ODD_ROWS
 from viewlake.llm import queries, sql
 from viewlake.llm.fragments import read_tokenizer_file
 
+TABLES = {"documents": ("doc_id", "text"), "benchmark": ("item_id", "text"), "pages": ("page_id", "url")}
 
-@pytest.fixture
-def database(sample_dir):
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory, data_root) -> str:
+    """The smallest tables with null, blank and other odd texts and URLs added under ids of their own."""
+    folder, odd_texts = tmp_path_factory.mktemp("odd"), [text for _, text in ODD_ROWS if len(text or "") < 10_000]
+    for name, (key, column) in TABLES.items():
+        table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        added = [{key: 9000 + number, column: text} for number, text in enumerate(odd_texts)]
+        pq.write_table(pa.Table.from_pylist(table.to_pylist() + added, table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def tables_in(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "pages"):
-        connection.sql(f"create table {name} as from '{sample_dir}/{name}.parquet'")
+    for name in TABLES:
+        connection.sql(f"create table {name} as from '{folder}/{name}.parquet'")
     return connection
 
 
 @pytest.mark.parametrize(
     "name", ["exact_copies", "url_verdicts", "repeated_passages", "benchmark_overlap", "near_copy_classes"]
 )
-def test_query_matches_sql(spark, sample_dir, database, name):
-    expected = database.sql(getattr(sql, name.upper())).to_arrow_table()
-    assert_same_table(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
+@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
+def test_query_matches_sql(spark, request, dataset, name):
+    folder = request.getfixturevalue(dataset)
+    expected = tables_in(folder).sql(getattr(sql, name.upper())).to_arrow_table()
+    assert_same_table(getattr(queries, name)(spark, folder).toArrow(), expected)
 
 
-def test_the_pipeline_packs_exactly_what_each_rule_in_turn_leaves(spark, sample_dir, database):
+def test_the_pipeline_packs_exactly_what_each_rule_in_turn_leaves(spark, sample_dir):
+    database = tables_in(sample_dir)
     for rule in (
         f"({sql.EXACT_COPIES}) where not kept",
         f"({sql.NEAR_COPY_CLASSES}) where doc_id != class_id",

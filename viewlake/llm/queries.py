@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewlake.llm.decontamination import find_contamination
 from viewlake.llm.exact_dedup import mark_exact_copies
 from viewlake.llm.fragments import read_tokenizer_file
+from viewlake.llm.frames import valid_text
 from viewlake.llm.jaccard_join import join_similar
 from viewlake.llm.language_id import identify_languages, train_language_model
 from viewlake.llm.line_dedup import remove_repeated_lines
@@ -73,7 +74,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to repeated 35-word windows, and a digest of the words that stay."""
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(valid_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
     edited = remove_repeated_passages(_texts(spark, data_dir))
     return edited.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
