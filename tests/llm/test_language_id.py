@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from viewlake.llm import queries
-from viewlake.llm.language_id import train_language_model
+from viewlake.llm.language_id import drop_unidentified, train_language_model
 
 # Two made-up languages. "zizi" is a word of the first, but spelt like the second.
 TRAINING = [
@@ -41,8 +41,9 @@ def test_the_model_keeps_to_its_bound(labelled):
     assert 0 < len(train_language_model(labelled, max_entries=30).gains) <= 30
 
 
-def test_nothing_is_determined_without_training_rows(labelled):
-    assert predict(train_language_model(labelled.where("lang is null")), "baba") == [("und", 0)]
+def test_without_training_rows_nothing_is_determined_and_no_prose_is_dropped(labelled):
+    model = train_language_model(labelled.where("lang is null"))
+    assert (predict(model, "baba"), drop_unidentified(labelled, model).count()) == ([("und", 0)], 3)
 
 
 def test_held_out_accuracy(spark, sample_dir):

@@ -129,7 +129,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows to which `identify_languages` gives a language with at least ``min_score``, unchanged."""
+    """The rows to which `identify_languages` gives a language with at least ``min_score``, unchanged.
+
+    A model that has learnt nothing rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(valid_text().rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     found = map_texts(docs, lambda texts: shared.value.predict(texts), _PREDICTION, valid_text())
     rows = docs.select(whole_row(), found.alias("found"))
