@@ -18,7 +18,7 @@ from viewlake.llm.token_ids import Encoder, encoder_for
 
 MODEL = read_tokenizer_file("byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_buffer(MODEL)
-TRICKY = [*" \n\t\r.,'|<>1aéß猫\x00\x1c\u0085\u00a0\u2003\u3000", "'s", "'ll", "word", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'|<>1aéßí×«猫\x00\x1c\u0085\u00a0\u2003\u3000", "'s", "'ll", "word", "<|endoftext|>"]
 
 
 def encode(text):
@@ -47,7 +47,7 @@ def test_encoding_by_fragments_gives_the_tokenizers_ids(texts):
 
 
 def test_other_tokenizers_and_a_full_memory_change_nothing(monkeypatch):
-    monkeypatch.setattr(fragments, "MAX_REMEMBERED_FRAGMENTS", 0)
+    monkeypatch.setattr(fragments, "MAX_REMEMBERED_BYTES", 0)
     model, text = read_tokenizer_file("word_bpe_49k.json"), "It's  a Test, isn't it?"
     encoder, expected = Encoder(model), Tokenizer.from_buffer(model).encode(text, add_special_tokens=False).ids
     assert [encoder.encode(pa.array([text]))[0].tolist() for _ in range(2)] == [expected, expected]

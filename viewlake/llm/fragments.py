@@ -7,16 +7,16 @@ most of which a worker has met before.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from viewlake.llm.text import as_list, buffers, from_buffers
+from viewlake.llm.text import buffers, from_buffers
 
-MAX_REMEMBERED_FRAGMENTS = 600_000
-MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_BYTES = 24 << 20
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -24,36 +24,47 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def between_bytes(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each position from 0 to the end of ``data``: ``table[a, b]`` if it lies between the bytes ``a`` and ``b``."""
+    found = np.zeros(len(data) + 1, bool)
+    found[1:-1] = table.take((data[:-1].astype(np.uint16) << 8) | data[1:])
+    return found
+
+
 class FragmentMemo:
-    """Apply ``compute``, a function of a list of fragments, to texts and remember a bounded number of answers.
+    """Apply ``compute``, a function of an array of fragments, to texts and remember a bounded number of answers.
 
-    ``cuts[a, b]`` tells whether text may be cut between the bytes ``a`` and ``b``.
+    ``cuts`` tells for each position in some bytes whether text may be cut there. What is remembered
+    lies in two Arrow arrays, which take a fifth of the memory of a dict.
     """
 
-    def __init__(self, cuts: np.ndarray, compute: Callable[[list[bytes]], Sequence]):
-        self._cuts = cuts.ravel()
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[pa.Array], pa.Array]):
+        self._cuts = cuts
         self._compute = compute
-        self._known: dict[bytes, object] = {}
-        self._known_bytes = 0
+        self._fragments = pa.array([], pa.large_string())
+        self._answers = compute(self._fragments)
 
-    def apply(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
-        """The answers for the distinct fragments, each fragment's index in them, and each text's first fragment."""
+    def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The answer for every fragment of the texts in order, and where each text's answers begin."""
         data, text_offsets = buffers(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
+        is_cut = self._cuts(data)
         is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
         fragments = from_buffers(data, offsets).dictionary_encode()
-        answers = self._answers(as_list(fragments.dictionary))
-        return answers, fragments.indices.to_numpy(), np.searchsorted(offsets, text_offsets)
-
-    def _answers(self, fragments: list[bytes]) -> list:
-        if len(self._known) > MAX_REMEMBERED_FRAGMENTS or self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        answers = list(map(self._known.get, fragments))
-        missing = [index for index, answer in enumerate(answers) if answer is None]
-        new = [fragments[index] for index in missing]
-        for index, fragment, answer in zip(missing, new, self._compute(new), strict=True):
-            answers[index] = self._known[fragment] = answer
-        self._known_bytes += sum(map(len, new))
-        return answers
+        answers = self._look_up(fragments.dictionary.cast(pa.large_string()))
+        return answers.take(fragments.indices), np.searchsorted(offsets, text_offsets)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._fragments.nbytes + self._answers.nbytes > MAX_REMEMBERED_BYTES:
+            # Frequent fragments are met early, so the older half is the one worth keeping.
+            half = len(self._fragments) // 2
+            self._fragments, self._answers = self._fragments[:half], self._answers[:half]
+        asked_as = pc.index_in(self._fragments, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new, places[missing] = distinct.take(missing), len(self._fragments) + np.arange(len(missing))
+            self._answers = pa.concat_arrays([self._answers, self._compute(new)])
+            self._fragments = pa.concat_arrays([self._fragments, new])
+        return self._answers.take(places)

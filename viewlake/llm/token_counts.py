@@ -7,7 +7,7 @@ score and its number of pieces to each position: no lattice, back pointers or id
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from viewlake.llm.fragments import FragmentMemo
+from viewlake.llm.fragments import FragmentMemo, between_bytes
 from viewlake.llm.frames import annotate
 from viewlake.llm.text import offsets_of
 
@@ -62,12 +62,15 @@ class UnigramCounter:
         cuts[:, [ord(character) for character in self._characters if character.isascii()]] = True
         for first, second in {pair for piece in map(str.encode, scores) for pair in zip(piece, piece[1:])}:
             cuts[first, second] = False
-        self._memo = FragmentMemo(cuts, lambda fragments: [self._viterbi(text.decode()) for text in fragments])
+        self._memo = FragmentMemo(partial(between_bytes, cuts), self._count_fragments)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         normal = [self._normalise(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
-        counts, indices, firsts = self._memo.apply(pa.array(normal, pa.large_string()))
-        return np.diff(offsets_of(np.array(counts, np.int64)[indices])[firsts])
+        counts, firsts = self._memo.apply(pa.array(normal, pa.large_string()))
+        return np.diff(offsets_of(counts.to_numpy())[firsts])
+
+    def _count_fragments(self, fragments: pa.Array) -> pa.Array:
+        return pa.array(map(self._viterbi, fragments.to_numpy(zero_copy_only=False)), pa.int32())
 
     def _viterbi(self, text: str) -> int:
         """Matches arrive by their end, longest first, so only a strictly better score replaces a path."""

@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from viewlake.llm.fragments import FragmentMemo
-from viewlake.llm.text import buffers
+from viewlake.llm.fragments import FragmentMemo, between_bytes
+from viewlake.llm.text import buffers, from_buffers, offsets_of
+
+_SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
+_WIDE_SPACE_LEADS = sorted({space[0] for space in _SPACES if len(space) > 1})
+# A word of Latin-1 letters with the white space before it.
+_PLAIN_WORD = r"\A[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+_WORDS_PER_CALL = 16
+# A byte-level vocabulary writes the bytes that are not visible in Latin-1 as the characters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SYMBOLS = np.array([256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2")
 
 
 class Encoder:
@@ -25,17 +37,41 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = FragmentMemo(_safe_cuts(self._tokenizer), self._encode_fragments)
+        self._is_byte_level = _is_plain_byte_level(self._tokenizer)
+        self._pairs = _separated_pairs(self._tokenizer) & self._is_byte_level
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._memo = FragmentMemo(self._cuts, self._encode_fragments)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        answers, indices, firsts = self._memo.apply(texts)
-        data, offsets = buffers(pa.array(answers, pa.large_binary()).take(indices))
+        answers, firsts = self._memo.apply(texts)
+        data, offsets = buffers(answers)
         ids, bounds = data.view(np.uint32), (offsets[firsts] // 4).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        return [ids[start:end] for start, end in pairwise(bounds)]
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """A pair of bytes cannot tell a letter from a wide space, so nothing is cut just after what may be one."""
+        cuts, leads = between_bytes(self._pairs, data), np.flatnonzero(data >= 0xC0)
+        leads = leads[np.isin(data[leads], _WIDE_SPACE_LEADS)]
+        cuts[leads + 2 + (data[leads] >= 0xE0)] = False
+        return cuts
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """Each fragment's ids as bytes."""
+        is_word = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._is_byte_level
+        encodings = self._tokenizer.encode_batch_fast(fragments.filter(~is_word).to_pylist(), add_special_tokens=False)
+        others = pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
+        places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([others, self._encode_words(fragments.filter(is_word))]).take(places)
 
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, fragments)), add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """No token spans two plain words, so runs of them can go straight to the model, at a third of the cost."""
+        data, offsets = buffers(words)
+        symbols, tokenize = _BYTE_SYMBOLS[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        bounds = [*offsets[:-1:_WORDS_PER_CALL].tolist(), len(data)]
+        ids = np.array([token.id for a, b in pairwise(bounds) for token in tokenize(symbols[a:b])], np.uint32)
+        first_tokens = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return from_buffers(ids.view(np.uint8), 4 * first_tokens)
 
 
 @lru_cache(maxsize=1)
@@ -44,17 +80,24 @@ def encoder_for(tokenizer_json: bytes) -> Encoder:
     return Encoder(tokenizer_json)
 
 
-def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
-    """The byte pairs that the byte-level split pattern always separates. Other tokenizers get whole texts."""
-    cuts = np.zeros((256, 256), bool)
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
-    if not is_plain or looks_around or tokenizer.normalizer is not None:
-        return cuts
-    ends_of_spaces = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
-    cuts[np.ix_(sorted(set(range(256)) - ends_of_spaces), list(b" \n"))] = True
-    cuts[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
-    for content in (token.content.encode() for token in added):
-        cuts[list(content[:-1]), list(content[1:])] = False
-    return cuts
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the standard split pattern alone decides where words end. Other tokenizers get whole texts."""
+    splitter = tokenizer.pre_tokenizer
+    is_standard = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    affects_words = any(
+        token.lstrip or token.rstrip or token.single_word or re.fullmatch(r"[\s\w]+", token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    # In the vocabulary, U+0120 is the space and U+010A the line feed.
+    spans_words = re.search("[A-Za-z][ĠĊ]|Ã.[ĠĊ]|Ċ[A-Za-zÃ]", "\n".join(tokenizer.get_vocab()))
+    return is_standard and not affects_words and not spans_words and tokenizer.normalizer is None
+
+
+def _separated_pairs(tokenizer: Tokenizer) -> np.ndarray:
+    """The pairs of bytes that the standard split pattern separates and no added token holds."""
+    pairs = np.zeros((256, 256), bool)
+    pairs[np.ix_([byte for byte in range(256) if bytes([byte]) not in _SPACES], list(b" \n"))] = True
+    pairs[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
+    for content in (token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()):
+        pairs[list(content[:-1]), list(content[1:])] = False
+    return pairs
