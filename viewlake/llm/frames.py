@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,9 @@ SPANS = "array<struct<start: long, end: long>>"
 # The most rows of a few numbers each that are sent to every executor; larger tables are shuffled.
 BROADCAST_ROWS = 1_000_000
 
+# The most input that is handed to Python at once. Spark's 64 MB are held several times over on both sides.
+BATCH_BYTES = 8 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -74,6 +77,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and bound the batches, unless the session has a bound of its own."""
+    ship_library(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(BATCH_BYTES)))
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
@@ -84,19 +94,21 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of ``schema`` as lists or arrays."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
         for columns in function(batch for batch in batches if len(batch)):
             yield _batch(columns, fields)
+        # The worker lives on, and would keep this task's peak memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, function: Callable[..., Sequence], schema: str, *inputs: Column) -> Column:
     """A struct column that ``function`` computes from bounded slices of ``inputs``, of which the first is a text."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(*arrays: pa.Array) -> pa.Array:

@@ -28,6 +28,7 @@ from viewlake.llm.text import text_slices
 from viewlake.llm.token_ids import encoder_for
 
 POOL_PIECES = 4096
+_TOKENS_PER_BATCH = 1 << 19
 
 SEQUENCE_SCHEMA = (
     "sequence_id long, ids binary, n_tokens long, n_loss_tokens long, pieces array<struct<"
@@ -132,14 +133,20 @@ def _pieces(tokenizer: Broadcast, limits: Limits, end_id: int, batches: Batches)
                 start = end
 
 
-def _pack_partition(tokenizer: Broadcast, limits: Limits, end_id: int, pool: int, batches: Batches) -> Iterator[list]:
-    pieces = _pieces(tokenizer, limits, end_id, batches)
-    next_id = TaskContext.get().partitionId() << 32
+def _sequences(pieces: Iterator[Piece], limits: Limits, pool: int) -> Iterator[list[Piece]]:
     held: list[Piece] = []
-    while (fresh := list(islice(pieces, pool))) or held:
-        sequences = fill_sequences(held + fresh, limits)
+    while fresh := list(islice(pieces, pool)):
         # The last sequence ran out of pieces, not of room, so it joins the next pool.
-        held = sequences.pop() if fresh else []
+        *full, held = fill_sequences(held + fresh, limits)
+        yield from full
+    if held:
+        yield held
+
+
+def _pack_partition(tokenizer: Broadcast, limits: Limits, end_id: int, pool: int, batches: Batches) -> Iterator[list]:
+    packed = _sequences(_pieces(tokenizer, limits, end_id, batches), limits, pool)
+    next_id = TaskContext.get().partitionId() << 32
+    while sequences := list(islice(packed, _TOKENS_PER_BATCH // limits.tokens + 1)):
         yield [
             np.arange(next_id, next_id + len(sequences)),
             [b"".join(piece.ids for piece in sequence) for sequence in sequences],

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewlake.llm.frames import Batches, ascii_lower, unwrap, valid_text, whole_row
+from viewlake.llm.frames import Batches, ascii_lower, prepare_workers, unwrap, valid_text, whole_row
 from viewlake.llm.ranges import Splitters
-from viewlake.session import ship_library
 
 RULE_SCHEMA = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")
@@ -56,7 +55,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     merged = splitters.partition(points.unionByName(intervals, allowMissingColumns=True), "range")
     merged = merged.sortWithinPartitions("key", F.asc_nulls_last("verdict"))
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     schema = StructType([merged.schema[name] for name in ("row", "host", "path")])
     judged = merged.mapInArrow(_sweep, schema.add("rule", "string").add("verdict", "string"))
     return unwrap(judged, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
