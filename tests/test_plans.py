@@ -16,7 +16,7 @@ from viewlake.plans.insights import queries as insights
 from viewlake.plans.kpis import queries as kpis
 from viewlake.plans.kpis.discovery import SURFACE_REACH, tiles_with_surface
 from viewlake.plans.silver.attribution import attribute_whole_rows, gather_evidence
-from viewlake.plans.silver.parsing import current_events, parse
+from viewlake.plans.silver.parsing import parse
 from viewlake.session import settings
 from viewlake.sources.dataset import Dataset
 
@@ -93,7 +93,9 @@ def test_a_date_filter_on_a_fact_reads_one_folder(spark, store, final_plan):
 
 def test_a_bronze_row_is_parsed_once(spark, sample_dir, final_plan):
     parsed = parse(Dataset(spark, sample_dir)["bronze_events"], [TILE, SEARCH], drop_late=True)
-    assert final_plan(current_events(parsed, TILE)).count("from_json") == 1
+    plan = final_plan(parsed.where("reason is null"))
+    scanned_topics = re.findall(r"FileScan .*EqualTo\(src_topic,([\w.]+)\)", plan)
+    assert (scanned_topics, plan.count("FileScan"), plan.count("from_json")) == ([TILE.topic, SEARCH.topic], 2, 2)
 
 
 def test_the_long_client_json_is_shuffled_once_for_attribution(spark, sample_dir, final_plan):

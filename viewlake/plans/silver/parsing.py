@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewlake.events import KINDS, EventKind, is_on_time
 from viewlake.functions.times import utc_date
 from viewlake.functions.typed_values import with_typed_fields
-from viewlake.operators.frames import with_column_once
+from viewlake.operators.frames import stack, with_column_once
 from viewlake.operators.latest import latest
 from viewlake.plans.silver.tables import LOAD_ORDER, with_time_parts
 from viewlake.sources.broker import POSITION
@@ -32,13 +32,17 @@ def parse(
     Each row is parsed once. Only unusable rows keep their JSON, so the result is compact enough to
     cache for both `current_events` and `quarantine`. ``carried`` names further columns to keep.
     """
-    own_topics = bronze_rows.where(F.col("src_topic").isin([kind.topic for kind in kinds]))
-    fields = {name: type_ for kind in kinds for name, type_ in kind.fields.items()}
-    typed = with_typed_fields(own_topics.select(*BRONZE_COLUMNS, *carried), fields)
     reason: Column = F.when(F.col("event_id").isNull(), "no_event_id")
     if drop_late:
         reason = reason.when(F.col("occurred_at").isNull(), "no_time").when(~is_on_time("ingested_at"), "late")
-    return with_column_once(typed, "reason", reason).withColumn("data", F.expr("if(reason is null, null, data)"))
+
+    # One branch per kind, since the code for all kinds' fields at once is too long for the JIT compiler.
+    def parse_kind(kind: EventKind) -> DataFrame:
+        own = bronze_rows.where(F.col("src_topic") == kind.topic).select(*BRONZE_COLUMNS, *carried)
+        judged = with_column_once(with_typed_fields(own, kind.fields), "reason", reason)
+        return judged.withColumn("data", F.expr("if(reason is null, null, data)"))
+
+    return stack(map(parse_kind, kinds))
 
 
 def current_events(parsed: DataFrame, kind: EventKind) -> DataFrame:

@@ -68,7 +68,7 @@ def start_into_store(
 
     The batch's name is published together with its changes, so a batch that Spark replays after a
     failure is recognised and skipped. A ``stateful`` stream delivers the rows that it updated. Batches are
-    cached unless ``apply`` ``reads_once``.
+    cached unless ``apply`` ``reads_once`` each row that it needs.
     """
 
     def apply_once(batch: DataFrame, batch_name: str) -> None:
