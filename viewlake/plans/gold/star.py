@@ -189,17 +189,25 @@ def expose_slim_views(gold: Tables) -> None:
 
 def star_report(gold: Tables) -> DataFrame:
     """Each table's size and, for facts, how many rows name a user or title that the dimension lacks."""
-    parts = [gold[name].selectExpr(f"'{name}' as table_name", "1 as row_count") for name in STAR_TABLES]
-    columns = [total("row_count").alias("row_count")]
     checks = {"orphan_users": ("user_sk", "dim_user"), "orphan_contents": ("content_sk", "dim_content")}
-    for column, (key, dimension) in checks.items():
-        facts = [name for name, fact in FACTS.items() if key in fact.keys]
-        uses = stack(gold[name].selectExpr(f"'{name}' as table_name", key) for name in facts).dropna()
-        counted = uses.groupBy("table_name", key).agg(F.count("*").alias(column))
-        parts.append(counted.join(gold[dimension], key, "left_anti").drop(key))
-        columns.append(F.when(F.col("table_name").isin(facts), total(column)).alias(column))
-    every_table = labels(parts[0].sparkSession, "table_name", STAR_TABLES)
-    return stack([*parts, every_table]).groupBy("table_name").agg(*columns)
+
+    def keys_of(name: str) -> DataFrame:
+        own = [f"'{key}', {key}" for key, _ in checks.values() if key in FACTS[name].keys]
+        return gold[name].selectExpr(f"'{name}' as table_name", f"stack({len(own)}, {', '.join(own)}) as (key, value)")
+
+    # Each fact is scanned once. Every row has one user key, so these also add up to its size.
+    uses = stack(map(keys_of, FACTS)).groupBy("table_name", "key", "value").count()
+    known = stack(gold[name].selectExpr(f"'{key}' key", f"{key} value", "true known") for key, name in checks.values())
+    facts = uses.join(known, ["key", "value"], "left").withColumn("row_count", F.expr("if(key = 'user_sk', count, 0)"))
+    dimensions = (gold[name].selectExpr(f"'{name}' table_name", "1 row_count") for name in STAR_TABLES - FACTS.keys())
+
+    columns = [total("row_count").alias("row_count")]
+    for column, (key, _) in checks.items():
+        orphans = total("count", where=F.expr(f"key = '{key}' and value is not null and known is null"))
+        has_key = F.col("table_name").isin([name for name, fact in FACTS.items() if key in fact.keys])
+        columns.append(F.when(has_key, orphans).alias(column))
+    every_table = labels(facts.sparkSession, "table_name", STAR_TABLES)
+    return stack([facts, *dimensions, every_table]).groupBy("table_name").agg(*columns)
 
 
 def _keyed(dimension: DataFrame, key: str) -> DataFrame:
