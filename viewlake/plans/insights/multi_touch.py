@@ -56,7 +56,7 @@ def journey_steps(tables: Tables) -> DataFrame:
 def removal_effects(steps: DataFrame) -> DataFrame:
     """Per channel of `journey_steps`, the share of conversions that would be lost without it, and its credit.
 
-    The chain is solved on the driver. It has one state per page of the app, however many events there are.
+    The chain is solved in memory. It has one state per page of the app, however many events there are.
     """
     leaving = F.sum("steps").over(Window.partitionBy("origin"))
     chain = materialize(steps.withColumn("chance", F.col("steps") / leaving))

@@ -31,7 +31,7 @@ REQUIRED_SETTINGS = {
     # Let adaptive execution split a skewed join even where that costs a shuffle or feeds a cache.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A year of date folders is listed sooner by the driver than by a job with one task for each.
+    # A year of date folders is listed sooner in a plain loop than by a job with one task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Writing one file per date is slow even for few rows, so small shuffles should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
