@@ -48,6 +48,22 @@ def test_one_unseen_form_of_an_insult_is_found_anywhere_in_a_long_text(spark):
     assert model.score(pa.array([None, "", " ?! "])).tolist() == [0, 0, 0]
 
 
+def test_a_harmless_word_that_holds_an_insult_is_left_alone(spark):
+    chance = random.Random(10)
+    # The insult "grobnak" and the town "Ingrobnakton" are made up for the test.
+    texts = [prose(chance, 60) for _ in range(400)]
+    for words in texts[::4]:
+        words[chance.randrange(60)] = "".join([*chance.choices("aeiost", k=2), "grobnak", *chance.choices("aeio", k=2)])
+    for words in texts[1::20]:
+        words[chance.randrange(60)] = "Ingrobnakton"
+    docs = frame(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    model = train_toxicity_model(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]), steps=200)
+
+    around = " ".join(prose(chance, 40))
+    town, insult = model.score(pa.array([f"{around} {word} {around}" for word in ("Ingrobnakton", "uugrobnakuu")]))
+    assert town < 0.5 < insult
+
+
 def test_the_training_sample_keeps_to_both_bounds(spark):
     docs = frame(spark, [(n, f"text {n:05}") for n in range(100)])
     marks = labels(spark, [(n, n % 2) for n in range(100)])

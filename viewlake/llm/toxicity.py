@@ -7,14 +7,15 @@ is fitted on that sample, and then scores every overlapping window of every text
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.llm import frames
 from viewlake.llm.frames import Batches
-from viewlake.llm.text import expand, offsets_of, sorted_distinct, text_slices
+from viewlake.llm.text import sorted_distinct, text_slices
 from viewlake.llm.toxicity_model import ToxicityModel, split_words, word_features
 from viewlake.operators.joins import lookup
 from viewlake.session import cached
@@ -23,11 +24,13 @@ MAX_DOCUMENTS_PER_CLASS = 4000
 MAX_BYTES_PER_CLASS = 4 << 20
 TRAINING_STEPS = 400
 TELLING_FEATURES = 2048
-COMMON_WORDS = 256
-# A feature is telling only if its G statistic against chance reaches this.
+LOOKALIKE_WORDS = 1024
+CONTEXT_WORDS = 256
+# A feature is telling only if its G statistic against chance and its odds ratio reach these.
 MIN_SIGNIFICANCE = 20.0
-
-_COUNTING_BYTES = 256 << 10
+MIN_ODDS_RATIO = 8.0
+# With fewer toxic examples of a common word, the network learns them by heart instead of the word's role.
+MIN_CONTEXT_EXAMPLES = 300
 
 
 def train_toxicity_model(
@@ -77,31 +80,61 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
 
 
 def _vocabulary(sample: DataFrame) -> np.ndarray:
-    """The features most over-represented in toxic documents, and the commonest words for context."""
-    schema = "feature long, is_word boolean, n long, n_toxic long"
+    """The features that tell of toxicity, the words that look like them, and the commonest words for context.
+
+    A word from clean text that holds a telling n-gram needs an embedding of its own to be cleared by.
+    """
     spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "text_hash")
-    counts = frames.map_batches(spread, _document_frequencies, schema).groupBy("feature", "is_word")
-    with cached(counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1")) as counts:
-        share = counts.agg((F.sum("n_toxic") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
-        n, toxic = F.col("n"), F.col("n_toxic")
-        cells = [(toxic, n * share), (n - toxic, n * (1 - share))]
-        significance = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in cells)
-        telling = counts.where((toxic > n * share) & (significance >= MIN_SIGNIFICANCE))
-        telling = telling.orderBy(significance.desc(), "feature").limit(TELLING_FEATURES)
-        common = counts.where("is_word").orderBy(n.desc(), "feature").limit(COMMON_WORDS)
-        chosen = telling.unionByName(common).select("feature").toArrow()
-    return np.unique(chosen["feature"].to_numpy().view(np.uint64))
+    counts = frames.map_batches(spread, _document_frequencies, "word string, n long, n_toxic long")
+    with cached(_add_up(counts, "word")) as counts:
+        telling = _telling_features(counts)
+        schema = "feature long, looks_toxic boolean, n long, n_toxic long"
+        words = frames.map_batches(counts, partial(_flag_words, telling), schema)
+        n_clean = F.col("n") - F.col("n_toxic")
+        lookalikes = _best(words.where(F.col("looks_toxic") & (n_clean > 0)), n_clean, LOOKALIKE_WORDS)
+        context = _best(words.where(F.col("n_toxic") >= MIN_CONTEXT_EXAMPLES), F.col("n"), CONTEXT_WORDS)
+    return np.unique(np.concatenate([telling, lookalikes, context]))
+
+
+def _telling_features(words: DataFrame) -> np.ndarray:
+    """A feature counts once per document and distinct word, so a stem stands out by its many forms."""
+    share = words.agg((F.sum("n_toxic") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
+    counts = _add_up(frames.map_batches(words, _feature_counts, "feature long, n long, n_toxic long"), "feature")
+    n, toxic = F.col("n"), F.col("n_toxic")
+    cells = [(toxic, n * share), (n - toxic, n * (1 - share))]
+    significance = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in cells)
+    odds_ratio = (toxic / share + 1) / ((n - toxic) / (1 - share) + 1)
+    telling = counts.where((significance >= MIN_SIGNIFICANCE) & (odds_ratio >= MIN_ODDS_RATIO))
+    return _best(telling, significance, TELLING_FEATURES)
+
+
+def _add_up(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key).agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+
+
+def _best(features: DataFrame, merit: Column, limit: int) -> np.ndarray:
+    chosen = features.orderBy(merit.desc(), "feature").limit(limit).select("feature").toArrow()
+    return chosen["feature"].to_numpy().view(np.uint64)
 
 
 def _document_frequencies(batches: Batches) -> Iterator[list]:
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], _COUNTING_BYTES)):
+    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         words, codes, distinct = split_words(docs["text"])
-        hashes, slots = word_features(distinct)
-        features, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-        sizes = np.bincount(slots // 2, minlength=len(distinct))
-        owners, codes = np.divmod(sorted_distinct(words.owners * len(distinct) + codes), max(len(distinct), 1))
-        numbers = numbers[np.argsort(slots)][expand(offsets_of(sizes)[codes], sizes[codes])]
-        numbers, owners = np.divmod(sorted_distinct(numbers * len(docs) + np.repeat(owners, sizes[codes])), len(docs))
+        codes, owners = np.divmod(sorted_distinct(codes.astype(np.int64) * len(docs) + words.owners), len(docs))
         toxic = docs["toxic"].to_numpy(zero_copy_only=False)[owners]
-        counts = [np.bincount(found, minlength=len(features)) for found in (numbers, numbers[toxic])]
-        yield [features.view(np.int64), slots[firsts] % 2 == 0, *counts]
+        yield [distinct, *(np.bincount(found, minlength=len(distinct)) for found in (codes, codes[toxic]))]
+
+
+def _feature_counts(batches: Batches) -> Iterator[list]:
+    for words in batches:
+        features, slots = word_features(words["word"])
+        features, numbers = np.unique(features, return_inverse=True)
+        sums = (np.bincount(numbers, words[name].to_numpy()[slots // 2]) for name in ("n", "n_toxic"))
+        yield [features.view(np.int64), *(counts.astype(np.int64) for counts in sums)]
+
+
+def _flag_words(telling: np.ndarray, batches: Batches) -> Iterator[list]:
+    for words in batches:
+        features, slots = word_features(words["word"])
+        looks_toxic = np.bincount(slots[np.isin(features, telling)] // 2, minlength=len(words)) > 0
+        yield [features[: len(words)].view(np.int64), looks_toxic, words["n"], words["n_toxic"]]

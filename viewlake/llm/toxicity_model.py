@@ -19,7 +19,7 @@ from viewlake.llm.text import ASCII_NON_ALPHANUMERIC, Spellings, Words, expand,
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
-NGRAM_LENGTHS = (3, 4, 5, 6)
+NGRAM_LENGTHS = (3, 4, 5, 6, 8)
 EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 12
 
@@ -27,7 +27,7 @@ WINDOWS_PER_PASS = 512
 DOCUMENTS_PER_STEP = {False: 32, True: 16}
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.05
-FEATURE_DROPOUT = 0.1
+NGRAM_DROPOUT = 0.1
 
 _FILTER_BITS = 20
 
@@ -88,7 +88,8 @@ class ToxicityModel:
             windows = encoded.windows[expand(encoded.window_offsets[drawn], sizes[drawn])]
             words, windows = np.unique(windows, return_inverse=True)
             rows, slots = encoded.features_of(words)
-            is_used = (random.random(len(vocabulary)) >= FEATURE_DROPOUT)[rows]
+            # A harmless word without its own embedding would teach that the insult inside it is harmless.
+            is_used = (random.random(len(vocabulary)) >= NGRAM_DROPOUT)[rows] | (slots % 2 == 0)
             rows, slots = rows[is_used], slots[is_used]
             vectors = model._vectors(rows, slots, len(words))
             by_logit = np.lexsort((-model._logits(vectors, windows), np.repeat(np.arange(len(drawn)), sizes[drawn])))
