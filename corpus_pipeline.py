@@ -7,6 +7,8 @@ to nulls, repeated rows and other odd input.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.llm.decontamination import drop_contaminated
@@ -17,6 +19,9 @@ from viewlake.llm.language_id import drop_unidentified, train_language_model
 from viewlake.llm.packing import list_pieces, pack_sequences
 from viewlake.llm.queries import PACKING_TOKENIZER, read_table
 from viewlake.session import scratch_folder
+from viewlake.sources.files import Location
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +58,25 @@ STAGES = [
 ]
 
 
+def write_stages(
+    spark: SparkSession, sf_dir: str, output: str, stages: Sequence[tuple[str, Stage]] = STAGES
+) -> DataFrame:
+    """Apply ``stages`` to ``documents``, keep each result as Parquet in ``output/<name>``, and return the last.
+
+    A stage's folder appears only once it is complete, so a second call continues after the last
+    finished stage. Other input therefore needs another ``output``.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Location(spark, output)
+    for name, stage in stages:
+        if not (folder / name).exists():
+            with folder.draft() as draft:
+                stage(spark, docs, sf_dir).write.parquet(str(draft / name))
+                (draft / name).move_to(folder / name)
+        docs = spark.read.parquet(str(folder / name))
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. What each keeps goes to the next as Parquet in the shared folder."""
-    folder = scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
-    for name, stage in filters:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return last_stage(spark, docs, sf_dir)
+    return last_stage(spark, write_stages(spark, sf_dir, scratch_folder(spark, "corpus"), filters), sf_dir)
