@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -69,3 +71,18 @@ def test_the_pipeline_packs_exactly_what_each_rule_in_turn_leaves(spark, sample_
             start += piece.length
             assert (piece.ids, piece.ids_crc32) == (ids[piece.start : start].tobytes(), zlib.crc32(piece.ids))
         assert start == len(ids)
+
+
+def test_a_failed_pipeline_continues_after_its_last_finished_stage(spark, sample_dir, tmp_path):
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    failing = keeping("if(doc_id < 500, true, raise_error('stopped halfway'))")
+    even, threefold = ("even", keeping("doc_id % 2 = 0")), ("threefold", keeping("doc_id % 3 = 0"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped halfway"):
+        corpus_pipeline.write_stages(spark, sample_dir, str(tmp_path), [even, ("threefold", failing)])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["even"]
+
+    kept = corpus_pipeline.write_stages(spark, sample_dir, str(tmp_path), [("even", failing), threefold])
+    ids = pq.read_table(f"{sample_dir}/documents.parquet")["doc_id"].to_pylist()
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(doc_id for doc_id in ids if doc_id % 6 == 0)
