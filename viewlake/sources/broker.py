@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewlake.events import TOPICS
 from viewlake.functions.measures import translate
 from viewlake.operators.frames import empty_frame
-from viewlake.session import prepare
+from viewlake.session import prepare, settings
 from viewlake.sources.files import EVERY_NEW_FILE, Location
 
 POSITION = ("src_topic", "src_partition", "src_offset")
@@ -94,7 +94,9 @@ class FolderBroker:
     def restore(self, log: DataFrame) -> None:
         """Add an exported message log with its positions unchanged."""
         order = ["src_offset", "src_topic", "src_partition"]
-        self._append(log.repartitionByRange(*order).sortWithinPartitions(*order), partition_by=[])
+        # Each range ends in a short segment, so many small ranges would leave every batch partly empty.
+        with settings(log.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m"}):
+            self._append(log.repartitionByRange(*order).sortWithinPartitions(*order), partition_by=[])
 
     def _append(self, records: DataFrame, partition_by: list[str]) -> None:
         """Make all of the records visible at once. Their files must come out in offset order.
