@@ -116,12 +116,14 @@ def attribute_whole_rows(
     """`attribute` for rows that are to be stored, one per ``event_id``.
 
     Only a few narrow columns pass through the evidence joins; the rest, with the long ``extra``, are
-    joined back once.
+    joined back once. Nothing is broadcast: the evidence and the sources grow with the traffic, and every
+    merge and refresh would pull them through the driver.
     """
+    evidence_rows = {evidence: rows.hint("merge") for evidence, rows in evidence_rows.items()}
     by_tile_click = is_tile_click().alias("by_tile_click")
     narrow = engagements.select("event_id", "user_id", "content_id", "occurred_at", "received_at", by_tile_click)
     sources = attribute(narrow, evidence_rows, merge_interval).selectExpr("event_id", "play_source as found_source")
-    joined = engagements.join(sources, "event_id")
+    joined = engagements.join(sources.hint("merge"), "event_id")
     if only_changed:
         joined = joined.where("not play_source <=> found_source")
     return joined.withColumn("play_source", F.col("found_source")).drop("found_source")

@@ -153,7 +153,8 @@ def _unless_outdated(events: DataFrame, stored: DataFrame, first_load: int) -> D
     since = F.col("src_offset").isNotNull() & (F.col("received_at") >= F.timestamp_micros(F.lit(first_load)))
     order = F.struct(*LOAD_ORDER)
     rivals = stored.where(since).select(F.col("event_id").alias("rival"), order.alias("rival_order"))
-    return events.join(rivals, (F.col("rival") == F.col("event_id")) & (F.col("rival_order") >= order), "left_anti")
+    outdated = (F.col("rival") == F.col("event_id")) & (F.col("rival_order") >= order)
+    return events.join(rivals.hint("merge"), outdated, "left_anti")
 
 
 def _widen(days: Iterable[int], step: int) -> set[int]:

@@ -16,6 +16,7 @@ from viewlake.events import COMMERCE, ENGAGEMENT, JSON, KINDS, TEXT, EventKind
 from viewlake.functions.measures import translate
 from viewlake.functions.times import utc_clock, utc_date, utc_hour
 from viewlake.operators.frames import literal_frame, stack
+from viewlake.operators.sieve import KeySieve
 from viewlake.plans.silver.attribution import attribute_whole_rows, gather_evidence, lacks_source
 from viewlake.session import run_concurrently
 from viewlake.sources.dataset import RETENTION_SCHEMA, RETENTION_TABLE, Dataset, Tables
@@ -36,11 +37,16 @@ UNSEEN_EVIDENCE = "unseen-evidence-days"
 class _EngagementTable(KeyedTable):
     """Engagement, in which a new version keeps the first source that became known for the event."""
 
-    def newest_pending(self, tables: Snapshot) -> DataFrame:
+    def _sieve_for_reading(self, tables: Snapshot, days: Days | None) -> KeySieve:
+        """The known source may lie under any date, so even a few dates need the keys of all."""
+        return super()._sieve_for_reading(tables, None)
+
+    def _newest(self, tables: Snapshot, revised: KeySieve) -> DataFrame:
         pending = tables[self.pending]
-        versions = stack([self.replaced_by(tables, pending).withColumn(REVISION, F.lit(0)), pending])
+        replaced = self._matching(tables[self.name], revised.caught_keys(pending), "left_semi")
+        versions = stack([replaced.withColumn(REVISION, F.lit(0)), revised.caught(pending)])
         known = versions.where(~lacks_source()).groupBy(self.key).agg(F.min_by("play_source", REVISION).alias("known"))
-        newest = super().newest_pending(tables).join(known, self.key, "left")
+        newest = super()._newest(tables, revised).join(known.hint("merge"), self.key, "left")
         return newest.withColumn("play_source", F.coalesce("known", "play_source")).drop("known")
 
 
@@ -91,9 +97,9 @@ def _time_parts() -> dict[str, Column]:
     return {f"{time}_{name}": part(f"{time}_at") for time in ("occurred", "received") for name, part in parts.items()}
 
 
-def all_events(tables: Tables, *columns: str) -> DataFrame:
+def all_events(tables: Silver | Dataset, *columns: str) -> DataFrame:
     """The rows of all typed tables with their ``table_name`` and those of ``columns`` that each has."""
-    by_label = {kind.label: tables[kind.table] for kind in KINDS}
+    by_label = dict(run_concurrently(tables.spark, lambda kind: (kind.label, tables[kind.table]), KINDS))
     return stack(
         rows.select(F.lit(label).alias("table_name"), *(name for name in columns if name in rows.columns))
         for label, rows in by_label.items()

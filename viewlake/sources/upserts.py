@@ -6,11 +6,11 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.operators.joins import lookup
-from viewlake.operators.latest import latest
+from viewlake.operators.sieve import KeySieve
 from viewlake.session import cached
 from viewlake.sources.store import Partition, Snapshot, Transaction
 
@@ -62,22 +62,26 @@ class KeyedTable:
         return change.append(self.pending, rows.withColumns({REVISION: F.lit(change.version), AMENDS: F.lit(amends)}))
 
     def read(self, tables: Snapshot, days: Days | None = None) -> DataFrame:
-        """The current rows, of all dates or of some."""
+        """The current rows, of all dates or of some. While rows are pending, all dates take a pass over the keys."""
         settled = tables.read(self.name, days)
         if not tables.folders(self.pending):
             return settled
-        newer = self.newest_pending(tables)
+        pending, revised = tables[self.pending], self._sieve_for_reading(tables, days)
+        newer = revised.passed(pending).drop(REVISION, AMENDS).unionByName(self._newest(tables, revised))
         if days is not None:
             day = F.unix_date(self.date_column)
             newer = newer.where(day.isin([own for own in days if own is not None]) | (day.isNull() & (None in days)))
-        return self._matching(settled, tables[self.pending], "left_anti").unionByName(newer)
+        return self._matching(settled, revised.caught_keys(pending), "left_anti").unionByName(newer)
 
     def newest_pending(self, tables: Snapshot) -> DataFrame:
-        return latest(tables[self.pending], [self.key], [*self.order, REVISION]).drop(REVISION, AMENDS)
+        return self._newest(tables, KeySieve([self.key]))
 
     def replaced_by(self, tables: Snapshot, rows: DataFrame, days: Days | None = None) -> DataFrame:
         """The settled rows that share a key with ``rows``."""
-        return self._matching(tables.read(self.name, days), rows, "left_semi")
+        settled = tables.read(self.name, days)
+        if not tables.folders(self.name):
+            return settled
+        return self._matching(settled, self._repeated(settled, rows).caught_keys(rows), "left_semi")
 
     def fold(self, change: Transaction) -> tuple[int, int]:
         """Settle the pending rows, and return how many replaced a row and how many were new."""
@@ -100,6 +104,19 @@ class KeyedTable:
         change.replace(self.name, losses, others.unionByName(rows.select(others.columns)))
         return sum(losses.values())
 
+    def _newest(self, tables: Snapshot, revised: KeySieve) -> DataFrame:
+        """The pending row that counts for each caught key. A window shuffles only the columns that a reader uses."""
+        newest_first = Window.partitionBy(self.key).orderBy(*(F.expr(own).desc() for own in (*self.order, REVISION)))
+        ranked = revised.caught(tables[self.pending]).withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where("_rank = 1").drop("_rank", REVISION, AMENDS)
+
+    def _sieve_for_reading(self, tables: Snapshot, days: Days | None) -> KeySieve:
+        """A few dates are not worth a counting pass."""
+        return self._repeated(tables[self.name], tables[self.pending]) if days is None else KeySieve([self.key])
+
+    def _repeated(self, *frames: DataFrame) -> KeySieve:
+        """Only keys with several versions need a join; any other row is current as it is."""
+        return KeySieve.of(frames, [self.key], at_least=2)
+
     def _matching(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        """Not hinted: Spark broadcasts the keys by their real size and otherwise shuffles."""
         return lookup(stored, rows.select(self.key), [self.key], how)
