@@ -10,6 +10,7 @@ from tests.builders import NOON, at, bronze_rows, history, landed, mapping
 from viewlake.events import ENGAGEMENT, SEARCH
 from viewlake.operators import sieve
 from viewlake.plans.silver.merge import merge_batch, refresh_attribution
+from viewlake.plans.silver.recovery import recover_late_rows, recovery_report
 from viewlake.plans.silver.tables import Silver, declare_tables, import_history
 from viewlake.session import settings
 
@@ -99,3 +100,14 @@ def test_reading_gives_the_same_rows_however_many_are_corrected(spark, store, gi
     merge(spark, store, landed(SEARCH, 0, at(-1), event_id="new0", query="outdated"))
     merge(spark, store, *arrivals())
     assert searches(store) == after_arrivals()
+
+
+def test_a_recovery_shuffles_no_stored_row_but_those_of_its_events(spark, store, given, watch, as_if_large):
+    merge(spark, store, *arrivals(), landed(SEARCH, ARRIVING + 1, at(days=1), event_id="e1", query="late"))
+    seen = watch()
+    recover_late_rows(store)
+    report = recovery_report(Silver(store.snapshot()))
+    seen.note(report)
+    assert 0 < seen.largest["Shuffle"] <= 32 * (STORED + ARRIVING)
+    assert mapping(report, "event_id", "outcome") == {"e1": "updated"}
+    assert searches(store) == after_arrivals() | {"e1": "late"}

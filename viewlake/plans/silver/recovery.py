@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewlake.events import ENGAGEMENT, JSON, EventKind
 from viewlake.operators.frames import stack
 from viewlake.operators.joins import lookup
+from viewlake.operators.sieve import KeySieve
 from viewlake.plans.silver.attribution import attribute_whole_rows, gather_evidence
 from viewlake.plans.silver.merge import take_stock
 from viewlake.plans.silver.parsing import QUARANTINE, current_events, parse
@@ -40,25 +41,27 @@ def recover_late_rows(silver: Store) -> None:
             kinds = list(take_stock(change, parsed))
             if not kinds:
                 return
+            late_events = KeySieve.of([parsed], ["event_id"])
             others = [kind for kind in kinds if kind is not ENGAGEMENT]
-            written = run_concurrently(silver.spark, lambda kind: _write(change, parsed, kind), others)
+            written = run_concurrently(silver.spark, lambda kind: _write(change, parsed, kind, late_events), others)
             if ENGAGEMENT in kinds:
-                written.append(_write(change, parsed, ENGAGEMENT))
+                written.append(_write(change, parsed, ENGAGEMENT, late_events))
         change.append(RECOVERED, late.join(stack(written), _ROW, "left").fillna({"outcome": "superseded"}))
         change.replace(QUARANTINE, None, change[QUARANTINE].where("reason != 'late'"))
 
 
 def recovery_report(silver: Silver) -> DataFrame:
     """Each recovered row with its event's times as now stored, and the source of an engagement that it wrote."""
-    events = all_events(silver, "event_id", "occurred_at", "received_at", "play_source")
+    recovered = KeySieve.of([silver[RECOVERED]], ["event_id"])
+    events = recovered.caught(all_events(silver, "event_id", "occurred_at", "received_at", "play_source"))
     rows = lookup(silver[RECOVERED].select("*", table_name()), events, ["table_name", "event_id"])
     return rows.withColumn("play_source", F.expr("if(outcome = 'superseded', null, play_source)")).drop("table_name")
 
 
-def _write(change: Transaction, parsed: DataFrame, kind: EventKind) -> DataFrame:
+def _write(change: Transaction, parsed: DataFrame, kind: EventKind, late_events: KeySieve) -> DataFrame:
     """Store the winners of one kind, and return their `_ROW` and outcome."""
     table, events, order = typed_table(kind), current_events(parsed, kind), F.struct(*LOAD_ORDER)
-    stored = table.read(change).join(events.select("event_id"), "event_id", "left_semi")
+    stored = late_events.caught(table.read(change))
     stored_order = F.when(F.col("src_offset").isNotNull(), order).alias("stored_order")
     stored = stored.select("event_id", stored_order, _values(kind).alias("stored"))
     outcome = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == _values(kind), "same_values")

@@ -28,6 +28,8 @@ from viewlake.sources.files import Location
 Partition = int | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Event ids make up much of a table, and Spark's default codec hardly shrinks such hexadecimal text.
+_CODEC = "zstd"
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -114,10 +116,11 @@ class Transaction(Snapshot):
         target = self.root / name / write
         if table.partition_by:
             # Rebalancing gives a quiet day one file and splits a busy one.
-            rows.hint("rebalance", table.partition_by).write.parquet(str(target), partitionBy=table.partition_by)
+            rows = rows.hint("rebalance", table.partition_by)
+            rows.write.parquet(str(target), partitionBy=table.partition_by, compression=_CODEC)
             written = {f"{write}/{child.name}": table.partition_of(child.name) for child in target.children("*=*")}
         else:
-            rows.write.parquet(str(target))
+            rows.write.parquet(str(target), compression=_CODEC)
             written = {write: None}
         table.folders |= written
         return set(written.values())
