@@ -9,10 +9,11 @@ import pytest
 from tests.builders import NOON, at, bronze_rows, history, landed, mapping
 from viewlake.events import ENGAGEMENT, SEARCH
 from viewlake.operators import sieve
-from viewlake.plans.silver.merge import merge_batch, refresh_attribution
+from viewlake.plans.silver.merge import merge_batch, refresh_attribution, settle
 from viewlake.plans.silver.recovery import recover_late_rows, recovery_report
-from viewlake.plans.silver.tables import Silver, declare_tables, import_history
+from viewlake.plans.silver.tables import Silver, declare_tables, import_history, typed_table
 from viewlake.session import settings
+from viewlake.sources import upserts
 
 STORED, ARRIVING = 2000, 500
 LONG = "x" * 1000
@@ -100,6 +101,9 @@ def test_reading_gives_the_same_rows_however_many_are_corrected(spark, store, gi
     merge(spark, store, landed(SEARCH, 0, at(-1), event_id="new0", query="outdated"))
     merge(spark, store, *arrivals())
     assert searches(store) == after_arrivals()
+    with store.transaction() as change:
+        assert typed_table(SEARCH).fold(change) == (1, ARRIVING)
+    assert searches(store) == after_arrivals()
 
 
 def test_a_recovery_shuffles_no_stored_row_but_those_of_its_events(spark, store, given, watch, as_if_large):
@@ -111,3 +115,21 @@ def test_a_recovery_shuffles_no_stored_row_but_those_of_its_events(spark, store,
     assert 0 < seen.largest["Shuffle"] <= 32 * (STORED + ARRIVING)
     assert mapping(report, "event_id", "outcome") == {"e1": "updated"}
     assert searches(store) == after_arrivals() | {"e1": "late"}
+
+
+def test_settling_shuffles_only_hashes_and_corrections(spark, store, given, watch, as_if_large):
+    merge(spark, store, *arrivals())
+    seen = watch()
+    with store.transaction() as change:
+        settle(change)
+    assert 0 < seen.largest["Shuffle"] <= 32 * (STORED + ARRIVING)
+    assert searches(store) == after_arrivals()
+
+
+def test_repeated_settling_does_not_pile_up_files(spark, store, given, monkeypatch):
+    monkeypatch.setattr(upserts, "FILES_PER_DAY", 1)
+    for offset in range(2):
+        merge(spark, store, landed(SEARCH, offset, at(offset), event_id=f"e{offset}"))
+        with store.transaction() as change:
+            settle(change)
+        assert len(store.read(SEARCH.table).inputFiles()) <= 2

@@ -109,14 +109,17 @@ class Transaction(Snapshot):
         self.declare(name, rows.schema, partition_by)
         self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> set[Partition]:
-        """Write the table's columns of ``rows`` to a new folder, and return the partitions that got any."""
+    def append(self, name: str, rows: DataFrame, gathered: bool = False) -> set[Partition]:
+        """Write the table's columns of ``rows`` to a new folder, and return the partitions that got any.
+
+        Rows that are ``gathered`` by partition already, such as those read from the table, are not shuffled.
+        """
         table, write = self._tables[name], f"write={uuid.uuid4().hex}"
         rows = rows.selectExpr(*(f"cast(`{column}` as {type_})" for column, type_ in table.columns.items()))
         target = self.root / name / write
         if table.partition_by:
             # Rebalancing gives a quiet day one file and splits a busy one.
-            rows = rows.hint("rebalance", table.partition_by)
+            rows = rows if gathered else rows.hint("rebalance", table.partition_by)
             rows.write.parquet(str(target), partitionBy=table.partition_by, compression=_CODEC)
             written = {f"{write}/{child.name}": table.partition_of(child.name) for child in target.children("*=*")}
         else:

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.operators.frames import stack
 from viewlake.operators.joins import lookup
 from viewlake.operators.sieve import KeySieve
-from viewlake.session import cached
 from viewlake.sources.store import Partition, Snapshot, Transaction
 
 Days = Collection[Partition]
@@ -19,6 +19,9 @@ Days = Collection[Partition]
 # In a table of pending rows: the version of the store that each was added in, and whether it only amends a row.
 REVISION, AMENDS = "revision", "amends"
 
+# Each rewrite may add a file to a date. Beyond this many for each date, the next one gathers them.
+FILES_PER_DAY = 8
+
 
 def rows_per_day(rows: DataFrame, date_column: str) -> dict[Partition, int]:
     """No more counts than the calendar has days."""
@@ -87,10 +90,13 @@ class KeyedTable:
         """Settle the pending rows, and return how many replaced a row and how many were new."""
         if not change.folders(self.pending):
             return 0, 0
-        new_versions = F.when(~F.col(AMENDS), F.col(self.key))
-        keys, counted = change[self.pending].agg(F.count_distinct(self.key), F.count_distinct(new_versions)).first()
-        with cached(self.newest_pending(change)) as rows:
-            inserted = keys - self.upsert(change, rows, None if self.dates_move else change.partitions(self.pending))
+        pending, days = change[self.pending], None if self.dates_move else change.partitions(self.pending)
+        revised = self._repeated(change.read(self.name, days), pending)
+        lone, others = revised.passed(pending), revised.caught(pending)
+        per_key = stack([lone.select(self.key, AMENDS), others.groupBy(self.key).agg(F.every(AMENDS).alias(AMENDS))])
+        keys, counted = per_key.agg(F.count(self.key), F.count(F.when(~F.col(AMENDS), F.col(self.key)))).first()
+        rows = stack([lone, self._newest(change, revised).hint("rebalance", self.date_column)])
+        inserted = keys - self._rewrite(change, revised, pending, rows, days)
         change.drop(self.pending)
         return counted - inserted, inserted
 
@@ -104,6 +110,23 @@ class KeyedTable:
         change.replace(self.name, losses, others.unionByName(rows.select(others.columns)))
         return sum(losses.values())
 
+    def _rewrite(
+        self, change: Transaction, revised: KeySieve, versions: DataFrame, gathered: DataFrame, days: Days | None
+    ) -> int:
+        """Swap the settled rows that share a key with ``versions`` for rows ``gathered`` by date; count the former.
+
+        The other rows of their dates go from file to file without a shuffle, unless the keys are too many for that.
+        """
+        keys = revised.caught_keys(versions)
+        losses = rows_per_day(self._matching(change.read(self.name, days), keys, "left_semi"), self.date_column)
+        touched = change.read(self.name, losses)
+        kept = self._matching(touched, keys, "left_anti")
+        if not revised.is_fine or len(touched.inputFiles()) > FILES_PER_DAY * len(losses):
+            kept = kept.hint("rebalance", self.date_column)
+        change.drop(self.name, losses)
+        change.append(self.name, kept.unionByName(gathered.select(kept.columns)), gathered=True)
+        return sum(losses.values())
+
     def _newest(self, tables: Snapshot, revised: KeySieve) -> DataFrame:
         """The pending row that counts for each caught key. A window shuffles only the columns that a reader uses."""
         newest_first = Window.partitionBy(self.key).orderBy(*(F.expr(own).desc() for own in (*self.order, REVISION)))
