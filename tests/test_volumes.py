@@ -9,6 +9,7 @@ import pytest
 from tests.builders import NOON, at, bronze_rows, history, landed, mapping
 from viewlake.events import ENGAGEMENT, SEARCH
 from viewlake.operators import sieve
+from viewlake.plans.silver.backfill import backfill
 from viewlake.plans.silver.merge import merge_batch, refresh_attribution, settle
 from viewlake.plans.silver.recovery import recover_late_rows, recovery_report
 from viewlake.plans.silver.tables import Silver, declare_tables, import_history, typed_table
@@ -133,3 +134,13 @@ def test_repeated_settling_does_not_pile_up_files(spark, store, given, monkeypat
         with store.transaction() as change:
             settle(change)
         assert len(store.read(SEARCH.table).inputFiles()) <= 2
+
+
+def test_a_backfill_shuffles_its_batch_but_not_the_stored_rows(spark, store, bronze, given, watch, as_if_large):
+    bronze.append(bronze_rows(spark, *arrivals()))
+    seen = watch()
+    for _ in range(2):
+        with store.transaction() as change:
+            backfill(change, bronze, [SEARCH])
+        assert searches(store) == after_arrivals()
+    assert 0 < seen.largest["Shuffle"] <= 2 * len(LONG) * ARRIVING

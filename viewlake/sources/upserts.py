@@ -105,10 +105,8 @@ class KeyedTable:
 
         Only the dates that lose a row are rewritten. ``days`` may say where to look for those.
         """
-        losses = rows_per_day(self.replaced_by(change, rows, days), self.date_column)
-        others = self._matching(change.read(self.name, losses), rows, "left_anti")
-        change.replace(self.name, losses, others.unionByName(rows.select(others.columns)))
-        return sum(losses.values())
+        revised = self._repeated(change.read(self.name, days), rows)
+        return self._rewrite(change, revised, rows, rows.hint("rebalance", self.date_column), days)
 
     def _rewrite(
         self, change: Transaction, revised: KeySieve, versions: DataFrame, gathered: DataFrame, days: Days | None
