@@ -135,6 +135,16 @@ def test_a_long_backlog_lands_in_batches_of_the_default_size(spark, tmp_path):
     assert (sum(sizes), max(sizes)) == (50_000, 10_000)
 
 
+def test_the_batches_of_a_backlog_do_not_wait_for_the_interval(spark, broker, bronze):
+    broker.restore(messages(spark, range(25)))
+    query = Loader(broker, bronze, batch_rows=10).start(interval=timedelta(days=1))
+    try:
+        assert query.isActive
+        assert tuples(bronze.read().groupBy("ingested_at").count(), "count") == [(5,), (10,), (10,)]
+    finally:
+        query.stop()
+
+
 def test_a_restored_segment_with_an_old_date_is_landed(spark, broker, bronze):
     broker.restore(messages(spark, [0]))
     Loader(broker, bronze).drain()

@@ -46,7 +46,7 @@ def bronze_land_stream(
 ) -> DataFrame:
     """Stream the message log into empty bronze tables and return their rows.
 
-    A batch of at most ``batch_rows`` messages lands every ``interval``; without one, batch follows batch.
+    A batch holds at most ``batch_rows`` messages. A backlog lands batch after batch, later ones every ``interval``.
     """
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
     with temporary_folder(spark, "topics") as topics:

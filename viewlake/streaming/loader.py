@@ -54,6 +54,13 @@ class Loader:
         return LoadProgress(self._landed, time.monotonic() - self._started)
 
     def start(self, interval: timedelta | None = FLUSH_INTERVAL) -> StreamingQuery:
+        """Land the backlog, then return the stream that lands a batch of new messages every ``interval``.
+
+        The interval gives a batch time to fill. Those of a backlog are full, so they follow one another at once.
+        Without an interval, the stream that is returned lands the backlog and ends.
+        """
+        if interval is not None:
+            self.drain()
         checkpoint = self._bronze.folder / "_checkpoints" / "loader"
         self._query = start_stream(self._rows, checkpoint, self._land, interval)
         return self._query
