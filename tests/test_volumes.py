@@ -6,15 +6,17 @@ import re
 
 import pytest
 
-from tests.builders import NOON, at, bronze_rows, history, landed, mapping
+from tests.builders import NOON, at, bronze_rows, frame, history, landed, mapping, tuples
 from viewlake.events import ENGAGEMENT, SEARCH
 from viewlake.operators import sieve
+from viewlake.plans.silver import intake
 from viewlake.plans.silver.backfill import backfill
 from viewlake.plans.silver.merge import merge_batch, refresh_attribution, settle
 from viewlake.plans.silver.recovery import recover_late_rows, recovery_report
 from viewlake.plans.silver.tables import Silver, declare_tables, import_history, typed_table
 from viewlake.session import settings
 from viewlake.sources import upserts
+from viewlake.sources.broker import MESSAGE_SCHEMA, FolderBroker
 
 STORED, ARRIVING = 2000, 500
 LONG = "x" * 1000
@@ -144,3 +146,17 @@ def test_a_backfill_shuffles_its_batch_but_not_the_stored_rows(spark, store, bro
             backfill(change, bronze, [SEARCH])
         assert searches(store) == after_arrivals()
     assert 0 < seen.largest["Shuffle"] <= 2 * len(LONG) * ARRIVING
+
+
+def test_the_account_of_a_log_parses_no_bronze_row_beyond_its_ends(spark, store, bronze, tmp_path, monkeypatch):
+    rows = [landed(SEARCH, n, event_id=f"e{n}") for n in range(10)]
+    bronze.append(bronze_rows(spark, *rows, landed(SEARCH, 5, partition=1, event_id="e4")))
+    locations = str(tmp_path / "log"), str(bronze.folder), str(store.root)
+    log = [(SEARCH.topic, 0, n, None, rows[n][0].encode(), NOON) for n in (4, 5)]
+    FolderBroker(spark, locations[0]).restore(frame(spark, MESSAGE_SCHEMA, log))
+    intake.run_intake(spark, *locations)
+
+    parsed, parse = [], intake.parse
+    monkeypatch.setattr(intake, "parse", lambda own, **options: parsed.append(own) or parse(own, **options))
+    assert mapping(intake.message_fates(spark, *locations), "src_offset", "fate") == {4: "superseded", 5: "current"}
+    assert [tuples(own, "src_partition", "src_offset") for own in parsed] == [[(0, 4), (0, 5)]]

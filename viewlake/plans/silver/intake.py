@@ -10,6 +10,7 @@ from viewlake.plans.ingest.landing import REJECTED_TABLE, quarantine_rejects, re
 from viewlake.plans.silver.merge import start_merge
 from viewlake.plans.silver.parsing import parse
 from viewlake.plans.silver.tables import LINEAGE, Silver, all_events, table_name
+from viewlake.session import materialize
 from viewlake.sources.broker import POSITION, FolderBroker
 from viewlake.sources.bronze import Bronze, is_imported
 from viewlake.sources.store import Store
@@ -41,8 +42,9 @@ def message_fates(spark: SparkSession, log_location: str, bronze_location: str,
     was accepted but another won. Otherwise its fate is the reason why the loader or the merge refused it.
     """
     bronze, silver = Bronze(spark, bronze_location), Silver(Store(spark, silver_location).snapshot())
-    position = list(POSITION)
-    landed = parse(bronze.read().withColumn("appended", ~is_imported()), drop_late=True, carried=["appended"])
+    position, messages = list(POSITION), FolderBroker(spark, log_location).read()
+    in_log = _within_offsets(bronze.read().withColumn("appended", ~is_imported()), messages)
+    landed = parse(in_log, drop_late=True, carried=["appended"])
     landed = landed.groupBy(position).agg(
         F.bool_or("appended").alias("appended"),
         F.when(F.bool_or(F.isnull("reason")), "superseded").otherwise(F.max_by("reason", "ingested_at")).alias("fate"),
@@ -51,9 +53,7 @@ def message_fates(spark: SparkSession, log_location: str, bronze_location: str,
     events = all_events(silver, "event_id", "occurred_at", "received_at", *LINEAGE)
     winners = events.select("table_name", *LINEAGE, F.lit("current").alias("won")).dropna().distinct()
     fates = (
-        FolderBroker(spark, log_location)
-        .read()
-        .select(*position, table_name())
+        messages.select(*position, table_name())
         .join(landed, position, "left")
         .join(winners, ["table_name", *LINEAGE], "left")
     )
@@ -66,5 +66,13 @@ def message_fates(spark: SparkSession, log_location: str, bronze_location: str,
     )
 
 
+def _within_offsets(bronze_rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Bronze outlives the log, so leave out what lies beyond the log's ends. They take one row per topic partition."""
+    ends = messages.groupBy(F.col("src_topic").alias("_topic"), F.col("src_partition").alias("_partition"))
+    ends = materialize(ends.agg(F.min("src_offset").alias("_first"), F.max("src_offset").alias("_last")))
+    within = F.expr("src_topic = _topic and src_partition = _partition and src_offset between _first and _last")
+    return bronze_rows.join(F.broadcast(ends), within, "left_semi")
+
+
 def _rejects(bronze: Bronze) -> Store:
     return Store(bronze.spark, str(bronze.folder / "_rejects"))

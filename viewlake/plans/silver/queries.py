@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from viewlake.plans.silver.parsing import QUARANTINE, parse, quarantine
 from viewlake.plans.silver.recovery import recover_late_rows, recovery_report
 from viewlake.plans.silver.tables import LINEAGE, Silver, all_events, import_history, with_change
 from viewlake.plans.silver.task_log import TASK_LOG
-from viewlake.session import scratch_folder
+from viewlake.session import run_concurrently, scratch_folder
 from viewlake.sources.broker import BULK_SEGMENT_ROWS, POSITION, FolderBroker
 from viewlake.sources.bronze import IMPORTED_LOAD, Bronze
 from viewlake.sources.dataset import RETENTION_TABLE, Dataset
@@ -174,9 +176,13 @@ def topics_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader and the merge on copies of all three layers, and say what became of each message."""
     tables = Dataset(spark, data_dir)
     log, bronze = scratch_folder(spark, "topics"), scratch_folder(spark, "bronze")
-    FolderBroker(spark, log, BULK_SEGMENT_ROWS).restore(tables["topic_messages"])
-    Bronze(spark, bronze).append(tables["bronze_events"], load=IMPORTED_LOAD)
-    locations = log, bronze, str(scratch_silver(tables, KINDS).root)
+    copies = [
+        partial(scratch_silver, tables, KINDS),
+        partial(FolderBroker(spark, log, BULK_SEGMENT_ROWS).restore, tables["topic_messages"]),
+        partial(Bronze(spark, bronze).append, tables["bronze_events"], load=IMPORTED_LOAD),
+    ]
+    silver, *_ = run_concurrently(spark, call, copies)
+    locations = log, bronze, str(silver.root)
     run_intake(spark, *locations)
     return message_fates(spark, *locations)
 
