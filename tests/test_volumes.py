@@ -13,7 +13,7 @@ from viewlake.plans.silver import intake
 from viewlake.plans.silver.backfill import backfill
 from viewlake.plans.silver.merge import merge_batch, refresh_attribution, settle
 from viewlake.plans.silver.recovery import recover_late_rows, recovery_report
-from viewlake.plans.silver.tables import Silver, declare_tables, import_history, typed_table
+from viewlake.plans.silver.tables import Silver, declare_tables, import_history, typed_table, with_change
 from viewlake.session import settings
 from viewlake.sources import upserts
 from viewlake.sources.broker import MESSAGE_SCHEMA, FolderBroker
@@ -160,3 +160,12 @@ def test_the_account_of_a_log_parses_no_bronze_row_beyond_its_ends(spark, store,
     monkeypatch.setattr(intake, "parse", lambda own, **options: parsed.append(own) or parse(own, **options))
     assert mapping(intake.message_fates(spark, *locations), "src_offset", "fate") == {4: "superseded", 5: "current"}
     assert [tuples(own, "src_partition", "src_offset") for own in parsed] == [[(0, 4), (0, 5)]]
+
+
+def test_listing_the_changes_of_a_merge_shuffles_only_hashes(spark, store, given, watch, as_if_large):
+    merge(spark, store, *arrivals())
+    seen = watch()
+    changes = with_change(Silver(store.snapshot())[SEARCH.table], given)
+    seen.note(changes)
+    assert 0 < seen.largest["Shuffle"] <= 32 * (STORED + ARRIVING)
+    assert tuples(changes.groupBy("change").count()) == [("inserted", ARRIVING), ("kept", STORED - 1), ("updated", 1)]

@@ -113,7 +113,8 @@ def table_name() -> Column:
 
 def with_change(events: DataFrame, imported: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
     """Add the ``change`` that loads from bronze made to ``imported``: ``inserted``, ``updated`` or ``kept``."""
-    compared = events.join(imported.select(*key, F.lit(True).alias("imported")), list(key), "left")
+    shared = KeySieve.of([events.where(F.col("src_offset").isNotNull()), imported], key, at_least=2)
+    compared = events.join(shared.caught_keys(imported).withColumn("imported", F.lit(True)), list(key), "left")
     change = F.when(F.col("src_offset").isNull(), "kept").when(F.col("imported"), "updated").otherwise("inserted")
     return compared.select(*events.columns, change.alias("change"))
 
@@ -143,7 +144,11 @@ def import_history(history: Tables, silver: Store, kinds: Sequence[EventKind] =
             if kind is ENGAGEMENT and "play_source" not in rows.columns:
                 rows = attribute_whole_rows(rows, gather_evidence(history))
             change.drop(typed_table(kind).pending)
-            change.replace(kind.table, None, with_time_parts(rows).withColumns(dict.fromkeys(LINEAGE, F.lit(None))))
+            change.drop(kind.table)
+            # The derived columns are added after the shuffle, which they would only widen.
+            rows = rows.withColumn("occurred_date", utc_date("occurred_at")).hint("rebalance", "occurred_date")
+            rows = with_time_parts(rows).withColumns(dict.fromkeys(LINEAGE, F.lit(None)))
+            change.append(kind.table, rows, gathered=True)
 
         run_concurrently(silver.spark, copy, kinds)
 
